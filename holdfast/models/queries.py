@@ -25,7 +25,7 @@ from holdfast.product.features import LABEL, NUMERIC_FEATURES, PRODUCT_FEATURES
 from holdfast.product.queries import customer_accounts, customer_features
 from holdfast.session import concurrently
 from holdfast.settings import DECISION_THRESHOLD, PRODUCT, TELECOM, SplitSettings
-from holdfast.sources.reports import rounded_columns
+from holdfast.sources.reports import FINE_DECIMALS, rounded_columns
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import read_table, small_table, union
 from holdfast.sources.warehouse import Warehouse
@@ -167,7 +167,7 @@ def global_feature_importance(spark: SparkSession, folder: str, warehouse: Wareh
     ]
     ranking = small_table(spark, ranked, "model_name string, feature string, importance double, importance_rank int")
     with (warehouse or Warehouse.fresh(spark)).publish("reports", "feature_importance") as release:
-        release.write_csv("feature_importance", rounded_columns(ranking, 6))
+        release.write_csv("feature_importance", rounded_columns(ranking, FINE_DECIMALS).coalesce(1))
     return ranking
 
 

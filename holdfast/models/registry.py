@@ -3,7 +3,8 @@
 Both records grow with the number of training runs, never with the data.
 """
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 from datetime import datetime
 
@@ -15,6 +16,7 @@ from holdfast.functions.text import parse_json
 from holdfast.models.churn_model import ChurnModel, import_linear_models
 from holdfast.settings import MODEL_SOURCES, utc_now
 from holdfast.sources.datasets import next_version
+from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.tables import collect_at_most, small_table
 from holdfast.sources.warehouse import NotPublishedError, Warehouse
 
@@ -45,8 +47,15 @@ class RunLedger:
     def read(self) -> DataFrame:
         return self.warehouse.current("model_runs").read("runs")
 
-    def last_id(self) -> int:
-        return self.read().selectExpr("coalesce(max(id), 0)").first()[0] if self.warehouse.find("model_runs") else 0
+    def record(self, source: str, version: str, leaderboard: Sequence[Mapping]) -> None:
+        """Add a run that has just ended, from the metrics of its candidates, the best one first."""
+        last_id = self.read().selectExpr("max(id)").first()[0] if self.warehouse.find("model_runs") else None
+        ended_at = utc_now()
+        rows = [
+            (run_id, ended_at, source, metrics["model_name"], version, json.dumps(metrics))
+            for run_id, metrics in enumerate(leaderboard, start=(last_id or 0) + 1)
+        ]
+        self.add(small_table(self.warehouse.spark, rows, SCHEMAS["model_runs"]))
 
     def add(self, runs: DataFrame) -> DataFrame:
         """Add the runs that are not there yet, moving the selection in the same change, and return the ledger."""
@@ -83,6 +92,18 @@ def entries_from_runs(runs: DataFrame, available: Iterable[str]) -> list[SourceE
     return [SourceEntry(*row) for row in collect_at_most(sources, MAX_SOURCES, "model sources")]
 
 
+def models_of_runs(model_features: DataFrame, runs: DataFrame) -> tuple[dict[str, ChurnModel], list[SourceEntry]]:
+    """Linear models that were trained elsewhere, each named after its source's selected run, and all entries."""
+    models = import_linear_models(model_features)
+    entries = entries_from_runs(runs, available=models)
+    serving = {
+        entry.model_source: replace(models[entry.model_source], name=entry.model_name, version=entry.model_version)
+        for entry in entries
+        if entry.available
+    }
+    return serving, entries
+
+
 def most_recently_trained(entries: Iterable[SourceEntry]) -> str | None:
     """The available source that was trained last."""
     trained_at = {entry.model_source: entry.last_trained_at for entry in entries if entry.available}
@@ -130,9 +151,12 @@ class ModelRegistry:
     def new_version(self, source: str) -> str:
         return next_version(self.warehouse.parts("models", source))
 
-    def store(self, model: ChurnModel) -> None:
+    def store(self, model: ChurnModel, **documents: Mapping) -> None:
+        """Save a model, and JSON documents that describe it, without putting it into service."""
         with self.warehouse.publish("models", model.source, model.version) as release:
             model.save(release)
+            for name, content in documents.items():
+                release.write_json(name, content)
 
     def register(self, model: ChurnModel) -> None:
         """Put a stored model into service and make its source the active one."""
@@ -142,13 +166,16 @@ class ModelRegistry:
         entry = SourceEntry(model.source, model.name, model.version, runs, utc_now(), available=True)
         self.upsert(entry, activate=model.source)
 
+    def deploy(self, model: ChurnModel) -> None:
+        """Store a model that was trained elsewhere and put it into service."""
+        self.store(model)
+        self.register(model)
+
     def adopt(self, model_features: DataFrame, runs: DataFrame) -> None:
         """Take over linear models that were trained elsewhere, named by the history of their training runs."""
-        models = import_linear_models(model_features)
-        entries = entries_from_runs(runs, available=models)
-        for entry in entries:
-            if entry.available:
-                self.store(replace(models[entry.model_source], name=entry.model_name, version=entry.model_version))
+        models, entries = models_of_runs(model_features, runs)
+        for model in models.values():
+            self.store(model)
         self.upsert(*entries, activate=most_recently_trained(entries))
 
     def load(self, requested: str | None = None) -> ChurnModel:

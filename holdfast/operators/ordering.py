@@ -38,24 +38,20 @@ def running_totals(
     return with_columns(rows.join(offsets, keys), running).drop(slice_column)
 
 
-def number_in_place(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 in their present order, without moving them.
+def row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """``row_number()`` as a distributed sort. The order must have no ties, and groups must not be null.
 
-    Within a partition the rows of a group have to be adjacent. Positions are written down before they
-    are used, so a task that runs again cannot change a number.
+    Each row's place in its sorted partition is written down before it is used, so a task that runs
+    again cannot change a number.
     """
-    placed = materialize(rows.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _at"))
+    place = ("spark_partition_id() AS _slice", "monotonically_increasing_id() AS _at")
+    placed = materialize(rows.orderBy(*by, *order).selectExpr("*", *place))
     keys = [*by, "_slice"]
     slices = placed.groupBy(*keys).agg(*named(_held="count(*)", _first="min(_at)"))
     offsets = slices.selectExpr(*keys, f"sum(_held) {_over(by, '_slice')} - _held - _first + 1 AS _offset")
     return placed.join(offsets, keys).select(*rows.columns, *named(**{name: "_at + _offset"}))
 
 
-def row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """``row_number()`` as a distributed sort. The order must have no ties, and groups must not be null."""
-    return number_in_place(rows.orderBy(*by, *order), by, name)
-
-
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], count: int, name: str) -> DataFrame:
     """The first few rows of each group, numbered. Spark cuts every partition to them before it shuffles."""
     return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(

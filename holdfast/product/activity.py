@@ -121,6 +121,18 @@ def lifetime_totals(events: DataFrame, as_of: datetime) -> DataFrame:
     return sessions.groupBy("customer_id").agg(*totals)
 
 
+def daily_engagement(events: DataFrame) -> DataFrame:
+    """Counters per customer and ``event_date``. Spark groups by session and by feature first, so no day is hot."""
+    counters = named(
+        activity_rows="count(*)",
+        sessions="count(DISTINCT session_id)",
+        features_used="count(DISTINCT feature_name)",
+        total_events="sum(events_in_session)",
+        last_event_time="max(event_time)",
+    )
+    return events.groupBy("customer_id", "event_date").agg(*counters)
+
+
 def estimated_session_counts(events: DataFrame, as_of: datetime) -> DataFrame:
     """Distinct sessions per customer from HyperLogLog sketches: one shuffle, and at most 16 kB per count.
 

@@ -17,6 +17,7 @@ from holdfast.operators.joins import salted_join
 from holdfast.operators.ordering import row_numbers, top_per_group
 from holdfast.scoring.actions import HIGH_RISK, REVIEW_QUEUE
 from holdfast.settings import REQUEST_BATCH, TELECOM
+from holdfast.sources.scratch import materialize
 
 # A prediction and an action belong together when they agree in all of these.
 PAIRING = ("customer_id", "batch_id", "churn_probability", "risk_segment")
@@ -56,6 +57,10 @@ class LatestPredictions:
             current = log.where(" OR ".join(pairs) or "false")
         return cls(last_per_key(current, ["model_source", "customer_id"], "id"), batch_filter)
 
+    def materialized(self) -> "LatestPredictions":
+        """The same predictions, worked out once for several readers."""
+        return LatestPredictions(materialize(self.rows), self.batch_filter)
+
     def with_actions(self, actions: DataFrame) -> DataFrame:
         """The predictions with their actions, in one shape for all sources."""
         matches = last_action_per_prediction(actions.where(self.batch_filter), "action_type", *_WITHOUT_ACTION)

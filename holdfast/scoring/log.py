@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import literal, with_columns
-from holdfast.operators.ordering import number_in_place
-from holdfast.session import concurrently
 from holdfast.settings import REQUEST_BATCH, utc_now
 from holdfast.sources.reports import REPORT_DECIMALS
+from holdfast.sources.schemas import SCHEMAS
+from holdfast.sources.scratch import materialize
 from holdfast.sources.warehouse import Warehouse
 
+_PREDICTION_SCHEMA = f"""{SCHEMAS["prediction_logs"]},
+    predicted_churn int, exact_probability double, request_id bigint, received_at timestamp_ntz"""
 _PREDICTION_RECORD = (
     "id", "logged_at AS prediction_time", "customer_id", "model_source", "model_name", "model_version",
     "churn_probability", "risk_segment", "recommended_action", "to_json(risk_factors) AS explanation_json",
@@ -26,7 +28,7 @@ _NOT_REQUESTED = {"request_id": "bigint(NULL)", "received_at": "cast(NULL AS tim
 
 @dataclass(frozen=True)
 class ScoringLog:
-    """Both logs of a warehouse. A decision has one record in each, under the same id.
+    """Both logs of a warehouse. A decision has one record in each, under the same id. Ids rise, with gaps.
 
     Every write is one release with both tables, so a batch is in both logs or in neither.
     """
@@ -37,40 +39,50 @@ class ScoringLog:
         return not self.warehouse.parts("scoring_log")
 
     def predictions(self) -> DataFrame:
-        return self.warehouse.read_parts("scoring_log", table="predictions")
+        return self._read("predictions", _PREDICTION_SCHEMA)
 
     def actions(self) -> DataFrame:
-        return self.warehouse.read_parts("scoring_log", table="actions")
+        return self._read("actions", SCHEMAS["retention_actions"])
+
+    def decisions(self, batch_id: str) -> DataFrame:
+        """The predictions of one batch, with the channel, experiment group and status of their actions."""
+        in_batch = f"batch_id = {literal(batch_id)}"
+        actions = self.actions().where(in_batch).select("id", "channel", "experiment_group", "status")
+        return self.predictions().where(in_batch).join(actions, "id")
 
     def write_batch(self, decisions: DataFrame, source: str, batch_id: str) -> DataFrame:
         """Log a scheduled batch in place of any earlier attempt at it. Returns the decisions, computed only once."""
         return self._write(decisions, f"{source}-{batch_id}")
 
     def add_requests(self, decisions: DataFrame) -> None:
-        """Log answered requests, except those that are logged already. The decisions are read more than once."""
+        """Log answered requests, except those that are logged already."""
         if not self.is_empty():
+            decisions = materialize(decisions)
             first, last = decisions.selectExpr("min(request_id)", "max(request_id)").first()
             # The range lets the scan skip the scheduled batches and most earlier requests by their statistics.
             logged = self.predictions().where(f"request_id >= {literal(first)} AND request_id <= {literal(last)}")
             decisions = decisions.join(logged.select("request_id"), "request_id", "anti")
         self._write(decisions, part=None)
 
+    def _read(self, table: str, schema: str) -> DataFrame:
+        paths = [f"{release.path}/{table}" for release in self.warehouse.parts("scoring_log").values()]
+        return self.warehouse.spark.read.schema(schema).parquet(*paths)
+
     def _write(self, decisions: DataFrame, part: str | None) -> DataFrame:
         absent = {column: null for column, null in _NOT_REQUESTED.items() if column not in decisions.columns}
-        numbered = number_in_place(with_columns(decisions, absent), [], "id")
-        last_id = self._reserve_ids(numbered.count())
+        # The places are written down before either log uses them, so a task that runs again cannot change an id.
+        placed = materialize(with_columns(decisions, absent | {"_place": "monotonically_increasing_id() + 1"}))
+        last_id = self._reserve_ids(placed.selectExpr("coalesce(max(_place), 1)").first()[0])
+        numbered = with_columns(placed, {"id": f"_place + {last_id}"}).drop("_place")
         as_logged = {
-            "id": f"id + {last_id}",
             "logged_at": literal(utc_now()),
             "churn_probability": f"round(churn_probability, {REPORT_DECIMALS})",
             "exact_probability": "churn_probability",
         }
         records = with_columns(numbered, as_logged)
         with self.warehouse.publish("scoring_log", part or f"{REQUEST_BATCH}-after-{last_id}") as release:
-            concurrently(
-                self.warehouse.spark,
-                lambda: release.write("predictions", records.selectExpr(*_PREDICTION_RECORD)),
-                lambda: release.write("actions", records.selectExpr(*_ACTION_RECORD)),
+            release.write_all(
+                predictions=records.selectExpr(*_PREDICTION_RECORD), actions=records.selectExpr(*_ACTION_RECORD)
             )
         return numbered
 

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.sql import named
-from holdfast.models.churn_model import ChurnModel, import_linear_models
+from holdfast.models.churn_model import ChurnModel
 from holdfast.models.queries import stored_model
-from holdfast.models.registry import entries_from_runs, most_recently_trained
+from holdfast.models.registry import models_of_runs, most_recently_trained
 from holdfast.product.queries import customer_features, customer_ids
 from holdfast.scoring import explanations, requests
 from holdfast.scoring.scorer import score
 from holdfast.scoring.sentences import PROTECTIVE, RISK, sentences
+from holdfast.session import concurrently
 from holdfast.settings import DEFAULT_BATCH, PRODUCT, TELECOM
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import read_table, union
 from holdfast.sources.warehouse import Warehouse
-from holdfast.telecom.queries import holdout_with_ratios
+from holdfast.telecom.queries import holdout_with_ratios, subscriber_lookup
 
 _BASELINE_FACTOR = ("feature", "impact", "is_fallback", "message")
 
@@ -29,12 +30,27 @@ def _rule_report(rows: DataFrame, source: str, *key: str) -> DataFrame:
     return explanations.with_rule_factors(rows, source).select(*key, *lists)
 
 
+def _serving_models(spark: SparkSession, folder: str) -> tuple[dict[str, ChurnModel], str | None]:
+    """The models of the available sources, and the source that is active."""
+    features, runs = (read_table(spark, folder, name) for name in ("model_features", "model_runs"))
+    models, entries = models_of_runs(features, runs)
+    return models, most_recently_trained(entries)
+
+
 def _interpreted_requests(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, ChurnModel]]:
-    models = import_linear_models(read_table(spark, folder, "model_features"))
-    entries = entries_from_runs(read_table(spark, folder, "model_runs"), available=models)
-    available = [entry.model_source for entry in entries if entry.available]
-    raw = read_table(spark, folder, "scoring_requests")
-    return requests.interpret(raw, most_recently_trained(entries), available), models
+    models, active = _serving_models(spark, folder)
+    return requests.interpret(read_table(spark, folder, "scoring_requests"), active, models), models
+
+
+def request_scorer(spark: SparkSession, folder: str) -> requests.RequestScorer:
+    """A scorer with the folder's models, and the features of its customers and subscribers."""
+    (models, active), customers, subscribers = concurrently(
+        spark,
+        lambda: _serving_models(spark, folder),
+        lambda: customer_features(spark, folder),
+        lambda: materialize(subscriber_lookup(spark, folder)),
+    )
+    return requests.RequestScorer(models, {PRODUCT: customers, TELECOM: subscribers}, active)
 
 
 def stored_model_scores(spark: SparkSession, folder: str) -> DataFrame:

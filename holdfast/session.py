@@ -8,7 +8,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_JOBS = 16
+MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:

@@ -9,12 +9,13 @@ from holdfast.sources import files
 from holdfast.sources.schemas import SCHEMAS
 
 # RFC 4180: a quote is escaped by doubling it, and white space belongs to the value.
-_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_ROWS_PER_FILE = 500_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with a header."""
-    rows.write.options(**_CSV_DIALECT).csv(path)
+    """Write a folder of CSV files, each with a header and small enough for one task to read."""
+    rows.write.options(**CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
 def _comparable(name: str) -> str:
@@ -39,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The export {path} is missing.")
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
     header = reader.csv(path).columns
     delivered = {_comparable(name): name for name in header}
     declared = StructType.fromDDL(schema)

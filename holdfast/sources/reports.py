@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from holdfast.functions.sql import with_columns
 
 REPORT_DECIMALS = 4
+# For importances and for probabilities that are read back.
+FINE_DECIMALS = 6
 
 
 def rounded_columns(rows: DataFrame, decimals: int = REPORT_DECIMALS) -> DataFrame:

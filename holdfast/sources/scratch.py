@@ -28,6 +28,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder inside the shared one, which is removed again when the application ends."""
+    folder = new_folder(spark, purpose)
+    files.create_temporary_folder(spark, folder)
+    return folder
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage, keeping their partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for several later passes.
 
@@ -35,7 +48,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     needs, and the planner knows the true size when it chooses a join.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    files.create_temporary_folder(spark, folder)
+    folder = temporary_folder(spark, "stage")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

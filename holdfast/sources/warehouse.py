@@ -18,6 +18,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.session import map_concurrently
 from holdfast.sources import files, scratch
 from holdfast.sources.exports import write_csv
 
@@ -43,11 +44,20 @@ class Release:
     spark: SparkSession
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[1]
+
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
         rows.write.parquet(f"{self.path}/{table}")
         return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{table}")
 
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """``write`` for several tables side by side."""
+        stored = map_concurrently(self.spark, lambda table: self.write(table, tables[table]), tables)
+        return dict(zip(tables, stored, strict=True))
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{table}")
 
@@ -83,7 +93,7 @@ class Warehouse:
     def publish(self, *name: str) -> Iterator[Release]:
         """Yield an empty release, which replaces the current one if the block ends without an error."""
         earlier = self.find(*name)
-        sequence = int(earlier.path.rsplit("/", 1)[1].split("-")[0]) + 1 if earlier else 1
+        sequence = int(earlier.name.split("-")[0]) + 1 if earlier else 1
         release = Release(self.spark, f"{self.folder(*name)}/{sequence:08d}-{uuid.uuid4().hex[:12]}")
         yield release
         files.write_text(self.spark, f"{release.path}/{_MARKER}", "")

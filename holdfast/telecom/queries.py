@@ -32,6 +32,11 @@ def holdout_with_ratios(spark: SparkSession, folder: str) -> DataFrame:
     return preparation.with_usage_ratios(typed_file(spark, folder, HOLDOUT))
 
 
+def subscriber_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """One fully prepared row per subscriber of either file."""
+    return preparation.one_row_per_subscriber(telecom_prepare_datasets(spark, folder))
+
+
 def telecom_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Both subscriber files with typed labels and numbers and trimmed categories."""
     return typed_file(spark, folder, TRAIN).union(typed_file(spark, folder, HOLDOUT))
@@ -65,8 +70,7 @@ def telecom_bands_and_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def telecom_feature_lookup(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store one fully prepared row per subscriber, for scoring by id, and return its main columns."""
-    lookup = preparation.one_row_per_subscriber(telecom_prepare_datasets(spark, folder))
-    stored = Dataset(warehouse or Warehouse.fresh(spark), TELECOM_LOOKUP).save(lookup)
+    stored = Dataset(warehouse or Warehouse.fresh(spark), TELECOM_LOOKUP).save(subscriber_lookup(spark, folder))
     return stored.select(
         "customer_id", "dataset_split", "row_id", "source_rows", "churn", "monthly_revenue", "monthly_minutes",
         "months_in_service", "service_area_grouped", "service_tenure_band",
