@@ -2,7 +2,8 @@
 
 from holdfast.functions.sql import literal
 
-_DECIMAL_NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+$"
+# A bare cast would also accept '1d' and hexadecimal, and it is slow to fail.
+_DECIMAL_CHARACTERS = r"^[-+.0-9eE\s]++\z"
 
 
 def parse_number(text: str) -> str:
@@ -10,7 +11,7 @@ def parse_number(text: str) -> str:
 
     An exponent that is too large still gives infinity, which ``finite`` removes.
     """
-    return f"try_cast(if({text} RLIKE {literal(_DECIMAL_NUMBER)}, {text}, NULL) AS double)"
+    return f"try_cast(if({text} RLIKE {literal(_DECIMAL_CHARACTERS)}, {text}, NULL) AS double)"
 
 
 def finite(number: str) -> str:

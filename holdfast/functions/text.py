@@ -29,9 +29,10 @@ def md5_bucket(text: str, buckets: int) -> str:
 def parse_json(text: str, data_type: str, single_quotes: bool = False) -> str:
     """Text that is exactly one JSON value of the given type, parsed; null for anything else.
 
-    On its own ``from_json`` ignores what follows a value and reads a bare object as a list of one.
-    As a field of an enclosing object the value has to be complete and of the right shape.
+    On its own ``from_json`` ignores what follows a value and reads a bare object as a list of one. So
+    the text is parsed as the only element of a list, inside an object whose last field must be reached.
     """
-    enclosed = f"""'{{"value":' || {text} || ',"end":0}}'"""
+    enclosed = f"""'{{"items":[' || {text} || '],"end":1}}'"""
     options = f"map('allowSingleQuotes', '{str(single_quotes).lower()}')"
-    return f"from_json({enclosed}, {literal(f'value {data_type}')}, {options}).value"
+    parsed = f"from_json({enclosed}, {literal(f'items array<{data_type}>, end int')}, {options})"
+    return f"transform(array({parsed}), whole -> if(whole.end = size(whole.items), whole.items[0], NULL))[0]"

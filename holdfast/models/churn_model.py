@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row
 from holdfast.functions.sql import flag, is_one_of, literal, quoted, with_columns
 from holdfast.models.classifiers import Classifier, LinearClassifier, load_classifier
 from holdfast.models.inputs import CATEGORICAL, INTERCEPT, NUMERIC, ModelInput, column_kinds
+from holdfast.session import expect_wide_rows
 from holdfast.settings import DECISION_THRESHOLD, MODEL_SOURCES, PRODUCT, RiskThresholds
 from holdfast.sources.tables import collect_at_most
 from holdfast.sources.warehouse import Release
@@ -45,6 +46,7 @@ class ChurnModel:
 
     def align(self, rows: DataFrame) -> DataFrame:
         """Give the rows every input. One that is null, absent or of the other kind takes its default."""
+        expect_wide_rows(rows.sparkSession)
         kinds = column_kinds(rows)
         values = {
             entry.feature: entry.or_default(quoted(entry.feature) if kinds.get(entry.feature) == entry.kind else "NULL")

@@ -21,9 +21,11 @@ DRIFT_COLUMNS = (
 
 def drift(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """The features of both tables of ``moments``, ranked by how much they moved, the flagged ones first."""
-    before = baseline.select(
+    before = baseline.selectExpr(
         "feature",
-        *named(baseline_mean="coalesce(mean, 0)", baseline_std="coalesce(std, 1)", baseline_missing_rate="missing_rate"),
+        "coalesce(mean, 0) AS baseline_mean",
+        "coalesce(std, 1) AS baseline_std",
+        "missing_rate AS baseline_missing_rate",
     )
     now = current.select("feature", *named(current_mean="coalesce(mean, 0)", current_missing_rate="missing_rate"))
     shifts = {

@@ -18,7 +18,8 @@ WITH populations AS (
            abs(later.missing_rate - earlier.missing_rate) AS missing_rate_shift,
            standardized_shift >= 0.5 OR missing_rate_shift >= 0.1 AS drift_flag, earlier.std AS baseline_std
     FROM populations AS earlier JOIN populations AS later USING (feature)
-    WHERE (earlier.population, later.population) IN (('demo', 'customers'), ('telecom', 'holdout'), ('train', 'holdout'))
+    WHERE (earlier.population, later.population)
+        IN (('demo', 'customers'), ('telecom', 'holdout'), ('train', 'holdout'))
 )
 SELECT * EXCLUDE baseline_std,
        row_number() OVER (PARTITION BY baseline ORDER BY

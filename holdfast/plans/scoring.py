@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import named, with_columns
+from holdfast.functions.sql import literal, named, with_columns
 from holdfast.models.registry import ModelRegistry
 from holdfast.reports.logs import with_outcomes
 from holdfast.scoring.log import ScoringLog
 from holdfast.scoring.requests import IS_ANSWERED, REFUSAL_REASON, RequestScorer
-from holdfast.scoring.scorer import score
+from holdfast.scoring.scorer import FEATURES_OF, score
 from holdfast.settings import PRODUCT, TELECOM
 from holdfast.sources.datasets import CUSTOMER_FEATURES, TELECOM_LOOKUP, Dataset
 from holdfast.sources.exports import read_requests
 from holdfast.sources.reports import rounded_columns
-from holdfast.sources.warehouse import Warehouse
+from holdfast.sources.tables import union
+from holdfast.sources.warehouse import NotPublishedError, Warehouse
 
 _LOOKUP_DATASETS = {PRODUCT: CUSTOMER_FEATURES, TELECOM: TELECOM_LOOKUP}
 _LISTED_FEATURES = 10
@@ -62,3 +63,16 @@ def backfill_outcomes(warehouse: Warehouse, predictions: DataFrame, outcomes: Da
     """Publish a copy of the prediction log in which missing labels are filled from the observed outcomes."""
     with warehouse.publish("labelled_predictions") as release:
         return release.write("predictions", with_outcomes(predictions, outcomes))
+
+
+def backfill_logged_outcomes(warehouse: Warehouse) -> DataFrame:
+    """``backfill_outcomes`` for the warehouse's own log, from the labels in the latest features of each source."""
+    outcomes = [
+        Dataset(warehouse, _LOOKUP_DATASETS[source]).read().select(
+            "customer_id", *named(model_source=literal(source), outcome=FEATURES_OF[source].label)
+        )
+        for source in ModelRegistry(warehouse).available()
+    ]
+    if not outcomes:
+        raise NotPublishedError(f"No model has scored anything in {warehouse.root} yet.")
+    return backfill_outcomes(warehouse, ScoringLog(warehouse).predictions(), union(outcomes))

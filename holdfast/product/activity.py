@@ -1,10 +1,12 @@
 """Per-customer measures of product activity.
 
 A service account can produce a large share of all events, so no step groups the events by customer
-directly with a distinct count. They are first reduced to *marks*: one row per customer and session,
-per customer and day, and per customer and feature. Marks spread evenly over the cluster, and counting
-them is a plain sum. Merging the marks of two sets of events gives the marks of both, and a repeated
-event changes nothing, so the same code serves raw, cleaned and streamed events.
+directly with a distinct count. They are first reduced to *marks*, one per customer and session, which
+spread evenly over the cluster. A mark notes its weeks, days and features as bits, so counting marks
+needs only sums and bit unions. The rare day or feature that has no bit gets a mark of its own.
+
+Merging the marks of two sets of events gives the marks of both, and a repeated event changes nothing,
+so the same code serves raw, cleaned and streamed events.
 
 A window of N days holds everything from N days before the as-of time on, with no upper bound.
 """
@@ -13,18 +15,28 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import array, literal, named, with_columns
+from holdfast.functions.sql import array, first_match, literal, named, with_columns
 from holdfast.functions.times import whole_days
 
-PRODUCT_FEATURE_COUNT = 6
+# The parts of the product. Events may name others, which count all the same.
+FEATURE_CATALOGUE = ("core_dashboard", "automation", "collaboration", "reporting", "billing", "analytics")
 NEVER_ACTIVE_DAYS = 999
 TREND_WEEKS = 8
 FREQUENCY_WEEKS = 12
 
-MARK_KEY = ("customer_id", "session", "day", "feature")
+MARK_KEY = ("customer_id", "session", "other_day", "other_feature")
 
-# The `periods` of a session are a bit set: bit w for week w of the trend, then one for the last 30 days.
+# The `periods` of a session: bit w for week w of the trend, then one bit for the last 30 days.
 _MONTH_BIT = TREND_WEEKS
+_DAY_BITS = 63
+_MERGED = {
+    "event_time": "max(event_time)",
+    "periods": "bit_or(periods)",
+    "days": "bit_or(days)",
+    "features": "bit_or(features)",
+}
+# Weeks are equally spaced, so the least-squares slope weighs each session by its week's distance from the middle.
+_WEEK_OFFSETS = [(TREND_WEEKS - 1) / 2 - week for week in range(TREND_WEEKS)]
 _SKETCH_PRECISION = 14
 
 
@@ -33,54 +45,76 @@ def within(time: str, as_of: datetime, days: int) -> str:
     return f"{time} >= {literal(as_of - timedelta(days=days))}"
 
 
-def activity_marks(events: DataFrame, as_of: datetime) -> DataFrame:
-    """The recent sessions, days and features of each customer. Older events leave only their time."""
-    end = literal(as_of)
+def activity_marks(events: DataFrame, as_of: datetime, **amounts: str) -> DataFrame:
+    """The marks of events; those before all windows leave only their time. ``amounts`` are summed along."""
+    end, in_month, in_quarter = literal(as_of), within("event_time", as_of, 30), within("event_time", as_of, 90)
     in_trend = f"event_time <= {end} AND event_time > {literal(as_of - timedelta(weeks=TREND_WEEKS))}"
     week = f"int(({end} - event_time) DIV INTERVAL 7 DAY)"
-    in_month = within("event_time", as_of, 30)
-    members = named(
-        session=f"if({within('event_time', as_of, 7 * FREQUENCY_WEEKS)}, session_id, NULL)",
-        day=f"if({in_month}, date(event_time), NULL)",
-        feature=f"if({within('event_time', as_of, 90)}, feature_name, NULL)",
+    day = f"datediff(date(event_time), date({literal(as_of - timedelta(days=30))}))"
+    catalogued = ((f"feature_name = {literal(name)}", str(1 << bit)) for bit, name in enumerate(FEATURE_CATALOGUE))
+    # Null stands for a day or feature that counts but has no bit.
+    bits = named(
         periods=f"if({in_trend}, shiftleft(1, {week}), 0) | if({in_month}, {1 << _MONTH_BIT}, 0)",
+        days=f"CASE WHEN NOT {in_month} THEN 0L WHEN {day} < {_DAY_BITS} THEN shiftleft(1L, {day}) END",
+        features=f"if({in_quarter}, {first_match(catalogued)}, 0)",
+    )
+    kinds = "explode(if(days IS NULL OR features IS NULL, array('session', 'day', 'feature'), array('session')))"
+    members = named(
+        session=f"if(kind = 'session' AND {within('event_time', as_of, 7 * FREQUENCY_WEEKS)}, session_id, NULL)",
+        other_day="if(kind = 'day' AND days IS NULL, date(event_time), NULL)",
+        other_feature="if(kind = 'feature' AND features IS NULL, feature_name, NULL)",
     )
-    kinds = [["customer_id", member] for member in MARK_KEY[1:]]
-    grouped = events.select("customer_id", "event_time", *members).groupingSets(kinds, *MARK_KEY)
-    return grouped.agg(*named(event_time="max(event_time)", periods="bit_or(periods)"))
+    sums = {name: f"sum({amount}) FILTER (WHERE kind = 'session')" for name, amount in amounts.items()}
+    marked = events.select("*", *bits).select("*", *named(kind=kinds))
+    return marked.groupBy("customer_id", *members).agg(*named(**_MERGED, **sums))
 
 
 def merge_marks(marks: DataFrame) -> DataFrame:
     """Marks that were taken from several sets of events, as if taken from all at once."""
-    return marks.groupBy(*MARK_KEY).agg(*named(event_time="max(event_time)", periods="bit_or(periods)"))
+    return marks.groupBy(*MARK_KEY).agg(*named(**_MERGED))
 
 
-def count_marks(marks: DataFrame) -> DataFrame:
-    """One row per customer with the counts that ``with_usage_features`` reads."""
+def count_marks(marks: DataFrame, **more: str) -> DataFrame:
+    """One row per customer with the counts that ``with_usage_features`` reads, and ``more`` aggregates."""
 
-    def sessions_with(bit: int) -> str:
-        return f"count_if(session IS NOT NULL AND getbit(periods, {bit}) = 1)"
+    def over_sessions(amount: str) -> str:
+        return f"sum(if(session IS NULL, 0, {amount}))"
 
+    offsets = (f"{literal(offset)} * getbit(periods, {week})" for week, offset in enumerate(_WEEK_OFFSETS))
     counts = named(
         last_activity_at="max(event_time)",
-        sessions_last_30d=sessions_with(_MONTH_BIT),
+        sessions_last_30d=over_sessions(f"getbit(periods, {_MONTH_BIT})"),
         sessions_last_84d="count(session)",
-        active_days_last_30d="count(day)",
-        feature_usage_count_90d="count(feature)",
-        weekly_sessions=array(sessions_with(week) for week in reversed(range(TREND_WEEKS))),
+        active_days_last_30d="bit_count(bit_or(coalesce(days, 0))) + count(other_day)",
+        feature_usage_count_90d="bit_count(bit_or(coalesce(features, 0))) + count(other_feature)",
+        weekly_sessions=array(over_sessions(f"getbit(periods, {week})") for week in reversed(range(TREND_WEEKS))),
+        week_offsets=over_sessions(" + ".join(offsets)),
+        **more,
     )
     return marks.groupBy("customer_id").agg(*counts)
 
 
 def usage_counts(events: DataFrame, as_of: datetime) -> DataFrame:
+    """``count_marks`` straight from events, which may hold repeats."""
     return count_marks(activity_marks(events, as_of))
 
 
+def usage_with_volume(events: DataFrame, as_of: datetime) -> DataFrame:
+    """``usage_counts`` and, in the same pass, how intensely each customer works. The events must hold no repeats.
+
+    Minutes are summed only if the events carry their cleaned duration.
+    """
+    in_quarter = within("event_time", as_of, 90)
+    amounts = {"uses": f"int({in_quarter})", "clicks": f"if({in_quarter}, events_in_session, 0)"}
+    volume = {"avg_events_per_session": "try_divide(sum(clicks), sum(uses))"}
+    if "duration_minutes" in events.columns:
+        amounts["minutes"] = f"if({within('event_time', as_of, 30)}, duration_minutes, NULL)"
+        volume["duration_minutes_last_30d"] = "sum(minutes)"
+    return count_marks(activity_marks(events, as_of, **amounts), **volume)
+
+
 def with_usage_features(counts: DataFrame, as_of: datetime) -> DataFrame:
     """Recency, frequency, adoption and trend from usage counts, which are null for a customer without events."""
-    # Weeks are equally spaced, so the least-squares slope is a fixed weighting of the weekly counts.
-    offsets = [week - (TREND_WEEKS - 1) / 2 for week in range(TREND_WEEKS)]
-    weighted = " + ".join(f"{literal(offset)} * weekly_sessions[{week}]" for week, offset in enumerate(offsets))
     used = "coalesce(feature_usage_count_90d, 0)"
     features = {
         "recency_days": f"coalesce({whole_days('last_activity_at', literal(as_of), 0)}, {NEVER_ACTIVE_DAYS})",
@@ -88,23 +122,12 @@ def with_usage_features(counts: DataFrame, as_of: datetime) -> DataFrame:
         "active_days_last_30d": "coalesce(active_days_last_30d, 0)",
         "frequency_per_week": f"coalesce(sessions_last_84d, 0) / {FREQUENCY_WEEKS}",
         "feature_usage_count_90d": used,
-        "feature_adoption_ratio": f"{used} / {PRODUCT_FEATURE_COUNT}",
-        "drop_off_points": f"greatest({PRODUCT_FEATURE_COUNT} - {used}, 0)",
+        "feature_adoption_ratio": f"{used} / {len(FEATURE_CATALOGUE)}",
+        "drop_off_points": f"greatest({len(FEATURE_CATALOGUE)} - {used}, 0)",
         "weekly_sessions": f"coalesce(weekly_sessions, array_repeat(0L, {TREND_WEEKS}))",
-        "activity_trend_slope": f"coalesce({weighted}, 0) / {literal(sum(offset**2 for offset in offsets))}",
+        "activity_trend_slope": f"coalesce(week_offsets, 0) / {literal(sum(offset**2 for offset in _WEEK_OFFSETS))}",
     }
-    return with_columns(counts, features).drop("last_activity_at", "sessions_last_84d")
-
-
-def usage_volume(events: DataFrame, as_of: datetime) -> DataFrame:
-    """How intensely each recently active customer works. A repeated event would count twice here.
-
-    Minutes are summed only if the events carry their cleaned duration.
-    """
-    volume = {"avg_events_per_session": "avg(events_in_session)"}
-    if "duration_minutes" in events.columns:
-        volume["duration_minutes_last_30d"] = f"sum(duration_minutes) FILTER (WHERE {within('event_time', as_of, 30)})"
-    return events.where(within("event_time", as_of, 90)).groupBy("customer_id").agg(*named(**volume))
+    return with_columns(counts, features).drop("last_activity_at", "sessions_last_84d", "week_offsets")
 
 
 def lifetime_totals(events: DataFrame, as_of: datetime) -> DataFrame:

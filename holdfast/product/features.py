@@ -12,7 +12,7 @@ from holdfast.functions.sql import first_match, flag, literal, named, with_colum
 from holdfast.functions.times import microseconds_between, month_label, whole_days
 from holdfast.models.inputs import FeatureSet
 from holdfast.operators.quantiles import Distribution, describe
-from holdfast.product.activity import usage_counts, usage_volume, with_usage_features, within
+from holdfast.product.activity import usage_counts, usage_with_volume, with_usage_features, within
 from holdfast.product.cleaning import ProductTables
 from holdfast.sources.scratch import materialize
 
@@ -86,7 +86,9 @@ def with_usage(customers: DataFrame, events: DataFrame, as_of: datetime) -> Data
 
 def with_activity(customers: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
     """Add all activity features and the engagement score, from events without repeats."""
-    active = _attach(with_usage(customers, events, as_of), usage_volume(events, as_of))
+    counts = customers.join(usage_with_volume(events, as_of), "customer_id", "left")
+    volume = [name for name in ("avg_events_per_session", "duration_minutes_last_30d") if name in counts.columns]
+    active = with_columns(with_usage_features(counts, as_of), {name: f"coalesce({name}, 0)" for name in volume})
     engagement = " + ".join(f"{literal(weight)} * {feature}" for feature, weight in ENGAGEMENT_WEIGHTS.items())
     return with_columns(active, {"engagement_score": engagement})
 

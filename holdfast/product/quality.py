@@ -84,7 +84,7 @@ def dropped_rows(raw: DataFrame, export: Export) -> DataFrame:
     # Inside a struct nulls are equal, as they are when repeats are removed.
     keyed = raw.selectExpr("*", f"{struct(**{column: read[column] for column in export.key})} AS _key")
     deliveries = keyed.groupBy("_key").agg(*named(_first="min(row_id)", _copies="count(*)"))
-    repeated = deliveries.where("_copies > 1").drop("_copies")
+    repeated = materialize(deliveries.where("_copies > 1").drop("_copies"))
     reason = first_match(
         [("row_id > _first", "'repeat'")]
         + [(f"{read[column]} IS NULL", literal(f"missing_{column}")) for column in export.required]

@@ -5,6 +5,6 @@ FROM (
            nullif(COLUMNS(['customer_id', 'session_id', 'feature_name']), ''),
            try_cast(regexp_extract(event_time,
                '^\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?$') AS TIMESTAMP) AS event_time,
-           nullif(duration_minutes, 'nan'::DOUBLE) AS duration_minutes
+           if(isnan(duration_minutes), NULL, duration_minutes) AS duration_minutes
     FROM activity_events
 )

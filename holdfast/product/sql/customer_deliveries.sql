@@ -5,6 +5,6 @@ FROM (
            nullif(COLUMNS(['customer_id', 'plan', 'country', 'status', 'acquisition_channel']), ''),
            try_cast(regexp_extract(COLUMNS(['signup_date', 'churned_at']),
                '^\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?$') AS TIMESTAMP),
-           nullif(monthly_revenue, 'nan'::DOUBLE) AS monthly_revenue
+           if(isnan(monthly_revenue), NULL, monthly_revenue) AS monthly_revenue
     FROM customers
 )

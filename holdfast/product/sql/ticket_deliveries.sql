@@ -5,6 +5,6 @@ FROM (
            nullif(COLUMNS(['ticket_id', 'customer_id', 'priority', 'category']), ''),
            try_cast(regexp_extract(COLUMNS(['opened_at', 'resolved_at']),
                '^\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?$') AS TIMESTAMP),
-           nullif(satisfaction_score, 'nan'::DOUBLE) AS satisfaction_score
+           if(isnan(satisfaction_score), NULL, satisfaction_score) AS satisfaction_score
     FROM support_tickets
 )

@@ -5,6 +5,6 @@ FROM (
            nullif(COLUMNS(['customer_id', 'status']), ''),
            try_cast(regexp_extract(transaction_time,
                '^\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?$') AS TIMESTAMP) AS transaction_time,
-           nullif(amount, 'nan'::DOUBLE) AS amount
+           if(isnan(amount), NULL, amount) AS amount
     FROM transaction_events
 )

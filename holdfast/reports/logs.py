@@ -50,7 +50,7 @@ class LatestPredictions:
         latest = scheduled.groupBy("model_source").agg(*named(batch_id="max(batch_id)"))
         listed = dict(latest.limit(_MOST_LISTED_BATCHES + 1).collect())
         if len(listed) > _MOST_LISTED_BATCHES:
-            batch_filter, current = "true", salted_join(log, latest, BATCH, "id", "semi")
+            batch_filter, current = "true", salted_join(log, latest, BATCH, "id", "semi").select(*log.columns)
         else:
             batch_filter = is_one_of("batch_id", listed.values())
             pairs = (f"(model_source = {literal(name)} AND batch_id = {literal(id_)})" for name, id_ in listed.items())

@@ -8,11 +8,12 @@ explaining never shuffles.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from holdfast.functions.numbers import finite, nine_decimals
-from holdfast.functions.sql import all_matches, array, literal, struct, with_columns
+from holdfast.functions.sql import all_matches, array, literal, named, struct, with_columns
 from holdfast.functions.text import parse_json
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.classifiers import LinearClassifier
@@ -105,23 +106,44 @@ def with_model_factors(aligned: DataFrame, model: ChurnModel) -> DataFrame:
 
 
 def with_linear_factors(aligned: DataFrame, explainer: LinearClassifier) -> DataFrame:
-    """The features that raise the logit most and that lower it most; equal ones go by name."""
+    """The features that raise the logit most and that lower it most; equal ones go by name.
+
+    Only the bare contributions are sorted, which is many times cheaper than sorting structs. The few
+    at either end are then traced back to their features.
+    """
     if not explainer.inputs:
         return with_columns(aligned, _UNEXPLAINED)
     inputs = sorted(explainer.inputs, key=lambda entry: entry.feature)
+    names, ranks = array(literal(entry.feature) for entry in inputs), range(min(TOP_FACTORS, len(inputs)))
     packed = {
-        "_impacts": array(map(explainer.contribution, inputs)),
+        "_impacts": array(f"coalesce({explainer.contribution(entry)}, 0D)" for entry in inputs),
         "_values": array(entry.value if entry.kind == NUMERIC else "double(NULL)" for entry in inputs),
     }
-    names = array(literal(entry.feature) for entry in inputs)
-    factor = _factor(f"{names}[pull.input]", "_impacts[pull.input]", "_values[pull.input]")
+    ends = {
+        RISK: (">", [f"_sorted[{len(inputs) - 1 - rank}]" for rank in ranks]),
+        PROTECTIVE: ("<", [f"_sorted[{rank}]" for rank in ranks]),
+    }
+    places, factors = {}, {}
+    for kind, (comparison, impacts) in ends.items():
+        places[f"_{kind}"] = array(_places_in("_impacts", impacts))
+        listed = array(
+            _factor(f"element_at({names}, _{kind}[{rank}])", impact, f"element_at(_values, _{kind}[{rank}])")
+            for rank, impact in enumerate(impacts)
+        )
+        on_this_side = " + ".join(f"int({impact} {comparison} 0)" for impact in impacts)
+        factors[f"{kind}_factors"] = f"slice({listed}, 1, {on_this_side})"
+    for step in (packed, {"_sorted": "sort_array(_impacts)"}, places, factors):
+        aligned = with_columns(aligned, step)
+    return aligned.drop(*packed, "_sorted", *places)
 
-    def strongest(side: int) -> str:
-        pulls = array(struct(against=f"{-side} * _impacts[{index}]", input=str(index)) for index in range(len(inputs)))
-        return f"transform(filter({_first_few(f'sort_array({pulls})')}, pull -> pull.against < 0), pull -> {factor})"
 
-    factors = {"risk_factors": strongest(HIGH), "protective_factors": strongest(LOW)}
-    return with_columns(with_columns(aligned, packed), factors).drop(*packed)
+def _places_in(items: str, values: Sequence[str]) -> list[str]:
+    """SQL for where each of some sorted values stands in an array. A repeated value takes the next such place."""
+    places = [f"int(array_position({items}, {values[0]}))"]
+    for earlier, value in pairwise(values):
+        further_on = f"{places[-1]} + array_position(slice({items}, {places[-1]} + 1, size({items})), {value})"
+        places.append(f"int(if({value} = {earlier}, {further_on}, array_position({items}, {value})))")
+    return places
 
 
 def with_baseline_factors(aligned: DataFrame, model: ChurnModel) -> DataFrame:
@@ -175,28 +197,29 @@ def with_rule_factors(rows: DataFrame, source: str, quartiles: Mapping[str, Dist
 
 def one_row_per_factor(explained: DataFrame, key: Sequence[str]) -> DataFrame:
     """Explanations in long form: the key, kind, factor_rank, feature, impact, is_fallback and message."""
-    stands_in = {RISK: "is_fallback" if "is_fallback" in explained.columns else "false", PROTECTIVE: "false"}
-
-    def described(kind: str) -> str:
-        row = struct(
-            kind=literal(kind),
-            factor_rank="place + 1",
-            feature="factor.feature",
-            impact="factor.impact",
-            is_fallback=stands_in[kind],
-            message=sentence("factor", kind),
-        )
-        return f"transform({kind}_factors, (factor, place) -> {row})"
-
-    return explained.selectExpr(*key, f"inline(concat({described(RISK)}, {described(PROTECTIVE)}))")
+    lists = named(
+        risks="size(risk_factors)",
+        stands_in="is_fallback" if "is_fallback" in explained.columns else "false",
+        factors="concat(risk_factors, protective_factors)",
+    )
+    # A plain posexplode would make Spark filter on the list's size first, and so work out every list twice.
+    factors = explained.select(*key, *lists).selectExpr("*", "posexplode_outer(factors) AS (place, factor)")
+    kind = f"if(place < risks, {literal(RISK)}, {literal(PROTECTIVE)})"
+    described = named(
+        kind=kind,
+        factor_rank="if(place < risks, place, place - risks) + 1",
+        feature="factor.feature",
+        impact="factor.impact",
+        is_fallback="stands_in AND place < risks",
+        message=sentence("factor", kind),
+    )
+    return factors.where("place IS NOT NULL").select(*key, *described)
 
 
 def described_factors(factors: str) -> str:
     """SQL for risk factors as they are logged and answered: feature, rounded impact and message."""
-    described = struct(
-        feature="factor.feature", impact=f"round(factor.impact, {REPORT_DECIMALS})", message=sentence("factor", RISK)
-    )
-    return f"transform({factors}, factor -> {described})"
+    impact, message = f"round(factor.impact, {REPORT_DECIMALS})", sentence("factor", literal(RISK))
+    return f"transform({factors}, factor -> {struct(feature='factor.feature', impact=impact, message=message)})"
 
 
 def with_saved_factors(log: DataFrame) -> DataFrame:

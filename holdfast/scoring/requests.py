@@ -2,20 +2,21 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from holdfast.functions.numbers import finite, parse_number
-from holdfast.functions.sql import array, first_match, is_one_of, literal, named, quoted, struct, with_columns
+from holdfast.functions.sql import array, first_match, is_one_of, literal, named, struct, with_columns
 from holdfast.functions.text import parse_json
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.inputs import NUMERIC
 from holdfast.operators.joins import salted_join
-from holdfast.scoring.scorer import score
+from holdfast.scoring.scorer import DECISION_SCHEMA, score
 from holdfast.session import map_concurrently
 from holdfast.settings import REQUEST_BATCH
 from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import union
+from holdfast.sources.tables import small_table, union
 
 ANONYMOUS_CUSTOMER = "adhoc-customer"
 # The outcomes that are scored, and the reason that each of the others gives.
@@ -73,11 +74,13 @@ def confirm_customers(requests: DataFrame, customers: Mapping[str, DataFrame]) -
 
 def inline_features(requests: DataFrame, model: ChurnModel) -> DataFrame:
     """The inline requests of a model's source as feature rows; null where the payload has no usable value."""
-    fields = {entry.feature: f"payload[{literal(entry.feature)}]" for entry in model.inputs}
-    numbers = [entry.feature for entry in model.inputs if entry.kind == NUMERIC]
+    numbers = f"transform_values(payload, (name, text) -> {finite(parse_number('text'))})"
+    fields = {
+        entry.feature: f"{'numbers' if entry.kind == NUMERIC else 'payload'}[{literal(entry.feature)}]"
+        for entry in model.inputs
+    }
     inline = requests.where(f"outcome = 'inline' AND model_source = {literal(model.source)}")
-    parsed = with_columns(with_columns(inline, fields), {name: parse_number(quoted(name)) for name in numbers})
-    return with_columns(parsed, {name: finite(quoted(name)) for name in numbers})
+    return with_columns(inline, {"numbers": numbers}).select(*_ENVELOPE, "customer_id", *named(**fields))
 
 
 def aligned_inputs(requests: DataFrame, models: Mapping[str, ChurnModel]) -> DataFrame:
@@ -118,17 +121,17 @@ class RequestScorer:
 
     def answer(self, raw: DataFrame) -> DataFrame:
         """One row per request: its outcome and, if it could be answered, the columns of ``score``."""
-        if not self.models:
-            raise ValueError("Requests cannot be answered before a model is registered.")
         requests = interpret(raw, self.active, self.models)
-
-        def decide(model: ChurnModel) -> tuple[DataFrame, DataFrame]:
-            # A customer is scored once, however many requests name them.
-            asked = requests.where(f"outcome = 'lookup' AND model_source = {literal(model.source)}")
-            customers = self.features[model.source].join(asked.select("customer_id").distinct(), "customer_id", "semi")
-            inline = inline_features(requests, model)
-            return score(customers, model, REQUEST_BATCH), score(inline, model, REQUEST_BATCH, keep=_ENVELOPE)
-
-        by_customer, inline = zip(*map_concurrently(raw.sparkSession, decide, self.models.values()), strict=True)
         refused = requests.where(f"NOT ({IS_ANSWERED})").select(*_ENVELOPE, *_CUSTOMER)
-        return union([_look_up(requests, union(by_customer)), *inline, refused])
+        if not self.models:
+            return union([refused, small_table(raw.sparkSession, [], DECISION_SCHEMA)])
+        decided = union(map_concurrently(raw.sparkSession, partial(self._decide, requests), self.models.values()))
+        by_customer = decided.where("request_id IS NULL").drop(*_ENVELOPE)
+        return union([_look_up(requests, by_customer), decided.where("request_id IS NOT NULL"), refused])
+
+    def _decide(self, requests: DataFrame, model: ChurnModel) -> DataFrame:
+        """Score a source's inline requests, and each customer asked about once, however many requests name them."""
+        asked = requests.where(f"outcome = 'lookup' AND model_source = {literal(model.source)}")
+        customers = self.features[model.source].join(asked.select("customer_id").distinct(), "customer_id", "semi")
+        rows = materialize(union([model.align(customers), inline_features(requests, model)]))
+        return materialize(score(rows, model, REQUEST_BATCH, keep=_ENVELOPE))

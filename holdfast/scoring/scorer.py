@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from holdfast.functions.sql import literal, named, with_columns
+from holdfast.functions.sql import literal, with_columns
 from holdfast.models.churn_model import ChurnModel
 from holdfast.product.features import PRODUCT_FEATURES
 from holdfast.scoring.actions import with_product_action, with_telecom_action
@@ -14,10 +15,12 @@ from holdfast.telecom.preparation import TELECOM_FEATURES
 
 FEATURES_OF = {PRODUCT: PRODUCT_FEATURES, TELECOM: TELECOM_FEATURES}
 
-_DECISION_COLUMNS = (
-    "churn_probability", "predicted_churn", "risk_segment", "recommended_action", "channel", "payload_key",
-    "payload_value", "payload_json", "rationale", "experiment_group", "status", "risk_factors",
-)
+DECISION_SCHEMA = """
+    customer_id string, batch_id string, model_source string, model_name string, model_version string,
+    churn_probability double, predicted_churn int, decision_threshold double, actual_churn int, risk_segment string,
+    recommended_action string, channel string, payload_key string, payload_value string, payload_json string,
+    rationale string, experiment_group string, status string,
+    risk_factors array<struct<feature: string, impact: double, message: string>>"""
 
 
 def score(rows: DataFrame, model: ChurnModel, batch_id: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -33,12 +36,12 @@ def score(rows: DataFrame, model: ChurnModel, batch_id: str, keep: Sequence[str]
     else:
         decided = with_telecom_action(explained, model.risk_thresholds)
     label = FEATURES_OF[model.source].label
-    context = named(
-        batch_id=literal(batch_id),
-        model_source=literal(model.source),
-        model_name=literal(model.name),
-        model_version=literal(model.version),
-        decision_threshold=literal(model.decision_threshold),
-        actual_churn=f"try_cast({label if label in rows.columns else 'NULL'} AS int)",
-    )
-    return decided.select(*keep, "customer_id", *context, *_DECISION_COLUMNS)
+    context = {
+        "batch_id": literal(batch_id),
+        "model_source": literal(model.source),
+        "model_name": literal(model.name),
+        "model_version": literal(model.version),
+        "decision_threshold": literal(model.decision_threshold),
+        "actual_churn": f"try_cast({label if label in rows.columns else 'NULL'} AS int)",
+    }
+    return with_columns(decided, context).selectExpr(*keep, *StructType.fromDDL(DECISION_SCHEMA).names)

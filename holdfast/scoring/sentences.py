@@ -1,5 +1,7 @@
 """The wording of explanations: one sentence per factor, stating the feature's value and its effect."""
 
+from decimal import Decimal
+
 from holdfast.functions.sql import first_match, literal
 
 RISK, PROTECTIVE = "risk", "protective"
@@ -32,23 +34,28 @@ _FACTS = {
 
 
 def formatted(value: str, pattern: str) -> str:
-    """SQL for a number as text, by a pattern such as '0.0' or '0%'."""
-    return f"format_number(double({value}), {literal(pattern)})"
+    """SQL for a number as text, by a pattern such as '0.0' or '0%'. Null if it is absurdly large.
+
+    Ties round to even. Unlike ``format_number`` this needs no formatter object, which is slow.
+    """
+    digits, percent, _ = pattern.partition("%")
+    last_digit = Decimal(1).scaleb(Decimal(digits).as_tuple().exponent)
+    steps = f"try_cast(rint({value} * {literal(float((100 if percent else 1) / last_digit))}) AS bigint)"
+    return f"(string({steps} * {last_digit}) || {literal(percent)})"
 
 
 def sentence(factor: str, kind: str) -> str:
-    """SQL for the sentence about a factor, which is a struct with a ``feature`` and its ``value``."""
-    told = (
-        (
-            f"{factor}.feature = {literal(feature)}",
-            f"replace({literal(fact)}, '{{}}', {formatted(f'{factor}.value', pattern)})",
-        )
-        for feature, (fact, pattern) in _FACTS.items()
-    )
+    """SQL for the sentence about a factor, a struct with a ``feature`` and its ``value``. ``kind`` is SQL too."""
+
+    def told(fact: str, pattern: str) -> str:
+        return f" || {formatted(f'{factor}.value', pattern)} || ".join(map(literal, fact.split("{}")))
+
+    facts = first_match((f"{factor}.feature = {literal(feature)}", told(*how)) for feature, how in _FACTS.items())
     only_named = f"'The value of ' || {factor}.feature || ' stands out'"
-    return f"coalesce({first_match(told)}, {only_named}) || {literal(_EFFECTS[kind])}"
+    effect = first_match((f"{kind} = {literal(side)}", literal(words)) for side, words in _EFFECTS.items())
+    return f"coalesce({facts}, {only_named}) || {effect}"
 
 
 def sentences(factors: str, kind: str) -> str:
-    """SQL for the sentences about an array of factors."""
-    return f"transform({factors}, factor -> {sentence('factor', kind)})"
+    """SQL for the sentences about an array of risk factors or of protective ones."""
+    return f"transform({factors}, factor -> {sentence('factor', literal(kind))})"

@@ -24,7 +24,8 @@ SELECT subject, model_source, feature, kind, mean, std, importance,
        if(kind = 'categorical', coalesce(category, default_text), NULL) AS text,
        CASE kind
            WHEN 'numeric' THEN coefficient * ((value - mean) / if(std = 0, 1, std))
-           WHEN 'categorical' THEN coalesce(list_sum([entry.coefficient FOR entry IN levels IF entry.category = text]), 0)
+           WHEN 'categorical'
+               THEN coalesce(list_sum([entry.coefficient FOR entry IN levels IF entry.category = text]), 0)
            WHEN 'intercept' THEN coefficient
            ELSE 0
        END AS contribution

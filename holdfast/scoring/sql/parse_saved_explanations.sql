@@ -1,7 +1,8 @@
 -- Strings in single quotes are first rewritten as JSON strings.
 WITH requoted AS (
     SELECT id, customer_id, batch_id, try_cast(array_to_string([
-        if(token LIKE '''%''', '"' || replace(replace(replace(token[2:-2], '\''', ''''), '\"', '"'), '"', '\"') || '"', token)
+        if(token LIKE '''%''',
+           '"' || replace(replace(replace(token[2:-2], '\''', ''''), '\"', '"'), '"', '\"') || '"', token)
         FOR token IN regexp_extract_all(explanation_json, '(?s)"(?:[^"\\]|\\.)*"|''(?:[^''\\]|\\.)*''|[^"'']+|.')
     ], '') AS JSON) AS document
     FROM prediction_logs

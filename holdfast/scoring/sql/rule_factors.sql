@@ -11,7 +11,8 @@ WITH rules(model_source, kind, place, feature, comparison, quartile, fallback) A
     ('telecom', 'risk', 2, 'perc_change_revenues', '<', NULL, -10),
     ('telecom', 'risk', 3, 'call_problem_rate', '>=', 3, 0.12),
     ('telecom', 'risk', 4, 'retention_pressure_score', '>', NULL, 0),
-    ('telecom', 'risk', 5, 'current_equipment_days', '>=', 3, 600), ('telecom', 'risk', 6, 'monthly_margin', '<=', 1, 0),
+    ('telecom', 'risk', 5, 'current_equipment_days', '>=', 3, 600),
+    ('telecom', 'risk', 6, 'monthly_margin', '<=', 1, 0),
     ('telecom', 'protective', 1, 'months_in_service', '>=', 3, 50),
     ('telecom', 'protective', 2, 'monthly_revenue', '>=', 3, 60),
     ('telecom', 'protective', 3, 'call_problem_rate', '<=', 1, 0.03),

@@ -16,10 +16,9 @@ from holdfast.functions.sql import first_match, flag, is_one_of, literal, named,
 from holdfast.functions.text import strip
 from holdfast.models.inputs import FeatureSet
 from holdfast.models.profile import category_counts
-from holdfast.operators.dedupe import first_per_key
 from holdfast.operators.ordering import top_per_group
 from holdfast.operators.quantiles import Distribution, describe
-from holdfast.session import concurrently
+from holdfast.session import concurrently, expect_wide_rows
 from holdfast.sources.schemas import TELECOM_CATEGORIES, TELECOM_NUMBERS
 
 TRAIN, HOLDOUT = "train", "holdout"
@@ -95,13 +94,15 @@ def typed_rows(raw: DataFrame, split: str) -> DataFrame:
 
     Text that is not a finite number is null, and a category without a value is 'Unknown'.
     """
+    expect_wide_rows(raw.sparkSession)
     read = raw.selectExpr(
         f"{literal(split)} AS dataset_split",
         "row_id",
         "customer_id",
         "CASE churn WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS churn",
         *(f"{parse_number(column)} AS {column}" for column in TELECOM_NUMBERS),
-        *(f"{strip(column)} AS {column}" for column in TELECOM_CATEGORIES),
+        # Most values are a plain answer, which is quicker to recognise than to strip.
+        *(f"if({column} IN ('No', 'Yes'), {column}, {strip(column)}) AS {column}" for column in TELECOM_CATEGORIES),
     )
     numbers = {column: finite(column) for column in TELECOM_NUMBERS}
     texts = {column: f"if({column} NOT IN ('', 'nan', 'NaN'), {column}, 'Unknown')" for column in TELECOM_CATEGORIES}
@@ -181,7 +182,15 @@ class Preparation:
 
 
 def one_row_per_subscriber(rows: DataFrame) -> DataFrame:
-    """Each subscriber's first holdout row, or else their first training row, with the count of all their rows."""
-    holdout_first = f"struct(dataset_split <> {literal(HOLDOUT)}, row_id)"
-    identified = with_columns(rows.where("customer_id IS NOT NULL"), {"_preference": holdout_first})
-    return first_per_key(identified, ["customer_id"], "_preference", source_rows="count(*)").drop("_preference")
+    """Each subscriber's first holdout row, or else their first training row, with the count of all their rows.
+
+    The choice is made on three columns. The wide rows are then fetched by their own id, which cannot be hot.
+    """
+    in_holdout = f"min(row_id) FILTER (WHERE dataset_split = {literal(HOLDOUT)})"
+    choice = named(
+        dataset_split=f"if({in_holdout} IS NULL, {literal(TRAIN)}, {literal(HOLDOUT)})",
+        row_id=f"coalesce({in_holdout}, min(row_id))",
+        source_rows="count(*)",
+    )
+    chosen = rows.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*choice).drop("customer_id")
+    return rows.join(chosen, ["dataset_split", "row_id"])
