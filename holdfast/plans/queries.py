@@ -19,7 +19,7 @@ from holdfast.sources.datasets import CUSTOMER_FEATURES, Dataset
 from holdfast.sources.tables import read_table
 from holdfast.sources.warehouse import Warehouse
 from holdfast.telecom.preparation import HOLDOUT, TRAIN
-from holdfast.telecom.queries import prepared_files, prepared_holdout, telecom_typed_rows
+from holdfast.telecom.queries import prepared_files, prepared_holdout, typed_file
 
 DEFAULT_SNAPSHOTS = (datetime(2025, 11, 15), datetime(2025, 12, 15), DEFAULT_AS_OF)
 
@@ -105,7 +105,8 @@ def telecom_score_holdout(spark: SparkSession, folder: str, warehouse: Warehouse
 
 def backfill_actual_churn(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Fill in the observed outcome on the logged predictions that have none, in a stored copy of the log."""
-    outcomes = observed_outcomes(customer_accounts(spark, folder), telecom_typed_rows(spark, folder))
+    both_files = typed_file(spark, folder, TRAIN).union(typed_file(spark, folder, HOLDOUT))
+    outcomes = observed_outcomes(customer_accounts(spark, folder), both_files)
     log = read_table(spark, folder, "prediction_logs")
     return scoring.backfill_outcomes(warehouse or Warehouse.fresh(spark), log, outcomes).select(
         "id", "model_source", "batch_id", "customer_id", "churn_probability", "actual_churn", "label_origin"

@@ -10,8 +10,8 @@ from holdfast.session import concurrently
 from holdfast.settings import DEFAULT_AS_OF, PRODUCT, TELECOM
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import read_table
-from holdfast.telecom.preparation import HOLDOUT, TRAIN, one_row_per_subscriber
-from holdfast.telecom.queries import holdout_with_ratios, prepared_files, prepared_holdout, typed_file
+from holdfast.telecom.preparation import HOLDOUT, TRAIN
+from holdfast.telecom.queries import fitted_preparation, holdout_with_ratios, subscriber_lookup, typed_file
 
 
 def _predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,23 +87,24 @@ def merged_explanations(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_explorer_cards(spark: SparkSession, folder: str) -> DataFrame:
     """A readable card for every customer and every subscriber: snapshot, action, and what drives the risk."""
-    customers, (train, holdout), latest = concurrently(
+    customers, subscribers, latest = concurrently(
         spark,
         lambda: customer_features(spark, folder),
-        lambda: prepared_files(spark, folder, TRAIN, HOLDOUT),
-        lambda: latest_predictions(spark, folder),
+        lambda: subscriber_lookup(spark, folder),
+        lambda: latest_predictions(spark, folder).materialized(),
     )
     report = materialize(latest.with_actions(_actions(spark, folder)))
-    subscribers = one_row_per_subscriber(train.union(holdout))
     return cards.customer_cards(customers, latest.rows, report).union(
-        cards.subscriber_cards(subscribers, holdout, report)
+        cards.subscriber_cards(subscribers, holdout_with_ratios(spark, folder), report)
     )
 
 
 def telecom_risk_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """Mean predicted risk of the holdout subscribers by credit rating and tenure band."""
-    latest = latest_predictions(spark, folder, TELECOM).rows
-    return portfolio.risk_by_credit_and_tenure(prepared_holdout(spark, folder), latest)
+    fitted, latest = concurrently(
+        spark, lambda: fitted_preparation(spark, folder), lambda: latest_predictions(spark, folder, TELECOM)
+    )
+    return portfolio.risk_by_credit_and_tenure(fitted.apply(typed_file(spark, folder, HOLDOUT)), latest.rows)
 
 
 def telecom_friction_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from holdfast.scoring.sentences import PROTECTIVE, RISK, sentences
 from holdfast.session import concurrently
 from holdfast.settings import DEFAULT_BATCH, PRODUCT, TELECOM
 from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import read_table, union
+from holdfast.sources.tables import read_spread, read_table, union
 from holdfast.sources.warehouse import Warehouse
 from holdfast.telecom.queries import holdout_with_ratios, subscriber_lookup
 
@@ -48,7 +48,7 @@ def request_scorer(spark: SparkSession, folder: str) -> requests.RequestScorer:
         spark,
         lambda: _serving_models(spark, folder),
         lambda: customer_features(spark, folder),
-        lambda: materialize(subscriber_lookup(spark, folder)),
+        lambda: subscriber_lookup(spark, folder),
     )
     return requests.RequestScorer(models, {PRODUCT: customers, TELECOM: subscribers}, active)
 
@@ -103,7 +103,7 @@ def telecom_rule_explanations(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_saved_explanations(spark: SparkSession, folder: str) -> DataFrame:
     """The explanations saved in the prediction log, one row per factor. Unreadable text gives no rows."""
-    log = explanations.with_saved_factors(read_table(spark, folder, "prediction_logs"))
+    log = explanations.with_saved_factors(read_spread(spark, folder, "prediction_logs"))
     # A plain posexplode would make Spark filter on the list's size first, and so parse every text twice.
     factors = log.selectExpr("id", "customer_id", "batch_id", "posexplode_outer(saved_factors) AS (place, factor)")
     listed = factors.where("place IS NOT NULL")

@@ -8,14 +8,29 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdfast.sources import files
 from holdfast.sources.schemas import SCHEMAS
 
+# Compressed bytes that are worth a task if their rows are costly, and that get one from the scan in any case.
+_FEWEST_BYTES_PER_TASK, _BYTES_PER_SPLIT = 256 << 10, 16 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table`` for rows that are costly to process.
+
+    A table with too few splits to occupy the cluster is spread over it by its id. A large one is not shuffled.
+    """
+    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    size = files.size(spark, f"{folder}/{name}.parquet")
+    tasks = min(size // _FEWEST_BYTES_PER_TASK, cores)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows
+
+
 def union(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

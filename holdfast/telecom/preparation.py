@@ -89,24 +89,26 @@ TELECOM_FEATURES = FeatureSet(
 )
 
 
-def typed_rows(raw: DataFrame, split: str) -> DataFrame:
-    """A subscriber file with its label as 0 or 1, its numbers as numbers and its categories trimmed.
+def of_split(raw: DataFrame, split: str) -> DataFrame:
+    """A subscriber file whose rows say which one it is."""
+    return raw.select(*named(dataset_split=literal(split)), "*")
+
+
+def typed_rows(raw: DataFrame) -> DataFrame:
+    """Subscriber rows with their label as 0 or 1, their numbers as numbers and their categories trimmed.
 
     Text that is not a finite number is null, and a category without a value is 'Unknown'.
     """
     expect_wide_rows(raw.sparkSession)
-    read = raw.selectExpr(
-        f"{literal(split)} AS dataset_split",
-        "row_id",
-        "customer_id",
-        "CASE churn WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS churn",
-        *(f"{parse_number(column)} AS {column}" for column in TELECOM_NUMBERS),
+    read = {
+        "churn": "CASE churn WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END",
+        **{column: parse_number(column) for column in TELECOM_NUMBERS},
         # Most values are a plain answer, which is quicker to recognise than to strip.
-        *(f"if({column} IN ('No', 'Yes'), {column}, {strip(column)}) AS {column}" for column in TELECOM_CATEGORIES),
-    )
+        **{column: f"if({column} IN ('No', 'Yes'), {column}, {strip(column)})" for column in TELECOM_CATEGORIES},
+    }
     numbers = {column: finite(column) for column in TELECOM_NUMBERS}
     texts = {column: f"if({column} NOT IN ('', 'nan', 'NaN'), {column}, 'Unknown')" for column in TELECOM_CATEGORIES}
-    return with_columns(read, numbers | texts)
+    return with_columns(with_columns(raw, read), numbers | texts)
 
 
 def with_usage_ratios(typed: DataFrame) -> DataFrame:
@@ -192,5 +194,5 @@ def one_row_per_subscriber(rows: DataFrame) -> DataFrame:
         row_id=f"coalesce({in_holdout}, min(row_id))",
         source_rows="count(*)",
     )
-    chosen = rows.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*choice).drop("customer_id")
-    return rows.join(chosen, ["dataset_split", "row_id"])
+    chosen = rows.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*choice)
+    return chosen.join(rows.drop("customer_id"), ["dataset_split", "row_id"])

@@ -4,23 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.encoding import Encoder
 from holdfast.models.profile import estimated_baseline
+from holdfast.session import concurrently
 from holdfast.sources.datasets import TELECOM_LOOKUP, Dataset
 from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_spread, read_table
 from holdfast.sources.warehouse import Warehouse
 from holdfast.telecom import preparation
 from holdfast.telecom.preparation import HOLDOUT, IDENTITY, TELECOM_FEATURES, TRAIN, Preparation
 
 
+def _raw_file(spark: SparkSession, folder: str, split: str) -> DataFrame:
+    return preparation.of_split(read_spread(spark, folder, f"telecom_{split}"), split)
+
+
+def _raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _raw_file(spark, folder, TRAIN).union(_raw_file(spark, folder, HOLDOUT))
+
+
 def typed_file(spark: SparkSession, folder: str, split: str) -> DataFrame:
-    return preparation.typed_rows(read_table(spark, folder, f"telecom_{split}"), split)
+    """One subscriber file straight from its scan, for readers of a few columns."""
+    return preparation.typed_rows(preparation.of_split(read_table(spark, folder, f"telecom_{split}"), split))
+
+
+def fitted_preparation(spark: SparkSession, folder: str) -> Preparation:
+    return Preparation.fit(typed_file(spark, folder, TRAIN))
 
 
 def prepared_files(spark: SparkSession, folder: str, *splits: str) -> list[DataFrame]:
     """The named subscriber files with all model features, prepared by what the training file shows."""
-    train = typed_file(spark, folder, TRAIN)
-    fitted = Preparation.fit(train)
-    return [fitted.apply(train if split == TRAIN else typed_file(spark, folder, split)) for split in splits]
+    fitted, typed = concurrently(
+        spark,
+        lambda: fitted_preparation(spark, folder),
+        lambda: [preparation.typed_rows(_raw_file(spark, folder, split)) for split in splits],
+    )
+    return [fitted.apply(rows) for rows in typed]
 
 
 def prepared_holdout(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,23 +46,23 @@ def prepared_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_with_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """The holdout with those features that need nothing from the training file."""
-    return preparation.with_usage_ratios(typed_file(spark, folder, HOLDOUT))
+    return preparation.with_usage_ratios(preparation.typed_rows(_raw_file(spark, folder, HOLDOUT)))
 
 
 def subscriber_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """One fully prepared row per subscriber of either file."""
-    return preparation.one_row_per_subscriber(telecom_prepare_datasets(spark, folder))
+    """One fully prepared row per subscriber of either file. Only the rows that a reader keeps are prepared."""
+    chosen = preparation.one_row_per_subscriber(_raw_files(spark, folder))
+    return fitted_preparation(spark, folder).apply(preparation.typed_rows(chosen))
 
 
 def telecom_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Both subscriber files with typed labels and numbers and trimmed categories."""
-    return typed_file(spark, folder, TRAIN).union(typed_file(spark, folder, HOLDOUT))
+    return preparation.typed_rows(_raw_files(spark, folder))
 
 
 def telecom_prepare_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Both subscriber files with the 65 numeric and 26 categorical features of the subscriber model."""
-    train, holdout = prepared_files(spark, folder, TRAIN, HOLDOUT)
-    return train.union(holdout)
+    return fitted_preparation(spark, folder).apply(telecom_typed_rows(spark, folder))
 
 
 def telecom_category_groups(spark: SparkSession, folder: str) -> DataFrame:

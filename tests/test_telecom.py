@@ -21,8 +21,8 @@ SUBSCRIBER = {
 def prepared(spark):
     others = [{"credit_rating": rating, "monthly_revenue": "10"} for rating in "GGBCDEF"]
     later = [{"customer_id": "1", "credit_rating": "F", "months_in_service": "121", "monthly_revenue": "9"}] * 9
-    train = preparation.typed_rows(table(spark, "telecom_train", [SUBSCRIBER, *others]), TRAIN)
-    holdout = preparation.typed_rows(table(spark, "telecom_holdout", later), HOLDOUT)
+    train = preparation.typed_rows(preparation.of_split(table(spark, "telecom_train", [SUBSCRIBER, *others]), TRAIN))
+    holdout = preparation.typed_rows(preparation.of_split(table(spark, "telecom_holdout", later), HOLDOUT))
     return materialize(Preparation.fit(train).apply(train.union(holdout)))
 
 
