@@ -1,0 +1,187 @@
+"""Gradient-boosted trees, for all boosted candidates and all folds in the same passes over the data.
+
+MLlib makes one pass per level of every tree of every fit: some 15,000 for the weekly training. Here a
+pass serves all fits, and trees overlap: each pass starts one tree, deepens those in progress and
+finishes one. A tree's upper splits are thus chosen a few trees early, but its last splits and its leaf
+values follow from the residuals of all earlier trees. The weekly training takes 304 passes.
+
+The rows stay cached where they are. A pass sums their gradients into histograms whose size depends on
+the model alone, and Spark adds those up.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+
+from holdfast.functions.sql import array, literal, named
+from holdfast.models.classifiers import BoostedClassifier, bins_of
+from holdfast.models.histograms import NO_SPLIT, Block, bin_codes, gradient_sums, log_odds
+from holdfast.models.inputs import CATEGORICAL, NUMERIC
+from holdfast.models.training_set import TrainingSet, sum_by_name
+from holdfast.session import map_concurrently
+from holdfast.settings import SEED
+from holdfast.sources.scratch import shared_folder
+
+BINS_PER_NUMBER = 32
+_SKETCH_ACCURACY = 1000
+# Tasks apply the newest trees themselves. Every so often these are added into the cached rows instead,
+# and less often the rows are checkpointed, which bounds the work that a lost executor has to redo.
+_PASSES_PER_UPDATE, _PASSES_PER_CHECKPOINT = 8, 64
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Trees that take Newton steps on the log loss, each grown on a share of the rows and of the features.
+
+    A leaf needs a curvature of ``leaf_weight``, and that of ``leaf_rows`` average rows of its parent.
+    """
+
+    trees: int
+    depth: int
+    rate: float
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    penalty: float = 0.0
+    leaf_weight: float = 1e-3
+    leaf_rows: int = 0
+    seed: int = SEED
+
+
+@dataclass
+class _Sapling:
+    """A tree in progress: its finished levels, and what selects its rows and its features."""
+
+    splits: np.ndarray
+    multiplier: np.uint64
+    features: np.ndarray
+
+
+class _Ensemble:
+    """One model while it grows."""
+
+    def __init__(self, learner: Boosting, training: TrainingSet, cuts: list[list[float]]):
+        self.learner, self.encoder, self.cuts = learner, training.encoder, cuts
+        self.bins, self.random = bins_of(training.encoder, cuts), np.random.default_rng(learner.seed)
+        self.growing: list[_Sapling] = []
+        self.splits, self.leaves, self.gains = [], [], np.zeros(len(cuts))
+
+    def start_tree(self) -> None:
+        if len(self.splits) + len(self.growing) < self.learner.trees:
+            multiplier = self.random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+            features = self.random.permutation(len(self.cuts)) < self.learner.feature_share * len(self.cuts)
+            self.growing.append(_Sapling(np.empty(0, int), multiplier, features))
+
+    def trees_from(self, first: int) -> tuple[np.ndarray, np.ndarray]:
+        return np.array(self.splits[first:]), np.array(self.leaves[first:])
+
+    def deepen(self, sums: np.ndarray) -> None:
+        """Give every growing tree one more level, from their ``gradient_sums`` over all rows."""
+        for sapling in list(self.growing):
+            own, sums = np.split(sums, [len(sapling.splits) + 1], axis=1)
+            slope, curvature = self._split_nodes(sapling, own)
+            if len(slope) == 2**self.learner.depth:
+                self.splits.append(self.growing.pop(0).splits)
+                self.leaves.append(-self.learner.rate * slope / self._damped(curvature))
+
+    def finished(self) -> BoostedClassifier:
+        return BoostedClassifier(self.encoder, self.cuts, *self.trees_from(0), self.gains)
+
+    def _damped(self, curvature: np.ndarray) -> np.ndarray:
+        return np.maximum(curvature, self.learner.leaf_weight) + self.learner.penalty
+
+    def _split_nodes(self, sapling: _Sapling, sums: np.ndarray) -> np.ndarray:
+        """Split each open node where that lowers the loss most. Returns slope and curvature of the new nodes."""
+        learner, bins, rows = self.learner, self.bins, sums[0, :, -1:]
+        running = sums[:, :, :-1].cumsum(axis=2)
+        whole = running[:, :, len(self.cuts[0]), None]
+        left = running - (running - sums[:, :, :-1]).take(bins.first, axis=2)
+        right = whole - left
+        saved_left, saved_right, saved_whole = (side[0] ** 2 / self._damped(side[1]) for side in (left, right, whole))
+        lightest = np.maximum(learner.leaf_rows * whole[1] / np.maximum(rows, 1), learner.leaf_weight)
+        allowed = sapling.features[bins.feature] & (np.minimum(left[1], right[1]) >= lightest * (1 - 1e-9))
+        # Single precision lets equal gains tie, whatever the order in which their sums were added up.
+        gain = ((saved_left + saved_right - saved_whole) * allowed).astype(np.float32)
+        nodes, best = np.arange(len(gain)), gain.argmax(axis=1)
+        useful = gain[nodes, best] > 1e-9
+        np.add.at(self.gains, bins.feature[best], gain[nodes, best] * useful)
+        sapling.splits = np.append(sapling.splits, np.where(useful, best, NO_SPLIT))
+        sent_left = left[:, nodes, best] * useful
+        return np.stack([sent_left, whole[:, :, 0] - sent_left], axis=2).reshape(2, -1)
+
+
+def boost(sets: Sequence[TrainingSet], learners: Sequence[Boosting]) -> list[list[BoostedClassifier]]:
+    """Fit every learner on every training set. The result is indexed by set, then by learner."""
+    spark = sets[0].rows.sparkSession
+    shared_folder(spark)
+    cuts = map_concurrently(spark, _bin_edges, sets)
+    models = [[_Ensemble(learner, *pair) for learner in learners] for pair in zip(sets, cuts, strict=True)]
+    parts = map_concurrently(spark, lambda at: _blocks(sets[at], at, cuts[at], len(learners)), range(len(sets)))
+    cached, applied = [spark.sparkContext.union(parts).persist(StorageLevel.MEMORY_AND_DISK)], [0] * len(learners)
+    try:
+        for done in range(max(learner.trees + learner.depth - 1 for learner in learners)):
+            if done and done % _PASSES_PER_UPDATE == 0:
+                cached.append(_advanced(cached[-1], models, applied).persist(StorageLevel.MEMORY_AND_DISK))
+                applied = [len(model.splits) for model in models[0]]
+            if done % _PASSES_PER_CHECKPOINT == 0:
+                cached[-1].checkpoint()
+            _grow(_advanced(cached[-1], models, applied), models)
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+    finally:
+        for blocks in cached:
+            blocks.unpersist()
+    return [[model.finished() for model in of_set] for of_set in models]
+
+
+def _bin_edges(training: TrainingSet) -> list[list[float]]:
+    """Per feature the upper edges of its bins: quantiles of a number, and one bin for each category."""
+    encoder = training.encoder
+    # The first edge is the minimum, so that a flag which is rarely set can still be split on.
+    levels = array(literal(step / BINS_PER_NUMBER) for step in range(BINS_PER_NUMBER))
+    values = training.rows.selectExpr(f"posexplode({encoder.as_array}) AS (position, value)")
+    numbers = values.where(f"position < {len(encoder.of_kind(NUMERIC))}").groupBy("position")
+    sketched = dict(numbers.agg(*named(edges=f"percentile_approx(value, {levels}, {_SKETCH_ACCURACY})")).collect())
+    categories = [list(range(len(entry.levels))) for entry in encoder.of_kind(CATEGORICAL)]
+    return [*(sorted(set(sketched[position])) for position in sorted(sketched)), *categories]
+
+
+def _blocks(training: TrainingSet, index: int, cuts: list[list[float]], models: int) -> RDD:
+    bins = bins_of(training.encoder, cuts)
+
+    def binned(block: tuple) -> Block:
+        values, labels, weights, draws = block
+        # The classes are balanced, so every model starts from even odds.
+        margins = np.zeros((models, len(labels)))
+        return Block(index, bins, bin_codes(values, cuts), labels, weights, draws.view(np.uint64), margins)
+
+    return training.blocks().map(binned)
+
+
+def _advanced(blocks: RDD, models: list[list[_Ensemble]], applied: Sequence[int]) -> RDD:
+    """The blocks with those trees added to their margins that came after the ``applied`` ones."""
+    newer = [[model.trees_from(first) for model, first in zip(of_set, applied, strict=True)] for of_set in models]
+
+    def advance(block: Block) -> Block:
+        added = [log_odds(block.codes, block.bins, *trees) for trees in newer[block.training_set]]
+        return block._replace(margins=block.margins + added)
+
+    return blocks.map(advance)
+
+
+def _grow(blocks: RDD, models: list[list[_Ensemble]]) -> None:
+    """One pass over the rows, which starts a tree in every model and gives each growing tree a level."""
+    orders = {}
+    for training_set, of_set in enumerate(models):
+        for index, model in enumerate(of_set):
+            model.start_tree()
+            if growing := [(sapling.splits, sapling.multiplier) for sapling in model.growing]:
+                orders[training_set, index] = growing, model.learner.row_share
+
+    def measure(block: Block) -> dict:
+        own = (key for key in orders if key[0] == block.training_set)
+        return {key: gradient_sums(block, block.margins[key[1]], *orders[key]) for key in own}
+
+    for (training_set, index), sums in sum_by_name(blocks.map(measure)).items():
+        models[training_set][index].deepen(sums)

@@ -3,19 +3,25 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.sql import literal, with_columns
-from holdfast.models.encoding import Encoder
+from holdfast.models import histograms
+from holdfast.models.encoding import VECTOR_COLUMN, Encoder
+from holdfast.models.histograms import Bins, bin_codes, log_odds, probability
 from holdfast.models.inputs import NUMERIC, ModelInput
 from holdfast.sources.warehouse import Release
 
-VECTOR_COLUMN = "_encoded"
 CLASS_PROBABILITIES = "_class_probabilities"
 
-_TREE_MODELS = {"forest": RandomForestClassificationModel, "boosted": GBTClassificationModel}
+# What tasks compute travels with them, so executors need numpy but not this package.
+cloudpickle.register_pickle_by_value(histograms)
 
 
 @dataclass(frozen=True)
@@ -63,14 +69,14 @@ class LinearClassifier:
 
 
 @dataclass(frozen=True)
-class TreeClassifier:
-    """An MLlib tree ensemble behind its encoder."""
+class ForestClassifier:
+    """An MLlib random forest behind its encoder."""
 
     encoder: Encoder
-    trees: RandomForestClassificationModel | GBTClassificationModel
+    trees: RandomForestClassificationModel
 
     def with_probability(self, rows: DataFrame, column: str) -> DataFrame:
-        scored = self.trees.transform(self.encoder.with_vector(rows, VECTOR_COLUMN))
+        scored = self.trees.transform(self.encoder.with_vector(rows))
         churn = vector_to_array(CLASS_PROBABILITIES)[1]
         return scored.withColumn(column, churn).drop(VECTOR_COLUMN, CLASS_PROBABILITIES)
 
@@ -82,12 +88,47 @@ class TreeClassifier:
         return shares
 
     def save(self, release: Release, name: str) -> None:
-        kind = next(kind for kind, model_class in _TREE_MODELS.items() if isinstance(self.trees, model_class))
         self.trees.save(f"{release.path}/{name}")
-        release.write_json(name, {"type": kind, **asdict(self.encoder)})
+        release.write_json(name, {"type": "forest", **asdict(self.encoder)})
 
 
-Classifier = LinearClassifier | TreeClassifier
+@dataclass(frozen=True, eq=False)
+class BoostedClassifier:
+    """Boosted trees behind their encoder: per feature its bin edges and its gain, per tree its splits and leaves."""
+
+    encoder: Encoder
+    cuts: list[list[float]]
+    splits: np.ndarray
+    leaves: np.ndarray
+    gains: np.ndarray
+
+    def with_probability(self, rows: DataFrame, column: str) -> DataFrame:
+        cuts, bins, splits, leaves = self.cuts, bins_of(self.encoder, self.cuts), self.splits, self.leaves
+
+        @F.pandas_udf("double")
+        def boosted_probability(values: pd.Series) -> pd.Series:
+            return pd.Series(probability(log_odds(bin_codes(np.stack(values), cuts), bins, splits, leaves)))
+
+        return rows.withColumn(column, boosted_probability(F.expr(self.encoder.as_array)))
+
+    def importance(self) -> dict[str, float]:
+        """Each feature's share of the decrease in loss."""
+        shares = (self.gains / (self.gains.sum() or 1)).tolist()
+        return {entry.feature: share for entry, share in zip(self.encoder.inputs, shares, strict=True)}
+
+    def save(self, release: Release, name: str) -> None:
+        arrays = {"splits": self.splits.tolist(), "leaves": self.leaves.tolist(), "gains": self.gains.tolist()}
+        release.write_json(name, {"type": "boosted", **asdict(self.encoder), "cuts": self.cuts, "arrays": arrays})
+
+
+Classifier = LinearClassifier | ForestClassifier | BoostedClassifier
+
+
+def bins_of(encoder: Encoder, cuts: Sequence[Sequence[float]]) -> Bins:
+    """How the bins of each feature are split: a number's at a threshold, a category's one against the rest."""
+    feature = np.repeat(np.arange(len(cuts)), [len(edges) + 1 for edges in cuts])
+    is_number = feature < len(encoder.of_kind(NUMERIC))
+    return Bins(feature, np.where(is_number, np.searchsorted(feature, feature), np.arange(len(feature))))
 
 
 def load_classifier(release: Release, name: str) -> Classifier:
@@ -95,7 +136,10 @@ def load_classifier(release: Release, name: str) -> Classifier:
     inputs = tuple(ModelInput(**entry) for entry in saved["inputs"])
     if saved["type"] == "linear":
         return LinearClassifier(saved["intercept"], inputs)
-    return TreeClassifier(Encoder(inputs), _TREE_MODELS[saved["type"]].load(f"{release.path}/{name}"))
+    if saved["type"] == "forest":
+        return ForestClassifier(Encoder(inputs), RandomForestClassificationModel.load(f"{release.path}/{name}"))
+    arrays = {part: np.array(values) for part, values in saved["arrays"].items()}
+    return BoostedClassifier(Encoder(inputs), saved["cuts"], **arrays)
 
 
 def _balanced_sum(terms: Sequence[str]) -> str:

@@ -14,6 +14,7 @@ from holdfast.sources.tables import collect_at_most
 
 # Every category becomes a parameter of the model. Far more than this means an id or free text was declared as one.
 MAX_CATEGORIES = 100_000
+VECTOR_COLUMN = "_encoded"
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,17 @@ class Encoder:
         numbers = [(entry.feature, None) for entry in self.of_kind(NUMERIC)]
         return numbers + [(entry.feature, level) for entry in self.of_kind(CATEGORICAL) for level in entry.levels]
 
-    def with_vector(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the encoded features as an MLlib vector."""
+    @property
+    def as_array(self) -> str:
+        """SQL for one number per feature: the scaled numbers, then each category's place from 1, or 0 if unseen."""
+        places = (
+            f"array_position({array(map(literal, entry.levels))}, {entry.value})" if entry.levels else "0"
+            for entry in self.of_kind(CATEGORICAL)
+        )
+        return array(f"double({number})" for number in (*map(_scaled, self.of_kind(NUMERIC)), *places))
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the encoded features as an MLlib vector, in ``VECTOR_COLUMN``."""
         parts = {f"_scaled_{index}": _scaled(entry) for index, entry in enumerate(self.of_kind(NUMERIC))}
         encoded, assembled = with_columns(rows, parts), list(parts)
         if vocabulary := [f"{feature}={category}" for feature, category in self.slots if category is not None]:
@@ -63,7 +73,7 @@ class Encoder:
             indicators = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_indicators", binary=True)
             encoded = indicators.transform(with_columns(encoded, {"_tokens": tokens})).drop("_tokens")
             assembled.append("_indicators")
-        return VectorAssembler(inputCols=assembled, outputCol=column).transform(encoded).drop(*assembled)
+        return VectorAssembler(inputCols=assembled, outputCol=VECTOR_COLUMN).transform(encoded).drop(*assembled)
 
     def long_form(self, rows: DataFrame, key: str) -> DataFrame:
         """The encoding as one row per row and feature. A category's value says whether it has an indicator."""

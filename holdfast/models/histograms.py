@@ -1,0 +1,80 @@
+"""The arithmetic that tasks do for boosting: routing rows through trees, and summing their gradients.
+
+A tree is complete and stored level by level. Each inner node holds the bin that it splits at, or
+``NO_SPLIT``, which sends all rows to the right.
+"""
+
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+NO_SPLIT = -1
+
+
+class Bins(NamedTuple):
+    """The bins of all features, numbered through. A split at a bin sends those from its ``first`` up to it left."""
+
+    feature: np.ndarray
+    first: np.ndarray
+
+
+class Block(NamedTuple):
+    """A few thousand training rows: each row's bin per feature, and its present log-odds under each model."""
+
+    training_set: int
+    bins: Bins
+    codes: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+    draws: np.ndarray
+    margins: np.ndarray
+
+
+def bin_codes(values: np.ndarray, cuts: Sequence[Sequence[float]]) -> np.ndarray:
+    """The bin of each value, given each feature's upper bin edges."""
+    starts = np.cumsum([0, *(len(edges) + 1 for edges in cuts)])
+    codes = np.column_stack([np.searchsorted(edges, column) for edges, column in zip(cuts, values.T, strict=True)])
+    return (codes + starts[:-1]).astype(np.min_scalar_type(starts[-1]))
+
+
+def nodes_reached(codes: np.ndarray, bins: Bins, splits: np.ndarray) -> np.ndarray:
+    """Each row's place in the level below the given ones."""
+    rows, node = np.arange(len(codes)), np.zeros(len(codes), np.intp)
+    for _ in range(len(splits).bit_length()):
+        split = splits[node]
+        code = codes[rows, bins.feature[split]]
+        node = 2 * node + 1 + ((code > split) | (code < bins.first[split]))
+    return node - len(splits)
+
+
+def log_odds(codes: np.ndarray, bins: Bins, splits: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """What some finished trees add up to for each row."""
+    values = (leaf[nodes_reached(codes, bins, tree)] for tree, leaf in zip(splits, leaves, strict=True))
+    return sum(values, np.zeros(len(codes)))
+
+
+def probability(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margins / 2)) / 2
+
+
+def gradient_sums(
+    block: Block, margins: np.ndarray, growing: Iterable[tuple[np.ndarray, np.uint64]], row_share: float
+) -> np.ndarray:
+    """For every open node of the growing trees, the slope and the curvature of the log loss, summed per bin.
+
+    One more column holds the node's number of rows. A tree's rows are chosen by its odd multiplier and
+    their own hash, so the choice is the same however they are partitioned.
+    """
+    chance, width = probability(margins), len(block.bins.feature) + 1
+    derivatives = (block.weights * (chance - block.labels), block.weights * chance * (1 - chance))
+    per_tree = []
+    for splits, multiplier in growing:
+        drawn = np.flatnonzero(block.draws * multiplier <= row_share * 2.0**64)
+        codes, nodes = block.codes[drawn], len(splits) + 1
+        node = nodes_reached(codes, block.bins, splits)
+        cells = (codes + node[:, None] * width).ravel()
+        sums = [np.bincount(cells, values[drawn].repeat(codes.shape[1]), nodes * width) for values in derivatives]
+        per_tree.append(np.array(sums, float).reshape(2, nodes, width))
+        per_tree[-1][:, :, -1] = np.bincount(node, minlength=nodes)
+    return np.concatenate(per_tree, axis=1)

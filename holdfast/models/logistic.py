@@ -1,0 +1,87 @@
+"""The class-balanced, regularised logistic model.
+
+A few very heavy users make the scaled features nearly collinear, and MLlib's quasi-Newton method then
+needs hundreds of passes, more as the data grows. With a few hundred inputs the full curvature is a small
+matrix that Spark can sum over the rows, and Newton's method needs about ten passes at any size.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.ml.classification import LogisticRegression
+
+from holdfast.models.classifiers import LinearClassifier
+from holdfast.models.encoding import Encoder
+from holdfast.models.histograms import probability
+from holdfast.models.inputs import CATEGORICAL, NUMERIC
+from holdfast.models.training_set import MLLIB_COLUMNS, TrainingSet, sum_by_name
+
+# Beyond this the curvature is too large to send around, and MLlib takes over.
+MOST_NEWTON_INPUTS = 1000
+
+Measure = Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """Minimises the weighted log loss plus half the squared coefficients, to a relative ``tolerance``."""
+
+    max_iterations: int = 4000
+    tolerance: float = 1e-10
+
+    def fit(self, training: TrainingSet) -> LinearClassifier:
+        encoder = training.encoder
+        if len(encoder.slots) > MOST_NEWTON_INPUTS:
+            return self._fit_with_mllib(training)
+        blocks = training.blocks().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            intercept, *coefficients = self._minimise(partial(_objective, blocks, encoder), len(encoder.slots) + 1)
+        finally:
+            blocks.unpersist()
+        return LinearClassifier.from_slots(encoder, coefficients, intercept)
+
+    def _minimise(self, measure: Measure, size: int) -> np.ndarray:
+        """Newton's method. A step that overshoots is halved."""
+        best, step, lowest, promised = np.zeros(size), np.zeros(size), math.inf, math.inf
+        for _ in range(self.max_iterations):
+            loss, slope, curvature = measure(best + step)
+            if loss < lowest:
+                best, lowest, step = best + step, loss, -np.linalg.solve(curvature, slope)
+                promised = -slope @ step
+            else:
+                step, promised = step / 2, promised / 2
+            if promised <= self.tolerance * lowest:
+                break
+        return best
+
+    def _fit_with_mllib(self, training: TrainingSet) -> LinearClassifier:
+        # MLlib averages the loss over the total weight, which equals the number of rows.
+        penalty = {"regParam": 1 / training.size, "standardization": False}
+        learner = LogisticRegression(maxIter=self.max_iterations, tol=self.tolerance, **penalty, **MLLIB_COLUMNS)
+        fitted = learner.fit(training.vectors())
+        return LinearClassifier.from_slots(training.encoder, fitted.coefficients.toArray(), fitted.intercept)
+
+
+def _objective(blocks: RDD, encoder: Encoder, at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The objective with its slope and curvature, in one pass. The first coefficient is the unpenalised intercept."""
+    numbers = len(encoder.of_kind(NUMERIC))
+    places = [np.arange(1, len(entry.levels) + 1) for entry in encoder.of_kind(CATEGORICAL)]
+
+    def measure(block: tuple) -> dict:
+        values, labels, weights, _ = block
+        indicators = (values[:, [numbers + index]] == levels for index, levels in enumerate(places))
+        inputs = np.column_stack([np.ones(len(values)), values[:, :numbers], *indicators])
+        logits = inputs @ at
+        chance = probability(logits)
+        return {
+            "loss": weights @ (np.logaddexp(0, logits) - labels * logits),
+            "slope": (weights * (chance - labels)) @ inputs,
+            "curvature": (inputs.T * (weights * chance * (1 - chance))) @ inputs,
+        }
+
+    sums, penalised = sum_by_name(blocks.map(measure)), np.arange(len(at)) > 0
+    return sums["loss"] + penalised @ at**2 / 2, sums["slope"] + penalised * at, sums["curvature"] + np.diag(penalised)

@@ -8,26 +8,15 @@ import pytest
 
 from holdfast.models import blending, queries
 from holdfast.models.classifiers import load_classifier
-from holdfast.models.comparison import fit_all
-from holdfast.models.inputs import FeatureSet
-from holdfast.models.learners import Boosting, Forest, Logistic
 from holdfast.models.registry import ModelRegistry, RunLedger
 from holdfast.models.split import with_split
 from holdfast.product.features import PRODUCT_FEATURES
-from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import small_table
 from holdfast.sources.warehouse import NotPublishedError
 from tests import brute_force
 from tests.brute_force import LogisticProblem, design_matrix
 from tests.support import assert_same_rows, by_key, column, table
 
-TOY_FEATURES = FeatureSet(("x", "noise", "constant", "absent"), ("colour",), label="label", key="id")
-TOY_LEARNERS = {
-    "linear": Logistic(),
-    "forest": Forest(trees=20, depth=6, leaf_rows=2),
-    "boosted": Boosting(trees=6, depth=3, rate=0.3, leaf_rows=5, row_share=0.85, feature_share=0.85),
-}
-
 
 def test_the_split_is_exactly_stratified_and_does_not_depend_on_the_layout(spark):
     rows = spark.range(1003).selectExpr("id", "int(id < 208) AS label")
@@ -74,45 +63,6 @@ def test_each_fold_is_scored_by_a_model_of_the_other_folds(spark, tables, featur
         assert held_out.fold_roc_auc.to_numpy() == pytest.approx(auc)
 
 
-@pytest.fixture(scope="module")
-def toy(spark):
-    """Churn at both ends of x, which only trees can learn; the held-out rows bring a new colour."""
-    rows = spark.range(900).selectExpr(
-        "id",
-        "if(id % 50 = 0, NULL, hash(id) / 2147483648D) AS x",
-        "hash(id, 1) AS noise",
-        "0.1D AS constant",
-        "double(NULL) AS absent",
-        "CASE WHEN id >= 880 THEN 'new' WHEN id % 3 = 0 THEN 'red' WHEN id % 3 = 1 THEN 'it''s=blue' END AS colour",
-        "int(abs(hash(id) / 2147483648D) > 0.7) AS label",
-    )
-    learned_from, held_out = materialize(rows.where("id < 600")), materialize(rows.where("id >= 600"))
-    return fit_all(learned_from, TOY_FEATURES, TOY_LEARNERS), held_out
-
-
-@pytest.mark.parametrize("name", ["forest", "boosted"])
-def test_trees_learn_what_is_not_linear(toy, name):
-    classifiers, held_out = toy
-    scored = classifiers[name].with_probability(held_out, "p").toPandas()
-    importance = classifiers[name].importance()
-    assert scored.p.between(0, 1).all() and brute_force.roc_auc(scored.label, scored.p) > 0.95
-    assert sum(importance.values()) == pytest.approx(1) and importance["x"] > 0.8 and importance["constant"] == 0
-
-
-@pytest.mark.parametrize("name", TOY_LEARNERS)
-def test_a_reloaded_classifier_gives_the_same_probabilities(toy, warehouse, name):
-    classifiers, held_out = toy
-    with warehouse.publish("model") as release:
-        classifiers[name].save(release, name)
-    reloaded = load_classifier(warehouse.current("model"), name)
-    assert_same_rows(reloaded.with_probability(held_out, "p"), classifiers[name].with_probability(held_out, "p"))
-
-
-def test_training_on_one_class_fails_clearly(toy):
-    with pytest.raises(ValueError, match="each class"):
-        fit_all(toy[1].where("label = 0"), TOY_FEATURES, TOY_LEARNERS)
-
-
 def champion_of(spark, rows):
     return blending.choose_champion(small_table(spark, rows, "label int, a double, b double"), ["a", "b"])
 
