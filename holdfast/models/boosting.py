@@ -117,7 +117,7 @@ def boost(sets: Sequence[TrainingSet], learners: Sequence[Boosting]) -> list[lis
     shared_folder(spark)
     cuts = map_concurrently(spark, _bin_edges, sets)
     models = [[_Ensemble(learner, *pair) for learner in learners] for pair in zip(sets, cuts, strict=True)]
-    parts = map_concurrently(spark, lambda at: _blocks(sets[at], at, cuts[at], len(learners)), range(len(sets)))
+    parts = map_concurrently(spark, lambda at: _blocks(sets, at, cuts[at], len(learners)), range(len(sets)))
     cached, applied = [spark.sparkContext.union(parts).persist(StorageLevel.MEMORY_AND_DISK)], [0] * len(learners)
     try:
         for done in range(max(learner.trees + learner.depth - 1 for learner in learners)):
@@ -147,8 +147,8 @@ def _bin_edges(training: TrainingSet) -> list[list[float]]:
     return [*(sorted(set(sketched[position])) for position in sorted(sketched)), *categories]
 
 
-def _blocks(training: TrainingSet, index: int, cuts: list[list[float]], models: int) -> RDD:
-    bins = bins_of(training.encoder, cuts)
+def _blocks(sets: Sequence[TrainingSet], index: int, cuts: list[list[float]], models: int) -> RDD:
+    bins = bins_of(sets[index].encoder, cuts)
 
     def binned(block: tuple) -> Block:
         values, labels, weights, draws = block
@@ -156,7 +156,7 @@ def _blocks(training: TrainingSet, index: int, cuts: list[list[float]], models:
         margins = np.zeros((models, len(labels)))
         return Block(index, bins, bin_codes(values, cuts), labels, weights, draws.view(np.uint64), margins)
 
-    return training.blocks().map(binned)
+    return sets[index].blocks(sharers=len(sets)).map(binned)
 
 
 def _advanced(blocks: RDD, models: list[list[_Ensemble]], applied: Sequence[int]) -> RDD:

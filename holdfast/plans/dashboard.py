@@ -10,7 +10,7 @@ from holdfast.reports import logs, portfolio
 from holdfast.reports.logs import LatestPredictions
 from holdfast.scoring.log import ScoringLog
 from holdfast.session import map_concurrently
-from holdfast.settings import utc_now
+from holdfast.settings import PRODUCT, utc_now
 from holdfast.sources.datasets import CUSTOMER_FEATURES, TELECOM_HOLDOUT, TELECOM_TRAIN, Dataset
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import small_table
@@ -60,7 +60,7 @@ def _views(inputs: DashboardInputs) -> dict[str, Callable[[], DataFrame]]:
     latest = LatestPredictions.of(predictions).materialized()
     report = materialize(latest.with_actions(inputs.actions))
     return {
-        "customer_360": lambda: portfolio.ranked_customers(features, report),
+        "customer_360": lambda: portfolio.ranked_by_risk(features, report, PRODUCT),
         "merged_explanations": lambda: portfolio.explained_customers(features, latest.rows),
         "high_risk_action_queue": lambda: logs.action_queue(report),
         "ab_test_monitor": lambda: logs.experiment_outcomes(predictions, inputs.actions),

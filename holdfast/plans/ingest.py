@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import literal, named, with_columns
-from holdfast.product.cleaning import ProductTables, clean_all
+from holdfast.product.cleaning import ProductTables, clean_all, stamped
 from holdfast.product.features import as_known_at, feature_table
 from holdfast.product.quality import quality_profile
 from holdfast.session import concurrently, map_concurrently
-from holdfast.settings import VERSION_FORMAT, utc_now
+from holdfast.settings import VERSION_FORMAT
 from holdfast.sources.datasets import CUSTOMER_FEATURES, Dataset
 from holdfast.sources.exports import read_export
 from holdfast.sources.reports import rounded
@@ -28,10 +28,9 @@ def ingest_exports(warehouse: Warehouse, exports: str, as_of: datetime, version:
     """
     spark = warehouse.spark
     raw = ProductTables(*map_concurrently(spark, lambda name: read_export(spark, exports, name), ProductTables._fields))
-    cleaned = clean_all(raw)
-    stamped = cleaned._replace(customers=with_columns(cleaned.customers, {"created_at": literal(utc_now())}))
+    cleaned = stamped(clean_all(raw))
     with warehouse.publish(CLEANED_TABLES) as release:
-        stored = release.write_all(**stamped._asdict())
+        stored = release.write_all(**cleaned._asdict())
 
     profiles = union(quality_profile(rows, name) for name, rows in stored.items())
     quality, features = concurrently(spark, profiles.collect, lambda: feature_table(ProductTables(**stored), as_of))

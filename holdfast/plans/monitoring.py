@@ -36,7 +36,10 @@ _QUALITY_SCHEMA = "samples_with_ground_truth bigint, metrics_available boolean,
 def monitor_customers(warehouse: Warehouse, batch_id: str, log: DataFrame | None = None) -> DataFrame:
     """Report on the latest features and the latest scored batch of a log, by default the warehouse's own."""
     model, features = ModelRegistry(warehouse).load(PRODUCT), Dataset(warehouse, CUSTOMER_FEATURES).read()
-    latest = LatestPredictions.of(ScoringLog(warehouse).predictions() if log is None else log, PRODUCT).rows
+    if log is None:
+        own_log = ScoringLog(warehouse)
+        log = own_log.predictions(own_log.latest_batch(PRODUCT))
+    latest = LatestPredictions.of(log, PRODUCT).rows
     predictions = materialize(latest.select("model_source", "batch_id", "id", "churn_probability", "actual_churn"))
     findings, population, scored = concurrently(
         warehouse.spark,

@@ -100,17 +100,18 @@ def usage_counts(events: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def usage_with_volume(events: DataFrame, as_of: datetime) -> DataFrame:
-    """``usage_counts`` and, in the same pass, how intensely each customer works. The events must hold no repeats.
-
-    Minutes are summed only if the events carry their cleaned duration.
-    """
+    """``usage_counts`` and, in the same pass, how intensely each customer works. The events must hold no repeats."""
     in_quarter = within("event_time", as_of, 90)
-    amounts = {"uses": f"int({in_quarter})", "clicks": f"if({in_quarter}, events_in_session, 0)"}
-    volume = {"avg_events_per_session": "try_divide(sum(clicks), sum(uses))"}
-    if "duration_minutes" in events.columns:
-        amounts["minutes"] = f"if({within('event_time', as_of, 30)}, duration_minutes, NULL)"
-        volume["duration_minutes_last_30d"] = "sum(minutes)"
-    return count_marks(activity_marks(events, as_of, **amounts), **volume)
+    marks = activity_marks(
+        events,
+        as_of,
+        uses=f"int({in_quarter})",
+        clicks=f"if({in_quarter}, events_in_session, 0)",
+        minutes=f"if({within('event_time', as_of, 30)}, duration_minutes, NULL)",
+    )
+    return count_marks(
+        marks, avg_events_per_session="try_divide(sum(clicks), sum(uses))", duration_minutes_last_30d="sum(minutes)"
+    )
 
 
 def with_usage_features(counts: DataFrame, as_of: datetime) -> DataFrame:

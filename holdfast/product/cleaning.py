@@ -6,7 +6,7 @@ value. So repeats are recognised by their raw spelling, and rows that are about
 count in the median and the outlier fences.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +19,7 @@ from holdfast.functions.times import parse_time
 from holdfast.operators.dedupe import first_per_key
 from holdfast.operators.quantiles import Distribution, describe
 from holdfast.session import map_concurrently
+from holdfast.settings import utc_now
 from holdfast.sources.scratch import materialize
 
 IQR_MULTIPLIER = 1.5
@@ -156,8 +157,8 @@ def repair(rows: DataFrame, export: Export) -> DataFrame:
 
 
 def clean_except_measure(raw: DataFrame, export: Export) -> DataFrame:
-    """The cleaned rows without their measure, for readers that can spare the pass for its statistics."""
-    return repair(first_deliveries(raw, export), export).drop(export.measure)
+    """The cleaned rows with their measure left null, for readers that can spare the pass for its statistics."""
+    return with_columns(repair(first_deliveries(raw, export), export), {export.measure: "double(NULL)"})
 
 
 def clean(raw: DataFrame, export: Export) -> DataFrame:
@@ -166,9 +167,18 @@ def clean(raw: DataFrame, export: Export) -> DataFrame:
     return with_columns(repair(kept, export), {export.measure: _cleaned_measure(kept, export)})
 
 
-def clean_all(raw: ProductTables) -> ProductTables:
-    spark = raw.customers.sparkSession
-    return ProductTables(*map_concurrently(spark, lambda export: clean(getattr(raw, export.name), export), EXPORTS))
+def clean_all(raw: ProductTables, measured: Collection[Export] = EXPORTS) -> ProductTables:
+    """The four cleaned tables. Only the ``measured`` ones get their measure."""
+
+    def cleaned(export: Export) -> DataFrame:
+        return (clean if export in measured else clean_except_measure)(getattr(raw, export.name), export)
+
+    return ProductTables(*map_concurrently(raw.customers.sparkSession, cleaned, EXPORTS))
+
+
+def stamped(cleaned: ProductTables) -> ProductTables:
+    """The cleaned tables as they are stored: customers also say when they were taken in."""
+    return cleaned._replace(customers=with_columns(cleaned.customers, {"created_at": literal(utc_now())}))
 
 
 def _cleaned_measure(kept: DataFrame, export: Export) -> str:

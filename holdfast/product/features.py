@@ -87,8 +87,7 @@ def with_usage(customers: DataFrame, events: DataFrame, as_of: datetime) -> Data
 def with_activity(customers: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
     """Add all activity features and the engagement score, from events without repeats."""
     counts = customers.join(usage_with_volume(events, as_of), "customer_id", "left")
-    volume = [name for name in ("avg_events_per_session", "duration_minutes_last_30d") if name in counts.columns]
-    active = with_columns(with_usage_features(counts, as_of), {name: f"coalesce({name}, 0)" for name in volume})
+    active = with_usage_features(counts, as_of).fillna(0, ["avg_events_per_session", "duration_minutes_last_30d"])
     engagement = " + ".join(f"{literal(weight)} * {feature}" for feature, weight in ENGAGEMENT_WEIGHTS.items())
     return with_columns(active, {"engagement_score": engagement})
 

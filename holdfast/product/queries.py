@@ -3,6 +3,7 @@
 Each reads and cleans only as much as its result needs.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,12 @@ def _events_with_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.repair(cleaning.parse(read_table(spark, folder, ACTIVITY.name), ACTIVITY), ACTIVITY)
 
 
-def cleaned_tables(spark: SparkSession, folder: str) -> ProductTables:
-    return cleaning.clean_all(ProductTables(*(read_table(spark, folder, export.name) for export in EXPORTS)))
+def raw_tables(spark: SparkSession, folder: str) -> ProductTables:
+    return ProductTables(*(read_table(spark, folder, export.name) for export in EXPORTS))
+
+
+def cleaned_tables(spark: SparkSession, folder: str, measured: Collection[Export] = EXPORTS) -> ProductTables:
+    return cleaning.clean_all(raw_tables(spark, folder), measured)
 
 
 def customer_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,10 +54,17 @@ def customer_accounts(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
 
 def engaged_customers(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """``customer_accounts`` with the engagement score and the activity features behind it."""
-    events = materialize(_cleaned_except_measure(spark, folder, ACTIVITY).drop("row_id"))
+    events = _cleaned_except_measure(spark, folder, ACTIVITY)
     return features.with_activity(customer_accounts(spark, folder, as_of), events, as_of)
 
 
+def customer_behaviour(
+    spark: SparkSession, folder: str, measured: Collection[Export], as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The features that depend on the customer alone. Those made of a measure hold only for ``measured`` exports."""
+    return features.customer_behaviour(cleaned_tables(spark, folder, measured), as_of)
+
+
 def customer_features(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The whole feature table, without publishing it."""
     return features.feature_table(cleaned_tables(spark, folder), as_of)
@@ -107,6 +119,11 @@ def dropped_rows_audit(spark: SparkSession, folder: str, warehouse: Warehouse |
         return union(map_concurrently(spark, set_aside, EXPORTS))
 
 
+def cleaned_table_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, share of null cells and share of repeated rows of each table as the ingest would store it."""
+    return union(map(quality.quality_profile, cleaning.stamped(cleaned_tables(spark, folder)), ProductTables._fields))
+
+
 def declared_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
     """Missing required values, over-long texts and unknown customers in the cleaned tables."""
     return quality.constraint_violations(cleaned_tables(spark, folder))
@@ -152,8 +169,7 @@ def support_features(spark: SparkSession, folder: str, as_of: datetime = DEFAULT
 
 def engagement_risk_signals(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """RFM values, engagement score, warning flags and rule-based churn risk of every customer."""
-    behaviour = features.customer_behaviour(cleaned_tables(spark, folder), as_of)
-    return behaviour.select("customer_id", *features.RISK_SIGNALS)
+    return customer_behaviour(spark, folder, [TRANSACTIONS], as_of).select("customer_id", *features.RISK_SIGNALS)
 
 
 def customer_segments(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -16,6 +16,16 @@ from holdfast.telecom.preparation import one_row_per_subscriber
 SAMPLE_SIZE = 4000
 # What is shown for a customer who has no current prediction.
 WITHOUT_PREDICTION = {"risk_segment": "unknown", "recommended_action": "review", "rationale": ""}
+MAIN_FEATURES = {
+    PRODUCT: (
+        "plan", "customer_segment", "engagement_score", "recency_days", "sessions_last_30d", "feature_adoption_ratio",
+        "tickets_90d",
+    ),
+    TELECOM: (
+        "credit_rating_grouped", "months_in_service", "service_tenure_band", "monthly_revenue", "monthly_margin",
+        "call_problem_rate", "equipment_age_bucket",
+    ),
+}
 
 
 def of_source(rows: DataFrame, source: str, *columns: str) -> DataFrame:
@@ -56,13 +66,10 @@ def with_prediction(rows: DataFrame, report: DataFrame, source: str) -> DataFram
     return rows.join(predicted, "customer_id", "left").fillna(WITHOUT_PREDICTION)
 
 
-def ranked_customers(features: DataFrame, report: DataFrame) -> DataFrame:
-    """Every customer's main features and latest prediction, ranked by risk."""
-    profile = features.select(
-        "customer_id", "plan", "customer_segment", "engagement_score", "recency_days", "sessions_last_30d",
-        "feature_adoption_ratio", "tickets_90d",
-    )
-    return riskiest_first(with_prediction(profile, report, PRODUCT), [], "risk_rank")
+def ranked_by_risk(features: DataFrame, report: DataFrame, source: str) -> DataFrame:
+    """The main features and the latest prediction of a source's distinct customers, with their ``risk_rank``."""
+    profile = features.select("customer_id", *MAIN_FEATURES[source])
+    return riskiest_first(with_prediction(profile, report, source), [], "risk_rank")
 
 
 def with_best_explanation(features: DataFrame, latest: DataFrame) -> DataFrame:

@@ -1,13 +1,18 @@
 """Ready-made reports over a folder that holds the two logs and the raw tables as Parquet."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.product import features
-from holdfast.product.queries import clean_support_tickets, customer_accounts, customer_features, engaged_customers
+from holdfast.product.cleaning import TICKETS, Export
+from holdfast.product.features import with_segment
+from holdfast.product.queries import customer_accounts, customer_behaviour
 from holdfast.reports import cards, logs, portfolio
 from holdfast.reports.logs import LatestPredictions
+from holdfast.scoring.explanations import rule_features
+from holdfast.scoring.queries import customers_for_rules
 from holdfast.session import concurrently
-from holdfast.settings import DEFAULT_AS_OF, PRODUCT, TELECOM
+from holdfast.settings import PRODUCT, TELECOM
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import read_table
 from holdfast.telecom.preparation import HOLDOUT, TRAIN
@@ -68,28 +73,46 @@ def portfolio_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.headline_figures(customer_accounts(spark, folder), train, holdout, latest)
 
 
+def _segmented_customers(spark: SparkSession, folder: str, measured: Collection[Export]) -> DataFrame:
+    """The features that the explorer shows and explains, cheap to read again."""
+    behaviour = customer_behaviour(spark, folder, measured)
+    shown = behaviour.select("customer_id", "plan", "frequency_per_week", *rule_features(PRODUCT))
+    return with_segment(materialize(shown))
+
+
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's main features with their latest prediction, ranked by risk."""
-    customers, tickets, report = concurrently(
+    customers, report = concurrently(
         spark,
-        lambda: features.with_segment(materialize(engaged_customers(spark, folder))),
-        lambda: clean_support_tickets(spark, folder),
+        lambda: _segmented_customers(spark, folder, measured=()),
         lambda: materialize(latest_prediction_report(spark, folder, PRODUCT)),
     )
-    return portfolio.ranked_customers(features.with_support(customers, tickets, DEFAULT_AS_OF), report)
+    return portfolio.ranked_by_risk(customers, report, PRODUCT)
+
+
+def subscriber_360(spark: SparkSession, folder: str) -> DataFrame:
+    """Every subscriber's main features with their latest prediction, ranked by risk."""
+    subscribers, report = concurrently(
+        spark,
+        lambda: subscriber_lookup(spark, folder),
+        lambda: materialize(latest_prediction_report(spark, folder, TELECOM)),
+    )
+    return portfolio.ranked_by_risk(subscribers, report, TELECOM)
 
 
 def merged_explanations(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's explanation: the model's saved one where it can be read, the portfolio rules otherwise."""
-    latest = latest_predictions(spark, folder, PRODUCT).rows
-    return portfolio.explained_customers(customer_features(spark, folder), latest)
+    customers, latest = concurrently(
+        spark, lambda: customers_for_rules(spark, folder), lambda: latest_predictions(spark, folder, PRODUCT)
+    )
+    return portfolio.explained_customers(customers, latest.rows)
 
 
 def customer_explorer_cards(spark: SparkSession, folder: str) -> DataFrame:
     """A readable card for every customer and every subscriber: snapshot, action, and what drives the risk."""
     customers, subscribers, latest = concurrently(
         spark,
-        lambda: customer_features(spark, folder),
+        lambda: _segmented_customers(spark, folder, [TICKETS]),
         lambda: subscriber_lookup(spark, folder),
         lambda: latest_predictions(spark, folder).materialized(),
     )

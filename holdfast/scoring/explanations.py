@@ -173,6 +173,11 @@ def with_baseline_factors(aligned: DataFrame, model: ChurnModel) -> DataFrame:
     return with_columns(aligned, factors)
 
 
+def rule_features(source: str) -> list[str]:
+    """The columns that the rules of a source read."""
+    return sorted({rule.feature for rule in RULES[source]})
+
+
 def portfolio_quartiles(portfolio: DataFrame, source: str) -> dict[str, Distribution]:
     """The quartiles that the rules of a source compare with."""
     return describe(portfolio, sorted({rule.feature for rule in RULES[source] if rule.quartile}), (0.25, 0.75))

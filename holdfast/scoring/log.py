@@ -9,7 +9,7 @@ from holdfast.settings import REQUEST_BATCH, utc_now
 from holdfast.sources.reports import REPORT_DECIMALS
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.scratch import materialize
-from holdfast.sources.warehouse import Warehouse
+from holdfast.sources.warehouse import Release, Warehouse
 
 _PREDICTION_SCHEMA = f"""{SCHEMAS["prediction_logs"]},
     predicted_churn int, exact_probability double, request_id bigint, received_at timestamp_ntz"""
@@ -35,40 +35,46 @@ class ScoringLog:
 
     warehouse: Warehouse
 
-    def is_empty(self) -> bool:
-        return not self.warehouse.parts("scoring_log")
+    def predictions(self, batch_id: str | None = None) -> DataFrame:
+        """The prediction log, or one batch of it."""
+        return self._read("predictions", _PREDICTION_SCHEMA, batch_id)
 
-    def predictions(self) -> DataFrame:
-        return self._read("predictions", _PREDICTION_SCHEMA)
-
-    def actions(self) -> DataFrame:
-        return self._read("actions", SCHEMAS["retention_actions"])
+    def actions(self, batch_id: str | None = None) -> DataFrame:
+        """The action log, or one batch of it."""
+        return self._read("actions", SCHEMAS["retention_actions"], batch_id)
 
     def decisions(self, batch_id: str) -> DataFrame:
         """The predictions of one batch, with the channel, experiment group and status of their actions."""
-        in_batch = f"batch_id = {literal(batch_id)}"
-        actions = self.actions().where(in_batch).select("id", "channel", "experiment_group", "status")
-        return self.predictions().where(in_batch).join(actions, "id")
+        actions = self.actions(batch_id).select("id", "channel", "experiment_group", "status")
+        return self.predictions(batch_id).join(actions, "id")
+
+    def latest_batch(self, source: str) -> str | None:
+        """The greatest scheduled batch of a source."""
+        return max((batch_id for batch_id, part in self._releases() if part == source), default=None)
 
     def write_batch(self, decisions: DataFrame, source: str, batch_id: str) -> DataFrame:
         """Log a scheduled batch in place of any earlier attempt at it. Returns the decisions, computed only once."""
-        return self._write(decisions, f"{source}-{batch_id}")
+        return self._write(decisions, batch_id, source)
 
     def add_requests(self, decisions: DataFrame) -> None:
         """Log answered requests, except those that are logged already."""
-        if not self.is_empty():
+        if any(batch_id == REQUEST_BATCH for batch_id, _ in self._releases()):
             decisions = materialize(decisions)
             first, last = decisions.selectExpr("min(request_id)", "max(request_id)").first()
-            # The range lets the scan skip the scheduled batches and most earlier requests by their statistics.
-            logged = self.predictions().where(f"request_id >= {literal(first)} AND request_id <= {literal(last)}")
+            # The range lets the scan skip most earlier requests by the statistics of their files.
+            logged = self.predictions(REQUEST_BATCH).where(f"request_id BETWEEN {literal(first)} AND {literal(last)}")
             decisions = decisions.join(logged.select("request_id"), "request_id", "anti")
-        self._write(decisions, part=None)
+        self._write(decisions, REQUEST_BATCH, part=None)
+
+    def _releases(self) -> dict[tuple[str, ...], Release]:
+        """By batch id and part. A scheduled batch has one part per source; requests have one per write."""
+        return {tuple(name.rsplit("-", 1)): release for name, release in self.warehouse.parts("scoring_log").items()}
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        paths = [f"{release.path}/{table}" for release in self.warehouse.parts("scoring_log").values()]
-        return self.warehouse.spark.read.schema(schema).parquet(*paths)
+    def _read(self, table: str, schema: str, wanted: str | None) -> DataFrame:
+        releases = (release for (batch_id, _), release in self._releases().items() if wanted in (None, batch_id))
+        return self.warehouse.spark.read.schema(schema).parquet(*(f"{release.path}/{table}" for release in releases))
 
-    def _write(self, decisions: DataFrame, part: str | None) -> DataFrame:
+    def _write(self, decisions: DataFrame, batch_id: str, part: str | None) -> DataFrame:
         absent = {column: null for column, null in _NOT_REQUESTED.items() if column not in decisions.columns}
         # The places are written down before either log uses them, so a task that runs again cannot change an id.
         placed = materialize(with_columns(decisions, absent | {"_place": "monotonically_increasing_id() + 1"}))
@@ -80,7 +86,7 @@ class ScoringLog:
             "exact_probability": "churn_probability",
         }
         records = with_columns(numbered, as_logged)
-        with self.warehouse.publish("scoring_log", part or f"{REQUEST_BATCH}-after-{last_id}") as release:
+        with self.warehouse.publish("scoring_log", f"{batch_id}-{part or last_id}") as release:
             release.write_all(
                 predictions=records.selectExpr(*_PREDICTION_RECORD), actions=records.selectExpr(*_ACTION_RECORD)
             )

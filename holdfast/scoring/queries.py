@@ -6,7 +6,8 @@ from holdfast.functions.sql import named
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.queries import stored_model
 from holdfast.models.registry import models_of_runs, most_recently_trained
-from holdfast.product.queries import customer_features, customer_ids
+from holdfast.product.cleaning import TICKETS
+from holdfast.product.queries import customer_behaviour, customer_features, customer_ids
 from holdfast.scoring import explanations, requests
 from holdfast.scoring.scorer import score
 from holdfast.scoring.sentences import PROTECTIVE, RISK, sentences
@@ -42,6 +43,12 @@ def _interpreted_requests(spark: SparkSession, folder: str) -> tuple[DataFrame,
     return requests.interpret(read_table(spark, folder, "scoring_requests"), active, models), models
 
 
+def customers_for_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Just those features that the portfolio rules read, cheap to read again."""
+    behaviour = customer_behaviour(spark, folder, [TICKETS])
+    return materialize(behaviour.select("customer_id", *explanations.rule_features(PRODUCT)))
+
+
 def request_scorer(spark: SparkSession, folder: str) -> requests.RequestScorer:
     """A scorer with the folder's models, and the features of its customers and subscribers."""
     (models, active), customers, subscribers = concurrently(
@@ -79,7 +86,7 @@ def linear_explanations(spark: SparkSession, folder: str) -> DataFrame:
 def zscore_explanations(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer, the key features that lie far from the stored training baseline."""
     model = stored_model(spark, folder, PRODUCT)
-    explained = explanations.with_baseline_factors(model.align(customer_features(spark, folder)), model)
+    explained = explanations.with_baseline_factors(customer_behaviour(spark, folder, measured=()), model)
     return explanations.one_row_per_factor(explained, ["customer_id"])
 
 
@@ -93,7 +100,7 @@ def telecom_zscore_explanations(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_explanations(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer explained by fixed rules against the quartiles of all customers."""
-    return _rule_report(customer_features(spark, folder), PRODUCT, "customer_id")
+    return _rule_report(customers_for_rules(spark, folder), PRODUCT, "customer_id")
 
 
 def telecom_rule_explanations(spark: SparkSession, folder: str) -> DataFrame:

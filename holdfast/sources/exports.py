@@ -57,8 +57,9 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The export ``<folder>/<name>.csv``."""
-    return read_csv(spark, f"{folder}/{name}.csv", SCHEMAS[name])
+    """The export ``<folder>/<name>.csv``, or ``<name>_latest.csv`` where the exporter keeps several."""
+    latest = f"{folder}/{name}_latest.csv"
+    return read_csv(spark, latest if files.exists(spark, latest) else f"{folder}/{name}.csv", SCHEMAS[name])
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:

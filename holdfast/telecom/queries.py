@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.encoding import Encoder
-from holdfast.models.profile import estimated_baseline
+from holdfast.models.profile import estimated_baseline, exact_baseline
 from holdfast.session import concurrently
 from holdfast.sources.datasets import TELECOM_LOOKUP, Dataset
 from holdfast.sources.scratch import materialize
@@ -100,6 +100,12 @@ def telecom_model_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return Encoder.fit(materialize(train), TELECOM_FEATURES).long_form(holdout, "row_id")
 
 
+def telecom_training_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact distribution of every numeric feature in the training file, as a trained model stores it."""
+    numbers = materialize(prepared_files(spark, folder, TRAIN)[0].selectExpr(*TELECOM_FEATURES.numeric))
+    return exact_baseline(numbers, TELECOM_FEATURES.numeric)
+
+
 def approx_telecom_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The distribution of every numeric feature in the training file, with percentiles from sketches."""
     return estimated_baseline(prepared_files(spark, folder, TRAIN)[0], TELECOM_FEATURES.numeric)

@@ -1,7 +1,5 @@
 """The learners against textbook versions, on held-out rows, and however the rows are partitioned."""
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 
@@ -11,7 +9,7 @@ from holdfast.models.classifiers import bins_of, load_classifier
 from holdfast.models.comparison import fit_all
 from holdfast.models.histograms import bin_codes, nodes_reached
 from holdfast.models.inputs import FeatureSet
-from holdfast.models.learners import Forest, fit_candidates
+from holdfast.models.learners import Forest
 from holdfast.models.logistic import Logistic
 from holdfast.models.training_set import TrainingSet
 from holdfast.sources.scratch import materialize
@@ -49,8 +47,8 @@ def training(rows):
 
 
 @pytest.fixture(scope="module")
-def fitted(training):
-    return fit_candidates([training], LEARNERS)[0]
+def fitted(rows):
+    return fit_all(rows.where("id < 600"), FEATURES, LEARNERS)
 
 
 @pytest.mark.parametrize("name", ["forest", "deep", "sampled"])
@@ -113,12 +111,12 @@ def test_fits_do_not_depend_on_partitions_or_on_their_cache_surviving(spark, row
     monkeypatch.setattr(boosting, "_grow", lose_the_cache_and_grow)
     monkeypatch.setattr(training_set, "MOST_ROWS_PER_TASK", 70)
     monkeypatch.setattr(training_set, "_SUMS_PER_MERGE", 3)
-    scattered = TrainingSet.of(rows.where("id < 600"), FEATURES)
-    assert scattered.rows.rdd.getNumPartitions() == 9
-    for models in boost([scattered, training], [LEARNERS["sampled"], LEARNERS["deep"]]):
-        for model, name in zip(models, ("sampled", "deep"), strict=True):
-            assert model.leaves == pytest.approx(fitted[name].leaves, abs=1e-9)
-    assert Logistic().fit(scattered).importance() == pytest.approx(fitted["linear"].importance(), abs=1e-6)
+    assert training.tasks() == 9
+    other_set = TrainingSet.of(rows.where("id >= 840"), FEATURES)
+    _, (sampled, deep) = boost([other_set, training], [LEARNERS["sampled"], LEARNERS["deep"]])
+    assert sampled.leaves == pytest.approx(fitted["sampled"].leaves, abs=1e-9)
+    assert deep.leaves == pytest.approx(fitted["deep"].leaves, abs=1e-9)
+    assert Logistic().fit(training).importance() == pytest.approx(fitted["linear"].importance(), abs=1e-6)
 
 
 def test_a_model_too_wide_for_newton_steps_reaches_the_same_optimum(training, fitted, monkeypatch):
