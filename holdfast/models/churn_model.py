@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row
 
+from holdfast.functions.numbers import without_nan
 from holdfast.functions.sql import flag, is_one_of, literal, quoted, with_columns
 from holdfast.models.classifiers import Classifier, LinearClassifier, load_classifier
 from holdfast.models.inputs import CATEGORICAL, INTERCEPT, NUMERIC, ModelInput, column_kinds
@@ -45,14 +46,16 @@ class ChurnModel:
     risk_thresholds: RiskThresholds = RiskThresholds()
 
     def align(self, rows: DataFrame) -> DataFrame:
-        """Give the rows every input. One that is null, absent or of the other kind takes its default."""
+        """Give the rows every input. One that is null, NaN, absent or of the other kind takes its default."""
         expect_wide_rows(rows.sparkSession)
         kinds = column_kinds(rows)
-        values = {
-            entry.feature: entry.or_default(quoted(entry.feature) if kinds.get(entry.feature) == entry.kind else "NULL")
-            for entry in self.inputs
-        }
-        return with_columns(rows, values)
+
+        def given(entry: ModelInput) -> str:
+            if kinds.get(entry.feature) != entry.kind:
+                return "NULL"
+            return without_nan(quoted(entry.feature)) if entry.kind == NUMERIC else quoted(entry.feature)
+
+        return with_columns(rows, {entry.feature: entry.or_default(given(entry)) for entry in self.inputs})
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``churn_probability`` and ``predicted_churn`` to rows that have every input."""

@@ -16,6 +16,7 @@ from holdfast.models import histograms
 from holdfast.models.encoding import VECTOR_COLUMN, Encoder
 from holdfast.models.histograms import Bins, bin_codes, log_odds, probability
 from holdfast.models.inputs import NUMERIC, ModelInput
+from holdfast.session import map_concurrently
 from holdfast.sources.warehouse import Release
 
 CLASS_PROBABILITIES = "_class_probabilities"
@@ -70,26 +71,31 @@ class LinearClassifier:
 
 @dataclass(frozen=True)
 class ForestClassifier:
-    """An MLlib random forest behind its encoder."""
+    """A random forest behind its encoder. Its trees may be divided among several MLlib models."""
 
     encoder: Encoder
-    trees: RandomForestClassificationModel
+    groves: Sequence[RandomForestClassificationModel]
 
     def with_probability(self, rows: DataFrame, column: str) -> DataFrame:
-        scored = self.trees.transform(self.encoder.with_vector(rows))
-        churn = vector_to_array(CLASS_PROBABILITIES)[1]
-        return scored.withColumn(column, churn).drop(VECTOR_COLUMN, CLASS_PROBABILITIES)
+        scored = self.encoder.with_vector(rows).withColumn(column, F.lit(0.0))
+        for grove in self.groves:
+            votes = F.col(column) + grove.getNumTrees * vector_to_array(CLASS_PROBABILITIES)[1]
+            scored = grove.transform(scored).withColumn(column, votes).drop(CLASS_PROBABILITIES)
+        trees = sum(grove.getNumTrees for grove in self.groves)
+        return scored.withColumn(column, F.col(column) / trees).drop(VECTOR_COLUMN)
 
     def importance(self) -> dict[str, float]:
         """Each feature's share of the decrease in impurity, added up over its categories."""
+        per_slot = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in self.groves)
         shares = {entry.feature: 0.0 for entry in self.encoder.inputs}
-        for (feature, _), share in zip(self.encoder.slots, self.trees.featureImportances.toArray(), strict=True):
+        for (feature, _), share in zip(self.encoder.slots, per_slot / (per_slot.sum() or 1), strict=True):
             shares[feature] += float(share)
         return shares
 
     def save(self, release: Release, name: str) -> None:
-        self.trees.save(f"{release.path}/{name}")
-        release.write_json(name, {"type": "forest", **asdict(self.encoder)})
+        folders = {f"{name}-{number}": grove for number, grove in enumerate(self.groves)}
+        map_concurrently(release.spark, lambda folder: folders[folder].save(f"{release.path}/{folder}"), folders)
+        release.write_json(name, {"type": "forest", **asdict(self.encoder), "groves": list(folders)})
 
 
 @dataclass(frozen=True, eq=False)
@@ -137,7 +143,9 @@ def load_classifier(release: Release, name: str) -> Classifier:
     if saved["type"] == "linear":
         return LinearClassifier(saved["intercept"], inputs)
     if saved["type"] == "forest":
-        return ForestClassifier(Encoder(inputs), RandomForestClassificationModel.load(f"{release.path}/{name}"))
+        folders = [f"{release.path}/{folder}" for folder in saved["groves"]]
+        groves = map_concurrently(release.spark, RandomForestClassificationModel.load, folders)
+        return ForestClassifier(Encoder(inputs), groves)
     arrays = {part: np.array(values) for part, values in saved["arrays"].items()}
     return BoostedClassifier(Encoder(inputs), saved["cuts"], **arrays)
 

@@ -56,6 +56,8 @@ class Logistic:
                 step, promised = step / 2, promised / 2
             if promised <= self.tolerance * lowest:
                 break
+        if math.isinf(lowest):
+            raise ValueError("The logistic model can only be fitted on features that are finite or null.")
         return best
 
     def _fit_with_mllib(self, training: TrainingSet) -> LinearClassifier:

@@ -14,7 +14,11 @@ _METHOD_LIMIT, _LARGEST_COMPILED_METHOD = "spark.sql.codegen.hugeMethodLimit", "
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Whatever is not set here is left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
     builder = SparkSession.builder.appName("holdfast").config(map={**defaults, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

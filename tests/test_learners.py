@@ -19,7 +19,7 @@ from tests.support import assert_same_rows
 FEATURES = FeatureSet(("x", "noise", "constant", "absent"), ("colour",), label="label", key="id")
 LEARNERS = {
     "linear": Logistic(),
-    "forest": Forest(trees=20, depth=6, leaf_rows=2),
+    "forest": Forest(trees=81, depth=6, leaf_rows=2),
     "stumps": Boosting(12, depth=1, rate=0.5, penalty=1),
     "deep": Boosting(10, depth=3, rate=0.3, penalty=2, leaf_weight=3),
     "sampled": Boosting(6, depth=3, rate=0.3, leaf_rows=5, row_share=0.7, feature_share=0.8),
@@ -124,6 +124,15 @@ def test_a_model_too_wide_for_newton_steps_reaches_the_same_optimum(training, fi
     assert Logistic().fit(training).importance() == pytest.approx(fitted["linear"].importance(), abs=1e-3)
 
 
+def test_the_forest_has_all_of_its_trees(fitted):
+    assert sum(grove.getNumTrees for grove in fitted["forest"].groves) == 81
+
+
+def test_training_on_infinite_values_fails_clearly(rows):
+    with pytest.raises(ValueError, match="finite"):
+        fit_all(rows.withColumn("noise", rows.noise * float("inf")), FEATURES, {"linear": Logistic()})
+
+
 def test_training_on_one_class_fails_clearly(rows):
     with pytest.raises(ValueError, match="each class"):
         fit_all(rows.where("label = 0"), FEATURES, LEARNERS)

@@ -42,6 +42,11 @@ def test_missing_inputs_take_their_defaults_and_extreme_ones_do_no_harm(spark, m
     assert (found["huge"].churn_probability, found["tiny"].churn_probability) == (1.0, 0.0)
 
 
+def test_nan_and_a_value_of_the_other_kind_count_as_missing(spark, model):
+    rows = small_table(spark, [(math.nan, "7", 3)], "recency_days double, tickets_90d string, plan int")
+    assert model.align(rows).first()[:3] == (20.0, 0.0, "Pro")
+
+
 def factors_of(explained):
     rows = explanations.one_row_per_factor(explained, ["customer_id"]).orderBy("kind", "factor_rank").collect()
     return [(row.kind, row.feature, row.impact, row.is_fallback) for row in rows], [row.message for row in rows]
