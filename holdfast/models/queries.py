@@ -27,7 +27,7 @@ from holdfast.session import concurrently
 from holdfast.settings import DECISION_THRESHOLD, PRODUCT, TELECOM, SplitSettings
 from holdfast.sources.reports import FINE_DECIMALS, rounded_columns
 from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import read_table, small_table, union
+from holdfast.sources.tables import read_spread, read_table, small_table, union
 from holdfast.sources.warehouse import Warehouse
 from holdfast.telecom.preparation import TELECOM_FEATURES, TRAIN
 from holdfast.telecom.queries import prepared_files
@@ -70,7 +70,7 @@ def _store(classifier: Classifier, name: str, warehouse: Warehouse) -> None:
 
 
 def _validation_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return blending.usable_rows(read_table(spark, folder, "validation_scores"), "churn", _CANDIDATES)
+    return blending.usable_rows(read_spread(spark, folder, "validation_scores"), "churn", _CANDIDATES)
 
 
 def stratified_split_and_folds(spark: SparkSession, folder: str) -> DataFrame:

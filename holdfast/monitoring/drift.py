@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from holdfast.functions.sql import literal, named, with_columns
 from holdfast.models.inputs import NUMERIC, SMALLEST_STD, ModelInput
 from holdfast.models.profile import moments
+from holdfast.operators.ordering import place_among_few
 from holdfast.sources.tables import small_table
 
 # A feature has drifted if its mean moved by this many deviations, or its missing rate by this much.
@@ -35,7 +36,7 @@ def drift(baseline: DataFrame, current: DataFrame) -> DataFrame:
     moved = f"standardized_shift >= {literal(MEAN_SHIFT_LIMIT)} OR missing_rate_shift >= {literal(MISSING_SHIFT_LIMIT)}"
     flagged = with_columns(with_columns(before.join(now, "feature"), shifts), {"drift_flag": moved})
     order = "drift_flag DESC, round(standardized_shift, 4) DESC, round(missing_rate_shift, 4) DESC, feature"
-    ranked = with_columns(flagged, {"drift_rank": f"row_number() OVER (ORDER BY {order})"})
+    ranked = with_columns(flagged, {"drift_rank": place_among_few(order)})
     return ranked.select(*DRIFT_COLUMNS, "baseline_std")
 
 

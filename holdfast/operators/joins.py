@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import first_match, with_columns
 from holdfast.session import shuffle_partitions
+from holdfast.settings import SEED
 
 _FEWEST_PROBES, _MOST_PROBES = 32, 4096
+# The share of rows that is looked at to find hot keys. It decides only how the work is divided, never the result.
+_PROBED_SHARE = 0.05
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
@@ -36,5 +39,6 @@ def _salts_of_hot_keys(rows: DataFrame, fingerprint: str) -> dict[int, int]:
     """
     probes = min(max(shuffle_partitions(rows.sparkSession), _FEWEST_PROBES), _MOST_PROBES)
     levels = [(probe + 0.5) / probes for probe in range(probes)]
-    hits = Counter(rows.selectExpr(f"{fingerprint} AS key").approxQuantile("key", levels, 0.25 / probes))
+    keys = rows.sample(_PROBED_SHARE, SEED).selectExpr(f"{fingerprint} AS key")
+    hits = Counter(keys.approxQuantile("key", levels, 0.25 / probes))
     return {int(key): count for key, count in hits.items() if count > 1}

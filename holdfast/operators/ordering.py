@@ -19,6 +19,11 @@ def _over(partition: Sequence[str], order: str | None = None) -> str:
     return f"OVER ({partitioned} {ordered})"
 
 
+def place_among_few(order: str) -> str:
+    """SQL for a row's place in a table whose size is fixed, such as one with a row per feature. One task sorts it."""
+    return f"row_number() OVER (ORDER BY {order})"
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], slice_column: str, order: str, amounts: Mapping[str, str]
 ) -> DataFrame:

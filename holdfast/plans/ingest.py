@@ -14,6 +14,7 @@ from holdfast.settings import VERSION_FORMAT
 from holdfast.sources.datasets import CUSTOMER_FEATURES, Dataset
 from holdfast.sources.exports import read_export
 from holdfast.sources.reports import rounded
+from holdfast.sources.scratch import staging
 from holdfast.sources.tables import small_table, union
 from holdfast.sources.warehouse import Warehouse
 
@@ -28,9 +29,8 @@ def ingest_exports(warehouse: Warehouse, exports: str, as_of: datetime, version:
     """
     spark = warehouse.spark
     raw = ProductTables(*map_concurrently(spark, lambda name: read_export(spark, exports, name), ProductTables._fields))
-    cleaned = stamped(clean_all(raw))
-    with warehouse.publish(CLEANED_TABLES) as release:
-        stored = release.write_all(**cleaned._asdict())
+    with staging(spark) as stage, warehouse.publish(CLEANED_TABLES) as release:
+        stored = release.write_all(**stamped(clean_all(raw, stage=stage))._asdict())
 
     profiles = union(quality_profile(rows, name) for name, rows in stored.items())
     quality, features = concurrently(spark, profiles.collect, lambda: feature_table(ProductTables(**stored), as_of))

@@ -20,7 +20,7 @@ from holdfast.operators.dedupe import first_per_key
 from holdfast.operators.quantiles import Distribution, describe
 from holdfast.session import map_concurrently
 from holdfast.settings import utc_now
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import Materializer, materialize
 
 IQR_MULTIPLIER = 1.5
 
@@ -161,17 +161,20 @@ def clean_except_measure(raw: DataFrame, export: Export) -> DataFrame:
     return with_columns(repair(first_deliveries(raw, export), export), {export.measure: "double(NULL)"})
 
 
-def clean(raw: DataFrame, export: Export) -> DataFrame:
+def clean(raw: DataFrame, export: Export, stage: Materializer = materialize) -> DataFrame:
     """The cleaned table. Its one shuffle, which removes the repeats, runs once."""
-    kept = materialize(first_deliveries(raw, export))
+    kept = stage(first_deliveries(raw, export))
     return with_columns(repair(kept, export), {export.measure: _cleaned_measure(kept, export)})
 
 
-def clean_all(raw: ProductTables, measured: Collection[Export] = EXPORTS) -> ProductTables:
+def clean_all(
+    raw: ProductTables, measured: Collection[Export] = EXPORTS, stage: Materializer = materialize
+) -> ProductTables:
     """The four cleaned tables. Only the ``measured`` ones get their measure."""
 
     def cleaned(export: Export) -> DataFrame:
-        return (clean if export in measured else clean_except_measure)(getattr(raw, export.name), export)
+        rows = getattr(raw, export.name)
+        return clean(rows, export, stage) if export in measured else clean_except_measure(rows, export)
 
     return ProductTables(*map_concurrently(raw.customers.sparkSession, cleaned, EXPORTS))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import array, literal, named, struct
+from holdfast.operators.ordering import place_among_few
 from holdfast.product.features import NUMERIC_FEATURES
 from holdfast.sources.tables import union
 
@@ -36,7 +37,7 @@ def feature_gaps(features: DataFrame) -> DataFrame:
     )
     per_feature = features.agg(*named(means=means)).selectExpr("inline(means)")
     gaps = per_feature.selectExpr("*", "mean_churned - mean_retained AS gap")
-    return gaps.selectExpr("*", "row_number() OVER (ORDER BY round(abs(gap), 4) DESC, feature) AS driver_rank")
+    return gaps.select("*", *named(driver_rank=place_among_few("round(abs(gap), 4) DESC, feature")))
 
 
 def churn_by_cohort_and_plan(customers: DataFrame) -> DataFrame:

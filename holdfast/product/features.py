@@ -159,7 +159,7 @@ def customer_behaviour(cleaned: ProductTables, as_of: datetime) -> DataFrame:
 
 
 def feature_table(cleaned: ProductTables, as_of: datetime) -> DataFrame:
-    """The feature table as of a time. The events are aggregated once; the result is cheap to read again."""
+    """The feature table as of a time. It is cheap to read again, and no longer depends on the given tables."""
     customers = with_account(customer_behaviour(cleaned, as_of), as_of)
     measured = materialize(customers.selectExpr(*(name for name in FEATURE_TABLE_COLUMNS if name in customers.columns)))
     base = describe(measured, ["monthly_revenue", *_SEGMENT_MEASURES], (0.5, POWER_USER_LEVEL))

@@ -4,9 +4,10 @@ from dataclasses import astuple
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import all_matches, first_match, literal, named, struct
+from holdfast.functions.numbers import clip
+from holdfast.functions.sql import all_matches, array, first_match, literal, named, struct, with_columns
 from holdfast.operators.joins import salted_join
-from holdfast.product.cleaning import Export, Fences, ProductTables, first_deliveries, measure_fences, readings
+from holdfast.product.cleaning import IQR_MULTIPLIER, Export, ProductTables, first_deliveries, measure_fences, readings
 from holdfast.session import map_concurrently
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import union
@@ -27,7 +28,7 @@ MAX_LENGTH = {
 
 _FENCE_COLUMNS = ("fill_value", "q1", "q3", "lower_fence", "upper_fence")
 _FENCE_TOLERANCE = 1e-9
-_SKETCH_ERROR = 1e-4
+_SKETCH_ACCURACY, _GRID_STEPS = 10_000, 1_000
 
 
 def quality_profile(rows: DataFrame, table_name: str) -> DataFrame:
@@ -43,39 +44,49 @@ def quality_profile(rows: DataFrame, table_name: str) -> DataFrame:
     return rows.groupBy(*columns).agg(*named(copies="count(*)")).agg(*profile)
 
 
-def _fence_report(values: DataFrame, export: Export, fences: Fences, **counts: str) -> DataFrame:
-    report = named(
-        table_name=literal(export.name),
-        column_name=literal(export.measure),
-        row_count="count(*)",
-        filled_count=f"count_if({export.measure} IS NULL)",
-        **{name: f"double({literal(value)})" for name, value in zip(_FENCE_COLUMNS, astuple(fences), strict=True)},
-        **counts,
-    )
-    return values.agg(*report)
+def _measure_counts(export: Export) -> dict[str, str]:
+    return {
+        "table_name": literal(export.name),
+        "column_name": literal(export.measure),
+        "row_count": "count(*)",
+        "filled_count": f"count_if({export.measure} IS NULL)",
+    }
 
 
 def exact_fences(raw: DataFrame, export: Export) -> DataFrame:
     """One row: the fill value and fences that cleaning applies to the measure, and the values they change."""
     values = materialize(first_deliveries(raw, export).select(export.measure))
     _, fences = measure_fences(values, export.measure)
-    return _fence_report(
-        values,
-        export,
-        fences,
+    report = named(
+        **_measure_counts(export),
+        **{name: f"double({literal(value)})" for name, value in zip(_FENCE_COLUMNS, astuple(fences), strict=True)},
         below_count=f"count_if({export.measure} < {literal(fences.lower)} - {_FENCE_TOLERANCE})",
         above_count=f"count_if({export.measure} > {literal(fences.upper)} + {_FENCE_TOLERANCE})",
     )
+    return values.agg(*report)
 
 
 def estimated_fences(raw: DataFrame, export: Export) -> DataFrame:
-    """One row: the fill value and fences from quantile sketches, off by at most 0.01% of the rows in rank."""
-    values = materialize(first_deliveries(raw, export).select(export.measure))
-    fences = Fences()
-    for median in values.approxQuantile(export.measure, [0.5], _SKETCH_ERROR):
-        quartiles = values.fillna(median).approxQuantile(export.measure, [0.25, 0.75], _SKETCH_ERROR)
-        fences = Fences.around(median, *quartiles)
-    return _fence_report(values, export, fences)
+    """One row: the fill value and fences from a single pass, off by at most 0.07% of the rows in rank.
+
+    One sketch gives a fine grid of quantiles of the known values. Filling only inserts copies of the
+    median into their order, so the quartiles of the filled column can be read off the same grid.
+    """
+
+    def known_at(rank: str) -> str:
+        level = clip(f"({rank}) / greatest(row_count - filled_count, 1)", 0, 1)
+        return f"grid[int(rint({level} * {_GRID_STEPS}))]"
+
+    def once_filled(level: float) -> str:
+        rank = f"{literal(level)} * row_count"
+        return f"greatest({known_at(f'{rank} - filled_count')}, least({known_at(rank)}, {median}))"
+
+    levels = array(literal(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1))
+    grid, median = f"percentile_approx({export.measure}, {levels}, {_SKETCH_ACCURACY})", f"grid[{_GRID_STEPS // 2}]"
+    sketched = first_deliveries(raw, export).agg(*named(**_measure_counts(export), grid=grid))
+    quartiles = with_columns(sketched, {"fill_value": median, "q1": once_filled(0.25), "q3": once_filled(0.75)})
+    reach = f"{literal(IQR_MULTIPLIER)} * (q3 - q1)"
+    return with_columns(quartiles, {"lower_fence": f"q1 - {reach}", "upper_fence": f"q3 + {reach}"}).drop("grid")
 
 
 def dropped_rows(raw: DataFrame, export: Export) -> DataFrame:

@@ -14,7 +14,7 @@ from holdfast.product import activity, cleaning, exploration, features, quality
 from holdfast.product.cleaning import ACTIVITY, CUSTOMERS, EXPORTS, TICKETS, TRANSACTIONS, Export, ProductTables
 from holdfast.session import map_concurrently
 from holdfast.settings import DEFAULT_AS_OF
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import materialize, staging
 from holdfast.sources.tables import read_table, union
 from holdfast.sources.warehouse import Warehouse
 
@@ -67,7 +67,8 @@ def customer_behaviour(
 
 def customer_features(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The whole feature table, without publishing it."""
-    return features.feature_table(cleaned_tables(spark, folder), as_of)
+    with staging(spark) as stage:
+        return features.feature_table(cleaning.clean_all(raw_tables(spark, folder), stage=stage), as_of)
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,12 +101,8 @@ def outlier_fences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_outlier_fences(spark: SparkSession, folder: str) -> DataFrame:
-    """The fill values and outlier fences, estimated from sketches of fixed size."""
-
-    def report(export: Export) -> DataFrame:
-        return quality.estimated_fences(read_table(spark, folder, export.name), export)
-
-    return union(map_concurrently(spark, report, _FENCED_EXPORTS))
+    """The fill values and outlier fences, estimated in one pass from sketches of fixed size."""
+    return union(quality.estimated_fences(read_table(spark, folder, export.name), export) for export in _FENCED_EXPORTS)
 
 
 def dropped_rows_audit(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName("holdfast").config(map={**defaults, **(config or {})})

@@ -1,5 +1,7 @@
 """Small files and folder listings on whatever file system Spark is configured for."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -44,10 +46,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed again when the application ends."""
+def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a new folder that is removed when the application ends. Returns a function that removes it sooner."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return lambda: file_system.delete(location, True)

@@ -3,11 +3,15 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources import files
 
+Materializer = Callable[[DataFrame], DataFrame]
+
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -47,7 +51,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are written as Parquet rather than checkpointed: a later pass then reads only the columns it
     needs, and the planner knows the true size when it chooses a join.
     """
-    spark = rows.sparkSession
-    folder = temporary_folder(spark, "stage")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, temporary_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Materializer]:
+    """A ``materialize`` for large intermediate results, whose files are removed as soon as the block ends."""
+    folder = new_folder(spark, "staging")
+    remove = files.create_temporary_folder(spark, folder)
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        remove()
+
+
+def _written(rows: DataFrame, empty_folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(empty_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

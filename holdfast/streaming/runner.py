@@ -17,7 +17,8 @@ def arriving_files(
     spark: SparkSession, path: str, table: str, file_format: str = "parquet", batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The files that arrive in a folder, as a stream with the declared schema of a table."""
-    options = {**FILE_FORMATS[file_format], "maxBytesPerTrigger": batch_bytes}
+    # By default Spark would ignore a file that arrives with a modification time more than a week old.
+    options = {**FILE_FORMATS[file_format], "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
     return spark.readStream.schema(SCHEMAS[table]).format(file_format).options(**options).load(path)
 
 

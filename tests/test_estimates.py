@@ -6,6 +6,8 @@ import pytest
 from holdfast.monitoring import performance
 from holdfast.plain_sql import statement
 from holdfast.product import activity
+from holdfast.product.cleaning import CUSTOMERS
+from holdfast.product.quality import estimated_fences
 from holdfast.product.queries import approx_outlier_fences
 from holdfast.reports.portfolio import friction_sample
 from holdfast.settings import DEFAULT_AS_OF
@@ -32,6 +34,16 @@ def test_estimated_fences_lie_close_to_the_exact_quartiles(spark, tables):
         assert row.upper_fence == pytest.approx(row.q3 + 1.5 * (row.q3 - row.q1))
 
 
+@pytest.mark.parametrize(("known", "missing"), [(2, 0), (3, 4), (5, 3), (20_000, 9_000)])
+def test_estimated_quartiles_hold_however_much_is_filled(spark, known, missing):
+    values = np.random.default_rng(known).lognormal(size=known)
+    rows = [{"customer_id": str(at), "monthly_revenue": value} for at, value in enumerate([*values, *[None] * missing])]
+    row = estimated_fences(table(spark, "customers", rows), CUSTOMERS).first()
+    assert_near_quantile(row.fill_value, values, 0.5)
+    assert_near_quantile(row.q1, [*values, *[row.fill_value] * missing], 0.25)
+    assert_near_quantile(row.q3, [*values, *[row.fill_value] * missing], 0.75)
+
+
 def test_estimated_baseline_has_exact_moments_and_close_percentiles(spark, tables):
     values = run_sql(tables, statement("subscriber_values")).to_pandas()
     numbers = values[(values.dataset_split == "train") & values.category.isna()].groupby("feature").number

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from holdfast.sources import scratch
+from holdfast.sources import files, scratch
 from holdfast.sources.datasets import Dataset
 from holdfast.sources.exports import read_csv, read_requests, write_csv
 from holdfast.sources.tables import collect_at_most, small_table
@@ -96,6 +96,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_staged_results_are_removed_when_their_block_ends(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.staging(spark) as stage:
+        staged = stage(spark.range(3)).inputFiles()
+        assert all(files.exists(spark, path) for path in staged)
+    assert not any(files.exists(spark, path) for path in staged) and lasting.count() == 3
+
+
 def test_collecting_more_than_expected_is_an_error(spark):
     with pytest.raises(ValueError, match="at most 2 things"):
         collect_at_most(spark.range(3), 2, "things")
