@@ -46,6 +46,12 @@ def is_one_of(value: str, allowed: Iterable) -> str:
     return f"{value} IN ({listed})" if listed else "false"
 
 
+def lookup(key: str, values: Mapping[str, str | float]) -> str:
+    """The value of a key in a small, fixed table; null if it has none."""
+    entries = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in values.items())
+    return f"map({entries})[{key}]" if entries else "NULL"
+
+
 def first_match(cases: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
     """The result of the first (condition, result) pair whose condition holds."""
     branches = " ".join(f"WHEN {condition} THEN {result}" for condition, result in cases)

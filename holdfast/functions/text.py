@@ -1,5 +1,7 @@
 """Normalising, hashing and unpacking text."""
 
+from itertools import pairwise
+
 from holdfast.functions.sql import literal
 
 _WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
@@ -20,10 +22,13 @@ def title_case(text: str) -> str:
 def md5_bucket(text: str, buckets: int) -> str:
     """The MD5 digest of the text, read as one 128-bit number, modulo ``buckets``.
 
-    No SQL number holds 128 bits, so the two halves are reduced first and then combined.
+    No SQL integer holds 128 bits, so it is read in three parts, each weighted by its place modulo ``buckets``.
     """
-    high, low = (f"cast(conv(substr(md5({text}), {start}, 16), 16, 10) AS decimal(20))" for start in (1, 17))
-    return f"((bigint({high} % {buckets}) * {2**64 % buckets} + bigint({low} % {buckets})) % {buckets})"
+    parts = []
+    for start, end in pairwise((0, 10, 21, 32)):
+        digits = f"substr(md5({text}), {start + 1}, {end - start})"
+        parts.append(f"bigint(conv({digits}, 16, 10)) % {buckets} * {16 ** (32 - end) % buckets}")
+    return f"(({' + '.join(parts)}) % {buckets})"
 
 
 def parse_json(text: str, data_type: str, single_quotes: bool = False) -> str:

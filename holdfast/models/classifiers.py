@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import literal, with_columns
+from holdfast.functions.sql import literal, lookup, with_columns
 from holdfast.models import histograms
 from holdfast.models.encoding import VECTOR_COLUMN, Encoder
 from holdfast.models.histograms import Bins, bin_codes, log_odds, probability
@@ -51,8 +51,7 @@ class LinearClassifier:
         """SQL for what one feature adds to the logit. A category without a weight adds nothing."""
         if entry.kind == NUMERIC:
             return f"({literal(entry.coefficient)} * {entry.standardized})"
-        weights = ", ".join(f"{literal(level)}, {literal(weight)}" for level, weight in entry.levels.items())
-        return f"coalesce(map({weights})[{entry.value}], 0D)" if weights else "0D"
+        return f"coalesce({lookup(entry.value, entry.levels)}, 0D)"
 
     @property
     def logit(self) -> str:

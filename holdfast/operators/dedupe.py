@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame
 from holdfast.functions.sql import named
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: str, **extra: str) -> DataFrame:
-    """The row with the lowest ``order`` of each key. Nulls are equal; ``extra`` adds aggregates of the key."""
-    return _one_per_key(rows, key, "min_by", order, extra)
+def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The row with the lowest ``order`` of each key. Nulls are equal."""
+    return _one_per_key(rows, key, "min", order)
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: str, **extra: str) -> DataFrame:
+def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the highest ``order`` of each key."""
-    return _one_per_key(rows, key, "max_by", order, extra)
+    return _one_per_key(rows, key, "max", order)
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], pick: str, order: str, extra: dict[str, str]) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: Sequence[str], pick: str, order: str) -> DataFrame:
     # Columns are picked one by one, not as a struct, so that Spark can prune those that nobody reads.
-    picked = {column: f"{pick}({column}, {order})" for column in rows.columns if column not in key}
-    return rows.groupBy(*key).agg(*named(**picked, **extra)).selectExpr(*rows.columns, *extra)
+    picked = {column: f"{pick}_by({column}, {order})" for column in rows.columns if column not in key}
+    picked[order] = f"{pick}({order})"
+    return rows.groupBy(*key).agg(*named(**picked)).selectExpr(*rows.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import clip, without_nan
-from holdfast.functions.sql import array, named
+from holdfast.functions.sql import array, named, quoted
 from holdfast.sources.tables import small_table
 
 # No pass returns much more than this many cells, over all columns together.
@@ -96,12 +96,13 @@ class Distribution:
 
 @dataclass(frozen=True)
 class _Span:
-    """The values of one column from ``low`` to ``high``, which start at ``first_rank``."""
+    """The ``held`` values of one column from ``low`` to ``high``, which start at ``first_rank``."""
 
-    series: int
+    column: str
     low: float
     high: float
     first_rank: int
+    held: int
 
 
 def describe(
@@ -112,20 +113,25 @@ def describe(
     ``levels`` and ``filled_levels`` are the levels that ``quantile`` and ``filled_quantile`` will be
     asked for. The rows may be read more than once, so they should be cheap to read again.
     """
-    numbers = array(without_nan(f"double(`{column}`)") for column in columns)
-    values = rows.selectExpr(f"posexplode({numbers}) AS (series, value)")
-    found = [Distribution() for _ in columns]
+    found = {column: Distribution() for column in columns}
     unsettled: dict[_Span, list[int]] = {}
-    for series, cells in _coarse_histogram(values, len(columns)).groupby("series"):
-        found[series] = _summarise(cells)
-        ranks = found[series].ranks_needed(levels, filled_levels)
-        unsettled |= _settle(found[series], series, cells.dropna(subset="low"), 0, ranks)
+    for series, cells in _coarse_histogram(rows, columns).groupby("series"):
+        column = columns[series]
+        found[column] = _summarise(cells)
+        ranks = found[column].ranks_needed(levels, filled_levels)
+        unsettled |= _settle(found[column], column, cells.dropna(subset="low"), 0, ranks)
     while unsettled:
         searched, unsettled = list(unsettled.items()), {}
-        for index, cells in _fine_histogram(values, [span for span, _ in searched]).groupby("span"):
+        for index, cells in _fine_histogram(rows, [span for span, _ in searched]).groupby("span"):
             span, ranks = searched[index]
-            unsettled |= _settle(found[span.series], span.series, cells, span.first_rank, ranks)
-    return dict(zip(columns, found, strict=True))
+            unsettled |= _settle(found[span.column], span.column, cells, span.first_rank, ranks)
+    return found
+
+
+def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per value, with the position of its column as the ``series``."""
+    numbers = array(without_nan(f"double({quoted(column)})") for column in columns)
+    return rows.selectExpr(f"posexplode({numbers}) AS (series, value)")
 
 
 def _histogram(values: DataFrame, group: str, cell: str, measures: Mapping[str, str]) -> pd.DataFrame:
@@ -134,23 +140,24 @@ def _histogram(values: DataFrame, group: str, cell: str, measures: Mapping[str,
     return counted.drop("cell").toArrow().to_pandas().sort_values("low")
 
 
-def _coarse_histogram(values: DataFrame, series: int) -> pd.DataFrame:
-    per_octave = max(MAX_CELLS // (2 * (_HIGHEST_OCTAVE - _LOWEST_OCTAVE) * series), 1)
+def _coarse_histogram(rows: DataFrame, columns: Sequence[str]) -> pd.DataFrame:
+    per_octave = max(MAX_CELLS // (2 * (_HIGHEST_OCTAVE - _LOWEST_OCTAVE) * len(columns)), 1)
     magnitude = clip("abs(value)", 2.0**_LOWEST_OCTAVE, 2.0**_HIGHEST_OCTAVE)
     step = f"floor((log2({magnitude}) + {1 - _LOWEST_OCTAVE}) * {per_octave})"
     cell = f"if(abs(value) = double('inf'), value, signum(value) * {step})"
-    return _histogram(values, "series", cell, {"centre": "avg(value)", "spread": "var_pop(value)"})
+    return _histogram(_values(rows, columns), "series", cell, {"centre": "avg(value)", "spread": "var_pop(value)"})
 
 
-def _fine_histogram(values: DataFrame, spans: Sequence[_Span]) -> pd.DataFrame:
+def _fine_histogram(rows: DataFrame, spans: Sequence[_Span]) -> pd.DataFrame:
+    columns, cells = sorted({span.column for span in spans}), max(MAX_CELLS // len(spans), 2)
     bounds = small_table(
-        values.sparkSession,
-        [(index, span.series, span.low, span.high) for index, span in enumerate(spans)],
-        "span int, series int, start double, stop double",
+        rows.sparkSession,
+        [(index, columns.index(span.column), span.low, span.high, span.held) for index, span in enumerate(spans)],
+        "span int, series int, start double, stop double, held bigint",
     )
     # There is at most one span per wanted rank, whatever the size of the data.
-    inside = values.join(F.broadcast(bounds), "series").where("value >= start AND value <= stop")
-    cell = f"floor((value - start) / (stop - start) * {max(MAX_CELLS // len(spans), 2)})"
+    inside = _values(rows, columns).join(F.broadcast(bounds), "series").where("value >= start AND value <= stop")
+    cell = f"if(held <= {cells}, value, floor((value - start) / (stop - start) * {cells}))"
     return _histogram(inside, "span", cell, {})
 
 
@@ -169,7 +176,7 @@ def _summarise(cells: pd.DataFrame) -> Distribution:
 
 
 def _settle(
-    found: Distribution, series: int, cells: pd.DataFrame, first_rank: int, ranks: Iterable[int]
+    found: Distribution, column: str, cells: pd.DataFrame, first_rank: int, ranks: Iterable[int]
 ) -> dict[_Span, list[int]]:
     """Record the ranks that consecutive cells decide, and return the others by the cell they lie in."""
     ends = first_rank + cells.held.to_numpy().cumsum()
@@ -183,5 +190,5 @@ def _settle(
         elif rank == ends[index] - 1:
             found.by_rank[rank] = high
         else:
-            unsettled.setdefault(_Span(series, low, high, start), []).append(rank)
+            unsettled.setdefault(_Span(column, low, high, start, int(cells.held.iat[index])), []).append(rank)
     return unsettled

@@ -1,8 +1,9 @@
 """The wording of explanations: one sentence per factor, stating the feature's value and its effect."""
 
+from collections import defaultdict
 from decimal import Decimal
 
-from holdfast.functions.sql import first_match, literal
+from holdfast.functions.sql import first_match, is_one_of, literal, lookup
 
 RISK, PROTECTIVE = "risk", "protective"
 _EFFECTS = {RISK: ", which raises the churn risk.", PROTECTIVE: ", which lowers the churn risk."}
@@ -46,14 +47,15 @@ def formatted(value: str, pattern: str) -> str:
 
 def sentence(factor: str, kind: str) -> str:
     """SQL for the sentence about a factor, a struct with a ``feature`` and its ``value``. ``kind`` is SQL too."""
-
-    def told(fact: str, pattern: str) -> str:
-        return f" || {formatted(f'{factor}.value', pattern)} || ".join(map(literal, fact.split("{}")))
-
-    facts = first_match((f"{factor}.feature = {literal(feature)}", told(*how)) for feature, how in _FACTS.items())
-    only_named = f"'The value of ' || {factor}.feature || ' stands out'"
+    feature, words = f"{factor}.feature", {name: fact.split("{}") for name, (fact, _) in _FACTS.items()}
+    before, after = (lookup(feature, {name: around[side] for name, around in words.items()}) for side in (0, 1))
+    by_pattern = defaultdict(list)
+    for name, (_, pattern) in _FACTS.items():
+        by_pattern[formatted(f"{factor}.value", pattern)].append(name)
+    number = first_match((is_one_of(feature, names), text) for text, names in by_pattern.items())
+    only_named = f"'The value of ' || {feature} || ' stands out'"
     effect = first_match((f"{kind} = {literal(side)}", literal(words)) for side, words in _EFFECTS.items())
-    return f"coalesce({facts}, {only_named}) || {effect}"
+    return f"coalesce({before} || {number} || {after}, {only_named}) || {effect}"
 
 
 def sentences(factors: str, kind: str) -> str:
