@@ -26,6 +26,7 @@ from holdfast.sources.scratch import shared_folder
 
 BINS_PER_NUMBER = 32
 _SKETCH_ACCURACY = 1000
+_NOISE = 1e-9
 # Tasks apply the newest trees themselves. Every so often these are added into the cached rows instead,
 # and less often the rows are checkpointed, which bounds the work that a lost executor has to redo.
 _PASSES_PER_UPDATE, _PASSES_PER_CHECKPOINT = 8, 64
@@ -92,24 +93,38 @@ class _Ensemble:
         return np.maximum(curvature, self.learner.leaf_weight) + self.learner.penalty
 
     def _split_nodes(self, sapling: _Sapling, sums: np.ndarray) -> np.ndarray:
-        """Split each open node where that lowers the loss most. Returns slope and curvature of the new nodes."""
-        learner, bins, rows = self.learner, self.bins, sums[0, :, -1:]
-        running = sums[:, :, :-1].cumsum(axis=2)
+        """Split each open node where that lowers the loss most. Returns slope and curvature of the new nodes.
+
+        The arrays here are indexed by derivative (slope or curvature), node and bin.
+        """
+        per_bin, rows = sums[:, :, :-1], sums[0, :, -1:]
+        running = per_bin.cumsum(axis=2)
+        left = running - (running - per_bin).take(self.bins.first, axis=2)
+        # Each row lies in one bin of every feature, so the first feature's bins add up to the whole node.
         whole = running[:, :, len(self.cuts[0]), None]
-        left = running - (running - sums[:, :, :-1]).take(bins.first, axis=2)
-        right = whole - left
-        saved_left, saved_right, saved_whole = (side[0] ** 2 / self._damped(side[1]) for side in (left, right, whole))
-        lightest = np.maximum(learner.leaf_rows * whole[1] / np.maximum(rows, 1), learner.leaf_weight)
-        allowed = sapling.features[bins.feature] & (np.minimum(left[1], right[1]) >= lightest * (1 - 1e-9))
-        # Single precision lets equal gains tie, whatever the order in which their sums were added up.
-        gain = ((saved_left + saved_right - saved_whole) * allowed).astype(np.float32)
+
+        gain = self._gains(left, whole, rows) * sapling.features[self.bins.feature]
         nodes, best = np.arange(len(gain)), gain.argmax(axis=1)
-        useful = gain[nodes, best] > 1e-9
-        np.add.at(self.gains, bins.feature[best], gain[nodes, best] * useful)
+        useful = gain[nodes, best] > _NOISE
+        np.add.at(self.gains, self.bins.feature[best], gain[nodes, best] * useful)
         sapling.splits = np.append(sapling.splits, np.where(useful, best, NO_SPLIT))
+
         sent_left = left[:, nodes, best] * useful
         return np.stack([sent_left, whole[:, :, 0] - sent_left], axis=2).reshape(2, -1)
 
+    def _gains(self, left: np.ndarray, whole: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """How much loss each split of each node would save; 0 if it would leave too light a leaf."""
+
+        def saved(side: np.ndarray) -> np.ndarray:
+            slope, curvature = side
+            return slope**2 / self._damped(curvature)
+
+        right = whole - left
+        lightest = np.maximum(self.learner.leaf_rows * whole[1] / np.maximum(rows, 1), self.learner.leaf_weight)
+        heavy_enough = np.minimum(left[1], right[1]) >= lightest * (1 - _NOISE)
+        # Single precision lets equal gains tie, whatever the order in which their sums were added up.
+        return ((saved(left) + saved(right) - saved(whole)) * heavy_enough).astype(np.float32)
+
 
 def boost(sets: Sequence[TrainingSet], learners: Sequence[Boosting]) -> list[list[BoostedClassifier]]:
     """Fit every learner on every training set. The result is indexed by set, then by learner."""

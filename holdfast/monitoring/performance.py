@@ -20,14 +20,14 @@ _BINS_PER_LOG_ODDS, _LARGEST_LOG_ODDS = 3200, 20
 
 
 def labelled(predictions: DataFrame) -> DataFrame:
-    """The predictions that can be judged, with their ``score`` and ``label``."""
+    """The predictions that can be checked, with their ``score`` and ``label``."""
     return with_columns(predictions.where(_IS_LABELLED), {"score": "churn_probability", "label": "actual_churn"})
 
 
 def quality(predictions: DataFrame, by: Sequence[str], threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """The exact metrics of each group. A group without labels of both classes is listed with null metrics."""
-    judged = named(score=f"if({_IS_LABELLED}, churn_probability, 0D)", label=f"if({_IS_LABELLED}, actual_churn, NULL)")
-    measured = metrics.classifier_metrics(predictions.select(*by, *judged), by, threshold)
+    scores = named(score=f"if({_IS_LABELLED}, churn_probability, 0D)", label=f"if({_IS_LABELLED}, actual_churn, NULL)")
+    measured = metrics.classifier_metrics(predictions.select(*by, *scores), by, threshold)
     return measured.selectExpr(*by, "samples AS samples_with_ground_truth", "metrics_available", *QUALITY_METRICS)
 
 

@@ -43,18 +43,23 @@ def running_totals(
     return with_columns(rows.join(offsets, keys), running).drop(slice_column)
 
 
-def row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """``row_number()`` as a distributed sort. The order must have no ties, and groups must not be null.
+def number_by_slice(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1, by their ``_slice`` and then in their present order.
 
-    Each row's place in its sorted partition is written down before it is used, so a task that runs
-    again cannot change a number.
+    The rows of a group's slice must be adjacent in one partition. Their places are written down before
+    they are used, so a task that runs again cannot change a number.
     """
-    place = ("spark_partition_id() AS _slice", "monotonically_increasing_id() AS _at")
-    placed = materialize(rows.orderBy(*by, *order).selectExpr("*", *place))
-    keys = [*by, "_slice"]
+    placed, keys = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _at")), [*by, "_slice"]
     slices = placed.groupBy(*keys).agg(*named(_held="count(*)", _first="min(_at)"))
     offsets = slices.selectExpr(*keys, f"sum(_held) {_over(by, '_slice')} - _held - _first + 1 AS _offset")
-    return placed.join(offsets, keys).select(*rows.columns, *named(**{name: "_at + _offset"}))
+    # Once written, the offsets have a known size, so Spark can join them without shuffling the rows again.
+    numbered = placed.join(materialize(offsets), keys)
+    return numbered.select(*rows.columns, *named(**{name: "_at + _offset"})).drop("_slice")
+
+
+def row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """``row_number()`` as a distributed sort. The order must have no ties, and groups must not be null."""
+    return number_by_slice(rows.orderBy(*by, *order).selectExpr("*", "spark_partition_id() AS _slice"), by, name)
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], count: int, name: str) -> DataFrame:

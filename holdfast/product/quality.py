@@ -100,10 +100,10 @@ def dropped_rows(raw: DataFrame, export: Export) -> DataFrame:
         [("row_id > _first", "'repeat'")]
         + [(f"{read[column]} IS NULL", literal(f"missing_{column}")) for column in export.required]
     )
-    judged = salted_join(keyed, repeated, ["_key"], "row_id").select(
+    checked = salted_join(keyed, repeated, ["_key"], "row_id").select(
         *raw.columns, *named(reason=reason, first_row_id="if(row_id > _first, _first, NULL)")
     )
-    return judged.where("reason IS NOT NULL")
+    return checked.where("reason IS NOT NULL")
 
 
 def constraint_violations(cleaned: ProductTables) -> DataFrame:

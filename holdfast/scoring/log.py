@@ -1,5 +1,6 @@
 """The prediction log and the action log, which always grow together."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -64,7 +65,7 @@ class ScoringLog:
             # The range lets the scan skip most earlier requests by the statistics of their files.
             logged = self.predictions(REQUEST_BATCH).where(f"request_id BETWEEN {literal(first)} AND {literal(last)}")
             decisions = decisions.join(logged.select("request_id"), "request_id", "anti")
-        self._write(decisions, REQUEST_BATCH, part=None)
+        self._write(decisions, REQUEST_BATCH, part=uuid.uuid4().hex)
 
     def _releases(self) -> dict[tuple[str, ...], Release]:
         """By batch id and part. A scheduled batch has one part per source; requests have one per write."""
@@ -74,7 +75,7 @@ class ScoringLog:
         releases = (release for (batch_id, _), release in self._releases().items() if wanted in (None, batch_id))
         return self.warehouse.spark.read.schema(schema).parquet(*(f"{release.path}/{table}" for release in releases))
 
-    def _write(self, decisions: DataFrame, batch_id: str, part: str | None) -> DataFrame:
+    def _write(self, decisions: DataFrame, batch_id: str, part: str) -> DataFrame:
         absent = {column: null for column, null in _NOT_REQUESTED.items() if column not in decisions.columns}
         # The places are written down before either log uses them, so a task that runs again cannot change an id.
         placed = materialize(with_columns(decisions, absent | {"_place": "monotonically_increasing_id() + 1"}))
@@ -86,7 +87,7 @@ class ScoringLog:
             "exact_probability": "churn_probability",
         }
         records = with_columns(numbered, as_logged)
-        with self.warehouse.publish("scoring_log", f"{batch_id}-{part or last_id}") as release:
+        with self.warehouse.publish("scoring_log", f"{batch_id}-{part}") as release:
             release.write_all(
                 predictions=records.selectExpr(*_PREDICTION_RECORD), actions=records.selectExpr(*_ACTION_RECORD)
             )
@@ -94,8 +95,8 @@ class ScoringLog:
 
     def _reserve_ids(self, count: int) -> int:
         """The id after which the next ``count`` are free. A stopped write leaves a gap, never a repeat."""
-        reserved = self.warehouse.find("scoring_log_ids")
-        last_id = reserved.read_json("last_id") if reserved else 0
         with self.warehouse.publish("scoring_log_ids") as release:
+            reserved = self.warehouse.find("scoring_log_ids")
+            last_id = reserved.read_json("last_id") if reserved else 0
             release.write_json("last_id", last_id + count)
         return last_id

@@ -5,7 +5,7 @@ WITH requests AS (
               (SELECT model_source FROM model_source_registry WHERE is_active), model_source) AS source,
            if(json_type(try_cast(features AS JSON)) = 'OBJECT', features, '{}') AS payload
     FROM scoring_requests
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN given_id IS NULL AND len(json_keys(payload)) = 0 THEN 'invalid'
         WHEN source IS NULL OR source NOT IN (SELECT model_source FROM model_source_registry WHERE available)
@@ -19,4 +19,4 @@ WITH requests AS (
 SELECT request_id, source AS model_source,
        if(outcome = 'invalid', NULL, coalesce(given_id, payload ->> 'customer_id', 'adhoc-customer')) AS customer_id,
        outcome, persist, received_at, payload
-FROM judged
+FROM checked

@@ -1,15 +1,16 @@
 """CSV exports and JSON lines, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from holdfast.operators.ordering import row_numbers
+from holdfast.functions.sql import quoted
+from holdfast.operators.ordering import number_by_slice
 from holdfast.sources import files
 from holdfast.sources.schemas import SCHEMAS
 
 # RFC 4180: a quote is escaped by doubling it, and white space belongs to the value.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+LARGE_FILE_BYTES = 128 << 20
 _ROWS_PER_FILE = 500_000
 
 
@@ -24,36 +25,44 @@ def _comparable(name: str) -> str:
 
 
 def _typed(header_name: str, field: StructField) -> str:
-    text = f"`{header_name}`"
+    text = quoted(header_name)
     if isinstance(field.dataType, IntegerType):
         # Exporters tend to write a count as '3.0' when its column has gaps.
         text = f"try_cast({text} AS double)"
     return f"try_cast({text} AS {field.dataType.simpleString()}) AS {field.name}"
 
 
+def _can_be_split(spark: SparkSession, path: str) -> bool:
+    """Whether the files are large enough to be worth splitting, and no quoted value in them spans lines."""
+    lines = spark.read.text(path)
+    if files.size(spark, path) <= LARGE_FILE_BYTES * len(lines.inputFiles()):
+        return False
+    return lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared columns of a CSV file, or of a folder of files with the same header.
 
-    A missing file or column is reported at once; a value that does not fit its type is null. Quoted
-    values may hold line breaks, so a file cannot be split: deliver a large export as many files. If
-    the schema declares a ``row_id`` that the export lacks, rows are numbered in file order.
+    A missing file or column is reported at once; a value that does not fit its type is null. If the
+    schema declares a ``row_id`` that the export lacks, rows are numbered in file order. Files with line
+    breaks inside quoted values can only be read by one task each, so deliver such an export as many.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The export {path} is missing.")
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
-    header = reader.csv(path).columns
+    header = spark.read.options(**CSV_DIALECT, multiLine=True).csv(path).columns
     delivered = {_comparable(name): name for name in header}
     declared = StructType.fromDDL(schema)
     missing = [name for name in declared.names if _comparable(name) not in delivered]
     if needed := [name for name in missing if name != "row_id"]:
         raise ValueError(f"The export {path} lacks the columns {', '.join(needed)}.")
 
+    reader = spark.read.options(**CSV_DIALECT, multiLine=not _can_be_split(spark, path), enforceSchema=False)
     text = reader.schema(StructType([StructField(name, StringType()) for name in header])).csv(path)
     columns = [_typed(delivered[_comparable(field.name)], field) for field in declared if field.name not in missing]
     if not missing:
         return text.selectExpr(*columns)
-    placed = text.selectExpr(*columns, "_metadata.file_path AS _file", "monotonically_increasing_id() AS _line")
-    return row_numbers(placed, [], [F.col("_file"), F.col("_line")], "row_id").select(*declared.names)
+    placed = text.selectExpr(*columns, "struct(_metadata.file_path, _metadata.file_block_start) AS _slice")
+    return number_by_slice(placed, [], "row_id").select(*declared.names)
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -91,11 +91,16 @@ class Warehouse:
 
     @contextmanager
     def publish(self, *name: str) -> Iterator[Release]:
-        """Yield an empty release, which replaces the current one if the block ends without an error."""
+        """Yield an empty release, which replaces the current one if the block ends without an error.
+
+        It is refused if another job published that name meanwhile, whose change would otherwise be lost.
+        """
         earlier = self.find(*name)
         sequence = int(earlier.name.split("-")[0]) + 1 if earlier else 1
         release = Release(self.spark, f"{self.folder(*name)}/{sequence:08d}-{uuid.uuid4().hex[:12]}")
         yield release
+        if self.find(*name) != earlier:
+            raise RuntimeError(f"Another job has published {self.folder(*name)} meanwhile. Run this one again.")
         files.write_text(self.spark, f"{release.path}/{_MARKER}", "")
 
     def find(self, *name: str) -> Release | None:

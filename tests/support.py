@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,17 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def configured(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping], **shared) -> DataFrame:
     """An input table from the values that matter. Its first column counts from 1, and the others are null."""
     columns = StructType.fromDDL(SCHEMAS[name]).names

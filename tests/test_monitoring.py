@@ -28,8 +28,8 @@ def test_drift_flags_a_moved_mean_and_a_grown_share_of_gaps(spark):
 
 
 def test_a_perfect_ranking_and_a_batch_without_labels(spark):
-    judged = [{"churn_probability": step / 10, "actual_churn": int(step >= 6)} for step in range(10)]
-    log = table(spark, "prediction_logs", [*judged, {"churn_probability": 0.5, "batch_id": "new"}], batch_id="old")
+    labelled = [{"churn_probability": step / 10, "actual_churn": int(step >= 6)} for step in range(10)]
+    log = table(spark, "prediction_logs", [*labelled, {"churn_probability": 0.5, "batch_id": "new"}], batch_id="old")
     quality = by_key(performance.quality(log, ["batch_id"]), "batch_id")
     assert quality["old"][1:] == pytest.approx((10, True, 1.0, 1.0, 0.8, 1.0, 8 / 9, 0.085))
     assert quality["new"][1:] == (0, False, *[None] * 6)

@@ -15,7 +15,7 @@ from holdfast.operators.joins import salted_join
 from holdfast.operators.ordering import row_numbers
 from holdfast.sources.tables import small_table
 from tests import brute_force
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, configured
 
 LEVELS = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
 
@@ -24,11 +24,8 @@ LEVELS = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
 def shuffling(spark):
     """A session that treats tiny tables like large ones: nothing is broadcast, and no partitions are merged."""
     changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    yield spark
-    for key in changed:
-        spark.conf.unset(key)
+    with configured(spark, changed):
+        yield spark
 
 
 def assert_described_exactly(spark, values):

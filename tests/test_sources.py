@@ -4,13 +4,13 @@ import os
 
 import pytest
 
-from holdfast.sources import files, scratch
+from holdfast.sources import exports, files, scratch
 from holdfast.sources.datasets import Dataset
 from holdfast.sources.exports import read_csv, read_requests, write_csv
 from holdfast.sources.tables import collect_at_most, small_table
 from holdfast.sources.upserts import UpsertTable, newest_per_key
 from holdfast.sources.warehouse import NotPublishedError
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, column, configured
 
 
 def test_csv_keeps_quotes_commas_and_line_breaks(spark, tmp_path):
@@ -29,6 +29,17 @@ def test_an_export_without_row_ids_is_numbered_in_file_order(spark, tmp_path):
     assert sorted(rows.collect()) == [(1, "007", 3), (2, "008", None), (3, "009", None)]
 
 
+@pytest.mark.parametrize(("text", "is_split"), [("a, b", True), ("a\nb", False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, text, is_split):
+    monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 1000)
+    (tmp_path / "large.csv").write_text("line,text\n" + "".join(f'{line},"{text}"\n' for line in range(1, 301)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        tasks = read_csv(spark, str(tmp_path), "line int").rdd.getNumPartitions()
+        rows = read_csv(spark, str(tmp_path), "row_id bigint, line int, text string").collect()
+    assert (tasks > 1) == is_split
+    assert sorted(rows) == [(line, line, text) for line in range(1, 301)]
+
+
 def test_a_missing_export_or_column_is_named(spark, tmp_path):
     (tmp_path / "short.csv").write_text("a\n1\n")
     with pytest.raises(FileNotFoundError, match="absent.csv"):
@@ -58,6 +69,14 @@ def test_a_stopped_release_leaves_the_earlier_one_in_use(spark, warehouse):
     assert warehouse.current("report").read_json("content") == "second"
 
 
+def test_a_release_that_was_overtaken_by_another_writer_is_refused(warehouse):
+    with pytest.raises(RuntimeError, match="Another job"), warehouse.publish("registry") as slow:
+        slow.write_json("content", "slow")
+        with warehouse.publish("registry") as quick:
+            quick.write_json("content", "quick")
+    assert warehouse.current("registry").read_json("content") == "quick"
+
+
 def test_any_text_can_name_a_part(warehouse):
     names = ["../up", "_hidden", "a*{b}", "x:y/z"]
     for name in names:
