@@ -12,7 +12,7 @@ from holdfast.product.quality import quality_profile
 from holdfast.session import concurrently, map_concurrently
 from holdfast.settings import VERSION_FORMAT
 from holdfast.sources.datasets import CUSTOMER_FEATURES, Dataset
-from holdfast.sources.exports import read_export
+from holdfast.sources.exports import read_exports
 from holdfast.sources.reports import rounded
 from holdfast.sources.scratch import staging
 from holdfast.sources.tables import small_table, union
@@ -28,7 +28,7 @@ def ingest_exports(warehouse: Warehouse, exports: str, as_of: datetime, version:
     which also goes into the ledger row of the new feature version.
     """
     spark = warehouse.spark
-    raw = ProductTables(*map_concurrently(spark, lambda name: read_export(spark, exports, name), ProductTables._fields))
+    raw = ProductTables(*read_exports(spark, exports, ProductTables._fields))
     with staging(spark) as stage, warehouse.publish(CLEANED_TABLES) as release:
         stored = release.write_all(**stamped(clean_all(raw, stage=stage))._asdict())
 

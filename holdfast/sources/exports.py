@@ -1,10 +1,13 @@
 """CSV exports and JSON lines, read with declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from holdfast.functions.sql import quoted
 from holdfast.operators.ordering import number_by_slice
+from holdfast.session import map_concurrently
 from holdfast.sources import files
 from holdfast.sources.schemas import SCHEMAS
 
@@ -40,35 +43,47 @@ def _can_be_split(spark: SparkSession, path: str) -> bool:
     return lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The declared columns of a CSV file, or of a folder of files with the same header.
-
-    A missing file or column is reported at once; a value that does not fit its type is null. If the
-    schema declares a ``row_id`` that the export lacks, rows are numbered in file order. Files with line
-    breaks inside quoted values can only be read by one task each, so deliver such an export as many.
-    """
+def _checked_header(spark: SparkSession, path: str, schema: str) -> list[str]:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The export {path} is missing.")
     header = spark.read.options(**CSV_DIALECT, multiLine=True).csv(path).columns
-    delivered = {_comparable(name): name for name in header}
-    declared = StructType.fromDDL(schema)
-    missing = [name for name in declared.names if _comparable(name) not in delivered]
-    if needed := [name for name in missing if name != "row_id"]:
-        raise ValueError(f"The export {path} lacks the columns {', '.join(needed)}.")
+    available = set(map(_comparable, [*header, "row_id"]))
+    if missing := [name for name in StructType.fromDDL(schema).names if _comparable(name) not in available]:
+        raise ValueError(f"The export {path} lacks the columns {', '.join(missing)}.")
+    return header
 
+
+def _read_checked(spark: SparkSession, path: str, schema: str, header: Sequence[str]) -> DataFrame:
     reader = spark.read.options(**CSV_DIALECT, multiLine=not _can_be_split(spark, path), enforceSchema=False)
     text = reader.schema(StructType([StructField(name, StringType()) for name in header])).csv(path)
-    columns = [_typed(delivered[_comparable(field.name)], field) for field in declared if field.name not in missing]
-    if not missing:
+    declared, delivered = StructType.fromDDL(schema), {_comparable(name): name for name in header}
+    columns = [_typed(name, field) for field in declared if (name := delivered.get(_comparable(field.name)))]
+    if len(columns) == len(declared):
         return text.selectExpr(*columns)
     placed = text.selectExpr(*columns, "struct(_metadata.file_path, _metadata.file_block_start) AS _slice")
     return number_by_slice(placed, [], "row_id").select(*declared.names)
 
 
-def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The export ``<folder>/<name>.csv``, or ``<name>_latest.csv`` where the exporter keeps several."""
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The declared columns of a CSV file, or of a folder of files with the same header.
+
+    A missing file or column is reported at once; a value that does not fit its type is null. If the
+    schema declares a ``row_id`` that the export lacks, rows are numbered in file order. Files with line
+    breaks inside quoted values can only be read by one task each, so deliver such an export as many.
+    """
+    return _read_checked(spark, path, schema, _checked_header(spark, path, schema))
+
+
+def _export_path(spark: SparkSession, folder: str, name: str) -> str:
     latest = f"{folder}/{name}_latest.csv"
-    return read_csv(spark, latest if files.exists(spark, latest) else f"{folder}/{name}.csv", SCHEMAS[name])
+    return latest if files.exists(spark, latest) else f"{folder}/{name}.csv"
+
+
+def read_exports(spark: SparkSession, folder: str, names: Sequence[str]) -> list[DataFrame]:
+    """``read_csv`` for ``<name>_latest.csv``, or else ``<name>.csv``. All are checked before any is read."""
+    exports = [(spark, _export_path(spark, folder, name), SCHEMAS[name]) for name in names]
+    checked = map_concurrently(spark, lambda export: (*export, _checked_header(*export)), exports)
+    return map_concurrently(spark, lambda export: _read_checked(*export), checked)
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,18 +4,21 @@ from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from holdfast.models import blending, queries
 from holdfast.models.classifiers import load_classifier
 from holdfast.models.registry import ModelRegistry, RunLedger
 from holdfast.models.split import with_split
+from holdfast.plain_sql import statement
 from holdfast.product.features import PRODUCT_FEATURES
+from holdfast.session import concurrently
 from holdfast.sources.tables import small_table
 from holdfast.sources.warehouse import NotPublishedError
 from tests import brute_force
 from tests.brute_force import LogisticProblem, design_matrix
-from tests.support import assert_same_rows, by_key, column, table
+from tests.support import assert_same_rows, by_key, column, data_folder, run_sql, table
 
 
 def test_the_split_is_exactly_stratified_and_does_not_depend_on_the_layout(spark):
@@ -63,6 +66,28 @@ def test_each_fold_is_scored_by_a_model_of_the_other_folds(spark, tables, featur
         assert held_out.fold_roc_auc.to_numpy() == pytest.approx(auc)
 
 
+def test_the_tree_queries_rank_unseen_customers_better_than_the_rules(spark, warehouse):
+    folder = data_folder("sf0.01")
+    forest, boosted, importance = concurrently(
+        spark,
+        lambda: queries.random_forest_scores(spark, folder, warehouse).toPandas().assign(model_name="forest"),
+        lambda: queries.boosted_tree_scores(spark, folder).toPandas(),
+        lambda: queries.global_feature_importance(spark, folder, warehouse).toPandas(),
+    )
+    rules = run_sql(folder, statement("engagement_risk_signals")).to_pandas()
+    scores = pd.concat([forest, boosted]).merge(rules).groupby("model_name")
+    assert list(scores.size()) == [len(rules)] * 3
+    for _, rows in scores:
+        unseen = rows[rows.split == "test"]
+        of_rules = brute_force.roc_auc(unseen.target_churn, unseen.churn_risk_heuristic)
+        assert brute_force.roc_auc(unseen.target_churn, unseen.churn_probability) > of_rules
+
+    ranking = importance[importance.model_name == "random_forest"].sort_values("importance_rank")
+    assert len(ranking) == 33 and ranking.importance.is_monotonic_decreasing
+    assert ranking.importance.sum() == pytest.approx(1) and "recency_days" in list(ranking.feature[:10])
+    assert warehouse.find("classifiers", "random_forest") and warehouse.find("reports", "feature_importance")
+
+
 def champion_of(spark, rows):
     return blending.choose_champion(small_table(spark, rows, "label int, a double, b double"), ["a", "b"])
 
