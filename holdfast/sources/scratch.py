@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +22,19 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _CHOOSING_FOLDER:
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="holdfast-"))
+            context.setCheckpointDir(configured or _local_folder(spark))
     return configured or context.getCheckpointDir()
 
 
+def _local_folder(spark: SparkSession) -> str:
+    """A new folder for a session that runs in one process, removed again when the application ends."""
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    folder = Path(tempfile.gettempdir(), f"holdfast-{uuid.uuid4().hex}").as_uri()
+    files.create_temporary_folder(spark, folder)
+    return folder
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path inside the shared folder that nothing else uses."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
