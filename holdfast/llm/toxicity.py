@@ -1,44 +1,61 @@
 """Scoring texts with a support vector machine over a subsequence string kernel.
 
-The kernel of two sentences is the sum, over all pairs of their words, of a power of the words' subsequence
-kernel. With Nyström landmarks, the margin of a sentence is then a sum of one number per word, which a worker
-computes once per distinct word. A text is as toxic as its worst sentence, however long it is.
+The kernel of two sentences is the sum, over all pairs of their words, of the cubed subsequence kernel. With
+Nyström landmarks, the margin of a sentence is then a sum of one number per word, which a worker computes once
+per distinct word. A text is judged by its worst sentences, wherever in it they stand.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from holdfast.llm.arrays import Memo
+from holdfast.llm.arrays import Memo, owners, ranges
 from holdfast.llm.corpus import of_text
 from holdfast.llm.sentences import split_sentences
 from holdfast.llm.string_kernel import Landmarks
 
 THRESHOLD = 0.7
-# Keeps the slight likeness of many harmless words from adding up to that of one insult.
-KERNEL_POWER = 3
-# Log-odds per unit of margin: a sentence on the edge of the toxic class scores 0.99, on that of the clean class 0.01.
-_STEEPNESS = 4.6
 _SCORED_BYTES = 2 << 20
 
 
+def sharpened(kernel: np.ndarray) -> np.ndarray:
+    """The cube of a kernel, under which the slight likeness of many harmless words does not add up to an insult."""
+    return kernel * kernel * kernel
+
+
 @dataclass(frozen=True)
-class ToxicityModel:
+class SentenceMachine:
     """The margin of a sentence is the ``intercept`` plus its kernel with each landmark word times that one's weight."""
 
     landmarks: tuple[str, ...]
     weights: tuple[float, ...]
     intercept: float
 
+    def worst_margins(self, texts: pa.Array, shares: Sequence[float]) -> np.ndarray:
+        """Per text and share, the mean margin of its worst sentence and of that share of the others; NaN without any.
+
+        No margin counts as more than 1, the edge of the toxic class.
+        """
+        sentences = split_sentences(texts)
+        words = np.array(_word_margins(self)(sentences.vocabulary.to_numpy(zero_copy_only=False).tolist()))
+        margins = np.minimum(np.add.reduceat(words[sentences.members], sentences.offsets[:-1]) + self.intercept, 1)
+        text, counts = owners(sentences.text_offsets), np.diff(sentences.text_offsets)
+        margins, ranks = margins[np.lexsort([-margins, text])], ranges(0, counts)
+        means = np.full((len(texts), len(shares)), np.nan)
+        for column, share in enumerate(shares):
+            taken = 1 + share * (counts[text] - 1)
+            weighted = margins * np.clip(taken - ranks, 0, 1) / taken
+            means[counts > 0, column] = np.bincount(text, weighted, len(texts))[counts > 0]
+        return means
+
 
 @lru_cache(maxsize=1)
-def _word_margins(model: ToxicityModel) -> Memo:
-    landmarks, weights = Landmarks(model.landmarks), np.array(model.weights)
+def _word_margins(machine: SentenceMachine) -> Memo:
+    landmarks, weights = Landmarks(machine.landmarks), np.array(machine.weights)
 
     def margins(words: Sequence[str]) -> list[float]:
         return np.concatenate([sharpened(kernel) @ weights for kernel in landmarks.kernels(words)]).tolist()
@@ -46,21 +63,22 @@ def _word_margins(model: ToxicityModel) -> Memo:
     return Memo(margins)
 
 
-def sharpened(kernel: np.ndarray) -> np.ndarray:
-    """The kernel to the power ``KERNEL_POWER``, which is a kernel again."""
-    power = kernel
-    for _ in range(KERNEL_POWER - 1):
-        power = power * kernel
-    return power
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The log-odds of a text are ``slope`` times the margin of the worst ``share`` of its sentences, plus ``shift``."""
+
+    machine: SentenceMachine
+    share: float
+    slope: float
+    shift: float
+
+    def scores(self, texts: pa.Array) -> pa.Array:
+        log_odds = self.slope * self.machine.worst_margins(texts, [self.share])[:, 0] + self.shift
+        return pa.array(np.nan_to_num((1 + np.tanh(log_odds / 2)) / 2))
 
 
-def text_scores(model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    sentences = split_sentences(texts)
-    words = np.array(_word_margins(model)(sentences.vocabulary.to_numpy(zero_copy_only=False).tolist()))
-    margins = np.add.reduceat(words[sentences.members], sentences.offsets[:-1]) + model.intercept
-    (worded,), scores = np.diff(sentences.text_offsets).nonzero(), np.zeros(len(texts))
-    scores[worded] = (1 + np.tanh(np.maximum.reduceat(margins, sentences.text_offsets[worded]) * _STEEPNESS / 2)) / 2
-    return pa.array(scores)
+def _score(documents: DataFrame, model: ToxicityModel) -> Column:
+    return of_text(documents.sparkSession, model.scores, "double", _SCORED_BYTES)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -69,10 +87,9 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "sco
     A text that is null or has no words scores 0. Every row is scored on its own and without a shuffle: null or
     repeated ids do not matter, and an empty table stays empty. A column that has the new name is replaced.
     """
-    return documents.withColumn(column, of_text(documents.sparkSession, partial(text_scores, model), "double", _SCORED_BYTES))
+    return documents.withColumn(column, _score(documents, model))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below the threshold, with their columns as they were."""
-    score = of_text(documents.sparkSession, partial(text_scores, model), "double", _SCORED_BYTES)
-    return documents.where(score < F.lit(threshold))
+    """The documents that ``with_toxicity`` scores below the threshold, with their columns as they were."""
+    return documents.where(_score(documents, model) < threshold)

@@ -1,9 +1,10 @@
 """Fitting the toxicity model to labelled sentences, or to labelled documents from which they are derived.
 
-A toxic document is mostly harmless sentences. Its *cue* is the one of its letter sequences that best tells
+A toxic document is mostly harmless sentences. Its *cues* are the few of its letter sequences that best tell
 toxic documents from clean ones. The sentences of toxic documents that hold any cue are labelled toxic, and
 all sentences of clean documents clean. The landmarks are the words with a cue, and the clean words most like
-them. MLlib's linear support vector machine then learns from the Nyström features of the sentences.
+them. MLlib's linear support vector machine then learns from the Nyström features of the sentences. Last, the
+labels show whether one bad sentence makes a document toxic or only a share of them, and calibrate the score.
 """
 
 import random
@@ -13,27 +14,34 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import named
+from holdfast.functions.sql import named, with_columns
 from holdfast.llm.arrays import as_lists, offsets_of, stretches
 from holdfast.llm.corpus import of_text
 from holdfast.llm.sentences import split_sentences
 from holdfast.llm.string_kernel import Landmarks
-from holdfast.llm.toxicity import ToxicityModel, sharpened
+from holdfast.llm.toxicity import SentenceMachine, ToxicityModel, sharpened
+from holdfast.models.split import balancing_weight
+from holdfast.session import concurrently, shuffle_partitions
 from holdfast.settings import SEED
 from holdfast.sources.scratch import Materializer, staging
 from holdfast.sources.tables import small_table, union
 
+NOTHING_TOXIC = ToxicityModel(SentenceMachine((), (), -1.0), share=0.0, slope=5.0, shift=0.0)
+
 _CUE_LETTERS = 5
-# A cue is judged as if this many more clean documents had it, so that a rare one proves little.
+# A cue is judged as if it had this many more clean occurrences, so that a rare one proves little.
 _DOUBT = 3
+# A toxic text names its best cue, and the next best if their evidence is strong.
+_CUES_PER_TEXT, _STRONG_EVIDENCE = 3, 2 / 3
+_SHARES = (0.0, 0.06, 0.25)
 _SMALLEST_EIGENVALUE = 1e-6
 _WORDS_AT_ONCE = 1 << 13
-_FITTING_TASKS = 4
+_FITTING_TASKS = 2
 
 Example = tuple[list[str], float]
 
@@ -48,83 +56,91 @@ class ToxicityTraining:
     """
 
     max_documents: int = 2000
-    max_sentences: int = 4000
+    max_sentences: int = 3000
     toxic_landmarks: int = 384
     clean_landmarks: int = 128
-    cost: float = 10.0
-    max_iterations: int = 50
+    cost: float = 3.0
+    max_iterations: int = 60
     seed: int = SEED
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()
+) -> ToxicityModel:
     """Learn from the texts, sentences or whole documents, whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
     Other labels, null ids and texts without words are ignored, and an id with both labels is toxic. Unless
     both classes are left, the model finds nothing toxic. Repeated texts count once. Other columns are ignored.
     """
-    with staging(documents.sparkSession) as stage:
-        sentences = stage(_sampled_sentences(documents, labels, training))
-        vocabulary = stage(sentences.selectExpr("text_id", "toxic", "explode(words) AS word").distinct())
-        insults = _words_with_cues(vocabulary, training, stage)
-        if not insults:
-            return ToxicityModel((), (), -1.0)
-        lookalikes = _clean_words_like(vocabulary, Landmarks(insults), training.max_sentences)
-        examples = _examples(sentences, insults, lookalikes, training)
-    if len({label for _, label in examples}) < 2:
-        return ToxicityModel((), (), -1.0)
-    rows = small_table(documents.sparkSession, examples, "words array<string>, label double")
-    return _fit_machine(rows, len(examples), Landmarks(insults + lookalikes[: training.clean_landmarks]), training)
-
-
-def _sampled_sentences(documents: DataFrame, labels: DataFrame, training: ToxicityTraining) -> DataFrame:
-    known = labels.selectExpr("doc_id", "try_cast(toxic AS double) AS toxic").where("toxic IN (0, 1)").dropna()
-    known = known.groupBy("doc_id").agg(*named(toxic="int(max(toxic))")).join(documents.select("doc_id"), "doc_id", "semi")
-    shuffled = known.orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id")
+    spark = documents.sparkSession
+    split = of_text(spark, lambda texts: split_sentences(texts).nested(), "array<array<string>>")
+    with staging(spark) as stage:
+        texts = stage(_sample(documents, labels, training).withColumn("sentences", split))
+        vocabulary = texts.selectExpr("text_id", "toxic", "explode(array_distinct(flatten(sentences))) AS word")
+        counts = stage(vocabulary.groupBy("word").agg(*named(in_toxic="sum(toxic)", in_all="count(*)")))
+        insults = _words_with_cues(vocabulary, counts, training.toxic_landmarks, stage)
+        lookalikes = _clean_words_like(counts, Landmarks(insults), training.max_sentences) if insults else []
+        if not lookalikes:
+            return NOTHING_TOXIC
+        examples = _examples(texts, insults, lookalikes, training)
+        landmarks = Landmarks(insults + lookalikes[: training.clean_landmarks])
+        return _calibrated(_fit_machine(spark, examples, landmarks, training, stage), texts)
+
+
+def _sample(documents: DataFrame, labels: DataFrame, training: ToxicityTraining) -> DataFrame:
+    known = labels.selectExpr("doc_id", "try_cast(toxic AS double) AS toxic").where("toxic IN (0, 1)")
+    known = known.groupBy("doc_id").agg(*named(toxic="int(max(toxic))"))
+    present = known.join(documents.select("doc_id"), "doc_id", "semi")
+    shuffled = present.orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id")
     chosen = union(shuffled.where(f"toxic = {label}").limit(training.max_documents) for label in (0, 1))
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").distinct()
-    split = of_text(documents.sparkSession, lambda texts: split_sentences(texts).nested(), "array<array<string>>")
-    nested = texts.select(F.xxhash64("text").alias("text_id"), "toxic", split.alias("sentences"))
-    return nested.selectExpr("text_id", "toxic", "explode_outer(sentences) AS words").where("words IS NOT NULL")
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    spread = texts.selectExpr("xxhash64(text) AS text_id", "toxic", "text").distinct()
+    return spread.repartition(shuffle_partitions(documents.sparkSession), "text_id")
 
 
-def _words_with_cues(vocabulary: DataFrame, training: ToxicityTraining, stage: Materializer) -> list[str]:
-    """The words that hold the cue of some toxic text and lean to the toxic class, the most widespread first."""
+def _words_with_cues(vocabulary: DataFrame, counts: DataFrame, count: int, stage: Materializer) -> list[str]:
+    """The words that lean to the toxic class and whose best cue some toxic text names, the most widespread first."""
     marked = "concat('^', word, '$')"
-    cues = f"""explode(array_append(transform(sequence(1, greatest(length(word) + 3 - {_CUE_LETTERS}, 1)),
-        at -> substr({marked}, at, {_CUE_LETTERS})), {marked})) AS cue"""
-    spread = named(toxic_texts="sum(toxic)", texts="count(*)")
-    held = stage(vocabulary.selectExpr("text_id", "toxic", cues).distinct())
-    evidence = held.groupBy("cue").agg(*spread).where("2 * toxic_texts > texts")
-    best = named(cue=f"max(struct(toxic_texts / (texts + {_DOUBT}), cue)).cue")
-    chosen = held.where("toxic = 1").join(evidence, "cue").groupBy("text_id").agg(*best)
-    leaning = vocabulary.groupBy("word").agg(*spread).where("2 * toxic_texts > texts")
-    found = leaning.selectExpr("word", "toxic_texts", cues).join(chosen, "cue", "semi").drop("cue").distinct()
-    return [row.word for row in found.orderBy(F.desc("toxic_texts"), "word").take(training.toxic_landmarks)]
-
-
-def _clean_words_like(vocabulary: DataFrame, insults: Landmarks, count: int) -> list[str]:
+    places = f"sequence(1, greatest(length({marked}) + 1 - {_CUE_LETTERS}, 1))"
+    cues = f"array_union(array({marked}), transform({places}, at -> substr({marked}, at, {_CUE_LETTERS})))"
+    cued = counts.selectExpr("*", f"explode({cues}) AS cue")
+    evidence = cued.groupBy("cue").agg(*named(evidence=f"sum(in_toxic) / (sum(in_all) + {_DOUBT})"))
+    leaning = cued.where("2 * in_toxic > in_all").join(evidence, "cue").groupBy("word", "in_toxic")
+    suspects = stage(leaning.agg(*named(best="max(struct(evidence, cue))")))
+    per_text = vocabulary.where("toxic = 1").join(suspects, "word").groupBy("text_id")
+    top = per_text.agg(*named(top=f"slice(sort_array(collect_set(best), false), 1, {_CUES_PER_TEXT})"))
+    ranked = top.selectExpr("posexplode(top) AS (place, best)")
+    chosen = ranked.where(f"place = 0 OR best.evidence >= {_STRONG_EVIDENCE}D")
+    return [row.word for row in suspects.join(chosen, "best", "semi").orderBy(F.desc("in_toxic"), "word").take(count)]
+
+
+def _clean_words_like(counts: DataFrame, insults: Landmarks, count: int) -> list[str]:
     """The words of clean texts that are most easily taken for insults."""
 
     @F.arrow_udf("double")
     def likeness(words: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([sharpened(kernel).sum(axis=1) for kernel in insults.kernels(words.to_pylist())]))
+        return pa.array(np.concatenate([sharpened(rows).sum(axis=1) for rows in insults.kernels(words.to_pylist())]))
 
-    clean = vocabulary.where("toxic = 0").where(~F.col("word").isin(insults.words)).select("word").distinct()
+    clean = counts.where("in_all > in_toxic").where(~F.col("word").isin(insults.words))
     alike = clean.withColumn("likeness", F.round(likeness("word"), 9))
     return [row.word for row in alike.orderBy(F.desc("likeness"), "word").take(count)]
 
 
 def _examples(
-    sentences: DataFrame, insults: Sequence[str], lookalikes: Sequence[str], training: ToxicityTraining
+    texts: DataFrame, insults: Sequence[str], lookalikes: Sequence[str], training: ToxicityTraining
 ) -> list[Example]:
     """Sentences of both classes; each toxic one also in disguise; and each lookalike as a clean sentence of its own."""
 
     def some(rows: DataFrame) -> list[list[str]]:
-        distinct = rows.selectExpr("sort_array(words) AS words").distinct()
-        return [row.words for row in distinct.orderBy(F.xxhash64("words", F.lit(training.seed))).take(training.max_sentences)]
-
-    toxic = some(sentences.where("toxic = 1").where(F.arrays_overlap("words", F.lit(insults))))
-    clean = some(sentences.where("toxic = 0")) + [[word] for word in lookalikes]
+        shuffled = rows.select("words").distinct().orderBy(F.xxhash64("words", F.lit(training.seed)))
+        return [row.words for row in shuffled.take(training.max_sentences)]
+
+    sentences = texts.selectExpr("toxic", "explode(transform(sentences, words -> sort_array(words))) AS words")
+    toxic, clean = concurrently(
+        texts.sparkSession,
+        lambda: some(sentences.where("toxic = 1").where(F.exists("words", lambda word: word.isin(insults)))),
+        lambda: some(sentences.where("toxic = 0")) + [[word] for word in lookalikes],
+    )
     chance, known = random.Random(training.seed), set(insults)
     disguised = [[_with_extra_letter(word, chance) if word in known else word for word in words] for words in toxic]
     return [(words, 1.0) for words in toxic + disguised] + [(words, 0.0) for words in clean]
@@ -135,7 +151,9 @@ def _with_extra_letter(word: str, chance: random.Random) -> str:
     return word[:at] + chance.choice([word[at - 1], chance.choice(string.ascii_lowercase)]) + word[at:]
 
 
-def _fit_machine(examples: DataFrame, count: int, landmarks: Landmarks, training: ToxicityTraining) -> ToxicityModel:
+def _fit_machine(
+    spark: SparkSession, examples: list[Example], landmarks: Landmarks, training: ToxicityTraining, stage: Materializer
+) -> SentenceMachine:
     eigenvalues, eigenvectors = np.linalg.eigh(sharpened(landmarks.kernel(landmarks.words)))
     usable = eigenvalues > _SMALLEST_EIGENVALUE
     whitening = eigenvectors[:, usable] / np.sqrt(eigenvalues[usable])
@@ -148,9 +166,27 @@ def _fit_machine(examples: DataFrame, count: int, landmarks: Landmarks, training
             features.append(np.add.reduceat(kernel, offsets[part] - offsets[part.start]) @ whitening)
         return as_lists(np.concatenate(features).ravel(), np.arange(len(offsets)) * whitening.shape[1])
 
-    with staging(examples.sparkSession) as stage:
-        mapped = stage(examples.coalesce(_FITTING_TASKS).select("label", nystroem_features("words").alias("features")))
-        machine = LinearSVC(regParam=1 / (training.cost * count), maxIter=training.max_iterations, standardization=False)
-        fitted = machine.fit(mapped.coalesce(_FITTING_TASKS).withColumn("features", array_to_vector("features")))
+    rows = small_table(spark, examples, "words array<string>, label double").coalesce(_FITTING_TASKS)
+    mapped = stage(rows.select("label", nystroem_features("words").alias("features"))).coalesce(_FITTING_TASKS)
+    penalty = 1 / (training.cost * len(examples))
+    machine = LinearSVC(regParam=penalty, maxIter=training.max_iterations, standardization=False)
+    fitted = machine.fit(mapped.withColumn("features", array_to_vector("features")))
     weights = whitening @ fitted.coefficients.toArray()
-    return ToxicityModel(tuple(landmarks.words), tuple(weights.tolist()), fitted.intercept)
+    return SentenceMachine(tuple(landmarks.words), tuple(weights.tolist()), fitted.intercept)
+
+
+def _calibrated(machine: SentenceMachine, texts: DataFrame) -> ToxicityModel:
+    """Take the smallest share of sentences that ranks the texts best, and fit a class-balanced logistic curve to it."""
+
+    def worst_margins(some: pa.Array) -> pa.Array:
+        return as_lists(machine.worst_margins(some, _SHARES).ravel(), np.arange(len(some) + 1) * len(_SHARES))
+
+    spark = texts.sparkSession
+    measured = texts.where("size(sentences) > 0").select("toxic", of_text(spark, worst_margins, "array<double>"))
+    labels, margins = map(np.array, zip(*sorted(measured.collect()), strict=True))
+    best = np.argmax([np.searchsorted(np.sort(own[labels == 0]), own[labels == 1]).sum() for own in margins.T])
+    rows = small_table(spark, zip(labels, margins[:, best], strict=True), "label long, margin double").coalesce(1)
+    weighted = with_columns(rows, {"weight": balancing_weight(dict(enumerate(np.bincount(labels).tolist())), "label")})
+    curve = LogisticRegression(weightCol="weight", regParam=1 / len(labels), standardization=False)
+    fitted = curve.fit(weighted.withColumn("features", array_to_vector(F.array("margin"))))
+    return ToxicityModel(machine, _SHARES[best], float(fitted.coefficients[0]), fitted.intercept)

@@ -21,7 +21,8 @@ from holdfast.llm.tokenizer import ID_TYPE, Encoder, tokenizer_path
 from tests.llm.samples import documents, library_ids, prose
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*"  \n\n\t\r..,'<aZ7éΣ中😀\0\x1c\x85\u00a0\u2003\u3000\u0301", "'s", "'ll", " the", "<|endoftext|>", "x" * 70]
+FRAGMENTS = [*"  \n\n\t\r..,'<aZ7éΣ中😀\0\x1c\x85\u00a0\u2003\u3000\u0301"]
+FRAGMENTS += ["'s", "'ll", " the", "<|endoftext|>", "x" * 70]
 ROWS = [(9, prose(1, 30_000)), (-2, "First."), (3, None), (4, ""), (5, "twice"), (5, "twice"), (5, "again")]
 ROWS += [(None, "no id"), *((doc_id, prose(doc_id, doc_id % 23)) for doc_id in range(100, 400))]
 
@@ -90,7 +91,7 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path):
 
 
 def pieces_of(*lengths):
-    return [Piece(doc_id, length, 0, np.arange(length, dtype=ID_TYPE).tobytes()) for doc_id, length in enumerate(lengths)]
+    return [Piece(doc_id, length, 0, bytes(length * ID_TYPE.itemsize)) for doc_id, length in enumerate(lengths)]
 
 
 def test_best_fit_places_tightly_and_emits_the_fullest_window():

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from holdfast.llm.sentences import MOST_WORDS, split_sentences
 from holdfast.llm.string_kernel import DECAY, MOST_SKIPPED, Landmarks
-from holdfast.llm.toxicity import THRESHOLD, drop_toxic, text_scores, with_toxicity
+from holdfast.llm.toxicity import THRESHOLD, drop_toxic, with_toxicity
 from holdfast.llm.toxicity_training import ToxicityTraining, fit_toxicity
 from holdfast.sources.tables import small_table
 from tests.llm.samples import documents, prose
@@ -56,7 +56,8 @@ def test_the_kernel_follows_its_definition(words, landmarks):
 
 
 def test_sentences_are_split_and_disguises_undone():
-    texts = ["You D.o-l*t, you! An é x a m ple\nof it…here", None, "?", " ".join(f"w{n}" for n in range(MOST_WORDS + 1))]
+    endless = " ".join(f"w{n}" for n in range(MOST_WORDS + 1))
+    texts = ["You D.o-l*t, you! An é x a m ple\nof it…here", None, "?", endless]
     found = split_sentences(pa.array(texts)).nested().to_pylist()
     assert found[:3] == [[["you", "dolt"], ["an", "éxam", "ple"], ["of", "it", "here"]], [], []]
     assert list(map(len, found[3])) == [MOST_WORDS, 1]
@@ -65,8 +66,8 @@ def test_sentences_are_split_and_disguises_undone():
 def test_insults_are_caught_in_disguise_and_clean_sentences_are_not(model):
     disguised = ["BLOCKWIT", "blockxwit", "snarrfling", "d.o.l.t.h.e.a.d", "c r u m p j a w", "dolt-head", "crump7jaw"]
     toxic = pa.array([f"{prose(n + 5000, 6)} {word} {prose(n + 6000, 6)}" for n, word in enumerate(disguised)])
-    assert min(text_scores(model, toxic).to_pylist()) >= THRESHOLD
-    assert max(text_scores(model, pa.array([prose(n + 7000, 40) for n in range(200)])).to_pylist()) < 0.5
+    assert min(model.scores(toxic).to_pylist()) >= THRESHOLD
+    assert max(model.scores(pa.array([prose(n + 7000, 40) for n in range(200)])).to_pylist()) < 0.5
 
 
 def test_whole_texts_are_scored_row_by_row(spark, model):
@@ -77,13 +78,24 @@ def test_whole_texts_are_scored_row_by_row(spark, model):
     assert Counter(drop_toxic(rows, model).collect()) == Counter(rows.where("NOT doc_id <=> 1").collect())
 
 
+def test_a_lone_insult_is_tolerated_if_the_labels_tolerate_it(spark):
+    def text(seed, insults):
+        return ". ".join(f"{prose(seed * 50 + n, 6)} {'blockwit' if n < insults else ''}" for n in range(40))
+
+    texts = {n: text(n, 6 if n < 30 else int(n < 40)) for n in range(80)}
+    known = labels(spark, [(n, int(n < 30)) for n in texts])
+    fitted = fit_toxicity(documents(spark, texts), known, ToxicityTraining(max_iterations=15))
+    lone, many = fitted.scores(pa.array([text(100, 1), text(101, 6)])).to_pylist()
+    assert fitted.share > 0 and lone < THRESHOLD <= many
+
+
 def test_the_sample_of_labelled_sentences_is_bounded(spark):
     texts = dict(enumerate([*(f"you {insult}" for insult in INSULTS), "you there", "you too", "you do"]))
     known = labels(spark, [(n, int(n < len(INSULTS))) for n in texts])
     fitted = fit_toxicity(documents(spark, texts), known, ToxicityTraining(max_documents=2, max_iterations=3))
-    assert len(set(fitted.landmarks) & set(INSULTS)) == 2
+    assert len(set(fitted.machine.landmarks) & set(INSULTS)) == 2
 
 
 def test_a_model_of_one_class_finds_nothing_toxic(spark):
     fitted = fit_toxicity(documents(spark, {1: "dolthead"}), labels(spark, [(1, 1)]))
-    assert text_scores(fitted, pa.array(["dolthead"]))[0].as_py() < 0.1
+    assert fitted.scores(pa.array(["dolthead"]))[0].as_py() < 0.1

@@ -46,7 +46,8 @@ def test_blocking_wins_a_tie_and_other_verdicts_are_refused():
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 250], ids=["one trie", "several tries"])
 def test_hand_worked_urls(spark, shard_bytes):
-    pages = small_table(spark, [(url, "old", "own") for url in [*VERDICTS] * 2], "url string, host string, match string")
+    rows = [(url, "old", "own") for url in VERDICTS] * 2
+    pages = small_table(spark, rows, "url string, host string, match string")
     rules = small_table(spark, [*URL_RULES, ("NET", "/es/", BLOCK), (None, None, None), ("org", None, BLOCK)], RULES)
     judged = judge_urls(pages, rules, "unknown", shard_bytes).collect()
     assert len(judged) == 2 * len(VERDICTS) and {row.match for row in judged} == {"own"}
