@@ -1,5 +1,6 @@
 """A deployable churn model: its classifiers and everything that scoring and monitoring need with them."""
 
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -10,7 +11,6 @@ from holdfast.functions.numbers import without_nan
 from holdfast.functions.sql import flag, is_one_of, literal, quoted, with_columns
 from holdfast.models.classifiers import Classifier, LinearClassifier, load_classifier
 from holdfast.models.inputs import CATEGORICAL, INTERCEPT, NUMERIC, ModelInput, column_kinds
-from holdfast.session import expect_wide_rows
 from holdfast.settings import DECISION_THRESHOLD, MODEL_SOURCES, PRODUCT, RiskThresholds
 from holdfast.sources.tables import collect_at_most
 from holdfast.sources.warehouse import Release
@@ -47,7 +47,6 @@ class ChurnModel:
 
     def align(self, rows: DataFrame) -> DataFrame:
         """Give the rows every input. One that is null, NaN, absent or of the other kind takes its default."""
-        expect_wide_rows(rows.sparkSession)
         kinds = column_kinds(rows)
 
         def given(entry: ModelInput) -> str:
@@ -68,8 +67,12 @@ class ChurnModel:
         return with_columns(scored, {"predicted_churn": decision})
 
     def by_importance(self) -> list[ModelInput]:
-        """The inputs, the most important first and equal ones by name."""
-        return sorted(self.inputs, key=lambda entry: (-entry.importance, entry.feature))
+        """The inputs, the most important first, equal ones by name, and those whose importance is NaN last."""
+
+        def place(entry: ModelInput) -> tuple:
+            return (1, 0, entry.feature) if math.isnan(entry.importance) else (0, -entry.importance, entry.feature)
+
+        return sorted(self.inputs, key=place)
 
     def save(self, release: Release) -> None:
         for name in self.weights:

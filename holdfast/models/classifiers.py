@@ -3,26 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.functions.sql import literal, lookup, with_columns
-from holdfast.models import histograms
 from holdfast.models.encoding import VECTOR_COLUMN, Encoder
-from holdfast.models.histograms import Bins, bin_codes, log_odds, probability
 from holdfast.models.inputs import NUMERIC, ModelInput
-from holdfast.session import map_concurrently
 from holdfast.sources.warehouse import Release
 
-CLASS_PROBABILITIES = "_class_probabilities"
+_CLASS_PROBABILITIES = "_class_probabilities"
+_TREE_MODELS = {"forest": RandomForestClassificationModel, "boosted": GBTClassificationModel}
 
-# What tasks compute travels with them, so executors need numpy but not this package.
-cloudpickle.register_pickle_by_value(histograms)
+Trees = RandomForestClassificationModel | GBTClassificationModel
 
 
 @dataclass(frozen=True)
@@ -69,71 +62,35 @@ class LinearClassifier:
 
 
 @dataclass(frozen=True)
-class ForestClassifier:
-    """A random forest behind its encoder. Its trees may be divided among several MLlib models."""
+class TreeClassifier:
+    """An MLlib forest or boosted ensemble behind its encoder."""
 
     encoder: Encoder
-    groves: Sequence[RandomForestClassificationModel]
+    trees: Trees
+
+    @classmethod
+    def of(cls, encoder: Encoder, trees: Trees) -> "TreeClassifier":
+        """The trees are set to work out probabilities and nothing else."""
+        return cls(encoder, trees.setProbabilityCol(_CLASS_PROBABILITIES).setPredictionCol("").setRawPredictionCol(""))
 
     def with_probability(self, rows: DataFrame, column: str) -> DataFrame:
-        scored = self.encoder.with_vector(rows).withColumn(column, F.lit(0.0))
-        for grove in self.groves:
-            votes = F.col(column) + grove.getNumTrees * vector_to_array(CLASS_PROBABILITIES)[1]
-            scored = grove.transform(scored).withColumn(column, votes).drop(CLASS_PROBABILITIES)
-        trees = sum(grove.getNumTrees for grove in self.groves)
-        return scored.withColumn(column, F.col(column) / trees).drop(VECTOR_COLUMN)
+        scored = self.trees.transform(self.encoder.with_vector(rows)).drop(VECTOR_COLUMN)
+        return scored.withColumn(column, vector_to_array(_CLASS_PROBABILITIES)[1]).drop(_CLASS_PROBABILITIES)
 
     def importance(self) -> dict[str, float]:
         """Each feature's share of the decrease in impurity, added up over its categories."""
-        per_slot = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in self.groves)
         shares = {entry.feature: 0.0 for entry in self.encoder.inputs}
-        for (feature, _), share in zip(self.encoder.slots, per_slot / (per_slot.sum() or 1), strict=True):
+        for (feature, _), share in zip(self.encoder.slots, self.trees.featureImportances.toArray(), strict=True):
             shares[feature] += float(share)
         return shares
 
     def save(self, release: Release, name: str) -> None:
-        folders = {f"{name}-{number}": grove for number, grove in enumerate(self.groves)}
-        map_concurrently(release.spark, lambda folder: folders[folder].save(f"{release.path}/{folder}"), folders)
-        release.write_json(name, {"type": "forest", **asdict(self.encoder), "groves": list(folders)})
-
-
-@dataclass(frozen=True, eq=False)
-class BoostedClassifier:
-    """Boosted trees behind their encoder: per feature its bin edges and its gain, per tree its splits and leaves."""
-
-    encoder: Encoder
-    cuts: list[list[float]]
-    splits: np.ndarray
-    leaves: np.ndarray
-    gains: np.ndarray
-
-    def with_probability(self, rows: DataFrame, column: str) -> DataFrame:
-        cuts, bins, splits, leaves = self.cuts, bins_of(self.encoder, self.cuts), self.splits, self.leaves
-
-        @F.pandas_udf("double")
-        def boosted_probability(values: pd.Series) -> pd.Series:
-            return pd.Series(probability(log_odds(bin_codes(np.stack(values), cuts), bins, splits, leaves)))
-
-        return rows.withColumn(column, boosted_probability(F.expr(self.encoder.as_array)))
-
-    def importance(self) -> dict[str, float]:
-        """Each feature's share of the decrease in loss."""
-        shares = (self.gains / (self.gains.sum() or 1)).tolist()
-        return {entry.feature: share for entry, share in zip(self.encoder.inputs, shares, strict=True)}
-
-    def save(self, release: Release, name: str) -> None:
-        arrays = {"splits": self.splits.tolist(), "leaves": self.leaves.tolist(), "gains": self.gains.tolist()}
-        release.write_json(name, {"type": "boosted", **asdict(self.encoder), "cuts": self.cuts, "arrays": arrays})
-
-
-Classifier = LinearClassifier | ForestClassifier | BoostedClassifier
+        kind = next(kind for kind, model in _TREE_MODELS.items() if isinstance(self.trees, model))
+        self.trees.save(f"{release.path}/{name}")
+        release.write_json(name, {"type": kind, **asdict(self.encoder)})
 
 
-def bins_of(encoder: Encoder, cuts: Sequence[Sequence[float]]) -> Bins:
-    """How the bins of each feature are split: a number's at a threshold, a category's one against the rest."""
-    feature = np.repeat(np.arange(len(cuts)), [len(edges) + 1 for edges in cuts])
-    is_number = feature < len(encoder.of_kind(NUMERIC))
-    return Bins(feature, np.where(is_number, np.searchsorted(feature, feature), np.arange(len(feature))))
+Classifier = LinearClassifier | TreeClassifier
 
 
 def load_classifier(release: Release, name: str) -> Classifier:
@@ -141,12 +98,7 @@ def load_classifier(release: Release, name: str) -> Classifier:
     inputs = tuple(ModelInput(**entry) for entry in saved["inputs"])
     if saved["type"] == "linear":
         return LinearClassifier(saved["intercept"], inputs)
-    if saved["type"] == "forest":
-        folders = [f"{release.path}/{folder}" for folder in saved["groves"]]
-        groves = map_concurrently(release.spark, RandomForestClassificationModel.load, folders)
-        return ForestClassifier(Encoder(inputs), groves)
-    arrays = {part: np.array(values) for part, values in saved["arrays"].items()}
-    return BoostedClassifier(Encoder(inputs), saved["cuts"], **arrays)
+    return TreeClassifier.of(Encoder(inputs), _TREE_MODELS[saved["type"]].load(f"{release.path}/{name}"))
 
 
 def _balanced_sum(terms: Sequence[str]) -> str:

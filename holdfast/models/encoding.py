@@ -1,16 +1,19 @@
 """Turning features into the numbers that a classifier learns from."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import array, is_one_of, literal, with_columns
+from holdfast.functions.sql import array, literal, with_columns
 from holdfast.models.inputs import CATEGORICAL, NUMERIC, FeatureSet, ModelInput
-from holdfast.models.profile import category_counts
+from holdfast.models.profile import category_counts, most_frequent
+from holdfast.operators.joins import salted_join
 from holdfast.operators.quantiles import describe
 from holdfast.session import concurrently
-from holdfast.sources.tables import collect_at_most
+from holdfast.sources.scratch import materialize
+from holdfast.sources.tables import collect_at_most, union
 
 # Every category becomes a parameter of the model. Far more than this means an id or free text was declared as one.
 MAX_CATEGORIES = 100_000
@@ -31,15 +34,11 @@ class Encoder:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet) -> "Encoder":
-        distributions, counts = concurrently(
+        inputs, counts = concurrently(
             rows.sparkSession,
-            lambda: describe(rows, features.numeric, (0.5,)),
+            lambda: _numeric_inputs(rows, features),
             lambda: collect_at_most(category_counts(rows, features.categorical), MAX_CATEGORIES, "categories"),
         )
-        inputs = [
-            ModelInput(feature, NUMERIC, *found.filled_moments(), default_number=found.median)
-            for feature, found in distributions.items()
-        ]
         for feature in features.categorical:
             seen = dict(sorted((category, count) for name, category, count in counts if name == feature))
             mode = max(seen, key=seen.get, default=None)
@@ -55,15 +54,6 @@ class Encoder:
         numbers = [(entry.feature, None) for entry in self.of_kind(NUMERIC)]
         return numbers + [(entry.feature, level) for entry in self.of_kind(CATEGORICAL) for level in entry.levels]
 
-    @property
-    def as_array(self) -> str:
-        """SQL for one number per feature: the scaled numbers, then each category's place from 1, or 0 if unseen."""
-        places = (
-            f"array_position({array(map(literal, entry.levels))}, {entry.value})" if entry.levels else "0"
-            for entry in self.of_kind(CATEGORICAL)
-        )
-        return array(f"double({number})" for number in (*map(_scaled, self.of_kind(NUMERIC)), *places))
-
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the encoded features as an MLlib vector, in ``VECTOR_COLUMN``."""
         parts = {f"_scaled_{index}": _scaled(entry) for index, entry in enumerate(self.of_kind(NUMERIC))}
@@ -75,22 +65,40 @@ class Encoder:
             assembled.append("_indicators")
         return VectorAssembler(inputCols=assembled, outputCol=VECTOR_COLUMN).transform(encoded).drop(*assembled)
 
-    def long_form(self, rows: DataFrame, key: str) -> DataFrame:
-        """The encoding as one row per row and feature. A category's value says whether it has an indicator."""
-        numeric, categorical = self.of_kind(NUMERIC), self.of_kind(CATEGORICAL)
-        has_indicator = [f"if({is_one_of(entry.value, entry.levels)}, 1D, 0D)" for entry in categorical]
-        packed = rows.selectExpr(
-            key,
-            f"{array(entry.value for entry in categorical)} AS categories",
-            f"{array([*map(_scaled, numeric), *has_indicator])} AS encoded",
-        )
-        return packed.selectExpr(key, "categories", "posexplode_outer(encoded) AS (position, value)").selectExpr(
-            key,
-            f"{array(literal(entry.feature) for entry in (*numeric, *categorical))}[position] AS feature",
-            f"get(categories, position - {len(numeric)}) AS category",
-            "value",
+
+def long_form(learned_from: DataFrame, rows: DataFrame, features: FeatureSet) -> DataFrame:
+    """What an encoder of one table makes of the rows of another, as one row per row and feature.
+
+    A category's value says whether it has an indicator. Categories are looked up by a join, so there
+    may be any number of them. Both tables are read twice.
+    """
+    numbers, modes, categories = concurrently(
+        rows.sparkSession,
+        lambda: _numeric_inputs(learned_from, features),
+        lambda: most_frequent(learned_from, features.categorical),
+        lambda: materialize(category_counts(learned_from, features.categorical)),
+    )
+
+    def stacked(names: Sequence[str], values: Iterable[str], column: str) -> DataFrame:
+        packed = rows.selectExpr(features.key, f"{array(values)} AS packed")
+        return packed.selectExpr(features.key, f"posexplode_outer(packed) AS (position, {column})").selectExpr(
+            features.key, f"{array(map(literal, names))}[position] AS feature", column
         )
 
+    filled = (ModelInput(name, CATEGORICAL, default_text=modes.get(name)).value for name in features.categorical)
+    given = stacked(features.categorical, filled, "category")
+    indicators = salted_join(given, categories, ["feature", "category"], features.key).selectExpr(
+        features.key, "feature", "category", "if(count IS NULL, 0D, 1D) AS value"
+    )
+    return union([indicators, stacked(features.numeric, map(_scaled, numbers), "value")])
+
+
+def _numeric_inputs(rows: DataFrame, features: FeatureSet) -> list[ModelInput]:
+    return [
+        ModelInput(feature, NUMERIC, *found.filled_moments(), default_number=found.median)
+        for feature, found in describe(rows, features.numeric, (0.5,)).items()
+    ]
+
 
 def _scaled(entry: ModelInput) -> str:
     """A feature that had no value while learning carries no information."""

@@ -24,7 +24,7 @@ from holdfast.operators.metrics import CLASSIFIER_METRICS
 from holdfast.product.features import LABEL, NUMERIC_FEATURES, PRODUCT_FEATURES
 from holdfast.product.queries import customer_accounts, customer_features
 from holdfast.session import concurrently
-from holdfast.settings import DECISION_THRESHOLD, PRODUCT, TELECOM, SplitSettings
+from holdfast.settings import DECISION_THRESHOLD, PRODUCT, TELECOM, FitSettings, SplitSettings
 from holdfast.sources.reports import FINE_DECIMALS, rounded_columns
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import read_spread, read_table, small_table, union
@@ -34,6 +34,9 @@ from holdfast.telecom.queries import prepared_files
 
 _CANDIDATES = tuple(TELECOM_CANDIDATES)
 _WEIGHT_COLUMNS = ("w_logistic", "w_forest", "w_shallow", "w_deep")
+_LOGISTIC_ALONE = {LOGISTIC_REGRESSION: PRODUCT_CANDIDATES[LOGISTIC_REGRESSION]}
+# A linear model does not grow with its rows.
+_ALL_ROWS = FitSettings(max_rows=None)
 
 
 def stored_model(spark: SparkSession, folder: str, source: str) -> ChurnModel:
@@ -61,7 +64,7 @@ def _fit_on_training_rows(customers: DataFrame, *names: str) -> Mapping[str, Cla
 
 
 def _fit_logistic_on_all(features: DataFrame) -> Mapping[str, Classifier]:
-    return fit_all(features, PRODUCT_FEATURES, {LOGISTIC_REGRESSION: PRODUCT_CANDIDATES[LOGISTIC_REGRESSION]})
+    return fit_all(features, PRODUCT_FEATURES, _LOGISTIC_ALONE, _ALL_ROWS)
 
 
 def _store(classifier: Classifier, name: str, warehouse: Warehouse) -> None:
@@ -73,6 +76,11 @@ def _validation_rows(spark: SparkSession, folder: str) -> DataFrame:
     return blending.usable_rows(read_spread(spark, folder, "validation_scores"), "churn", _CANDIDATES)
 
 
+def validated_champion(spark: SparkSession, folder: str) -> blending.Champion | None:
+    """The best candidate or blend by the folder's validation scores."""
+    return blending.choose_champion(_validation_rows(spark, folder), _CANDIDATES)
+
+
 def stratified_split_and_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's place in the test set or in one of five folds, and the weight that balances the classes."""
     customers = _split_customers(customer_accounts(spark, folder).select("customer_id", LABEL))
@@ -140,8 +148,7 @@ def boosted_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
 def cross_validated_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each training customer's probability from a logistic model that never saw their fold, with its metrics."""
     customers = _split_customers(customer_features(spark, folder))
-    logistic = {LOGISTIC_REGRESSION: PRODUCT_CANDIDATES[LOGISTIC_REGRESSION]}
-    trial = run_trial(customers, PRODUCT_FEATURES, logistic, range(SplitSettings().folds))
+    trial = run_trial(customers, PRODUCT_FEATURES, _LOGISTIC_ALONE, range(SplitSettings().folds), _ALL_ROWS)
     one_per_fold = trial.metrics().select("held_out", *CROSS_VALIDATED_METRICS).hint("broadcast")
     training = trial.scores.join(one_per_fold, "held_out").select(
         "customer_id",
@@ -190,7 +197,7 @@ def f1_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def champion_decision(spark: SparkSession, folder: str) -> DataFrame:
     """The best blend or single candidate, with its tuned threshold and its validation metrics."""
-    best = blending.choose_champion(_validation_rows(spark, folder), _CANDIDATES)
+    best = validated_champion(spark, folder)
     rows = [(best.name, *best.weights.values(), best.threshold, *best.metrics.values())] if best else []
     weights = ", ".join(f"{column} int" for column in _WEIGHT_COLUMNS)
     figures = ", ".join(f"{column} double" for column in ("decision_threshold", *CLASSIFIER_METRICS))

@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.numbers import without_nan
+from holdfast.functions.numbers import finite
 from holdfast.functions.sql import is_one_of, named, with_columns
 from holdfast.functions.text import parse_json
 from holdfast.models.churn_model import ChurnModel, import_linear_models
@@ -28,10 +28,16 @@ _RUN = ("model_source", "model_version")
 _RUN_COLUMNS = ("id", "run_timestamp", *_RUN, "model_name", "metrics_json")
 
 
+def with_metrics(runs: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named numbers of each run's ``metrics_json``. One that is absent or not finite is null."""
+    fields = ", ".join(f"{name}: double" for name in names)
+    parsed = with_columns(runs, {"_metrics": parse_json("metrics_json", f"struct<{fields}>")})
+    return with_columns(parsed, {name: finite(f"_metrics.{name}") for name in names}).drop("_metrics")
+
+
 def rank_runs(runs: DataFrame) -> DataFrame:
     """Mark each run's champion, and as ``selected`` the champion of each source's latest run."""
-    parsed = parse_json("metrics_json", "struct<average_precision: double, roc_auc: double>")
-    measured = with_columns(runs, {name: without_nan(f"{parsed}.{name}") for name in ("average_precision", "roc_auc")})
+    measured = with_metrics(runs, ("average_precision", "roc_auc"))
     place = f"row_number() OVER (PARTITION BY {', '.join(_RUN)} ORDER BY average_precision DESC, roc_auc DESC, id)"
     is_latest = "model_version = max(model_version) OVER (PARTITION BY model_source)"
     ranked = with_columns(measured, {"rank_in_run": place})
@@ -45,11 +51,13 @@ class RunLedger:
     warehouse: Warehouse
 
     def read(self) -> DataFrame:
-        return self.warehouse.current("model_runs").read("runs")
+        release = self.warehouse.find("model_runs")
+        no_runs = small_table(self.warehouse.spark, [], SCHEMAS["model_runs"])
+        return release.read("runs") if release else rank_runs(no_runs)
 
     def record(self, source: str, version: str, leaderboard: Sequence[Mapping]) -> None:
         """Add a run that has just ended, from the metrics of its candidates, the best one first."""
-        last_id = self.read().selectExpr("max(id)").first()[0] if self.warehouse.find("model_runs") else None
+        last_id = self.read().selectExpr("max(id)").first()[0]
         ended_at = utc_now()
         rows = [
             (run_id, ended_at, source, metrics["model_name"], version, json.dumps(metrics))
@@ -172,10 +180,11 @@ class ModelRegistry:
         self.register(model)
 
     def adopt(self, model_features: DataFrame, runs: DataFrame) -> None:
-        """Take over linear models that were trained elsewhere, named by the history of their training runs."""
+        """Take over linear models that were trained elsewhere, with the history of training runs that names them."""
         models, entries = models_of_runs(model_features, runs)
         for model in models.values():
             self.store(model)
+        RunLedger(self.warehouse).add(runs)
         self.upsert(*entries, activate=most_recently_trained(entries))
 
     def load(self, requested: str | None = None) -> ChurnModel:

@@ -10,6 +10,12 @@ from holdfast.settings import SplitSettings
 _SLICE_BITS = 12
 
 
+def _shuffled(rows: DataFrame, key: str, label: str, draw: str) -> DataFrame:
+    """Add each row's ``place`` from 1 in the order of a hash, and as ``all_place`` the size of its class."""
+    sliced = with_columns(rows, {"_slice": f"shiftright({draw}, {64 - _SLICE_BITS})"})
+    return running_totals(sliced, [label], "_slice", f"{draw}, {key}", {"place": "1"})
+
+
 def with_split(rows: DataFrame, key: str, label: str, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """Add ``split`` ('train' or 'test') and, for training rows, the ``fold``.
 
@@ -17,9 +23,7 @@ def with_split(rows: DataFrame, key: str, label: str, settings: SplitSettings =
     top, and the rest is dealt out to the folds in turn. ``randomSplit`` and ``sampleBy`` meet the
     shares only on average, and change with the file layout.
     """
-    shuffled = f"xxhash64({settings.seed}, {key})"
-    sliced = with_columns(rows, {"_slice": f"shiftright({shuffled}, {64 - _SLICE_BITS})"})
-    placed = running_totals(sliced, [label], "_slice", f"{shuffled}, {key}", {"place": "1"})
+    placed = _shuffled(rows, key, label, f"xxhash64({settings.seed}, {key})")
     after_test = f"(place - 1 - bigint(round({literal(settings.test_share)} * all_place)))"
     assignment = {
         "split": f"if({after_test} < 0, 'test', 'train')",
@@ -33,6 +37,22 @@ def class_sizes(rows: DataFrame, label: str) -> dict[int, int]:
     return dict(enumerate(rows.selectExpr(f"count_if({label} = 0)", f"count_if({label} = 1)").first()))
 
 
+def sample_sizes(sizes: dict[int, int], most: int | None) -> dict[int, int]:
+    """The rows of each class in a sample of at most so many: in proportion, but at least one."""
+    total = sum(sizes.values())
+    if most is None or total <= most:
+        return sizes
+    churned = min(max(round(most * sizes[1] / total), 1), most - 1)
+    return {0: most - churned, 1: churned}
+
+
+def sample_per_class(rows: DataFrame, key: str, label: str, sizes: dict[int, int], seed: int) -> DataFrame:
+    """Exactly so many rows of each class, chosen by a seeded hash of the unique key that is not the split's."""
+    wanted = first_match((f"{label} = {value}", str(size)) for value, size in sizes.items())
+    placed = _shuffled(rows, key, label, f"xxhash64({seed}, 'sample', {key})")
+    return placed.where(f"place <= {wanted}").selectExpr(*rows.columns)
+
+
 def balancing_weight(sizes: dict[int, int], label: str) -> str:
     """SQL for the row weight under which both classes weigh the same, and a row weighs 1 on average."""
     total = sum(sizes.values())

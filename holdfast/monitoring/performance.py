@@ -4,19 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.numbers import clip, is_probability
+from holdfast.functions.numbers import is_probability
 from holdfast.functions.sql import literal, named, with_columns
 from holdfast.operators import metrics
+from holdfast.operators.joins import salted_join
 from holdfast.operators.metrics import CLASSIFIER_METRICS, RANKING_METRICS
 from holdfast.scoring.actions import HIGH_RISK
 from holdfast.settings import DECISION_THRESHOLD
+from holdfast.sources.scratch import materialize
 
 BATCH = ("model_source", "batch_id")
 QUALITY_METRICS = (*CLASSIFIER_METRICS, "brier_score")
 
 _IS_LABELLED = f"actual_churn IN (0, 1) AND {is_probability('churn_probability')}"
-# Estimates put scores into bins of equal width in log-odds: 128,001 bins that get narrower towards 0 and 1.
-_BINS_PER_LOG_ODDS, _LARGEST_LOG_ODDS = 3200, 20
+# A bin keeps this many significant bits of a score's distance from 0 or 1, so bins get narrower towards both.
+_BITS_PER_BIN = 13
+_LARGEST_TIED_SHARE = 2e-4
 
 
 def labelled(predictions: DataFrame) -> DataFrame:
@@ -32,16 +35,30 @@ def quality(predictions: DataFrame, by: Sequence[str], threshold: float = DECISI
 
 
 def estimated_ranking_quality(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """ROC AUC and average precision of each group with both classes, from a histogram of bounded size.
+    """ROC AUC and average precision of each group with both classes, within 0.005, from a histogram of its scores.
 
-    Scores that share a bin count as tied. Different scores logged at four decimals never do, so for
-    them the estimate is exact.
+    Scores that share a bin count as tied. If no such bin holds more than a share d of the churners, that moves
+    ROC AUC by less than d, and average precision by less than d * (3 - 2 ln d). So the few bins that hold more
+    are resolved into their exact scores. Scores logged at four decimals never share a bin.
     """
-    log_odds = "CASE score WHEN 0 THEN double('-inf') WHEN 1 THEN double('inf') ELSE ln(score / (1 - score)) END"
-    binned = named(score=f"rint({clip(log_odds, -_LARGEST_LOG_ODDS, _LARGEST_LOG_ODDS)} * {_BINS_PER_LOG_ODDS})")
-    curve = metrics.short_score_curve(labelled(predictions).select(*by, "label", *binned), by)
-    estimates = metrics.curve_metrics(curve, by).where("metrics_available")
-    return estimates.select(*by, "samples", "churners", *RANKING_METRICS)
+    sides = (_leading_bits("score"), f"1 - {_leading_bits('(1 - score)')}")
+    rows = labelled(predictions).select(*by, "label", "score", *named(bin=f"if(score <= 0.5, {', '.join(sides)})"))
+    counts = named(positives="count_if(label = 1)", negatives="count_if(label = 0)")
+    bins = rows.groupBy(*by, "bin").agg(*counts, *named(mixed="min(score) < max(score)"))
+    limit = f"{literal(_LARGEST_TIED_SHARE)} * sum(positives) OVER (PARTITION BY {', '.join(by)})"
+    bins = materialize(with_columns(bins, {"crowded": f"mixed AND positives > {limit}"}))
+    histogram = bins.where("NOT crowded").selectExpr(*by, "bin AS score", "positives", "negatives")
+    if not (crowded := bins.where("crowded").select(*by, "bin")).isEmpty():
+        resolved = salted_join(rows.groupBy(*by, "bin", "score").agg(*counts), crowded, [*by, "bin"], "score", "semi")
+        histogram = materialize(histogram.unionByName(resolved.drop("bin")))
+    estimates = metrics.curve_metrics(metrics.curve_of_counts(histogram, by, metrics.score_cuts(histogram)), by)
+    return estimates.where("metrics_available").select(*by, "samples", "churners", *RANKING_METRICS)
+
+
+def _leading_bits(number: str) -> str:
+    """SQL for a number rounded to its first bits, by Veltkamp's splitting."""
+    scaled = f"({number} * {literal(2.0 ** (53 - _BITS_PER_BIN) + 1)})"
+    return f"({scaled} - ({scaled} - {number}))"
 
 
 def running_figures(predictions: DataFrame) -> DataFrame:

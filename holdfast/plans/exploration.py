@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, Row
 from holdfast.product import exploration
 from holdfast.session import concurrently
 from holdfast.sources.datasets import CUSTOMER_FEATURES, Dataset
-from holdfast.sources.reports import REPORT_DECIMALS, rounded
-from holdfast.sources.tables import collect_at_most
+from holdfast.sources.reports import REPORT_DECIMALS, rounded, rounded_columns
 from holdfast.sources.warehouse import Warehouse
 
-# The summary has one item per plan and some twenty others.
-MAX_SUMMARY_ITEMS = 100_000
+# The document for people names the plans with the most churn. The summary table and its JSON lines have them all.
+NAMED_PLANS = 100
 _ENGAGEMENT_DECIMALS = 2
 
 
@@ -32,7 +31,11 @@ def explore_churn(warehouse: Warehouse) -> DataFrame:
             lambda: release.write("summary", exploration.churn_summary(features)),
             lambda: release.write_all(**charts),
         )
-        release.write_json("summary", _document(collect_at_most(summary, MAX_SUMMARY_ITEMS, "summary items")))
+        plans, fixed_items = summary.where("section = 'plan_churn'"), summary.where("section <> 'plan_churn'")
+        plan_lines = rounded_columns(plans.selectExpr("item AS plan", "value AS churn_rate"))
+        plan_lines.write.json(f"{release.path}/plan_churn")
+        named_plans = plans.orderBy(plans.value.desc(), "item").take(NAMED_PLANS)
+        release.write_json("summary", _document(fixed_items.collect() + named_plans))
     return summary
 
 

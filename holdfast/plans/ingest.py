@@ -1,6 +1,6 @@
 """From the product's raw exports to cleaned tables and versions of the feature store."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,14 +21,16 @@ from holdfast.sources.warehouse import Warehouse
 CLEANED_TABLES = "cleaned"
 
 
-def ingest_exports(warehouse: Warehouse, exports: str, as_of: datetime, version: str | None = None) -> DataFrame:
+def ingest_exports(
+    warehouse: Warehouse, exports: str, as_of: datetime, version: str | None = None, single_line: Collection[str] = ()
+) -> DataFrame:
     """Clean the four CSV exports in a folder, replace the cleaned tables and publish their features.
 
     All exports are checked before anything is written. Returns the quality of each cleaned table,
-    which also goes into the ledger row of the new feature version.
+    which also goes into the ledger row of the new feature version. ``single_line`` is that of ``read_exports``.
     """
     spark = warehouse.spark
-    raw = ProductTables(*read_exports(spark, exports, ProductTables._fields))
+    raw = ProductTables(*read_exports(spark, exports, ProductTables._fields, single_line))
     with staging(spark) as stage, warehouse.publish(CLEANED_TABLES) as release:
         stored = release.write_all(**stamped(clean_all(raw, stage=stage))._asdict())
 

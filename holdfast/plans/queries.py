@@ -4,19 +4,34 @@ Each first publishes what its job expects to find in the warehouse, which by def
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.models.queries import stored_model
+from holdfast.models.churn_model import IMPORTED_VERSION
+from holdfast.models.learners import LOGISTIC_REGRESSION, TELECOM_CANDIDATES
+from holdfast.models.queries import adopted_registry, stored_model, validated_champion
 from holdfast.models.registry import ModelRegistry
-from holdfast.plans import dashboard, exploration, ingest, monitoring, scoring, subscribers, training
+from holdfast.plans import dashboard, exploration, ingest, insights, monitoring, nightly, scoring, subscribers, training
 from holdfast.product.queries import cleaned_tables, customer_accounts, customer_features
 from holdfast.reports.portfolio import observed_outcomes
+from holdfast.scoring.explanations import with_saved_factors
+from holdfast.scoring.log import ScoringLog
 from holdfast.session import concurrently
-from holdfast.settings import DEFAULT_AS_OF, DEFAULT_BATCH, PRODUCT, TELECOM
-from holdfast.sources.datasets import CUSTOMER_FEATURES, Dataset
-from holdfast.sources.tables import read_table
+from holdfast.settings import (
+    DEFAULT_AS_OF,
+    DEFAULT_BATCH,
+    DEFAULT_SUBSCRIBER_BATCH,
+    MODEL_SOURCES,
+    PRODUCT,
+    SEED,
+    TELECOM,
+    SplitSettings,
+)
+from holdfast.sources.datasets import CUSTOMER_FEATURES, TELECOM_HOLDOUT, Dataset
+from holdfast.sources.scratch import materialize
+from holdfast.sources.tables import read_spread, read_table, small_table
 from holdfast.sources.warehouse import Warehouse
 from holdfast.telecom.preparation import HOLDOUT, TRAIN
 from holdfast.telecom.queries import prepared_files, prepared_holdout, typed_file
@@ -121,3 +136,63 @@ def refresh_dashboard_tables(spark: SparkSession, folder: str, warehouse: Wareho
     logs = (read_table(spark, folder, name) for name in ("prediction_logs", "retention_actions"))
     inputs = dashboard.DashboardInputs(features, *files, *logs)
     return dashboard.refresh_dashboard(warehouse or Warehouse.fresh(spark), inputs)
+
+
+def telecom_score_nightly(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, batch_id: str = DEFAULT_SUBSCRIBER_BATCH
+) -> DataFrame:
+    """Score and explain every holdout subscriber with the stored model, propose an action, and log both."""
+    warehouse = warehouse or Warehouse.fresh(spark)
+    concurrently(
+        spark,
+        lambda: Dataset(warehouse, TELECOM_HOLDOUT).save(prepared_holdout(spark, folder)),
+        lambda: ModelRegistry(warehouse).deploy(stored_model(spark, folder, TELECOM)),
+    )
+    return with_saved_factors(scoring.score_subscribers(warehouse, batch_id)).selectExpr(
+        "customer_id", "batch_id", "model_source", "churn_probability", "risk_segment", "recommended_action",
+        "rationale", "channel", "experiment_group", "status", "actual_churn", "saved_factors.feature AS risk_features",
+    )
+
+
+def nightly_retention_cycle(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Add a batch of each source to the logs, fill in outcomes, monitor, refresh the dashboard, and sum it all up."""
+    warehouse = warehouse or Warehouse.fresh(spark)
+    files = [read_spread(spark, folder, name) for name in ("telecom_train", "telecom_holdout")]
+    logs = [read_table(spark, folder, name) for name in ("prediction_logs", "retention_actions")]
+    scores = read_table(spark, folder, "validation_scores")
+    concurrently(
+        spark,
+        lambda: customer_feature_store(spark, folder, warehouse),
+        lambda: subscribers.prepare_subscribers(warehouse, *files),
+        lambda: [ModelRegistry(warehouse).deploy(stored_model(spark, folder, source)) for source in MODEL_SOURCES],
+        lambda: subscribers.import_validation_predictions(warehouse, IMPORTED_VERSION, scores, LOGISTIC_REGRESSION),
+        lambda: ScoringLog(warehouse).adopt(*logs),
+    )
+    return nightly.run_night(warehouse, DEFAULT_BATCH, DEFAULT_SUBSCRIBER_BATCH)
+
+
+def model_insights(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish each source's serving model with its quality, threshold, leaderboard and most important features."""
+    return insights.publish_insights(adopted_registry(spark, folder, warehouse or Warehouse.fresh(spark)).warehouse)
+
+
+def telecom_blend_importance(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, seed: int = SEED
+) -> DataFrame:
+    """Refit and store the champion of the validation scores, and rank its features by blend-weighted importance."""
+    train, champion = concurrently(
+        spark, lambda: materialize(prepared_files(spark, folder, TRAIN)[0]), lambda: validated_champion(spark, folder)
+    )
+    settings = replace(subscribers.TELECOM_TRAINING, split=SplitSettings(seed=seed))
+    model = subscribers.store_refitted_champion(warehouse or Warehouse.fresh(spark), train, champion, settings)
+    members = [model.classifiers[name].importance() if name in model.weights else {} for name in TELECOM_CANDIDATES]
+    ranked = [
+        (entry.feature, model.name, *(member.get(entry.feature) for member in members), entry.importance, rank)
+        for rank, entry in enumerate(model.by_importance(), start=1)
+    ]
+    return small_table(
+        spark,
+        ranked,
+        """feature string, champion_model string, logistic_importance double, forest_importance double,
+           shallow_importance double, deep_importance double, importance double, importance_rank int""",
+    )

@@ -9,11 +9,12 @@ from holdfast.scoring.log import ScoringLog
 from holdfast.scoring.requests import IS_ANSWERED, REFUSAL_REASON, RequestScorer
 from holdfast.scoring.scorer import FEATURES_OF, score
 from holdfast.settings import PRODUCT, TELECOM
-from holdfast.sources.datasets import CUSTOMER_FEATURES, TELECOM_LOOKUP, Dataset
+from holdfast.sources.datasets import CUSTOMER_FEATURES, TELECOM_HOLDOUT, TELECOM_LOOKUP, Dataset
 from holdfast.sources.exports import read_requests
 from holdfast.sources.reports import rounded_columns
 from holdfast.sources.tables import union
 from holdfast.sources.warehouse import NotPublishedError, Warehouse
+from holdfast.telecom.preparation import one_row_per_subscriber
 
 _LOOKUP_DATASETS = {PRODUCT: CUSTOMER_FEATURES, TELECOM: TELECOM_LOOKUP}
 _LISTED_FEATURES = 10
@@ -33,6 +34,18 @@ def score_customers(warehouse: Warehouse, batch_id: str) -> DataFrame:
     return logged
 
 
+def score_subscribers(warehouse: Warehouse, batch_id: str) -> DataFrame:
+    """Score, explain and propose an action for every subscriber of the latest holdout, and log the batch.
+
+    A repeated subscriber is scored from the first row. Running a batch again replaces it. Returns the
+    decisions as the two logs hold them.
+    """
+    holdout, model = Dataset(warehouse, TELECOM_HOLDOUT).read(), ModelRegistry(warehouse).load(TELECOM)
+    log = ScoringLog(warehouse)
+    log.write_batch(score(one_row_per_subscriber(holdout), model, batch_id), TELECOM, batch_id)
+    return log.decisions(batch_id).where(f"model_source = {literal(TELECOM)}")
+
+
 def stored_scorer(warehouse: Warehouse) -> RequestScorer:
     """A scorer with the registered models and the latest features of their sources."""
     registry = ModelRegistry(warehouse)
@@ -60,13 +73,13 @@ def answer_requests(warehouse: Warehouse, folder: str, scorer: RequestScorer) ->
 
 
 def backfill_outcomes(warehouse: Warehouse, predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Publish a copy of the prediction log in which missing labels are filled from the observed outcomes."""
+    """Publish a copy of a prediction log that is kept elsewhere, with missing labels filled from the outcomes."""
     with warehouse.publish("labelled_predictions") as release:
         return release.write("predictions", with_outcomes(predictions, outcomes))
 
 
 def backfill_logged_outcomes(warehouse: Warehouse) -> DataFrame:
-    """``backfill_outcomes`` for the warehouse's own log, from the labels in the latest features of each source."""
+    """Merge the labels of each source's latest features into the warehouse's own log, and return that log."""
     outcomes = [
         Dataset(warehouse, _LOOKUP_DATASETS[source]).read().select(
             "customer_id", *named(model_source=literal(source), outcome=FEATURES_OF[source].label)
@@ -75,4 +88,6 @@ def backfill_logged_outcomes(warehouse: Warehouse) -> DataFrame:
     ]
     if not outcomes:
         raise NotPublishedError(f"No model has scored anything in {warehouse.root} yet.")
-    return backfill_outcomes(warehouse, ScoringLog(warehouse).predictions(), union(outcomes))
+    log = ScoringLog(warehouse)
+    log.merge_outcomes(union(outcomes))
+    return log.predictions()

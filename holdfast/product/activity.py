@@ -5,8 +5,7 @@ directly with a distinct count. They are first reduced to *marks*, one per custo
 spread evenly over the cluster. A mark notes its weeks, days and features as bits, so counting marks
 needs only sums and bit unions. The rare day or feature that has no bit gets a mark of its own.
 
-Merging the marks of two sets of events gives the marks of both, and a repeated event changes nothing,
-so the same code serves raw, cleaned and streamed events.
+A repeated event changes no mark, so the same code serves raw, cleaned and streamed events.
 
 A window of N days holds everything from N days before the as-of time on, with no upper bound.
 """
@@ -24,8 +23,6 @@ NEVER_ACTIVE_DAYS = 999
 TREND_WEEKS = 8
 FREQUENCY_WEEKS = 12
 
-MARK_KEY = ("customer_id", "session", "other_day", "other_feature")
-
 # The `periods` of a session: bit w for week w of the trend, then one bit for the last 30 days.
 _MONTH_BIT = TREND_WEEKS
 _DAY_BITS = 63
@@ -37,7 +34,7 @@ _MERGED = {
 }
 # Weeks are equally spaced, so the least-squares slope weighs each session by its week's distance from the middle.
 _WEEK_OFFSETS = [(TREND_WEEKS - 1) / 2 - week for week in range(TREND_WEEKS)]
-_SKETCH_PRECISION = 14
+_REGISTER_BITS, _HIGHEST_RANK = 14, 48
 
 
 def within(time: str, as_of: datetime, days: int) -> str:
@@ -69,11 +66,6 @@ def activity_marks(events: DataFrame, as_of: datetime, **amounts: str) -> DataFr
     return marked.groupBy("customer_id", *members).agg(*named(**_MERGED, **sums))
 
 
-def merge_marks(marks: DataFrame) -> DataFrame:
-    """Marks that were taken from several sets of events, as if taken from all at once."""
-    return marks.groupBy(*MARK_KEY).agg(*named(**_MERGED))
-
-
 def count_marks(marks: DataFrame, **more: str) -> DataFrame:
     """One row per customer with the counts that ``with_usage_features`` reads, and ``more`` aggregates."""
 
@@ -158,19 +150,29 @@ def daily_engagement(events: DataFrame) -> DataFrame:
 
 
 def estimated_session_counts(events: DataFrame, as_of: datetime) -> DataFrame:
-    """Distinct sessions per customer from HyperLogLog sketches: one shuffle, and at most 16 kB per count.
+    """Distinct sessions per customer by HyperLogLog, with an error of about 1% for very active customers.
 
-    A sketch keeps small sets as they are, so only very active customers see the error of about 1%.
+    A customer's sketch is one row per register in use: a few for most, and never more than 16,384. The
+    estimate follows from the registers alone, so neither repeats nor the order of events can change it.
     """
-
-    def sessions(condition: str) -> str:
-        return f"hll_sketch_estimate(hll_sketch_agg(if({condition}, session, NULL), {_SKETCH_PRECISION}))"
-
-    estimates = named(
-        last_activity_at="max(event_time)",
-        sessions_last_30d=sessions(within("event_time", as_of, 30)),
-        sessions_last_84d=sessions(within("event_time", as_of, 7 * FREQUENCY_WEEKS)),
-        total_sessions=sessions("true"),
-    )
-    hashed = events.selectExpr("customer_id", "event_time", "xxhash64(session_id) AS session")
-    return hashed.groupBy("customer_id").agg(*estimates)
+    windows = {
+        "sessions_last_30d": within("event_time", as_of, 30),
+        "sessions_last_84d": within("event_time", as_of, 7 * FREQUENCY_WEEKS),
+        "total_sessions": "true",
+    }
+    hashed = events.selectExpr("customer_id", "event_time", f"xxhash64(session_id) | {1 << _HIGHEST_RANK - 1} AS draw")
+    register, rank = f"shiftrightunsigned(draw, {64 - _REGISTER_BITS})", "bit_count(draw ^ (draw - 1))"
+    ranks = {name: f"max({rank}) FILTER (WHERE {inside})" for name, inside in windows.items()}
+    registers = hashed.groupBy("customer_id", *named(register=register)).agg(*named(latest="max(event_time)", **ranks))
+    estimates = named(last_activity_at="max(latest)", **{name: _estimate(name) for name in windows})
+    return registers.groupBy("customer_id").agg(*estimates)
+
+
+def _estimate(rank: str) -> str:
+    """SQL for the estimate of Flajolet et al. (2007) from the ranks of the registers in use."""
+    size = 1 << _REGISTER_BITS
+    unused = f"({size} - count({rank}))"
+    # Whole numbers add up to the same in any order.
+    weights = f"coalesce(sum(shiftleft(1L, {_HIGHEST_RANK} - {rank})), 0) / {1 << _HIGHEST_RANK} + {unused}"
+    raw = f"{literal(0.7213 / (1 + 1.079 / size) * size**2)} / ({weights})"
+    return f"bigint(round(if({raw} <= 2.5 * {size} AND {unused} > 0, {size} * ln({size} / {unused}), {raw})))"

@@ -1,19 +1,27 @@
 """The prediction log and the action log, which always grow together."""
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import literal, with_columns
-from holdfast.settings import REQUEST_BATCH, utc_now
+from holdfast.functions.sql import is_one_of, literal, with_columns
+from holdfast.operators.joins import salted_join
+from holdfast.reports.logs import with_outcomes
+from holdfast.session import map_concurrently
+from holdfast.settings import MODEL_SOURCES, REQUEST_BATCH, utc_now
 from holdfast.sources.reports import REPORT_DECIMALS
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.scratch import materialize
+from holdfast.sources.tables import union
 from holdfast.sources.warehouse import Release, Warehouse
 
 _PREDICTION_SCHEMA = f"""{SCHEMAS["prediction_logs"]},
-    predicted_churn int, exact_probability double, request_id bigint, received_at timestamp_ntz"""
+    predicted_churn int, exact_probability double, request_id bigint, received_at timestamp_ntz, label_origin string"""
+_SCHEMAS = {"predictions": _PREDICTION_SCHEMA, "actions": SCHEMAS["retention_actions"]}
+# Where the history lies, and the predictions of each release that outcomes were merged into.
+_HISTORY, _LABELLED = "scoring_log_history", "scoring_log_labelled"
 _PREDICTION_RECORD = (
     "id", "logged_at AS prediction_time", "customer_id", "model_source", "model_name", "model_version",
     "churn_probability", "risk_segment", "recommended_action", "to_json(risk_factors) AS explanation_json",
@@ -31,39 +39,70 @@ _NOT_REQUESTED = {"request_id": "bigint(NULL)", "received_at": "cast(NULL AS tim
 class ScoringLog:
     """Both logs of a warehouse. A decision has one record in each, under the same id. Ids rise, with gaps.
 
-    Every write is one release with both tables, so a batch is in both logs or in neither.
+    Every write is one release with both tables, so a batch is in both logs or in neither. The logs may
+    begin with a *history* that was kept elsewhere.
     """
 
     warehouse: Warehouse
 
     def predictions(self, batch_id: str | None = None) -> DataFrame:
-        """The prediction log, or one batch of it."""
-        return self._read("predictions", _PREDICTION_SCHEMA, batch_id)
+        """The prediction log, or one batch of it, with the outcomes that were merged in."""
+        return self._read("predictions", batch_id)
 
     def actions(self, batch_id: str | None = None) -> DataFrame:
         """The action log, or one batch of it."""
-        return self._read("actions", SCHEMAS["retention_actions"], batch_id)
+        return self._read("actions", batch_id)
 
     def decisions(self, batch_id: str) -> DataFrame:
-        """The predictions of one batch, with the channel, experiment group and status of their actions."""
-        actions = self.actions(batch_id).select("id", "channel", "experiment_group", "status")
-        return self.predictions(batch_id).join(actions, "id")
+        """The predictions that this warehouse made in one batch, with the details of their actions."""
+        releases = self._own(batch_id)
+        actions = self._scan("actions", releases).select("id", "rationale", "channel", "experiment_group", "status")
+        return self._scan("predictions", releases).join(actions, "id")
 
     def latest_batch(self, source: str) -> str | None:
         """The greatest scheduled batch of a source."""
-        return max((batch_id for batch_id, part in self._releases() if part == source), default=None)
+        history = self.warehouse.find(_HISTORY)
+        adopted = [batch_id for name, batch_id in history.read_json("latest") if name == source] if history else []
+        return max([*adopted, *(batch_id for batch_id, part in self._releases() if part == source)], default=None)
+
+    def adopt(self, predictions: DataFrame, actions: DataFrame) -> None:
+        """Take two logs as the history, in place of any earlier one. Batches that are written here replace theirs."""
+        with self.warehouse.publish(_HISTORY) as release:
+            stored = release.write_all(predictions=predictions, actions=actions)
+            scheduled = f"batch_id <> {literal(REQUEST_BATCH)} AND {is_one_of('model_source', MODEL_SOURCES)}"
+            latest = stored["predictions"].where(scheduled).groupBy("model_source").agg({"batch_id": "max"})
+            release.write_json("latest", latest.collect())
+            ids = union(rows.select("id") for rows in stored.values())
+            self._reserve_ids(ids.selectExpr("greatest(max(id), 0)").first()[0])
 
     def write_batch(self, decisions: DataFrame, source: str, batch_id: str) -> DataFrame:
         """Log a scheduled batch in place of any earlier attempt at it. Returns the decisions, computed only once."""
         return self._write(decisions, batch_id, source)
 
+    def merge_outcomes(self, outcomes: DataFrame) -> None:
+        """Fill in missing labels as ``with_outcomes`` does. Batches that gain none are not rewritten."""
+        known = materialize(outcomes.where("outcome IS NOT NULL"))
+        unlabelled = self.predictions().where("actual_churn IS NULL")
+        gaining = salted_join(unlabelled, known, ["model_source", "customer_id"], "id", "semi")
+        batch_ids = {batch_id for (batch_id,) in gaining.select("batch_id").distinct().collect()}
+        releases = [release for (batch_id, _), release in self._releases().items() if batch_id in batch_ids]
+        if batch_ids - self._scheduled() and (history := self.warehouse.find(_HISTORY)):
+            releases.append(history)
+
+        def rewrite(release: Release) -> None:
+            with self.warehouse.publish(_LABELLED, release.name) as labelled:
+                labelled.write("predictions", with_outcomes(self._scan("predictions", [release]), known))
+
+        map_concurrently(self.warehouse.spark, rewrite, releases)
+
     def add_requests(self, decisions: DataFrame) -> None:
         """Log answered requests, except those that are logged already."""
-        if any(batch_id == REQUEST_BATCH for batch_id, _ in self._releases()):
+        if earlier := self._own(REQUEST_BATCH):
             decisions = materialize(decisions)
             first, last = decisions.selectExpr("min(request_id)", "max(request_id)").first()
             # The range lets the scan skip most earlier requests by the statistics of their files.
-            logged = self.predictions(REQUEST_BATCH).where(f"request_id BETWEEN {literal(first)} AND {literal(last)}")
+            in_range = f"request_id BETWEEN {literal(first)} AND {literal(last)}"
+            logged = self._scan("predictions", earlier).where(in_range)
             decisions = decisions.join(logged.select("request_id"), "request_id", "anti")
         self._write(decisions, REQUEST_BATCH, part=uuid.uuid4().hex)
 
@@ -71,9 +110,23 @@ class ScoringLog:
         """By batch id and part. A scheduled batch has one part per source; requests have one per write."""
         return {tuple(name.rsplit("-", 1)): release for name, release in self.warehouse.parts("scoring_log").items()}
 
-    def _read(self, table: str, schema: str, wanted: str | None) -> DataFrame:
-        releases = (release for (batch_id, _), release in self._releases().items() if wanted in (None, batch_id))
-        return self.warehouse.spark.read.schema(schema).parquet(*(f"{release.path}/{table}" for release in releases))
+    def _own(self, wanted: str | None) -> list[Release]:
+        return [release for (batch_id, _), release in self._releases().items() if wanted in (None, batch_id)]
+
+    def _scheduled(self) -> set[str]:
+        return {batch_id for batch_id, _ in self._releases()} - {REQUEST_BATCH}
+
+    def _scan(self, table: str, releases: Iterable[Release]) -> DataFrame:
+        newer = self.warehouse.parts(_LABELLED) if table == "predictions" else {}
+        paths = (f"{newer.get(release.name, release).path}/{table}" for release in releases)
+        return self.warehouse.spark.read.schema(_SCHEMAS[table]).parquet(*paths)
+
+    def _read(self, table: str, wanted: str | None) -> DataFrame:
+        own, history = self._scan(table, self._own(wanted)), self.warehouse.find(_HISTORY)
+        if history is None:
+            return own
+        earlier = self._scan(table, [history]).where(f"NOT {is_one_of('batch_id', sorted(self._scheduled()))}")
+        return own.union(earlier.where(f"batch_id = {literal(wanted)}") if wanted else earlier)
 
     def _write(self, decisions: DataFrame, batch_id: str, part: str) -> DataFrame:
         absent = {column: null for column, null in _NOT_REQUESTED.items() if column not in decisions.columns}

@@ -9,7 +9,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
-_METHOD_LIMIT, _LARGEST_COMPILED_METHOD = "spark.sql.codegen.hugeMethodLimit", "8000"
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -18,22 +17,14 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # A stage over a hundred columns would become one method that is too large for the JVM to compile.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName("holdfast").config(map={**defaults, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def expect_wide_rows(spark: SparkSession) -> None:
-    """Have Spark generate small methods for wide projections, unless the session has made its own choice.
-
-    A stage over a hundred columns otherwise becomes one method that is too large for the JVM to
-    compile, and runs interpreted. Results are the same either way.
-    """
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, _LARGEST_COMPILED_METHOD)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -15,6 +15,7 @@ VERSION_FORMAT = "%Y%m%d_%H%M%S"
 # What the ready-made queries assume unless told otherwise. Jobs take both as arguments.
 DEFAULT_AS_OF = datetime(2026, 1, 15)
 DEFAULT_BATCH = "20260115_020000"
+DEFAULT_SUBSCRIBER_BATCH = "20260115_040000"
 
 DECISION_THRESHOLD = 0.5
 SEED = 42
@@ -37,6 +38,18 @@ class SplitSettings:
     seed: int = SEED
 
 
+@dataclass(frozen=True)
+class FitSettings:
+    """The seed of every learner, and how many labelled rows a fit learns from at most; None for all of them.
+
+    A forest grows with its rows and lives on the Spark driver. Of a larger table a fit therefore takes
+    ``max_rows``, from each class its share, chosen by a seeded hash. Scores and metrics cover every row.
+    """
+
+    seed: int = SEED
+    max_rows: int | None = 250_000
+
+
 def utc_now() -> datetime:
     """The current UTC time without a zone, like every time in the tables."""
     return datetime.now(UTC).replace(tzinfo=None)

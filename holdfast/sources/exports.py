@@ -1,6 +1,6 @@
 """CSV exports and JSON lines, read with declared schemas."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -13,7 +13,6 @@ from holdfast.sources.schemas import SCHEMAS
 
 # RFC 4180: a quote is escaped by doubling it, and white space belongs to the value.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-LARGE_FILE_BYTES = 128 << 20
 _ROWS_PER_FILE = 500_000
 
 
@@ -35,14 +34,6 @@ def _typed(header_name: str, field: StructField) -> str:
     return f"try_cast({text} AS {field.dataType.simpleString()}) AS {field.name}"
 
 
-def _can_be_split(spark: SparkSession, path: str) -> bool:
-    """Whether the files are large enough to be worth splitting, and no quoted value in them spans lines."""
-    lines = spark.read.text(path)
-    if files.size(spark, path) <= LARGE_FILE_BYTES * len(lines.inputFiles()):
-        return False
-    return lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
-
-
 def _checked_header(spark: SparkSession, path: str, schema: str) -> list[str]:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The export {path} is missing.")
@@ -53,25 +44,29 @@ def _checked_header(spark: SparkSession, path: str, schema: str) -> list[str]:
     return header
 
 
-def _read_checked(spark: SparkSession, path: str, schema: str, header: Sequence[str]) -> DataFrame:
-    reader = spark.read.options(**CSV_DIALECT, multiLine=not _can_be_split(spark, path), enforceSchema=False)
+def _read_checked(spark: SparkSession, path: str, schema: str, header: Sequence[str], single_line: bool) -> DataFrame:
+    reader = spark.read.options(**CSV_DIALECT, multiLine=not single_line, enforceSchema=False)
     text = reader.schema(StructType([StructField(name, StringType()) for name in header])).csv(path)
     declared, delivered = StructType.fromDDL(schema), {_comparable(name): name for name in header}
     columns = [_typed(name, field) for field in declared if (name := delivered.get(_comparable(field.name)))]
     if len(columns) == len(declared):
-        return text.selectExpr(*columns)
+        # One task had to read each whole file, but the work that follows can be spread.
+        return (text if single_line else text.hint("rebalance")).selectExpr(*columns)
     placed = text.selectExpr(*columns, "struct(_metadata.file_path, _metadata.file_block_start) AS _slice")
     return number_by_slice(placed, [], "row_id").select(*declared.names)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, single_line: bool = False) -> DataFrame:
     """The declared columns of a CSV file, or of a folder of files with the same header.
 
     A missing file or column is reported at once; a value that does not fit its type is null. If the
-    schema declares a ``row_id`` that the export lacks, rows are numbered in file order. Files with line
-    breaks inside quoted values can only be read by one task each, so deliver such an export as many.
+    schema declares a ``row_id`` that the export lacks, rows are numbered in file order.
+
+    Quoted values may span lines, so one task reads each file. Deliver a large export as many files, or
+    declare with ``single_line`` that no value has a line break, which lets Spark split a file. Where the
+    lines of a file end in CR LF, Spark reads that pair as LF inside values too.
     """
-    return _read_checked(spark, path, schema, _checked_header(spark, path, schema))
+    return _read_checked(spark, path, schema, _checked_header(spark, path, schema), single_line)
 
 
 def _export_path(spark: SparkSession, folder: str, name: str) -> str:
@@ -79,10 +74,16 @@ def _export_path(spark: SparkSession, folder: str, name: str) -> str:
     return latest if files.exists(spark, latest) else f"{folder}/{name}.csv"
 
 
-def read_exports(spark: SparkSession, folder: str, names: Sequence[str]) -> list[DataFrame]:
-    """``read_csv`` for ``<name>_latest.csv``, or else ``<name>.csv``. All are checked before any is read."""
-    exports = [(spark, _export_path(spark, folder, name), SCHEMAS[name]) for name in names]
-    checked = map_concurrently(spark, lambda export: (*export, _checked_header(*export)), exports)
+def read_exports(
+    spark: SparkSession, folder: str, names: Sequence[str], single_line: Collection[str] = ()
+) -> list[DataFrame]:
+    """``read_csv`` for ``<name>_latest.csv``, or else ``<name>.csv``. All are checked before any is read.
+
+    ``single_line`` names the exports that have no line breaks inside values.
+    """
+    exports = {name: (spark, _export_path(spark, folder, name), SCHEMAS[name]) for name in names}
+    headers = dict(map_concurrently(spark, lambda name: (name, _checked_header(*exports[name])), names))
+    checked = [(*exports[name], headers[name], name in single_line) for name in names]
     return map_concurrently(spark, lambda export: _read_checked(*export), checked)
 
 

@@ -21,6 +21,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries, sorted, from one listing. A missing folder has none."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return sorted(status.getPath().getName() for status in entries)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file or in all files below a folder."""
     file_system, location = _locate(spark, path)

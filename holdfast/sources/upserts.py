@@ -1,64 +1,101 @@
-"""A keyed Parquet table that takes small changes without being rewritten each time."""
+"""A keyed, partitioned Parquet table that takes small changes without being rewritten each time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from holdfast.operators.dedupe import last_per_key
 from holdfast.sources import files
-from holdfast.sources.tables import union
-from holdfast.sources.warehouse import Warehouse
+from holdfast.sources.warehouse import Release, Warehouse
 
+Narrowing = Callable[[DataFrame], DataFrame]
 
-def newest_per_key(*key: str) -> Callable[[DataFrame], DataFrame]:
+
+def newest_per_key(*key: str) -> Narrowing:
     """The usual way to merge: a row replaces the earlier ones with its key."""
     return lambda rows: last_per_key(rows, key, "_layer")
 
 
+class Change(NamedTuple):
+    """The rows of an upsert as stored, and the partitions that they lie in."""
+
+    rows: DataFrame
+    partitions: set[str]
+
+
 @dataclass(frozen=True)
 class UpsertTable:
-    """Each upsert is stored as a layer on top of the earlier ones, and reading merges the layers.
+    """Each upsert adds a layer to the partitions that it touches, and reading merges a partition's layers.
 
-    ``merge`` makes one row of the rows with the same key, whose ``_layer`` tells their age. Once a
-    layer is no larger than all newer ones together, they are merged into one. So the number of layers,
-    and of times that a row is rewritten, grows only with the logarithm of the table's size.
+    ``merge`` makes one row of the rows with the same key, whose ``_layer`` tells their age. ``partition`` is
+    SQL for a plain name that follows from the key. Once a layer is no larger than all newer ones together,
+    they are merged into one. So the number of layers, and of times that a row is rewritten, grows only with
+    the logarithm of a partition's size. One manifest lists the live layers, so no reader looks at the others.
+    With ``sort_by``, a layer's rows are gathered into few files and sorted, so that scans can skip most of them.
     """
 
     warehouse: Warehouse
     name: str
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Narrowing
+    partition: str = "'all'"
+    sort_by: Sequence[str] = ()
 
-    def exists(self) -> bool:
-        return self.warehouse.find("tables", self.name) is not None
+    def notes(self) -> dict[str, Any] | None:
+        """What the last change noted, or None if there has been none."""
+        release = self.warehouse.find("tables", self.name)
+        return release.read_json("manifest")["notes"] if release else None
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table. ``narrow`` may pick some of its keys, which spares merging the others."""
-        return self._merged(self._layers(), narrow)
+    def read(self, wanted: Callable[[str], bool] = bool, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The ``wanted`` partitions. ``narrow`` may pick some of their keys, which spares merging the others."""
+        manifest = self.warehouse.current("tables", self.name).read_json("manifest")
+        stacks = [layers for partition, layers in manifest["layers"].items() if wanted(partition)]
+        rows = narrow(self._scan(manifest["schema"], (stack for stack in stacks if len(stack) == 1)))
+        if layered := [stack for stack in stacks if len(stack) > 1]:
+            merged = self.merge(narrow(self._scan(manifest["schema"], layered)))
+            rows = rows.unionByName(merged, allowMissingColumns=True)
+        return rows.drop("_layer")
 
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Publish rows with distinct keys as one change, and return them as stored."""
-        spark, layers = self.warehouse.spark, self._layers() if self.exists() else []
+    def upsert(self, changes: DataFrame, **notes: Any) -> Change:
+        """Publish rows with distinct keys as one change."""
+        earlier = self.warehouse.find("tables", self.name)
+        return self._publish(changes, earlier.read_json("manifest")["layers"] if earlier else {}, notes)
+
+    def replace(self, rows: DataFrame, **notes: Any) -> Change:
+        """Publish rows with distinct keys in place of all earlier ones."""
+        return self._publish(rows, {}, notes)
+
+    def _publish(self, changes: DataFrame, layers: dict[str, list], notes: dict[str, Any]) -> Change:
+        schema, outgrown = changes.schema.toNullable().toDDL(), {}
         with self.warehouse.publish("tables", self.name) as release:
-            stored = release.write("changes", changes)
-            layers.append(f"{release.name}/changes")
-            sizes = [files.size(spark, self._path(layer)) for layer in layers]
-            outgrown = [index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :])]
-            if outgrown:
-                release.write("merged", self._merged(layers[outgrown[0] :]))
-                layers[outgrown[0] :] = [f"{release.name}/merged"]
-            release.write_json("layers", layers)
-        return stored
-
-    def _layers(self) -> list[str]:
-        return self.warehouse.current("tables", self.name).read_json("layers")
-
-    def _path(self, layer: str) -> str:
-        return f"{self.warehouse.folder('tables', self.name)}/{layer}"
-
-    def _merged(self, layers: Sequence[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        stored = [self.warehouse.spark.read.parquet(self._path(layer)) for layer in layers]
-        if len(stored) == 1:
-            return narrow(stored[0])
-        stacked = union(rows.selectExpr("*", f"{age} AS _layer") for age, rows in enumerate(stored))
-        return self.merge(narrow(stacked)).drop("_layer")
+            added = self._write(release, "changes", changes)
+            for partition, layer in added.items():
+                stack = [*layers.get(partition, ()), layer]
+                sizes = [size for _, size in stack]
+                kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(stack))
+                layers[partition], outgrown[partition] = stack[:kept], stack[kept:]
+            if any(outgrown.values()):
+                merged = self.merge(self._scan(schema, outgrown.values())).select(*changes.columns)
+                for partition, layer in self._write(release, "merged", merged).items():
+                    layers[partition].append(layer)
+            release.write_json("manifest", {"schema": schema, "layers": layers, "notes": notes})
+        return Change(self._scan(schema, [added.values()]).drop("_layer"), set(added))
+
+    def _write(self, release: Release, table: str, rows: DataFrame) -> dict[str, tuple[str, int]]:
+        """Write one layer per partition. Returns the folder and the size of each."""
+        spark, path = rows.sparkSession, f"{release.path}/{table}"
+        placed = rows.selectExpr("*", f"{release.sequence} AS _layer", f"string({self.partition}) AS part")
+        if self.sort_by:
+            placed = placed.hint("rebalance", "part").sortWithinPartitions("part", *self.sort_by)
+        placed.write.partitionBy("part").parquet(path)
+        return {
+            name.removeprefix("part="): (f"{release.name}/{table}/{name}", files.size(spark, f"{path}/{name}"))
+            for name in files.names(spark, path)
+            if name.startswith("part=")
+        }
+
+    def _scan(self, schema: str, stacks: Iterable[Iterable[Sequence]]) -> DataFrame:
+        root = self.warehouse.folder("tables", self.name)
+        folders = (f"{root}/{folder}" for stack in stacks for folder, _ in stack)
+        return self.warehouse.spark.read.schema(f"{schema}, _layer int").parquet(*folders)

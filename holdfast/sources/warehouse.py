@@ -48,6 +48,10 @@ class Release:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[1]
 
+    @property
+    def sequence(self) -> int:
+        return int(self.name.split("-")[0])
+
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
         rows.write.parquet(f"{self.path}/{table}")
@@ -96,7 +100,7 @@ class Warehouse:
         It is refused if another job published that name meanwhile, whose change would otherwise be lost.
         """
         earlier = self.find(*name)
-        sequence = int(earlier.name.split("-")[0]) + 1 if earlier else 1
+        sequence = earlier.sequence + 1 if earlier else 1
         release = Release(self.spark, f"{self.folder(*name)}/{sequence:08d}-{uuid.uuid4().hex[:12]}")
         yield release
         if self.find(*name) != earlier:
@@ -105,8 +109,9 @@ class Warehouse:
 
     def find(self, *name: str) -> Release | None:
         """The newest published release of that name, if there is one."""
-        published = self._published(f"{self.folder(*name)}/*")
-        return published[-1] if published else None
+        paths = (f"{self.folder(*name)}/{release}" for release in reversed(files.names(self.spark, self.folder(*name))))
+        published = (Release(self.spark, path) for path in paths if files.exists(self.spark, f"{path}/{_MARKER}"))
+        return next(published, None)
 
     def current(self, *name: str) -> Release:
         release = self.find(*name)
@@ -116,7 +121,8 @@ class Warehouse:
 
     def parts(self, *name: str) -> dict[str, Release]:
         """The current release of every part of that name, in ascending order of the parts."""
-        published = self._published(f"{self.folder(*name)}/*/*")
+        markers = files.matching(self.spark, f"{self.folder(*name)}/*/*/{_MARKER}")
+        published = (Release(self.spark, marker.removesuffix(f"/{_MARKER}")) for marker in markers)
         newest = {unquote(release.path.split("/")[-2]): release for release in published}
         return dict(sorted(newest.items()))
 
@@ -126,7 +132,3 @@ class Warehouse:
         if not paths:
             raise NotPublishedError(f"Nothing is published at {self.folder(*name)}.")
         return self.spark.read.parquet(*paths)
-
-    def _published(self, pattern: str) -> list[Release]:
-        markers = files.matching(self.spark, f"{pattern}/{_MARKER}")
-        return [Release(self.spark, marker.removesuffix(f"/{_MARKER}")) for marker in markers]

@@ -1,29 +1,33 @@
 """Streams over raw product activity. No result depends on how the events are cut into batches."""
 
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from holdfast.functions.sql import named
 from holdfast.operators.joins import salted_join
 from holdfast.product import activity, cleaning
 from holdfast.product.cleaning import ACTIVITY
-from holdfast.settings import VERSION_FORMAT
-from holdfast.sources.upserts import UpsertTable, newest_per_key
+from holdfast.sources.upserts import Narrowing, UpsertTable, newest_per_key
 from holdfast.sources.warehouse import Warehouse
-from holdfast.streaming.events import ActivityTable, distinct_events
+from holdfast.streaming.events import MONTH, activity_table, distinct_events
 from holdfast.streaming.runner import catch_up
 
 STREAMED_FEATURES = (
     "recency_days", "sessions_last_30d", "active_days_last_30d", "frequency_per_week", "feature_usage_count_90d",
     "feature_adoption_ratio", "activity_trend_slope",
 )
+CUSTOMER_BUCKETS = 4
 _CUSTOMER_DAY = ("customer_id", "event_date")
+_VISIT = (*_CUSTOMER_DAY, "session_id", "feature_name")
+_LONGEST_WINDOW = timedelta(days=90)
 
 
 def ingest_activity(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge the arriving events into the stored activity table, and return that table."""
-    table = ActivityTable(warehouse)
-    catch_up(raw, warehouse, "activity_ingest", lambda batch: table.merge(distinct_events(batch)))
+    table = activity_table(warehouse)
+    catch_up(raw, warehouse, "activity_ingest", lambda batch: table.upsert(distinct_events(batch)))
     return table.read().select(*ACTIVITY.columns)
 
 
@@ -33,40 +37,101 @@ def count_daily_engagement(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     Only the activity table can tell a repeat from a new event, so this stream fills it too: run it in
     place of ``ingest_activity``, not beside it. A batch recounts just the customer days it touches.
     """
-    table = ActivityTable(warehouse)
+    table = activity_table(warehouse)
     counters = UpsertTable(warehouse, "daily_engagement", newest_per_key(*_CUSTOMER_DAY))
 
     def update(batch: DataFrame) -> None:
-        is_first = table.is_empty()
-        events = table.merge(distinct_events(batch))
+        is_first = table.notes() is None
+        events, months = table.upsert(distinct_events(batch))
         if not is_first:
-            touched = events.select(*_CUSTOMER_DAY).distinct()
-            events = salted_join(table.on_days_of(events), touched, _CUSTOMER_DAY, "row_id", "semi")
+            events = table.read(months.__contains__, _on_customer_days_of(events))
         counters.upsert(activity.daily_engagement(events))
 
     catch_up(raw, warehouse, "daily_engagement", update)
     return counters.read()
 
 
-def upsert_usage_features(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Keep recency, frequency, adoption and trend as of a time current, and return them.
+def _on_customer_days_of(events: DataFrame) -> Narrowing:
+    # The range lets the scan skip the other days of a month by the statistics of their files.
+    days, touched = events.selectExpr("min(event_date)", "max(event_date)").first(), events.select(*_CUSTOMER_DAY)
+    return lambda stored: salted_join(
+        stored.where(stored.event_date.between(*days)), touched.distinct(), _CUSTOMER_DAY, "row_id", "semi"
+    )
+
+
+def _merged_visits(visits: DataFrame) -> DataFrame:
+    return visits.groupBy(*_VISIT).agg(*named(first_at="min(first_at)", last_at="max(last_at)"))
+
 
-    Events are never read again. Their marks are stored instead, which repeats cannot change, and a
-    batch recounts the marks of just the customers it touches. Each as-of time has its own tables.
+@dataclass(frozen=True)
+class UsageTables:
+    """The usage features as of a time, and the *visits* from which they can be worked out for any time.
+
+    A visit is a customer's use of a feature in a session on a day, with its first and its last time, which
+    repeats cannot change. Visits lie in partitions by month and customer bucket. The number of ``buckets`` is
+    chosen when the first batch is stored; more of them let a small batch read less.
     """
-    version = as_of.strftime(VERSION_FORMAT)
-    marks = UpsertTable(warehouse, f"activity_marks-{version}", activity.merge_marks)
-    features = UpsertTable(warehouse, f"usage_features-{version}", newest_per_key("customer_id"))
 
-    def update(batch: DataFrame) -> None:
-        is_first = not marks.exists()
-        events = cleaning.repair(cleaning.parse(batch, ACTIVITY), ACTIVITY)
-        known = marks.upsert(activity.activity_marks(events, as_of))
+    warehouse: Warehouse
+    as_of: datetime
+    buckets: int
+
+    @property
+    def features(self) -> UpsertTable:
+        bucket = f"pmod(xxhash64(customer_id), {self.buckets})"
+        return UpsertTable(self.warehouse, "usage_features", newest_per_key("customer_id"), bucket, ["customer_id"])
+
+    @property
+    def visits(self) -> UpsertTable:
+        partition = f"concat({MONTH}, '_', {self.features.partition})"
+        return UpsertTable(self.warehouse, "visits", _merged_visits, partition, ["customer_id"])
+
+    def move_to_as_of(self) -> None:
+        """Work the features out anew from the stored visits if they describe another time."""
+        notes = self.features.notes()
+        if notes and notes["as_of"] != self.as_of.isoformat():
+            features = self._features(self.visits.read(self._in_windows), self.features.read())
+            self.features.replace(features, as_of=self.as_of.isoformat())
+
+    def add(self, raw: DataFrame) -> None:
+        """Store the visits of some raw events, and recount just the customers that they touch."""
+        is_first = self.features.notes() is None
+        events = cleaning.repair(cleaning.parse(raw, ACTIVITY), ACTIVITY)
+        timed = events.select("*", *named(event_date="date(event_time)", first_at="event_time", last_at="event_time"))
+        arrived, partitions = self.visits.upsert(_merged_visits(timed), buckets=self.buckets)
+        visits, known = arrived, arrived.limit(0)
         if not is_first:
-            touched, mark = known.select("customer_id").distinct(), ", ".join(activity.MARK_KEY)
-            known = marks.read(lambda stored: salted_join(stored, touched, ["customer_id"], mark, "semi"))
-        counted = activity.with_usage_features(activity.count_marks(known), as_of)
-        features.upsert(counted.select("customer_id", *STREAMED_FEATURES))
+            buckets, touched = {name.partition("_")[2] for name in partitions}, arrived.select("customer_id").distinct()
+            stored = self.visits.read(
+                lambda name: self._in_windows(name) and name.partition("_")[2] in buckets,
+                lambda rows: salted_join(rows, touched, ["customer_id"], "session_id", "semi"),
+            )
+            visits = arrived.unionByName(stored)
+            known = self.features.read(buckets.__contains__, lambda rows: rows.join(touched, "customer_id", "semi"))
+        self.features.upsert(self._features(visits, known), as_of=self.as_of.isoformat())
+
+    def _in_windows(self, partition: str) -> bool:
+        earliest = self.as_of - _LONGEST_WINDOW
+        return int(partition.partition("_")[0]) >= 100 * earliest.year + earliest.month
+
+    def _features(self, visits: DataFrame, known: DataFrame) -> DataFrame:
+        """``known`` customers bring their ``last_at``, which counts for recency if it lies before all windows."""
+        events = visits.selectExpr(*_VISIT, "explode(array_distinct(array(first_at, last_at))) AS event_time")
+        lapsed = known.where(f"NOT {activity.within('last_at', self.as_of, _LONGEST_WINDOW.days)}")
+        events = events.unionByName(lapsed.selectExpr("customer_id", "last_at AS event_time"), allowMissingColumns=True)
+        counts = activity.usage_counts(events, self.as_of).selectExpr("*", "last_activity_at AS last_at")
+        return activity.with_usage_features(counts, self.as_of).select("customer_id", *STREAMED_FEATURES, "last_at")
+
+
+def upsert_usage_features(
+    raw: DataFrame, warehouse: Warehouse, as_of: datetime, buckets: int = CUSTOMER_BUCKETS
+) -> DataFrame:
+    """Keep recency, frequency, adoption and trend as of a time current, and return them.
 
-    catch_up(raw, warehouse, features.name, update)
-    return features.read()
+    Each event is read once, also when a later run names another as-of time.
+    """
+    begun = UsageTables(warehouse, as_of, buckets).visits.notes()
+    tables = UsageTables(warehouse, as_of, begun["buckets"] if begun else buckets)
+    tables.move_to_as_of()
+    catch_up(raw, warehouse, "usage_features", tables.add)
+    return tables.features.read().drop("last_at")

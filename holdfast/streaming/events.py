@@ -2,28 +2,23 @@
 
 A repeat may arrive months after its first delivery, so no watermark can bound what has to be
 remembered, and a state store would grow as large as the table. The table itself is the memory
-instead. An event's time is part of its key, so a batch is compared only with the days it touches.
+instead. An event's time is part of its key, so a batch touches only the months that it brings.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import with_columns
-from holdfast.functions.times import month_label
+from holdfast.operators.dedupe import first_per_key
 from holdfast.product.cleaning import ACTIVITY, first_deliveries
-from holdfast.sources import files
-from holdfast.sources.scratch import materialize
-from holdfast.sources.warehouse import Release, Warehouse
+from holdfast.sources.upserts import UpsertTable
+from holdfast.sources.warehouse import Warehouse
 
-_NAME = ("tables", "activity_events")
+# The month of an event as a number such as 202601.
+MONTH = "100 * year(event_date) + month(event_date)"
 # Repeats are recognised by the feature name as it was delivered, which is therefore stored too.
-_KEY = ["customer_id", "session_id", "delivered_feature", "event_time"]
-_SCHEMA = """
-    row_id bigint, customer_id string, event_time timestamp_ntz, session_id string, feature_name string,
-    duration_minutes double, events_in_session int, delivered_feature string, event_date date"""
-_MOST_LISTED_DAYS = 1000
+_KEY = ("customer_id", "session_id", "delivered_feature", "event_time")
 
 
 def distinct_events(raw: DataFrame) -> DataFrame:
@@ -33,60 +28,7 @@ def distinct_events(raw: DataFrame) -> DataFrame:
     return with_columns(complete, {**ACTIVITY.repairs, **stored_too})
 
 
-@dataclass(frozen=True)
-class ActivityTable:
-    """Events without repeats, in folders by month and sorted by day.
-
-    Each batch adds only the events that are new. Should an earlier delivery turn up after a later one,
-    it is added and the later one is listed as withdrawn, so that no file is ever rewritten.
-    """
-
-    warehouse: Warehouse
-
-    def is_empty(self) -> bool:
-        return not self._releases()
-
-    def read(self) -> DataFrame:
-        return self._of_months("*")
-
-    def on_days_of(self, events: DataFrame) -> DataFrame:
-        """The stored events of at least those days on which the given ones happened."""
-        days = [day for (day,) in events.select("event_date").distinct().limit(_MOST_LISTED_DAYS + 1).collect()]
-        if len(days) > _MOST_LISTED_DAYS:
-            return self.read()
-        stored = self._of_months(f"{{{','.join({day.isoformat()[:7] for day in days})}}}")
-        return stored.where(stored.event_date.isin(days))
-
-    def merge(self, arrived: DataFrame) -> DataFrame:
-        """Take in the ``distinct_events`` of a batch and return them, cheap to read again."""
-        if self.is_empty():
-            self._publish(arrived)
-            return self.read()
-        arrived = materialize(arrived)
-        stored = self.on_days_of(arrived).selectExpr(*_KEY, "row_id AS stored_id")
-        met = materialize(stored.join(arrived.select(*_KEY, "row_id"), _KEY).select("row_id", "stored_id"))
-        withdrawn = met.where("row_id < stored_id").selectExpr("stored_id AS row_id")
-        added = arrived.join(met.where("row_id >= stored_id"), "row_id", "anti")
-        self._publish(added, None if withdrawn.isEmpty() else withdrawn)
-        return arrived
-
-    def _publish(self, added: DataFrame, withdrawn: DataFrame | None = None) -> None:
-        by_month = with_columns(added, {"month": month_label("event_date")}).sortWithinPartitions("month", "event_date")
-        with self.warehouse.publish(*_NAME, f"{len(self._releases()):08d}") as release:
-            by_month.write.partitionBy("month").parquet(f"{release.path}/added")
-            if withdrawn is not None:
-                release.write("withdrawn", withdrawn)
-
-    def _releases(self) -> Sequence[Release]:
-        return list(self.warehouse.parts(*_NAME).values())
-
-    def _of_months(self, pattern: str) -> DataFrame:
-        spark, releases = self.warehouse.spark, self._releases()
-
-        def folders(table: str) -> list[str]:
-            return [folder for release in releases for folder in files.matching(spark, f"{release.path}/{table}")]
-
-        events = spark.read.schema(_SCHEMA).parquet(*folders(f"added/month={pattern}"))
-        if withdrawn := folders("withdrawn"):
-            return events.join(spark.read.schema("row_id bigint").parquet(*withdrawn), "row_id", "anti")
-        return events
+def activity_table(warehouse: Warehouse) -> UpsertTable:
+    """The earliest delivery of each event, by month and sorted by day."""
+    earliest = partial(first_per_key, key=_KEY, order="row_id")
+    return UpsertTable(warehouse, "activity_events", earliest, MONTH, sort_by=["event_date"])

@@ -18,7 +18,7 @@ from holdfast.models.inputs import FeatureSet
 from holdfast.models.profile import category_counts
 from holdfast.operators.ordering import top_per_group
 from holdfast.operators.quantiles import Distribution, describe
-from holdfast.session import concurrently, expect_wide_rows
+from holdfast.session import concurrently
 from holdfast.sources.schemas import TELECOM_CATEGORIES, TELECOM_NUMBERS
 
 TRAIN, HOLDOUT = "train", "holdout"
@@ -99,7 +99,6 @@ def typed_rows(raw: DataFrame) -> DataFrame:
 
     Text that is not a finite number is null, and a category without a value is 'Unknown'.
     """
-    expect_wide_rows(raw.sparkSession)
     read = {
         "churn": "CASE churn WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END",
         **{column: parse_number(column) for column in TELECOM_NUMBERS},
@@ -112,10 +111,14 @@ def typed_rows(raw: DataFrame) -> DataFrame:
 
 
 def with_usage_ratios(typed: DataFrame) -> DataFrame:
-    """Add what follows from a subscriber's own numbers: totals, ratios and flags for missing values."""
+    """Add what follows from a subscriber's own numbers: totals, ratios and flags for missing values.
+
+    A total or ratio that overflows is null.
+    """
     gaps = {f"{column}_missing": flag(f"{column} IS NULL") for column in FLAGGED_WHEN_MISSING}
     ratios = {name: f"try_divide({amount}, {base} + 1)" for name, (amount, base) in RATIOS.items()}
-    return with_columns(with_columns(typed, TOTALS), ratios | gaps)
+    derived = with_columns(with_columns(typed, TOTALS), ratios | gaps)
+    return with_columns(derived, {name: finite(name) for name in (*TOTALS, *RATIOS)})
 
 
 def frequent_values(train: DataFrame) -> dict[str, list[str]]:
@@ -141,7 +144,8 @@ def with_category_groups(typed: DataFrame, kept: Mapping[str, Sequence[str]]) ->
 def usage_quartiles(train: DataFrame) -> dict[str, Distribution]:
     """The quartiles that subscribers are flagged against."""
     measures = ("monthly_minutes", "monthly_revenue", "call_problem_volume")
-    return describe(with_columns(train, TOTALS), measures, (0.25, 0.75))
+    totals = {name: finite(total) for name, total in TOTALS.items() if name in measures}
+    return describe(with_columns(train, totals), measures, (0.25, 0.75))
 
 
 def with_bands_and_flags(rows: DataFrame, quartiles: Mapping[str, Distribution]) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.models.encoding import Encoder
+from holdfast.models.encoding import long_form
 from holdfast.models.profile import estimated_baseline, exact_baseline
-from holdfast.session import concurrently
+from holdfast.session import concurrently, map_concurrently
 from holdfast.sources.datasets import TELECOM_LOOKUP, Dataset
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import read_spread, read_table
@@ -96,8 +96,8 @@ def telecom_feature_lookup(spark: SparkSession, folder: str, warehouse: Warehous
 
 def telecom_model_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The holdout as a model sees it, one row per subscriber and feature, encoded by the training file."""
-    train, holdout = prepared_files(spark, folder, TRAIN, HOLDOUT)
-    return Encoder.fit(materialize(train), TELECOM_FEATURES).long_form(holdout, "row_id")
+    train, holdout = map_concurrently(spark, materialize, prepared_files(spark, folder, TRAIN, HOLDOUT))
+    return long_form(train, holdout, TELECOM_FEATURES)
 
 
 def telecom_training_baseline(spark: SparkSession, folder: str) -> DataFrame:

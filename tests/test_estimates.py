@@ -3,12 +3,12 @@
 import numpy as np
 import pytest
 
-from holdfast.monitoring import performance
+from holdfast.monitoring.queries import approx_ranking_metrics
 from holdfast.plain_sql import statement
 from holdfast.product import activity
 from holdfast.product.cleaning import CUSTOMERS
 from holdfast.product.quality import estimated_fences
-from holdfast.product.queries import approx_outlier_fences
+from holdfast.product.queries import approx_outlier_fences, approx_session_counts
 from holdfast.reports.portfolio import friction_sample
 from holdfast.settings import DEFAULT_AS_OF
 from holdfast.telecom.queries import approx_telecom_baseline
@@ -57,27 +57,51 @@ def test_estimated_baseline_has_exact_moments_and_close_percentiles(spark, table
             assert_near_quantile(row[f"p{percent}"], known, percent / 100)
 
 
-def test_estimated_sessions_ignore_repeats_and_hold_for_a_heavy_customer(spark):
-    events = spark.range(120_000).selectExpr(
+@pytest.mark.parametrize("sessions", [3_000, 50_000, 400_000])
+def test_estimated_sessions_hold_for_a_light_and_a_heavy_customer(spark, sessions):
+    events = spark.range(2 * sessions).selectExpr(
         "if(id < 6, 'light', 'heavy') AS customer_id",
-        "string(if(id < 6, id % 3, id % 50000)) AS session_id",
+        f"string(if(id < 6, id % 3, id % {sessions})) AS session_id",
         "if(id < 6, TIMESTAMP_NTZ '2025-11-01', TIMESTAMP_NTZ '2026-01-10') AS event_time",
     )
     found = by_key(activity.estimated_session_counts(events, DEFAULT_AS_OF), "customer_id")
     assert found["light"][2:] == (0, 3, 3)
-    assert found["heavy"][2:] == pytest.approx((50_000,) * 3, rel=0.03)
-
-
-def test_estimated_ranking_metrics_hold_for_scores_crowded_near_zero(spark):
-    random = np.random.default_rng(3)
-    scores = np.append(random.random(3000) ** 8 / 1000, [0.0, 1.0])
-    labels = (random.random(len(scores)) < 0.1 + 600 * scores).astype(int)
-    rows = [{"churn_probability": p, "actual_churn": label} for p, label in zip(scores, labels, strict=True)]
-    log = table(spark, "prediction_logs", [*rows, {"churn_probability": 2.0, "actual_churn": 1}], model_name="m")
-    (found,) = performance.estimated_ranking_quality(log, ["model_name"]).collect()
-    assert (found.samples, found.churners) == (len(labels), labels.sum())
-    assert found.roc_auc == pytest.approx(brute_force.roc_auc(labels, scores), abs=0.005)
-    assert found.average_precision == pytest.approx(brute_force.average_precision(labels, scores), abs=0.005)
+    assert found["heavy"][2:] == pytest.approx((sessions,) * 3, rel=0.03)
+
+
+def test_events_that_are_sent_again_change_no_estimate(spark, tmp_path):
+    events = spark.range(40_000).selectExpr(
+        "id AS row_id", "'heavy' AS customer_id", "string(id) AS session_id", "'2026-01-10' AS event_time"
+    )
+    events.coalesce(1).write.parquet(f"{tmp_path}/activity_events.parquet")
+    before = approx_session_counts(spark, str(tmp_path)).collect()
+    again = events.where("row_id % 10 = 0").withColumn("row_id", events.row_id + 40_000)
+    again.write.mode("append").parquet(f"{tmp_path}/activity_events.parquet")
+    assert approx_session_counts(spark, str(tmp_path)).collect() == before
+
+
+def test_estimated_ranking_metrics_hold_however_close_the_scores_lie(spark, tmp_path):
+    random, steps = np.random.default_rng(3), np.arange(1000)
+    near_zero, spread = np.append(random.random(3000) ** 8 / 1000, [0.0, 1.0]), random.random(24_000)
+    models = {
+        "near zero": (near_zero, random.random(len(near_zero)) < 0.1 + 600 * near_zero),
+        "near a half": (0.5 + steps * 1e-8, steps >= 500),
+        "tiny": (steps * 1e-13, steps >= 500),
+        "near one": (1 - steps * 1e-15, steps % 3 * steps < 300),
+        "spread": (spread, random.random(len(spread)) < spread),
+    }
+    rows = [
+        {"model_name": name, "churn_probability": score, "actual_churn": int(label)}
+        for name, scored in models.items()
+        for score, label in [*zip(*scored, strict=True), (2.0, 1)]
+    ]
+    log = table(spark, "prediction_logs", rows, model_source="demo", model_version="1")
+    log.write.parquet(f"{tmp_path}/prediction_logs.parquet")
+    found = by_key(approx_ranking_metrics(spark, str(tmp_path)), "model_name")
+    for name, (scores, labels) in models.items():
+        assert (found[name].samples, found[name].churners) == (len(labels), labels.sum())
+        assert found[name].roc_auc == pytest.approx(brute_force.roc_auc(labels, scores), abs=0.005)
+        assert found[name].average_precision == pytest.approx(brute_force.average_precision(labels, scores), abs=0.005)
 
 
 def test_the_sample_is_uniform_and_does_not_depend_on_the_layout(spark):

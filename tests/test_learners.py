@@ -1,17 +1,20 @@
-"""The learners against textbook versions, on held-out rows, and however the rows are partitioned."""
+"""The learners on held-out rows, after reloading, and however the rows are partitioned."""
+
+import threading
+import time
 
-import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from holdfast.models import boosting, logistic, training_set
-from holdfast.models.boosting import Boosting, boost
-from holdfast.models.classifiers import bins_of, load_classifier
+from holdfast.models import training_set
+from holdfast.models.classifiers import load_classifier
 from holdfast.models.comparison import fit_all
-from holdfast.models.histograms import bin_codes, nodes_reached
+from holdfast.models.encoding import MAX_CATEGORIES, long_form
 from holdfast.models.inputs import FeatureSet
-from holdfast.models.learners import Forest
-from holdfast.models.logistic import Logistic
+from holdfast.models.learners import Boosting, Forest, Logistic, fit_candidates
+from holdfast.models.split import sample_sizes
 from holdfast.models.training_set import TrainingSet
+from holdfast.settings import FitSettings
 from holdfast.sources.scratch import materialize
 from tests import brute_force
 from tests.support import assert_same_rows
@@ -20,10 +23,10 @@ FEATURES = FeatureSet(("x", "noise", "constant", "absent"), ("colour",), label="
 LEARNERS = {
     "linear": Logistic(),
     "forest": Forest(trees=81, depth=6, leaf_rows=2),
-    "stumps": Boosting(12, depth=1, rate=0.5, penalty=1),
-    "deep": Boosting(10, depth=3, rate=0.3, penalty=2, leaf_weight=3),
+    "deep": Boosting(10, depth=3, rate=0.3, leaf_rows=3),
     "sampled": Boosting(6, depth=3, rate=0.3, leaf_rows=5, row_share=0.7, feature_share=0.8),
 }
+RANDOMISED = {name: LEARNERS[name] for name in ("forest", "sampled")}
 
 
 @pytest.fixture(scope="module")
@@ -41,11 +44,6 @@ def rows(spark):
     return materialize(inputs.selectExpr("*", "if(abs(x) > 3 OR colour LIKE '%red' OR id % 97 = 0, 1, 0) AS label"))
 
 
-@pytest.fixture(scope="module")
-def training(rows):
-    return TrainingSet.of(rows.where("id < 600"), FEATURES)
-
-
 @pytest.fixture(scope="module")
 def fitted(rows):
     return fit_all(rows.where("id < 600"), FEATURES, LEARNERS)
@@ -58,6 +56,7 @@ def test_trees_learn_what_is_not_linear(rows, fitted, name):
     assert scored.p.between(0, 1).all() and brute_force.roc_auc(scored.label, scored.p) > 0.95
     assert sum(importance.values()) == pytest.approx(1) and importance["constant"] == 0
     assert importance["x"] > importance["colour"] > importance["noise"]
+    assert fitted[name].trees.getNumTrees == LEARNERS[name].trees
 
 
 @pytest.mark.parametrize("name", ["linear", "forest", "deep"])
@@ -68,64 +67,47 @@ def test_a_reloaded_classifier_gives_the_same_probabilities(rows, fitted, wareho
     assert_same_rows(reloaded.with_probability(rows, "p"), fitted[name].with_probability(rows, "p"))
 
 
-def derivatives(table, margins):
-    chance = 1 / (1 + np.exp(-margins))
-    return (table["_weight"] * (chance - table.label)).to_numpy(), (table["_weight"] * chance * (1 - chance)).to_numpy()
-
-
-def test_boosted_stumps_equal_a_search_through_every_split(training, fitted):
-    table = fitted["stumps"].with_probability(training.rows, "p").toPandas()
-    filled = table.fillna({"x": table.x.median(), "colour": table.colour.mode()[0]})
-    sides = [filled[name] <= value for name in ("x", "noise") for value in filled[name].unique()]
-    sides += [filled.colour == colour for colour in filled.colour.unique()]
-    margins = np.zeros(len(table))
-    for _ in range(12):
-        slope, curvature = derivatives(table, margins)
-        gains = [sum(slope[part].sum() ** 2 / (curvature[part].sum() + 1) for part in (side, ~side)) for side in sides]
-        for leaf in (sides[np.argmax(gains)], ~sides[np.argmax(gains)]):
-            margins[leaf] -= 0.5 * slope[leaf].sum() / (curvature[leaf].sum() + 1)
-    assert table.p.to_numpy() == pytest.approx(1 / (1 + np.exp(-margins)))
-
-
-def test_every_leaf_is_the_newton_step_after_all_earlier_trees(training, fitted):
-    model = fitted["deep"]
-    table = training.rows.selectExpr("label", "_weight", f"{model.encoder.as_array} AS encoded").toPandas()
-    codes, margins = bin_codes(np.stack(table.encoded), model.cuts), np.zeros(len(table))
-    assert model.splits.shape == (10, 7)
-    for splits, leaves in zip(model.splits, model.leaves, strict=True):
-        leaf = nodes_reached(codes, bins_of(model.encoder, model.cuts), splits)
-        slope, curvature = (np.bincount(leaf, values, 8) for values in derivatives(table, margins))
-        assert leaves == pytest.approx(-0.3 * slope / (curvature + 2), abs=1e-9)
-        assert curvature[curvature > 0].min() >= 3
-        margins += leaves[leaf]
-
-
-def test_fits_do_not_depend_on_partitions_or_on_their_cache_surviving(spark, rows, training, fitted, monkeypatch):
-    grow = boosting._grow
-
-    def lose_the_cache_and_grow(*arguments):
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
-        grow(*arguments)
-
-    monkeypatch.setattr(boosting, "_grow", lose_the_cache_and_grow)
-    monkeypatch.setattr(training_set, "MOST_ROWS_PER_TASK", 70)
-    monkeypatch.setattr(training_set, "_SUMS_PER_MERGE", 3)
-    assert training.tasks() == 9
-    other_set = TrainingSet.of(rows.where("id >= 840"), FEATURES)
-    _, (sampled, deep) = boost([other_set, training], [LEARNERS["sampled"], LEARNERS["deep"]])
-    assert sampled.leaves == pytest.approx(fitted["sampled"].leaves, abs=1e-9)
-    assert deep.leaves == pytest.approx(fitted["deep"].leaves, abs=1e-9)
-    assert Logistic().fit(training).importance() == pytest.approx(fitted["linear"].importance(), abs=1e-6)
-
-
-def test_a_model_too_wide_for_newton_steps_reaches_the_same_optimum(training, fitted, monkeypatch):
-    monkeypatch.setattr(logistic, "MOST_NEWTON_INPUTS", 1)
-    assert Logistic().fit(training).importance() == pytest.approx(fitted["linear"].importance(), abs=1e-3)
-
-
-def test_the_forest_has_all_of_its_trees(fitted):
-    assert sum(grove.getNumTrees for grove in fitted["forest"].groves) == 81
+def test_trees_depend_on_the_seed_but_not_on_the_cores_or_the_layout(rows, monkeypatch):
+    def importances(cores, seed):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        models = fit_all(rows.repartition(cores), FEATURES, RANDOMISED, FitSettings(seed=seed))
+        return [model.importance() for model in models.values()]
+
+    monkeypatch.setattr(training_set, "ROWS_PER_TASK", 400)
+    for one_core, four_cores, reseeded in zip(importances(1, 42), importances(4, 42), importances(4, 7), strict=True):
+        assert one_core == pytest.approx(four_cores) != reseeded
+
+
+def test_a_fit_takes_a_bounded_sample_of_each_class(rows):
+    churned = rows.where("label = 1").count()
+    sampled = TrainingSet.of(rows, FEATURES, FitSettings(max_rows=100)).vectors.toPandas()
+    assert (len(sampled), sampled["_label"].sum()) == (100, round(churned / 9))
+    assert list(sampled.groupby("_label")["_weight"].sum()) == pytest.approx([50, 50])
+    assert sampled.equals(TrainingSet.of(rows.repartition(3), FEATURES, FitSettings(max_rows=100)).vectors.toPandas())
+    assert sample_sizes({0: 10**9, 1: 3}, 100) == {0: 99, 1: 1}
+
+
+def test_forests_grow_one_at_a_time(rows, monkeypatch):
+    growing, grown = threading.Lock(), []
+
+    def grow(*_):
+        assert growing.acquire(blocking=False)
+        time.sleep(0.02)
+        growing.release()
+
+    monkeypatch.setattr(Forest, "fit", grow)
+    forests = dict.fromkeys("ab", LEARNERS["forest"])
+    fit_candidates([TrainingSet.of(rows, FEATURES)] * 3, forests, lambda *fit: grown.append(fit))
+    assert len(grown) == 6
+
+
+def test_the_model_matrix_takes_any_number_of_categories(spark):
+    learned = spark.range(MAX_CATEGORIES + 10).selectExpr("id", "double(id % 2) AS x", "string(id) AS colour")
+    rows = spark.sql("VALUES (1, 1D, '100005'), (2, NULL, 'unseen') AS rows(id, x, colour)")
+    matrix = long_form(learned, rows, FeatureSet(("x",), ("colour",), label="label", key="id"))
+    assert sorted(matrix.collect()) == [
+        (1, "colour", "100005", 1), (1, "x", None, pytest.approx(1)), (2, "colour", "unseen", 0), (2, "x", None, 0)
+    ]
 
 
 def test_training_on_infinite_values_fails_clearly(rows):

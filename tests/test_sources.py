@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from holdfast.sources import exports, files, scratch
+from holdfast.sources import files, scratch
 from holdfast.sources.datasets import Dataset
 from holdfast.sources.exports import read_csv, read_requests, write_csv
 from holdfast.sources.tables import collect_at_most, small_table
@@ -29,15 +29,26 @@ def test_an_export_without_row_ids_is_numbered_in_file_order(spark, tmp_path):
     assert sorted(rows.collect()) == [(1, "007", 3), (2, "008", None), (3, "009", None)]
 
 
-@pytest.mark.parametrize(("text", "is_split"), [("a, b", True), ("a\nb", False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, text, is_split):
-    monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 1000)
-    (tmp_path / "large.csv").write_text("line,text\n" + "".join(f'{line},"{text}"\n' for line in range(1, 301)))
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_stray_quotes_and_quoted_line_breaks_are_read_alike_in_a_file_of_many_splits(spark, tmp_path, line_end):
+    lines = ["row_id,left,middle,right", *(f'{line},5" disk,"a\nb",7" tab' for line in range(300))]
+    (tmp_path / "large.csv").write_text(line_end.join(lines), newline="")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        tasks = read_csv(spark, str(tmp_path), "line int").rdd.getNumPartitions()
-        rows = read_csv(spark, str(tmp_path), "row_id bigint, line int, text string").collect()
-    assert (tasks > 1) == is_split
-    assert sorted(rows) == [(line, line, text) for line in range(1, 301)]
+        rows = read_csv(spark, str(tmp_path), "row_id bigint, left string, middle string, right string").collect()
+    assert sorted(rows) == [(line, '5" disk', "a\nb", '7" tab') for line in range(300)]
+
+
+def test_a_quoted_line_break_in_a_file_with_windows_line_ends_is_a_line_feed(spark, tmp_path):
+    (tmp_path / "windows.csv").write_bytes(b'row_id,text\r\n1,"a\r\nb"\r\n2,c\r\n')
+    assert column(read_csv(spark, str(tmp_path), "row_id bigint, text string"), "text") == ["a\nb", "c"]
+
+
+def test_a_file_that_is_declared_single_line_is_split(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("line,text\n" + "".join(f'{line},"a, b"\n' for line in range(1, 301)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        tasks = read_csv(spark, str(tmp_path), "line int", single_line=True).rdd.getNumPartitions()
+        rows = read_csv(spark, str(tmp_path), "row_id bigint, line int, text string", single_line=True).collect()
+    assert tasks > 1 and sorted(rows) == [(line, line, "a, b") for line in range(1, 301)]
 
 
 def test_a_missing_export_or_column_is_named(spark, tmp_path):
@@ -110,6 +121,17 @@ def test_upserts_replace_rows_and_leave_a_large_base_alone(spark, warehouse):
     assert base_files < files and len(files - base_files) < 5
 
 
+def test_the_twentieth_upsert_asks_the_file_system_no_more_than_the_second(spark, warehouse, monkeypatch):
+    table, locate, calls = UpsertTable(warehouse, "t", newest_per_key("id"), partition="id"), files._locate, []
+    monkeypatch.setattr(files, "_locate", lambda *arguments: calls[-1].append(arguments) or locate(*arguments))
+    for turn in range(20):
+        calls.append([])
+        table.upsert(spark.range(turn, turn + 1, numPartitions=1))
+        opened = table.read(lambda partition: partition == "1").inputFiles()
+    assert len(calls[-1]) == len(calls[1]) and len(opened) == 1
+    assert column(table.read(), "id", "id") == list(range(20))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
