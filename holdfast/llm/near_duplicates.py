@@ -98,5 +98,5 @@ def _classes(documents: DataFrame, settings: NearDuplicateSettings) -> DataFrame
             settings.block_bytes,
         )
         members = signed.join(copies, "node", "left").selectExpr("node AS doc_id", "coalesce(first, node) AS node")
-        classes = members.join(groups, "node", "left").selectExpr("doc_id", "coalesce(root, node) AS class_id")
+        classes = salted_join(members, groups, ["node"], "doc_id").selectExpr("doc_id", "nvl(root, node) AS class_id")
         return materialize(classes).selectExpr("*", "doc_id = class_id AS kept")
