@@ -1,6 +1,6 @@
 """Working on many texts at once inside a task: ragged numpy arrays, Arrow buffers and 64-bit hashes."""
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -8,6 +8,8 @@ import pyarrow as pa
 
 # Text bytes that are processed together. Their temporary arrays are some tens of times as large.
 CHUNK_BYTES = 1 << 19
+# A remembered word counts as its characters and a few more, so a generation holds some 400,000 usual words.
+_CHARACTERS_PER_GENERATION, _CHARACTERS_PER_ENTRY = 10_000_000, 15
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -117,20 +119,20 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 class Memo:
-    """A function of many keys that remembers its results for recent keys, in two generations of bounded size."""
+    """A function of many words that remembers its results for recent ones, in two generations of bounded size."""
 
-    def __init__(self, compute: Callable[[list], Iterable], generation: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable], generation: int = _CHARACTERS_PER_GENERATION):
         self._compute, self._generation = compute, generation
-        self._recent: dict = {}
-        self._older: dict = {}
+        self._recent, self._older, self._held = {}, {}, 0
 
-    def __call__(self, keys: Sequence[Hashable]) -> list:
-        if len(self._recent) > self._generation:
-            self._recent, self._older = {}, self._recent
+    def __call__(self, words: Sequence[str]) -> list:
+        if self._held > self._generation:
+            self._recent, self._older, self._held = {}, self._recent, 0
         recent, older = self._recent, self._older
-        missing = [key for key in keys if key not in recent]
-        unknown = [key for key in missing if key not in older]
-        recent.update((key, older.pop(key)) for key in missing if key in older)
+        missing = [word for word in words if word not in recent]
+        unknown = [word for word in missing if word not in older]
+        recent.update((word, older.pop(word)) for word in missing if word in older)
         if unknown:
             recent.update(zip(unknown, self._compute(unknown), strict=True))
-        return list(map(recent.__getitem__, keys))
+        self._held += sum(map(len, missing)) + _CHARACTERS_PER_ENTRY * len(missing)
+        return list(map(recent.__getitem__, words))

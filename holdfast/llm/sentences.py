@@ -8,8 +8,8 @@ import pyarrow as pa
 from holdfast.llm.arrays import as_binary, as_lists, changes, offsets_of, ranges, run_offsets
 from holdfast.llm.terms import SPACE, words
 
-# A longer sentence is cut into several.
-MOST_WORDS = 16
+# A longer sentence or word is cut into several.
+MOST_WORDS, MOST_WORD_BYTES = 16, 48
 
 _CHARACTER_BYTES = np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), side="right") + 1
 _BLANK, _STOP = 1, 2
@@ -48,13 +48,22 @@ def split_sentences(texts: pa.Array) -> Sentences:
     opens_word[1:-1] = (gaps & _BLANK > 0) & ~(single[:-1] & single[1:])
     opens_sentence[1:-1] = gaps == _BLANK | _STOP
     opens_word[found.offsets] = opens_sentence[found.offsets] = True
-    (first_parts,) = opens_word.nonzero()
-    joined = as_binary(found.data[ranges(found.starts, sizes)], offsets_of(sizes)[first_parts])
-    encoded = joined.view(pa.string()).dictionary_encode()
+    letters, letters_before = found.data[ranges(found.starts, sizes)], offsets_of(sizes)
+    word_offsets = _with_long_words_cut(letters, letters_before[opens_word])
+    encoded = as_binary(letters, word_offsets).view(pa.string()).dictionary_encode()
 
-    lengths = np.diff(np.flatnonzero(opens_sentence[first_parts]))
+    lengths = np.diff(np.searchsorted(word_offsets, letters_before[opens_word & opens_sentence]))
     sentences_before = offsets_of(ranges(0, lengths) % MOST_WORDS == 0)
     pairs = np.sort(sentences_before[1:] << 32 | encoded.indices.to_numpy())
     pairs = pairs[changes(pairs)]
-    text_offsets = sentences_before[np.searchsorted(first_parts, found.offsets)]
+    text_offsets = sentences_before[np.searchsorted(word_offsets, letters_before[found.offsets])]
     return Sentences(encoded.dictionary, pairs & 0xFFFFFFFF, run_offsets(pairs >> 32), text_offsets)
+
+
+def _with_long_words_cut(letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    (long,) = (np.diff(offsets) > MOST_WORD_BYTES).nonzero()
+    counts = (offsets[long + 1] - offsets[long] - 1) // MOST_WORD_BYTES
+    cuts = np.repeat(offsets[long], counts) + ranges(1, counts) * MOST_WORD_BYTES
+    while (inside_character := letters[cuts] & 0xC0 == 0x80).any():
+        cuts -= inside_character
+    return np.insert(offsets, np.repeat(long + 1, counts), cuts)

@@ -14,7 +14,6 @@ ID_TYPE = np.dtype("<u4")
 # Text bytes that are encoded together. The more there are, the fewer of their pieces are distinct.
 ENCODING_BYTES = 2 << 20
 
-_LONGEST_REMEMBERED_PIECE = 64
 # A text that shows whether a tokenizer looks across the places where texts are cut into pieces.
 _PROBE = " It's one, two.\nThree  and\n\nfour... \n 5,000.25 e.g., ΟΔΟΣ é \u0301x 'll  y\t\nz of the in a.com "
 # First bytes of UTF-8 characters that may be white space: ASCII controls, and the blocks with Unicode's spaces.
@@ -73,10 +72,8 @@ class Encoder:
         data, text_offsets = text_bytes(texts)
         cuts = self._piece_offsets(data, text_offsets)
         pieces = as_binary(data, cuts).view(pa.string()).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        short = np.diff(text_bytes(pieces.dictionary)[1]) <= _LONGEST_REMEMBERED_PIECE
-        ids, offsets = _joined(self._remembered(distinct[short].tolist()) + self._ids(distinct[~short].tolist()))
-        places = np.where(short, short.cumsum(), short.sum() + (~short).cumsum())[pieces.indices.to_numpy()] - 1
+        ids, offsets = _joined(self._remembered(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        places = pieces.indices.to_numpy()
         lengths = np.diff(offsets)[places]
         return ids[ranges(offsets[places], lengths)], offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
 

@@ -47,9 +47,9 @@ def test_chunks_hold_whole_texts_and_a_long_text_stands_alone():
 
 def test_a_memo_computes_recent_keys_once_and_forgets_old_ones():
     computed = []
-    memo = Memo(lambda keys: computed.extend(keys) or [-key for key in keys], generation=1)
-    assert [memo(keys) for keys in ([1, 2], [1, 3], [1, 4], [1, 2])] == [[-1, -2], [-1, -3], [-1, -4], [-1, -2]]
-    assert computed == [1, 2, 3, 4, 2]
+    memo = Memo(lambda keys: computed.extend(keys) or map(str.upper, keys), generation=1)
+    assert ["".join(memo(list(keys))) for keys in ("ab", "ac", "ad", "ab")] == ["AB", "AC", "AD", "AB"]
+    assert computed == list("abcdb")
 
 
 def test_rows_that_share_an_id_are_one_document(spark):

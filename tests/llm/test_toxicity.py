@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm.sentences import MOST_WORDS, split_sentences
+from holdfast.llm.sentences import MOST_WORD_BYTES, MOST_WORDS, split_sentences
 from holdfast.llm.string_kernel import DECAY, MOST_SKIPPED, Landmarks
 from holdfast.llm.toxicity import THRESHOLD, drop_toxic, with_toxicity
 from holdfast.llm.toxicity_training import ToxicityTraining, fit_toxicity
@@ -63,6 +63,13 @@ def test_sentences_are_split_and_disguises_undone():
     assert list(map(len, found[3])) == [MOST_WORDS, 1]
 
 
+def test_an_endless_word_is_cut_between_characters():
+    word = "a" + "".join(map(chr, range(0x4E00, 0x5000)))
+    (sentences,) = split_sentences(pa.array([word])).nested().to_pylist()
+    assert "".join(sum(sentences, [])) == word
+    assert max(len(piece.encode()) for piece in sum(sentences, [])) < MOST_WORD_BYTES + 4
+
+
 def test_insults_are_caught_in_disguise_and_clean_sentences_are_not(model):
     disguised = ["BLOCKWIT", "blockxwit", "snarrfling", "d.o.l.t.h.e.a.d", "c r u m p j a w", "dolt-head", "crump7jaw"]
     toxic = pa.array([f"{prose(n + 5000, 6)} {word} {prose(n + 6000, 6)}" for n, word in enumerate(disguised)])
