@@ -1,4 +1,8 @@
-"""Identical documents, found by combining in three stages so that no group of copies meets in one task."""
+"""Identical documents, found by combining in three stages so that no group of copies meets in one task.
+
+Each task first combines its own copies. Those that are left meet by digest and salt, and the winners of a
+digest's salts meet last. A rare digest needs only one salt, whose winner is final, so most text moves once.
+"""
 
 from collections.abc import Callable
 
@@ -11,6 +15,8 @@ from holdfast.operators.joins import salted_join
 from holdfast.sources.scratch import materialize
 
 SALTS = 64
+# A digest is salted if it has more than one part in this many of all rows. So no more than this many are.
+_MOST_SALTED = 100_000
 
 
 def sha256(text: Column) -> Column:
@@ -49,17 +55,24 @@ def _groups(
 ) -> DataFrame:
     content = normalise(F.expr("coalesce(string(text), '')")).alias("content")
     contents = documents.select(F.col("doc_id").cast("long"), content).withColumn("digest", digest(F.col("content")))
+    digests = materialize(contents.drop("content"))
+    frequent = digests.groupBy("digest").count().where(f"count > {max(digests.count() // _MOST_SALTED, 1)}")
+    salt = F.when(F.col("count").isNotNull(), F.spark_partition_id() % salts)
+    salted = contents.join(F.broadcast(frequent), "digest", "left").withColumn("salt", salt)
     # The map side of this aggregation leaves one row per text and task; its reduce side merges those of a salt.
-    salted = contents.withColumn("salt", F.spark_partition_id() % salts).groupBy("digest", "salt", "content")
-    winners = salted.agg(*named(keep_id="max(doc_id)", group_size="count(*)"))
-    combined = winners.groupBy("digest", "content").agg(*named(keep_id="max(keep_id)", group_size="sum(group_size)"))
-    members = _members(contents, materialize(combined.drop("content")))
+    winners = salted.groupBy("digest", "salt", "content").agg(
+        *named(keep_id="max(doc_id)", group_size="count(*)", has_rivals="count(salt) > 0")
+    )
+    rivals = winners.where("has_rivals").groupBy("digest", "content")
+    combined = rivals.agg(*named(keep_id="max(keep_id)", group_size="sum(group_size)")).drop("content")
+    groups = materialize(combined.union(winners.where("NOT has_rivals").select(combined.columns)))
+    members = _members(contents, digests, groups)
     return members.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest")
 
 
-def _members(contents: DataFrame, groups: DataFrame) -> DataFrame:
+def _members(contents: DataFrame, digests: DataFrame, groups: DataFrame) -> DataFrame:
     """Each document with its group. A digest that the stages found with one text only names that group."""
-    candidates = salted_join(materialize(contents.drop("content")), groups, ["digest"], "doc_id", "inner")
+    candidates = salted_join(digests, groups, ["digest"], "doc_id", "inner")
     collisions = groups.groupBy("digest").count().where("count > 1").select("digest")
     if not collisions.count():
         return candidates
