@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
-from holdfast.llm.arrays import CHUNK_BYTES, GOLDEN, mix, run_offsets, stretches, text_bytes
+from holdfast.llm.arrays import CHUNK_BYTES, GOLDEN, mix, run_offsets, span_hashes, stretches, text_bytes
 from holdfast.llm.components import connected_components
 from holdfast.llm.corpus import map_batches
 from holdfast.llm.parcels import Keyed, shared_keys
@@ -25,6 +25,9 @@ from holdfast.operators.ordering import top_per_group
 from holdfast.sources.scratch import Materializer
 
 BLOCK_BYTES = 4 << 20
+# A member's sketch travels with its keys, in one number with the kilobytes of its text.
+SKETCH_BYTES = 6
+_SIZE_BITS = 64 - 8 * SKETCH_BYTES
 # A short text counts as this long, which bounds the members of a block as well as its bytes.
 _LEAST_BYTES = 8 << 10
 # With two blocks per member, the blocks of a family overlap and its classes merge.
@@ -47,14 +50,24 @@ def similar_groups(
     compare: Callable[[pa.Array], Comparison],
     stage: Materializer,
     block_bytes: int = BLOCK_BYTES,
+    sketch_radius: int | None = None,
 ) -> DataFrame:
     """The components, as ``node`` and ``root``, of the links between similar texts that agree in a band.
 
     ``signed`` is a stored table of distinct ``node``, with the ``size`` of its text and a binary ``signature``
-    of ``bands`` equally long parts, of 1, 2, 4 or 8 bytes. ``with_texts`` adds the ``text`` to rows with a node.
+    of ``bands`` equally long parts. ``with_texts`` adds the ``text`` to rows with a node.
+
+    Where bands are short enough to agree by chance, a ``sketch_radius`` spares fetching the texts of strangers.
+    It promises that the ``sketch`` numbers of similar texts, of ``SKETCH_BYTES`` each, differ in no more bits.
     """
-    shared = shared_keys(signed, lambda batch: [_band_keys(batch, bands)], bands * signed.count())
-    members = stage(shared.selectExpr("key AS bucket", "node", f"greatest(note, {_LEAST_BYTES}) AS size"))
+
+    def alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((left ^ right).view(np.uint64) >> _SIZE_BITS) <= sketch_radius
+
+    screen = None if sketch_radius is None else alike
+    shared = shared_keys(signed, lambda batch: [_band_keys(batch, bands)], bands * signed.count(), screen)
+    size = f"greatest(1024 * pmod(note, {1 << _SIZE_BITS}), {_LEAST_BYTES}) AS size"
+    members = stage(shared.selectExpr("key AS bucket", "node", size))
     sizes = members.groupBy("bucket").agg(*named(held="count(*)", blocks=f"ceil(sum(size) / {block_bytes})"))
     crowds = stage(sizes.where("blocks > 1"))
 
@@ -75,9 +88,13 @@ def similar_groups(
 
 def _band_keys(signed: pa.RecordBatch, bands: int) -> Keyed:
     data, offsets = text_bytes(signed["signature"])
-    values = data.view(f"<u{offsets[1] // bands}").reshape(-1, bands).astype(np.uint64)
+    width = offsets[1] // bands
+    values = span_hashes(data, slice(0, len(data), width), slice(width, None, width)).reshape(-1, bands)
     keys = mix(mix(values) + np.arange(bands, dtype=np.uint64) * GOLDEN)
-    return keys.ravel(), *(np.repeat(signed[name].to_numpy().astype(np.int64), bands) for name in ("node", "size"))
+    notes = np.minimum(signed["size"].to_numpy().astype(np.int64) // 1024, (1 << _SIZE_BITS) - 1)
+    if "sketch" in signed.column_names:
+        notes |= signed["sketch"].to_numpy() << _SIZE_BITS
+    return keys.ravel(), np.repeat(signed["node"].to_numpy(), bands), np.repeat(notes, bands)
 
 
 def _home_blocks(crowded: DataFrame) -> DataFrame:

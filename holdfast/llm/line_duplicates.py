@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import named
 from holdfast.llm.arrays import as_binary, chunks, mix, offsets_of, owners, ranges, span_hashes
-from holdfast.llm.buckets import BLOCK_BYTES, similar_groups
+from holdfast.llm.buckets import BLOCK_BYTES, SKETCH_BYTES, similar_groups
 from holdfast.llm.corpus import TEXT, broadcast_if_small, by_id, identified, map_batches
 from holdfast.llm.edit_distance import within_edit_distance
 from holdfast.llm.simhash import text_fingerprints
@@ -21,7 +21,7 @@ from holdfast.operators.joins import salted_join
 from holdfast.sources.scratch import Materializer, staging
 
 _LINES = r"split(text, '\n')"
-_OCCURRENCES = "doc_id long, line long, node long, size long, signature binary"
+_OCCURRENCES = "doc_id long, line long, node long, size long, signature binary, sketch long"
 
 
 @dataclass(frozen=True)
@@ -29,14 +29,17 @@ class LineSettings:
     """Lines are linked if their fingerprints share a block and lie within ``radius``, and they reach ``similarity``.
 
     By the pigeonhole principle, fingerprints that differ in fewer bits than there are ``blocks`` always share
-    one, and most do up to twice that distance. A block has 8, 16, 32 or 64 bits. Narrower blocks find more
-    edits of short lines, but must keep more values than the corpus has lines, or unrelated lines meet in them.
+    one, and most do up to twice that distance. In a large corpus unrelated lines share blocks too. So a
+    fingerprint ends in a sketch of 48 more bits, which must lie within ``sketch_radius`` before any text is
+    fetched. A block has a whole number of bytes. Narrower blocks find more edits of short lines: 24 bits suit up
+    to a billion distinct lines, and every further byte 256 times as many.
     """
 
     similarity: float = 0.8
-    blocks: int = 12
-    block_bits: int = 32
-    radius: int = 80
+    blocks: int = 16
+    block_bits: int = 24
+    radius: int = 90
+    sketch_radius: int = 11
     fold_digits: bool = True
     block_bytes: int = BLOCK_BYTES
 
@@ -48,7 +51,7 @@ class LineSettings:
 
     @property
     def fingerprint_bytes(self) -> int:
-        return self.blocks * self.block_bits // 8
+        return self.blocks * self.block_bits // 8 + SKETCH_BYTES
 
 
 class _LineComparison:
@@ -62,7 +65,8 @@ class _LineComparison:
 
     def plausible(self, tile: slice) -> np.ndarray:
         signs = np.unpackbits(self._fingerprints[tile], axis=1).astype(np.float32) * 2 - 1
-        return signs @ signs.T >= signs.shape[1] - 2 * self._settings.radius
+        whole, sketch = ((part.shape[1] - part @ part.T) / 2 for part in (signs, signs[:, -8 * SKETCH_BYTES :]))
+        return (whole <= self._settings.radius) & (sketch <= self._settings.sketch_radius)
 
     def similar(self, left: int, right: int) -> bool:
         one, other = self._lines[left], self._lines[right]
@@ -78,13 +82,15 @@ def _occurrences(settings: LineSettings, batches: Iterator[pa.RecordBatch]) -> I
         (worded,) = np.diff(terms.offsets).nonzero()
         offsets, document = np.append(terms.offsets[worded], len(terms.hashes)), owners(first_lines)[worded]
         fingerprints = text_fingerprints(replace(terms, offsets=offsets).counted(), settings.fingerprint_bytes)
+        blocks, sketches = np.hsplit(fingerprints, [-SKETCH_BYTES])
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"].take(document),
                 "line": worded - first_lines[document],
                 "node": mix(span_hashes(terms.hashes, offsets[:-1], offsets[1:])).view(np.int64),
                 "size": pc.binary_length(lines.flatten()).take(worded).cast(pa.int64()),
-                "signature": as_binary(fingerprints, np.arange(len(offsets)) * settings.fingerprint_bytes),
+                "signature": as_binary(blocks, np.arange(len(offsets)) * blocks.shape[1]),
+                "sketch": sketches @ 256 ** np.arange(SKETCH_BYTES),
             }
         )
 
@@ -134,8 +140,10 @@ def _later_occurrences(texts: DataFrame, settings: LineSettings, stage: Material
         lines = split.selectExpr("inline(transform(wanted, it -> struct(it.node AS node, lines[it.line] AS text)))")
         return tiles.join(lines, "node")
 
-    signed, compare = originals.select("node", "size", "signature"), partial(_LineComparison, settings)
-    groups = similar_groups(signed, settings.blocks, with_lines, compare, stage, settings.block_bytes)
+    signed, compare = originals.drop("doc_id", "line"), partial(_LineComparison, settings)
+    groups = similar_groups(
+        signed, settings.blocks, with_lines, compare, stage, settings.block_bytes, settings.sketch_radius
+    )
     members = stage(groups.union(groups.select("root", "root").distinct()).join(homes, "node"))
     firsts = members.groupBy("root").agg(*named(first="min(struct(doc_id, line))"))
     variants = salted_join(members, firsts, ["root"], "node", "inner").where("struct(doc_id, line) != first")

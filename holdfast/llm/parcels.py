@@ -7,13 +7,14 @@ Spark shuffles, stores and recovers these parcels like any other rows.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.llm.arrays import mix, run_offsets
+from holdfast.llm.arrays import mix, ranges, run_offsets
 from holdfast.llm.corpus import map_batches
 from holdfast.session import shuffle_partitions
 
@@ -21,8 +22,12 @@ from holdfast.session import shuffle_partitions
 Routed = tuple[np.ndarray, np.ndarray]
 # Keys, each with the node that has it and a number that is handed through.
 Keyed = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Which pairs of such numbers go together.
+Alike = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 KEYS_PER_SLICE = 1_000_000
+# More occurrences of a key than this are no coincidence, and are all kept without being compared.
+_MOST_COMPARED = 512
 # An entry stands for ``count`` occurrences of its key. One with a count of 0 is counted by another entry.
 _ENTRY = np.dtype([("key", "u8"), ("node", "i8"), ("note", "i8"), ("count", "u4")])
 
@@ -60,16 +65,20 @@ def exchange(
     return map_batches(rows, pack, "slice long, parcel binary").groupBy("slice").applyInArrow(unpack, schema)
 
 
-def shared_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterable[Keyed]], expected: float) -> DataFrame:
+def shared_keys(
+    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterable[Keyed]], expected: float, alike: Alike | None = None
+) -> DataFrame:
     """Of about ``expected`` occurrences of hash keys, those whose ``key`` occurs more than once.
 
     Each comes with its ``node`` and ``note``. At least one occurrence of each key has the ``total`` number
     of them, and the others have 0. A batch sends one entry per key to that key's slice and spreads its
     other occurrences, which are shared for sure, over all slices. So no slice swells with a frequent key.
+
+    Short keys also meet by chance. An occurrence whose note is ``alike`` to no other of its key may be left out.
     """
     slices = slices_for(rows.sparkSession, expected, KEYS_PER_SLICE)
-    schema = "key long, node long, note long, total long"
-    return exchange(rows, lambda batch: map(_combined, keys_of(batch)), _shared, _ENTRY, slices, schema)
+    receive, schema = partial(_shared, alike), "key long, node long, note long, total long"
+    return exchange(rows, lambda batch: map(_combined, keys_of(batch)), receive, _ENTRY, slices, schema)
 
 
 def _combined(keyed: Keyed) -> Routed:
@@ -81,10 +90,25 @@ def _combined(keyed: Keyed) -> Routed:
     return entries, np.where(entries["count"] > 0, keys, mix((nodes + notes).view(np.uint64)))
 
 
-def _shared(entries: np.ndarray) -> pa.Table:
+def _shared(alike: Alike | None, entries: np.ndarray) -> pa.Table:
     entries = entries.take(np.argsort(entries["key"]))
-    runs, counted = run_offsets(entries["key"]), entries["count"] > 0
-    totals = np.repeat(np.add.reduceat(entries["count"], runs[:-1], dtype=np.int64), np.diff(runs)) * counted
+    runs = run_offsets(entries["key"])
+    held, present = np.add.reduceat(entries["count"], runs[:-1], dtype=np.int64), np.diff(runs)
+    totals = np.repeat(held, present) * (entries["count"] > 0)
     shared = totals != 1
+    if alike:
+        all_here = (held == present) & (present > 1) & (present <= _MOST_COMPARED)
+        shared[_without_partner(entries["note"], runs[:-1][all_here], present[all_here], alike)] = False
     columns = {name: entries[name][shared].view(np.int64) for name in ("key", "node", "note")}
     return pa.table({**columns, "total": totals[shared]})
+
+
+def _without_partner(notes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, alike: Alike) -> np.ndarray:
+    """The places in some runs whose note is alike to no other of their run."""
+    places, partnered = ranges(starts, lengths), np.zeros(len(notes), bool)
+    left, ends = places, np.repeat(starts + lengths, lengths)
+    for gap in range(1, lengths.max(initial=0)):
+        left, ends = left[left + gap < ends], ends[left + gap < ends]
+        near = left[alike(notes[left], notes[left + gap])]
+        partnered[near] = partnered[near + gap] = True
+    return places[~partnered[places]]

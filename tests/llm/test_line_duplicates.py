@@ -54,8 +54,9 @@ def expected_removals(texts: dict, chosen: LineSettings) -> set[tuple[int, int]]
     bits = dict(zip(forms, np.unpackbits(fingerprints, axis=1), strict=True))
 
     def linked(left, right):
-        differences = (bits[left] != bits[right]).reshape(chosen.blocks, -1).sum(axis=1)
-        near = differences.min() == 0 and differences.sum() <= chosen.radius
+        in_blocks, in_sketch = np.split(bits[left] != bits[right], [chosen.blocks * chosen.block_bits])
+        near = in_sketch.sum() <= chosen.sketch_radius and in_blocks.sum() + in_sketch.sum() <= chosen.radius
+        near &= not in_blocks.reshape(chosen.blocks, -1).any(axis=1).all()
         return near and 5 * edit_distance(forms[left], forms[right]) <= max(len(forms[left]), len(forms[right]))
 
     roots = components(forms, (pair for pair in combinations(forms, 2) if linked(*pair)))
