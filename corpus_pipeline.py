@@ -1,4 +1,9 @@
-"""From raw documents to packed training sequences, in five stages that each work on all that the one before kept."""
+"""From raw documents to packed training sequences, in five stages that each work on all that the one before kept.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <folder of tables> <output folder>
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,6 +12,7 @@ from holdfast.llm.exact_duplicates import drop_exact_duplicates
 from holdfast.llm.near_duplicates import drop_near_duplicates
 from holdfast.llm.queries import read_corpus_table, toxicity_model, training_sequences
 from holdfast.llm.toxicity import drop_toxic
+from holdfast.session import build_session
 from holdfast.sources.scratch import materialize
 
 
@@ -52,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         rows = materialize(stage(spark, rows, sf_dir))
     return last(spark, rows, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    given = parser.parse_args()
+    run(build_session(), given.tables).write.parquet(given.output)
