@@ -14,6 +14,7 @@ from holdfast.models.learners import LOGISTIC_REGRESSION, TELECOM_CANDIDATES
 from holdfast.models.queries import adopted_registry, stored_model, validated_champion
 from holdfast.models.registry import ModelRegistry
 from holdfast.plans import dashboard, exploration, ingest, insights, monitoring, nightly, scoring, subscribers, training
+from holdfast.plans.stages import run_stages
 from holdfast.product.queries import cleaned_tables, customer_accounts, customer_features
 from holdfast.reports.portfolio import observed_outcomes
 from holdfast.scoring.explanations import with_saved_factors
@@ -160,14 +161,14 @@ def nightly_retention_cycle(spark: SparkSession, folder: str, warehouse: Warehou
     files = [read_spread(spark, folder, name) for name in ("telecom_train", "telecom_holdout")]
     logs = [read_table(spark, folder, name) for name in ("prediction_logs", "retention_actions")]
     scores = read_table(spark, folder, "validation_scores")
-    concurrently(
-        spark,
+    loads = (
         lambda: customer_feature_store(spark, folder, warehouse),
         lambda: subscribers.prepare_subscribers(warehouse, *files),
         lambda: [ModelRegistry(warehouse).deploy(stored_model(spark, folder, source)) for source in MODEL_SOURCES],
         lambda: subscribers.import_validation_predictions(warehouse, IMPORTED_VERSION, scores, LOGISTIC_REGRESSION),
         lambda: ScoringLog(warehouse).adopt(*logs),
     )
+    run_stages(warehouse, f"inputs-{DEFAULT_BATCH}", {"loading": lambda: concurrently(spark, *loads)})
     return nightly.run_night(warehouse, DEFAULT_BATCH, DEFAULT_SUBSCRIBER_BATCH)
 
 

@@ -124,6 +124,7 @@ def test_top_decile_cuts_a_tie_by_id(shuffling, scored):
 @pytest.mark.parametrize("rows_per_slice", [70, 10_000])
 def test_blend_precision_equals_brute_force_however_it_is_sliced(shuffling, scored, monkeypatch, rows_per_slice):
     monkeypatch.setattr(blends, "ROWS_PER_SLICE", rows_per_slice)
+    monkeypatch.setattr(blends, "SCORES_PER_WAVE", 50 * rows_per_slice)
     labels, first = scored
     second = first[::-1]
     rows = small_table(shuffling, zip(labels, first, second, strict=True), "label int, a double, b double")
