@@ -1,15 +1,16 @@
 """Working on many texts at once inside a task: ragged numpy arrays, Arrow buffers and 64-bit hashes."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Text bytes that are processed together. Their temporary arrays are some tens of times as large.
 CHUNK_BYTES = 1 << 19
-# A remembered word counts as its characters and a few more, so a generation holds some 400,000 usual words.
-_CHARACTERS_PER_GENERATION, _CHARACTERS_PER_ENTRY = 10_000_000, 15
+# Enough for about a million words with their results.
+_MEMO_BYTES = 32 << 20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -119,20 +120,18 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 class Memo:
-    """A function of many words that remembers its results for recent ones, in two generations of bounded size."""
-
-    def __init__(self, compute: Callable[[list[str]], Iterable], generation: int = _CHARACTERS_PER_GENERATION):
-        self._compute, self._generation = compute, generation
-        self._recent, self._older, self._held = {}, {}, 0
-
-    def __call__(self, words: Sequence[str]) -> list:
-        if self._held > self._generation:
-            self._recent, self._older, self._held = {}, self._recent, 0
-        recent, older = self._recent, self._older
-        missing = [word for word in words if word not in recent]
-        unknown = [word for word in missing if word not in older]
-        recent.update((word, older.pop(word)) for word in missing if word in older)
-        if unknown:
-            recent.update(zip(unknown, self._compute(unknown), strict=True))
-        self._held += sum(map(len, missing)) + _CHARACTERS_PER_ENTRY * len(missing)
-        return list(map(recent.__getitem__, words))
+    """A function of many distinct words that remembers its latest results, in Arrow arrays of a bounded size."""
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], result_type: pa.DataType, size: int = _MEMO_BYTES):
+        self._compute, self._size = compute, size
+        self._known = pa.record_batch([[], []], pa.schema({"word": pa.string(), "result": result_type}))
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        asked = pc.is_in(self._known["word"], words)
+        answers = self._known.filter(asked)
+        if len(new := words.filter(pc.invert(pc.is_in(words, answers["word"])))):
+            results = self._compute(new.to_numpy(zero_copy_only=False).tolist())
+            answers = pa.concat_batches([answers, pa.record_batch([new, results], answers.schema)])
+        latest_first = pa.concat_batches([answers, self._known.filter(pc.invert(asked))])
+        self._known = latest_first[: len(latest_first) * self._size // max(latest_first.nbytes, self._size)]
+        return answers["result"].take(pc.index_in(words, answers["word"]))

@@ -1,7 +1,11 @@
 """Token ids of whole texts from a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from functools import lru_cache
+import re
+import struct
+from collections.abc import Iterator
+from functools import lru_cache, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +16,14 @@ from holdfast.llm.arrays import Memo, as_binary, offsets_of, ranges, text_bytes
 # Token ids in tables: binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 # Text bytes that are encoded together. The more there are, the fewer of their pieces are distinct.
-ENCODING_BYTES = 2 << 20
+ENCODING_BYTES = 4 << 20
 
 # A text that shows whether a tokenizer looks across the places where texts are cut into pieces.
-_PROBE = " It's one, two.\nThree  and\n\nfour... \n 5,000.25 e.g., ΟΔΟΣ é \u0301x 'll  y\t\nz of the in a.com "
+_PROBE = " It's one, two.\nThree  and\n\nfour... \n 5,000.25 e.g., ΟΔΟΣ é \u0301x 'll  y\t\nz of the McÉß in a.com "
 # First bytes of UTF-8 characters that may be white space: ASCII controls, and the blocks with Unicode's spaces.
 _MAYBE_BLANK = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_END_OF_LATIN = 0x250
+_TEXTS_PER_CALL = 256
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -29,7 +35,8 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times as fast.
 
     Most tokenizers split at white space and punctuation before they merge. For those, texts are cut at
-    such places and the library encodes each distinct piece once. Other tokenizers get whole texts.
+    such places and the library encodes each distinct piece once. A piece that is a plain word goes straight
+    to the library's model, spelled as its normaliser and pre-tokenizer would. Other tokenizers get whole texts.
     """
 
     def __init__(self, path: str):
@@ -37,12 +44,16 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered = Memo(self._ids)
+        self._remembered = Memo(self._piece_ids, pa.binary())
         added = self._tokenizer.get_added_tokens_decoder().values()
+        self._spelling = self._letter_spelling()
+        letters = "".join(map(chr, self._spelling)).replace(" ", "")
+        self._plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
         self._starts_word = np.ones(256, bool)
         self._starts_word[_MAYBE_BLANK + [token.content.encode()[0] for token in added]] = False
         probe = pa.array([_PROBE])
         self._cuts = not any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added)
+        self._cuts &= not any(self._plain_word(token.content) for token in added)
         self._cuts &= self._in_pieces(probe)[0].tobytes() == self._ids([_PROBE])[0]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,12 +61,34 @@ class Encoder:
         if self._cuts:
             ids, offsets = self._in_pieces(texts)
         else:
-            ids, offsets = _joined(self._ids(texts.fill_null("").to_pylist()))
+            ids, offsets = _joined(pa.array(self._ids(texts.fill_null("").to_pylist()), pa.binary()))
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [_packed(encoding.ids) for some in batched(texts, _TEXTS_PER_CALL) for encoding in encode(some)]
+
+    def _letter_spelling(self) -> dict[int, str]:
+        """How the model sees a leading space, and each Latin letter that does not split a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelled(text: str) -> str | None:
+            parts = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
+            return parts[0][0] if len(parts) == 1 else None
+
+        if not splitter or spelled("a") != "a" or not spelled(" a"):
+            return {}
+        words = {code: spelled(f"a{chr(code)}a") for code in range(_END_OF_LATIN) if chr(code).isalpha()}
+        return {ord(" "): spelled(" a")[:-1]} | {code: word[1:-1] for code, word in words.items() if word}
+
+    def _piece_ids(self, pieces: list[str]) -> Iterator[bytes]:
+        tokenize, plain = self._tokenizer.model.tokenize, list(map(self._plain_word, pieces))
+        others = iter(self._ids([piece for piece, is_plain in zip(pieces, plain, strict=True) if not is_plain]))
+        for piece, is_plain in zip(pieces, plain, strict=True):
+            if is_plain:
+                yield _packed([token.id for token in tokenize(piece.translate(self._spelling))])
+            else:
+                yield next(others)
 
     def _piece_offsets(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Cut before the last blank ahead of a word, and between an ASCII letter and a comma or full stop."""
@@ -72,15 +105,19 @@ class Encoder:
         data, text_offsets = text_bytes(texts)
         cuts = self._piece_offsets(data, text_offsets)
         pieces = as_binary(data, cuts).view(pa.string()).dictionary_encode()
-        ids, offsets = _joined(self._remembered(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        ids, offsets = _joined(self._remembered(pieces.dictionary))
         places = pieces.indices.to_numpy()
         lengths = np.diff(offsets)[places]
         return ids[ranges(offsets[places], lengths)], offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
 
 
-def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    return np.frombuffer(b"".join(encoded), ID_TYPE), offsets_of(sizes // ID_TYPE.itemsize)
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _joined(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = text_bytes(encoded)
+    return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
 
 @lru_cache(maxsize=1)

@@ -41,7 +41,7 @@ class SentenceMachine:
         No margin counts as more than 1, the edge of the toxic class.
         """
         sentences = split_sentences(texts)
-        words = np.array(_word_margins(self)(sentences.vocabulary.to_numpy(zero_copy_only=False).tolist()))
+        words = _word_margins(self)(sentences.vocabulary).to_numpy()
         margins = np.minimum(np.add.reduceat(words[sentences.members], sentences.offsets[:-1]) + self.intercept, 1)
         text, counts = owners(sentences.text_offsets), np.diff(sentences.text_offsets)
         margins, ranks = margins[np.lexsort([-margins, text])], ranges(0, counts)
@@ -57,10 +57,10 @@ class SentenceMachine:
 def _word_margins(machine: SentenceMachine) -> Memo:
     landmarks, weights = Landmarks(machine.landmarks), np.array(machine.weights)
 
-    def margins(words: Sequence[str]) -> list[float]:
-        return np.concatenate([sharpened(kernel) @ weights for kernel in landmarks.kernels(words)]).tolist()
+    def margins(words: Sequence[str]) -> np.ndarray:
+        return np.concatenate([sharpened(kernel) @ weights for kernel in landmarks.kernels(words)])
 
-    return Memo(margins)
+    return Memo(margins, pa.float64())
 
 
 @dataclass(frozen=True)

@@ -47,8 +47,9 @@ def test_chunks_hold_whole_texts_and_a_long_text_stands_alone():
 
 def test_a_memo_computes_recent_keys_once_and_forgets_old_ones():
     computed = []
-    memo = Memo(lambda keys: computed.extend(keys) or map(str.upper, keys), generation=1)
-    assert ["".join(memo(list(keys))) for keys in ("ab", "ac", "ad", "ab")] == ["AB", "AC", "AD", "AB"]
+    memo = Memo(lambda keys: computed.extend(keys) or map(str.upper, keys), pa.string(), size=25)
+    results = [memo(pa.array(list(keys), pa.string())).to_pylist() for keys in ("ab", "ca", "", "ad", "ba")]
+    assert list(map("".join, results)) == ["AB", "CA", "", "AD", "BA"]
     assert computed == list("abcdb")
 
 
@@ -81,6 +82,10 @@ def test_shared_keys_are_found_within_and_across_tasks(spark):
     assert sorted(row[:3] for row in found) == sorted((k, n, 2 * n) for n, k in enumerate(keys) if held[k] > 1)
     assert {(row.key, row.total) for row in found if row.total} == {(k, n) for k, n in held.items() if n > 1}
 
+    screened = {row.node for row in shared_keys(rows, keys_of, len(keys), lambda a, b: abs(a - b) < 200).collect()}
+    partnered = {n for n, k in enumerate(keys) if keys[max(n - 99, 0) : n + 100].count(k) > 1}
+    assert partnered <= screened < {row.node for row in found}
+
 
 def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(1).sample(range(-20, 20), 40)

@@ -40,6 +40,7 @@ def encoded(path: str, texts: list) -> list[list[int]]:
 def test_encoding_in_pieces_gives_the_ids_of_whole_texts(name):
     chance = random.Random(1)
     texts = [None, *("".join(chance.choices(FRAGMENTS, k=chance.randrange(14))) for _ in range(5000))]
+    texts += ["".join(chr(chance.choice([32, *chance.sample(range(0x250), 4)])) for _ in range(9)) for _ in range(5000)]
     assert encoded(tokenizer_path(name), texts) == library_ids(name, texts, 7)
 
 
