@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 
 # Text bytes that are processed together. Their temporary arrays are some tens of times as large.
 CHUNK_BYTES = 1 << 19
-# Enough for about a million words with their results.
-_MEMO_BYTES = 32 << 20
+# Enough for about half a million words with their results.
+_MEMO_BYTES = 16 << 20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -127,6 +127,8 @@ class Memo:
         self._known = pa.record_batch([[], []], pa.schema({"word": pa.string(), "result": result_type}))
 
     def __call__(self, words: pa.Array) -> pa.Array:
+        # Arrow would otherwise hold on to the copies that earlier calls have made.
+        pa.default_memory_pool().release_unused()
         asked = pc.is_in(self._known["word"], words)
         answers = self._known.filter(asked)
         if len(new := words.filter(pc.invert(pc.is_in(words, answers["word"])))):
