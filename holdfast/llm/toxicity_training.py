@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named, with_columns
-from holdfast.llm.arrays import as_lists, offsets_of, stretches
+from holdfast.llm import terms
+from holdfast.llm.arrays import as_lists, offsets_of, ranges, stretches
 from holdfast.llm.corpus import of_text
 from holdfast.llm.sentences import split_sentences
 from holdfast.llm.string_kernel import Landmarks
@@ -36,9 +37,10 @@ NOTHING_TOXIC = ToxicityModel(SentenceMachine((), (), -1.0), share=0.0, slope=5.
 _CUE_LETTERS = 5
 # A cue is judged as if it had this many more clean occurrences, so that a rare one proves little.
 _DOUBT = 3
-# A toxic text names its best cue, and the next best if their evidence is strong.
-_CUES_PER_TEXT, _STRONG_EVIDENCE = 3, 2 / 3
-_SHARES = (0.0, 0.06, 0.25)
+# A toxic text names its best cue, and the next best if they are strong and leave not too many times its doubt.
+_CUES_PER_TEXT, _STRONG_EVIDENCE, _TIMES_THE_DOUBT = 3, 2 / 3, 8
+_SKETCH_WORDS, _SKETCH_SHINGLES = 3, 32
+_SHARES = (0.0, 0.04, 0.12)
 _SMALLEST_EIGENVALUE = 1e-6
 _WORDS_AT_ONCE = 1 << 13
 _FITTING_TASKS = 2
@@ -70,12 +72,15 @@ def fit_toxicity(
     """Learn from the texts, sentences or whole documents, whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
     Other labels, null ids and texts without words are ignored, and an id with both labels is toxic. Unless
-    both classes are left, the model finds nothing toxic. Repeated texts count once. Other columns are ignored.
+    both classes are left, the model finds nothing toxic. Copies and near copies count once, or every word of a
+    much copied text would pass for an insult. Other columns are ignored.
     """
     spark = documents.sparkSession
     split = of_text(spark, lambda texts: split_sentences(texts).nested(), "array<array<string>>")
     with staging(spark) as stage:
-        texts = stage(_sample(documents, labels, training).withColumn("sentences", split))
+        sketch = of_text(spark, _lowest_shingles, "array<long>")
+        sample = stage(_sample(documents, labels, training).withColumns({"sentences": split, "sketch": sketch}))
+        texts = sample.join(F.broadcast(stage(_originals(sample))), ["text_id", "toxic"], "semi")
         vocabulary = texts.selectExpr("text_id", "toxic", "explode(array_distinct(flatten(sentences))) AS word")
         counts = stage(vocabulary.groupBy("word").agg(*named(in_toxic="sum(toxic)", in_all="count(*)")))
         insults = _words_with_cues(vocabulary, counts, training.toxic_landmarks, stage)
@@ -98,8 +103,21 @@ def _sample(documents: DataFrame, labels: DataFrame, training: ToxicityTraining)
     return spread.repartition(shuffle_partitions(documents.sparkSession), "text_id")
 
 
+def _lowest_shingles(texts: pa.Array) -> pa.Array:
+    shingles = terms.words(texts).hashed().shingles(_SKETCH_WORDS).counted()
+    counts = np.minimum(np.diff(shingles.offsets), _SKETCH_SHINGLES)
+    return as_lists(shingles.hashes[ranges(shingles.offsets[:-1], counts)].view(np.int64), offsets_of(counts))
+
+
+def _originals(sample: DataFrame) -> DataFrame:
+    """The texts that are the first of their class to have most of the shingles in their sketch."""
+    shingles = sample.selectExpr("text_id", "toxic", "explode(sketch) AS shingle")
+    firsts = shingles.selectExpr("*", "text_id = min(text_id) OVER (PARTITION BY toxic, shingle) AS is_first")
+    return firsts.groupBy("text_id", "toxic").agg(*named(own="avg(int(is_first))")).where("own > 0.5")
+
+
 def _words_with_cues(vocabulary: DataFrame, counts: DataFrame, count: int, stage: Materializer) -> list[str]:
-    """The words that lean to the toxic class and whose best cue some toxic text names, the most widespread first."""
+    """The words that lean to the toxic class and have a cue that some toxic text names, the most widespread first."""
     marked = "concat('^', word, '$')"
     places = f"sequence(1, greatest(length({marked}) + 1 - {_CUE_LETTERS}, 1))"
     cues = f"array_union(array({marked}), transform({places}, at -> substr({marked}, at, {_CUE_LETTERS})))"
@@ -109,19 +127,20 @@ def _words_with_cues(vocabulary: DataFrame, counts: DataFrame, count: int, stage
     suspects = stage(leaning.agg(*named(best="max(struct(evidence, cue))")))
     per_text = vocabulary.where("toxic = 1").join(suspects, "word").groupBy("text_id")
     top = per_text.agg(*named(top=f"slice(sort_array(collect_set(best), false), 1, {_CUES_PER_TEXT})"))
-    ranked = top.selectExpr("posexplode(top) AS (place, best)")
-    chosen = ranked.where(f"place = 0 OR best.evidence >= {_STRONG_EVIDENCE}D")
-    return [row.word for row in suspects.join(chosen, "best", "semi").orderBy(F.desc("in_toxic"), "word").take(count)]
+    strong = f"greatest({_STRONG_EVIDENCE}D, 1 - {_TIMES_THE_DOUBT} * (1 - top[0].evidence))"
+    chosen = top.selectExpr(f"inline(filter(top, (it, place) -> place = 0 OR it.evidence >= {strong}))")
+    found = suspects.selectExpr("word", "in_toxic", f"explode({cues}) AS cue").join(chosen, "cue", "semi")
+    return [row.word for row in found.drop("cue").distinct().orderBy(F.desc("in_toxic"), "word").take(count)]
 
 
 def _clean_words_like(counts: DataFrame, insults: Landmarks, count: int) -> list[str]:
-    """The words of clean texts that are most easily taken for insults."""
+    """The words that do not lean to the toxic class and are most easily taken for insults."""
 
     @F.arrow_udf("double")
     def likeness(words: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([sharpened(rows).sum(axis=1) for rows in insults.kernels(words.to_pylist())]))
 
-    clean = counts.where("in_all > in_toxic").where(~F.col("word").isin(insults.words))
+    clean = counts.where("2 * in_toxic <= in_all")
     alike = clean.withColumn("likeness", F.round(likeness("word"), 9))
     return [row.word for row in alike.orderBy(F.desc("likeness"), "word").take(count)]
 

@@ -14,9 +14,10 @@ from holdfast.llm.string_kernel import DECAY, MOST_SKIPPED, Landmarks
 from holdfast.llm.toxicity import THRESHOLD, drop_toxic, with_toxicity
 from holdfast.llm.toxicity_training import ToxicityTraining, fit_toxicity
 from holdfast.sources.tables import small_table
-from tests.llm.samples import documents, prose
+from tests.llm.samples import documents, edited, prose
 
 INSULTS = ["blockwit", "snarfling", "dolthead", "crumpjaw"]
+MUCH_COPIED = prose(9000, 60)
 WORDS = st.lists(st.text("abcé中", min_size=1, max_size=12), min_size=1, max_size=4)
 
 
@@ -38,11 +39,12 @@ def labels(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    """Fitted to documents of three sentences, of which every fifth has one insult, and to some odd rows."""
+    """Fitted to documents of three sentences, of which every fifth has one insult, to near copies and odd rows."""
     texts = {
         n: f"{prose(n, 9)}. {prose(n + 1000, 4)} {INSULTS[n % 4] if n % 5 == 0 else ''} {prose(n + 2000, 5)}.\nThe end"
         for n in range(300)
     }
+    texts |= {n: f"{edited(MUCH_COPIED, n, 2)}. You {INSULTS[0]}" for n in range(1000, 1500, 5)}
     rows = [*texts.items(), (0, texts[0]), (300, None), (301, ""), (None, "no id"), (302, "unlabelled")]
     known = [*((n, int(n % 5 == 0)) for n in texts), (0, 0), (300, 1), (301, 0), (302, None), (None, 1), (999, 1)]
     return fit_toxicity(documents(spark, rows), labels(spark, known), ToxicityTraining(max_iterations=25))
@@ -74,7 +76,8 @@ def test_insults_are_caught_in_disguise_and_clean_sentences_are_not(model):
     disguised = ["BLOCKWIT", "blockxwit", "snarrfling", "d.o.l.t.h.e.a.d", "c r u m p j a w", "dolt-head", "crump7jaw"]
     toxic = pa.array([f"{prose(n + 5000, 6)} {word} {prose(n + 6000, 6)}" for n, word in enumerate(disguised)])
     assert min(model.scores(toxic).to_pylist()) >= THRESHOLD
-    assert max(model.scores(pa.array([prose(n + 7000, 40) for n in range(200)])).to_pylist()) < 0.5
+    clean = pa.array([MUCH_COPIED, *(prose(n + 7000, 40) for n in range(200))])
+    assert max(model.scores(clean).to_pylist()) < 0.5
 
 
 def test_whole_texts_are_scored_row_by_row(spark, model):
