@@ -27,8 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(spark: SparkSession) -> str:
-    """A new folder for a session that runs in one process, removed again when the application ends."""
-    if spark.sparkContext.master.split("[")[0] != "local":
+    """A new folder for a session that runs on one machine, removed again when the application ends."""
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     folder = Path(tempfile.gettempdir(), f"holdfast-{uuid.uuid4().hex}").as_uri()
     files.create_temporary_folder(spark, folder)
