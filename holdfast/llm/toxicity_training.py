@@ -37,7 +37,7 @@ NOTHING_TOXIC = ToxicityModel(SentenceMachine((), (), -1.0), share=0.0, slope=5.
 _CUE_LETTERS = 5
 # A cue is judged as if it had this many more clean occurrences, so that a rare one proves little.
 _DOUBT = 3
-# A toxic text names its best cue, and the next best if they are strong and leave not too many times its doubt.
+# A toxic text names its best cues, and the next best if they are strong and leave not too many times its doubt.
 _CUES_PER_TEXT, _STRONG_EVIDENCE, _TIMES_THE_DOUBT = 3, 2 / 3, 8
 _SKETCH_WORDS, _SKETCH_SHINGLES = 3, 32
 _SHARES = (0.0, 0.04, 0.12)
@@ -128,7 +128,7 @@ def _words_with_cues(vocabulary: DataFrame, counts: DataFrame, count: int, stage
     per_text = vocabulary.where("toxic = 1").join(suspects, "word").groupBy("text_id")
     top = per_text.agg(*named(top=f"slice(sort_array(collect_set(best), false), 1, {_CUES_PER_TEXT})"))
     strong = f"greatest({_STRONG_EVIDENCE}D, 1 - {_TIMES_THE_DOUBT} * (1 - top[0].evidence))"
-    chosen = top.selectExpr(f"inline(filter(top, (it, place) -> place = 0 OR it.evidence >= {strong}))")
+    chosen = top.selectExpr(f"inline(filter(top, it -> it.evidence >= least(top[0].evidence, {strong})))")
     found = suspects.selectExpr("word", "in_toxic", f"explode({cues}) AS cue").join(chosen, "cue", "semi")
     return [row.word for row in found.drop("cue").distinct().orderBy(F.desc("in_toxic"), "word").take(count)]
 
@@ -194,8 +194,13 @@ def _fit_machine(
     return SentenceMachine(tuple(landmarks.words), tuple(weights.tolist()), fitted.intercept)
 
 
+def _separation(clean: np.ndarray, toxic: np.ndarray) -> tuple[int, float]:
+    """How many pairs of a clean and a toxic text are in the right order, and then how wide the gap between them is."""
+    return np.searchsorted(np.sort(clean), toxic).sum(), toxic.min() - clean.max()
+
+
 def _calibrated(machine: SentenceMachine, texts: DataFrame) -> ToxicityModel:
-    """Take the smallest share of sentences that ranks the texts best, and fit a class-balanced logistic curve to it."""
+    """Take the share of sentences that separates the classes best, and fit a class-balanced logistic curve to it."""
 
     def worst_margins(some: pa.Array) -> pa.Array:
         return as_lists(machine.worst_margins(some, _SHARES).ravel(), np.arange(len(some) + 1) * len(_SHARES))
@@ -203,7 +208,7 @@ def _calibrated(machine: SentenceMachine, texts: DataFrame) -> ToxicityModel:
     spark = texts.sparkSession
     measured = texts.where("size(sentences) > 0").select("toxic", of_text(spark, worst_margins, "array<double>"))
     labels, margins = map(np.array, zip(*sorted(measured.collect()), strict=True))
-    best = np.argmax([np.searchsorted(np.sort(own[labels == 0]), own[labels == 1]).sum() for own in margins.T])
+    best = max(range(len(_SHARES)), key=lambda at: _separation(margins[labels == 0, at], margins[labels == 1, at]))
     rows = small_table(spark, zip(labels, margins[:, best], strict=True), "label long, margin double").coalesce(1)
     weighted = with_columns(rows, {"weight": balancing_weight(dict(enumerate(np.bincount(labels).tolist())), "label")})
     curve = LogisticRegression(weightCol="weight", regParam=1 / len(labels), standardization=False)
