@@ -1,8 +1,12 @@
 """Whether two strings are within a given Levenshtein distance."""
 
+from collections.abc import Iterable, Iterator
+from itertools import repeat
+
 # After a difference, the quick alignment goes on where this many characters agree again, if that is near.
 _ANCHOR, _REACH = 6, 48
 _COMPARED_AT_ONCE = 256
+STRIP_ROWS = 1 << 14
 
 
 def within_edit_distance(left: str, right: str, limit: int) -> bool:
@@ -13,22 +17,51 @@ def within_edit_distance(left: str, right: str, limit: int) -> bool:
     """
     if abs(len(left) - len(right)) > limit:
         return False
-    return _quick_alignment_cost(left, right) <= limit or edit_distance(left, right) <= limit
+    return _quick_alignment_cost(left, right) <= limit or within_band(left, right, limit)
 
 
 def edit_distance(left: str, right: str) -> int:
-    """The distance by the bit-vector algorithm of Myers (1999), with one integer per column of the table."""
+    """The distance, from the whole table."""
+    return len(left) + sum(_steps_below(left, right, repeat(1)))
+
+
+def within_band(left: str, right: str, limit: int, strip_rows: int = STRIP_ROWS) -> bool:
+    """Whether the distance is at most ``limit``, from just the diagonals that so cheap an alignment can touch.
+
+    The table is worked out in strips of rows, so memory grows only with the length of the strings. No diagonal
+    ever falls, so the work ends as soon as the one that leads to the last cell exceeds the limit (Ukkonen, 1985).
+    """
+    shorter, longer = sorted((left, right), key=len)
+    surplus = len(longer) - len(shorter)
+    if surplus > limit:
+        return False
+    slack, steps = (limit - surplus) // 2, [1] * len(longer)
+    start = at_start = 0
+    for top in range(0, len(shorter), strip_rows):
+        rows, earlier_start, start = shorter[top : top + strip_rows], start, max(top - slack, 0)
+        diagonal = top + len(rows) + surplus
+        at_start += sum(steps[earlier_start:start]) + len(rows)
+        band = slice(start, diagonal + slack)
+        steps[band] = _steps_below(rows, longer[band], steps[band])
+        if at_start + sum(steps[start:diagonal]) > limit:
+            return False
+    return True
+
+
+def _steps_below(rows: str, columns: str, steps_above: Iterable[int]) -> Iterator[int]:
+    """How the distance changes from column to column below a strip, by the bit vectors of Myers (1999)."""
     places: dict[str, int] = {}
-    for place, character in enumerate(left):
+    for place, character in enumerate(rows):
         places[character] = places.get(character, 0) | 1 << place
-    ones = (1 << len(left)) - 1
+    height = len(rows)
+    ones = (1 << height) - 1
     rises, falls = ones, 0
-    for character in right:
-        equal = places.get(character, 0)
+    for character, step in zip(columns, steps_above, strict=False):
+        equal = places.get(character, 0) | (step < 0)
         level = ((equal & rises) + rises ^ rises | equal | falls) & ones
-        gains, losses = (falls | ones ^ (level | rises)) << 1 | 1, (rises & level) << 1
+        gains, losses = (falls | ones ^ (level | rises)) << 1 | (step > 0), (rises & level) << 1 | (step < 0)
         rises, falls = (losses | ones ^ (level | gains)) & ones, gains & level
-    return len(right) + rises.bit_count() - falls.bit_count()
+        yield (gains >> height) - (losses >> height)
 
 
 def _common_length(left: str, at_left: int, right: str, at_right: int) -> int:

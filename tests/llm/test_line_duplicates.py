@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdfast.llm.arrays import mix
-from holdfast.llm.edit_distance import edit_distance, within_edit_distance
+from holdfast.llm.edit_distance import edit_distance, within_band, within_edit_distance
 from holdfast.llm.line_duplicates import LineSettings, drop_duplicate_lines
 from holdfast.llm.simhash import text_fingerprints
 from holdfast.llm.terms import words
@@ -36,6 +36,20 @@ def test_edit_distance_equals_the_full_table(left, right):
     assert within_edit_distance(left, right, distance) and not within_edit_distance(left, right, distance - 1)
 
 
+@given(STRINGS | st.text("abc", max_size=40), STRINGS | st.text("abc", max_size=40), st.integers(1, 9))
+@settings(deadline=None, max_examples=300)
+def test_the_band_decides_like_the_full_table_whatever_its_strips(left, right, strip_rows):
+    distance = table_distance(left, right)
+    for limit in (0, distance // 2, distance - 1, distance, distance + 1, 2 * distance):
+        assert within_band(left, right, limit, strip_rows) == (distance <= limit)
+
+
+def test_very_long_lines_with_the_same_words_are_told_apart_from_those_with_a_moved_part():
+    line = prose(1, 12_000)
+    assert within_edit_distance(line, line[2000:] + line[:2000], len(line) // 5)
+    assert not within_edit_distance(line, " ".join(reversed(line.split())), len(line) // 5)
+
+
 def test_a_fingerprint_is_the_majority_of_its_features():
     features = words(pa.array([prose(length, length) for length in (1, 2, 7, 700)])).hashed()
     for text, fingerprint in enumerate(text_fingerprints(features, 8)):
