@@ -1,9 +1,10 @@
 """Finding benchmark items inside documents by SimHash over item-sized windows.
 
-For every length that an item has, each window of that many shingles gets a SimHash fingerprint. Multi-index
-hashing finds all items of that length within a Hamming radius, and the exact weighted similarity of the
-shingles verifies them. Fingerprints are computed only for windows that could pass that verification, which
-changes no result: a window is at most as similar to any item as the share of its weight that the benchmark has.
+For every length that an item has, each window of that many shingles gets a SimHash fingerprint; a shorter text is
+one window. Multi-index hashing finds all items of that length within a Hamming radius, and the exact weighted
+similarity of the shingles verifies them. Fingerprints are computed only for windows that could pass that
+verification, which changes no result: a window is at most as similar to any item as the share of its weight that
+the benchmark has.
 """
 
 from collections import Counter
@@ -58,13 +59,15 @@ def weighted_jaccard(left: Terms, in_left: slice, right: Terms, in_right: slice)
     return float(common / (left.weights[in_left].sum() + right.weights[in_right].sum() - common))
 
 
-def _fingerprints(shingles: Terms, starts: np.ndarray, length: int) -> np.ndarray:
-    """The fingerprints of the windows with these ascending starts, from just the shingles that they cover."""
-    added, found = np.minimum(np.diff(starts, prepend=-length), length), []
+def _fingerprints(shingles: Terms, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The fingerprints of windows with ascending starts and ends, from just the shingles that they cover."""
+    lengths, found = ends - starts, []
+    added = np.minimum(np.diff(ends, prepend=0), lengths)
     for part in stretches(offsets_of(added), _SHINGLES_AT_ONCE):
-        new = np.append(length, added[part][1:])
-        covered, ends = ranges(starts[part] + length - new, new), new.cumsum()
-        found.append(window_fingerprints(shingles.hashes[covered], shingles.weights[covered], ends - length, ends))
+        new = np.append(lengths[part.start], added[part][1:])
+        covered, stops = ranges(ends[part] - new, new), new.cumsum()
+        hashes, weights = shingles.hashes[covered], shingles.weights[covered]
+        found.append(window_fingerprints(hashes, weights, stops - lengths[part], stops))
     return np.concatenate(found)
 
 
@@ -79,15 +82,19 @@ class BenchmarkIndex:
         lengths, self._by_length = np.diff(self._shingles.offsets), {}
         for length in np.unique(lengths[lengths > 0]).tolist():
             (numbers,) = (lengths == length).nonzero()
-            self._by_length[length] = numbers, _fingerprints(self._shingles, self._shingles.offsets[numbers], length)
+            starts = self._shingles.offsets[numbers]
+            self._by_length[length] = numbers, _fingerprints(self._shingles, starts, starts + length)
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """Per text, each item that it holds with the first of its most similar windows."""
         shingles, best = self._settings.shingles(texts), [{} for _ in range(len(texts))]
         for window, item, distance in self._candidates(shingles):
-            similarity = weighted_jaccard(shingles, window, self._shingles, self._shingles.of(item))
             text = np.searchsorted(shingles.offsets, window.start, side="right") - 1
-            if similarity >= self._settings.threshold and (item not in best[text] or similarity > best[text][item][1]):
+            so_far = best[text][item][1] if item in best[text] else -1
+            if so_far == 1:
+                continue
+            similarity = weighted_jaccard(shingles, window, self._shingles, self._shingles.of(item))
+            if similarity >= self._settings.threshold and similarity > so_far:
                 best[text][item] = (self._item_ids[item], similarity, distance, window.start - shingles.offsets[text])
         return pa.array([list(found.values()) for found in best], _MATCHES)
 
@@ -95,23 +102,37 @@ class BenchmarkIndex:
         return shingles.hashes.view(np.int64) & len(self._filter) - 1
 
     def _candidates(self, shingles: Terms) -> Iterator[tuple[slice, int, int]]:
-        """Each window that could be verified, with each item of its length within the radius, and their distance."""
+        """Each window that could be verified, with each of its items within the radius, and their distance."""
         if not self._by_length:
             return
+        for length, starts, ends, fingerprints in self._windows(shingles):
+            items, item_fingerprints = self._by_length[length]
+            near = within_radius(fingerprints, item_fingerprints, self._settings.radius)
+            for window, item in zip(*near, strict=True):
+                distance = int(fingerprints[window] ^ item_fingerprints[item]).bit_count()
+                yield slice(starts[window], ends[window]), items[item], distance
+
+    def _windows(self, shingles: Terms) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For the items of each length, the starts, ends and fingerprints of the windows that could be verified."""
         # This balance rises over a window just if enough of its weight passes the filter.
         gains = shingles.weights * (self._filter.take(self._slots(shingles)) - self._settings.threshold + 1e-6)
         balance, shortest = np.append(0, gains.cumsum()), min(self._by_length)
         (hopeful,) = (np.maximum.accumulate(balance[::-1])[::-1][shortest:] >= balance[:-shortest]).nonzero()
         room = shingles.offsets[np.searchsorted(shingles.offsets, hopeful, side="right")] - hopeful
-        for length, (items, item_fingerprints) in self._by_length.items():
+        for length in self._by_length:
             starts = hopeful[room >= length]
             starts = starts[balance[starts + length] >= balance[starts]]
             if len(starts):
-                fingerprints = _fingerprints(shingles, starts, length)
-                near = within_radius(fingerprints, item_fingerprints, self._settings.radius)
-                for window, item in zip(*near, strict=True):
-                    distance = int(fingerprints[window] ^ item_fingerprints[item]).bit_count()
-                    yield slice(starts[window], starts[window] + length), items[item], distance
+                yield length, starts, starts + length, _fingerprints(shingles, starts, starts + length)
+
+        starts, ends = shingles.offsets[:-1], shingles.offsets[1:]
+        whole = (ends > starts) & (ends - starts < max(self._by_length)) & (balance[ends] >= balance[starts])
+        if whole.any():
+            starts, ends = starts[whole], ends[whole]
+            fingerprints = _fingerprints(shingles, starts, ends)
+            for length in self._by_length:
+                if (shorter := ends - starts < length).any():
+                    yield length, starts[shorter], ends[shorter], fingerprints[shorter]
 
 
 def with_benchmark_matches(
@@ -126,9 +147,9 @@ def with_benchmark_matches(
     ``start_word`` from 0; of equally good windows the first. Shingles weigh by their letters, so those of
     short function words count less. Case and punctuation do not count.
 
-    A text or item that is null or has no words matches nothing, and neither does a text that is shorter than
-    the item. An item shorter than a shingle matches only texts of just its words. Texts are searched whole, each
-    row on its own and without a shuffle: null or repeated ids do not matter, and an empty table stays empty.
+    A text or item that is null or has no words matches nothing. A text that is shorter than an item is compared
+    as a whole, and an item shorter than a shingle matches only texts of just its words. Texts are searched whole,
+    each row on its own and without a shuffle: null or repeated ids do not matter, and an empty table stays empty.
     An item that is listed twice matches twice. A column that has the new name is replaced.
     """
     matches_type = from_arrow_type(_MATCHES).simpleString()

@@ -60,6 +60,22 @@ def test_skipping_hopeless_windows_changes_no_match():
     assert 20 < sum(map(bool, found)) < 55
 
 
+def test_a_text_that_is_shorter_than_an_item_is_compared_as_a_whole():
+    index = BenchmarkIndex(ContaminationSettings(), [Row(item_id=key, text=text or "") for key, text in ITEMS.items()])
+    item = ITEMS[2].split()
+
+    def weight(some):
+        return sum(len("".join(some[at : at + 5]).encode()) for at in range(len(some) - 4))
+
+    parts = [item[lost // 2 : len(item) - (lost + 1) // 2] for lost in range(len(item) + 1)]
+    found = index.matches(pa.array(map(" ".join, parts))).to_pylist()
+    shares = [weight(part) / weight(item) for part in parts]
+    assert [[(match["item_id"], match["similarity"]) for match in matches] for matches in found] == [
+        [(2, share)] if share >= 0.8 else [] for share in shares
+    ]
+    assert sum(map(bool, found)) > 5
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 600], ids=["one shard", "several shards"])
 def test_items_are_found_wherever_they_stand(spark, shard_bytes):
     rows = [
