@@ -7,6 +7,7 @@ Every attempt of a task writes a file of its own, and the manifest lists those o
 accepted. So a lost executor can leave a stray file behind, but never a wrong corpus.
 """
 
+import math
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -26,18 +27,26 @@ from holdfast.session import shuffle_partitions
 from holdfast.sources import files
 from holdfast.sources.scratch import staging
 
+SHARD_BYTES = 512 << 20
+
 _SHARDS = "shard long, file string, n_documents long, n_tokens long"
 _SHARDS_PER_SLICE = 1024
 _IDS_PER_BATCH = 1 << 21
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, chunk_ids: int = CHUNK_IDS
+    documents: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    chunk_ids: int = CHUNK_IDS,
+    shard_bytes: int = SHARD_BYTES,
 ) -> None:
     """Encode every whole text, append ``end_id``, and write all ids in ascending order of ``doc_id``.
 
     The folder may lie on any file system that both Spark and Arrow reach, and must not hold a corpus yet.
-    There is one shard per shuffle partition at most.
+    Shards hold ``shard_bytes`` of text on average, which bounds what a task sorts and what a lost one must do
+    again. They are smaller where that would leave shuffle partitions idle.
 
     A null or empty text gives the end id alone. Rows without an id are left out, and rows that share an id
     are all written, in the order of their texts. Other columns are ignored. An empty table gives a manifest
@@ -63,7 +72,9 @@ def write_token_files(
         yield pa.record_batch({"shard": [shard], "file": [name], "n_documents": [n_documents], "n_tokens": [n_tokens]})
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text").where("doc_id IS NOT NULL")
-    ordered = texts.repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id", "text")
+    size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    tasks = max(math.ceil(size / shard_bytes), shuffle_partitions(spark))
+    ordered = texts.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
     with staging(spark) as stage:
         shards = stage(map_batches(ordered, write, _SHARDS)).selectExpr("*", f"shard DIV {_SHARDS_PER_SLICE} AS slice")
         placed = running_totals(shards, [], "slice", "shard", {"through": "n_tokens"})
@@ -82,7 +93,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield from _documents(ShardReader(stream), shard["start"])
 
     manifest = spark.read.schema(f"{_SHARDS}, start long").parquet(f"{folder}/manifest")
-    dealt = manifest.repartitionById(shuffle_partitions(spark), manifest.shard.cast("int"))
+    dealt = manifest.repartitionById(max(manifest.count(), 1), manifest.shard.cast("int"))
     return map_batches(dealt, read, "doc_id long, start long, n_tokens long, ids binary")
 
 

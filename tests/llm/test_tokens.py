@@ -91,6 +91,14 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path):
         write_token_files(documents(spark, ROWS), folder, tokenizer_path(BYTES), end_id=0)
 
 
+def test_the_number_of_shards_grows_with_the_corpus(spark, tmp_path):
+    texts = {doc_id: prose(doc_id, 100)[:400].encode("ascii", "replace").decode() for doc_id in range(120)}
+    write_token_files(documents(spark, texts), str(tmp_path), tokenizer_path(BYTES), end_id=0, shard_bytes=4000)
+    assert len(list(tmp_path.glob("*.tokens"))) == 12
+    found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [unpacked(row.ids) for row in found] == library_ids(BYTES, texts.values(), 0)
+
+
 def pieces_of(*lengths):
     return [Piece(doc_id, length, 0, bytes(length * ID_TYPE.itemsize)) for doc_id, length in enumerate(lengths)]
 
