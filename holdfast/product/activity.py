@@ -106,6 +106,10 @@ def usage_with_volume(events: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def unused_features(used: str) -> str:
+    return f"greatest({len(FEATURE_CATALOGUE)} - {used}, 0)"
+
+
 def with_usage_features(counts: DataFrame, as_of: datetime) -> DataFrame:
     """Recency, frequency, adoption and trend from usage counts, which are null for a customer without events."""
     used = "coalesce(feature_usage_count_90d, 0)"
@@ -116,7 +120,7 @@ def with_usage_features(counts: DataFrame, as_of: datetime) -> DataFrame:
         "frequency_per_week": f"coalesce(sessions_last_84d, 0) / {FREQUENCY_WEEKS}",
         "feature_usage_count_90d": used,
         "feature_adoption_ratio": f"{used} / {len(FEATURE_CATALOGUE)}",
-        "drop_off_points": f"greatest({len(FEATURE_CATALOGUE)} - {used}, 0)",
+        "drop_off_points": unused_features(used),
         "weekly_sessions": f"coalesce(weekly_sessions, array_repeat(0L, {TREND_WEEKS}))",
         "activity_trend_slope": f"coalesce(week_offsets, 0) / {literal(sum(offset**2 for offset in _WEEK_OFFSETS))}",
     }

@@ -12,7 +12,7 @@ from holdfast.functions.sql import first_match, flag, literal, named, with_colum
 from holdfast.functions.times import microseconds_between, month_label, whole_days
 from holdfast.models.inputs import FeatureSet
 from holdfast.operators.quantiles import Distribution, describe
-from holdfast.product.activity import usage_counts, usage_with_volume, with_usage_features, within
+from holdfast.product.activity import unused_features, usage_counts, usage_with_volume, with_usage_features, within
 from holdfast.product.cleaning import ProductTables
 from holdfast.sources.scratch import materialize
 
@@ -88,8 +88,12 @@ def with_activity(customers: DataFrame, events: DataFrame, as_of: datetime) -> D
     """Add all activity features and the engagement score, from events without repeats."""
     counts = customers.join(usage_with_volume(events, as_of), "customer_id", "left")
     active = with_usage_features(counts, as_of).fillna(0, ["avg_events_per_session", "duration_minutes_last_30d"])
+    return _with_engagement(active)
+
+
+def _with_engagement(customers: DataFrame) -> DataFrame:
     engagement = " + ".join(f"{literal(weight)} * {feature}" for feature, weight in ENGAGEMENT_WEIGHTS.items())
-    return with_columns(active, {"engagement_score": engagement})
+    return with_columns(customers, {"engagement_score": engagement})
 
 
 def with_payments(customers: DataFrame, transactions: DataFrame, as_of: datetime) -> DataFrame:
@@ -166,6 +170,21 @@ def feature_table(cleaned: ProductTables, as_of: datetime) -> DataFrame:
     return with_segment(with_typical_invoice(measured, base), base).selectExpr(*FEATURE_TABLE_COLUMNS)
 
 
+def with_newer_usage(features: DataFrame, usage: DataFrame, as_of: datetime) -> DataFrame:
+    """A feature table moved on to a later time, given some of its activity features for that time.
+
+    Tenure, engagement, risk signals and segments are worked out anew. Payments and support stay as they were,
+    and so does the activity of a customer who is not in ``usage``.
+    """
+    measures = [name for name in usage.columns if name != "customer_id"]
+    newer = usage.selectExpr("customer_id", f"struct({', '.join(measures)}) AS newer")
+    merged = features.join(newer, "customer_id", "left")
+    merged = with_columns(merged, {name: f"coalesce(newer.{name}, {name})" for name in measures})
+    merged = with_columns(merged, {"drop_off_points": unused_features("feature_usage_count_90d")})
+    measured = with_account(with_risk_signals(_with_engagement(merged)), as_of)
+    return with_segment(materialize(measured.drop("newer"))).selectExpr(*FEATURE_TABLE_COLUMNS)
+
+
 def as_known_at(cleaned: ProductTables, as_of: datetime) -> ProductTables:
     """The tables without anything that happened after a time, for rebuilding a past snapshot."""
     end = literal(as_of)

@@ -5,12 +5,14 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import named
+from holdfast.functions.sql import literal, named
 from holdfast.operators.joins import salted_join
 from holdfast.product import activity, cleaning
 from holdfast.product.cleaning import ACTIVITY
+from holdfast.product.features import with_newer_usage
+from holdfast.sources.datasets import CUSTOMER_FEATURES, Dataset
 from holdfast.sources.upserts import Narrowing, UpsertTable, newest_per_key
-from holdfast.sources.warehouse import Warehouse
+from holdfast.sources.warehouse import NotPublishedError, Warehouse
 from holdfast.streaming.events import MONTH, activity_table, distinct_events
 from holdfast.streaming.runner import catch_up
 
@@ -63,6 +65,12 @@ def _merged_visits(visits: DataFrame) -> DataFrame:
     return visits.groupBy(*_VISIT).agg(*named(first_at="min(first_at)", last_at="max(last_at)"))
 
 
+def _usage_table(warehouse: Warehouse, buckets: int = CUSTOMER_BUCKETS) -> UpsertTable:
+    """The streamed features. The number of buckets matters only for writing."""
+    bucket = f"pmod(xxhash64(customer_id), {buckets})"
+    return UpsertTable(warehouse, "usage_features", newest_per_key("customer_id"), bucket, ["customer_id"])
+
+
 @dataclass(frozen=True)
 class UsageTables:
     """The usage features as of a time, and the *visits* from which they can be worked out for any time.
@@ -78,8 +86,7 @@ class UsageTables:
 
     @property
     def features(self) -> UpsertTable:
-        bucket = f"pmod(xxhash64(customer_id), {self.buckets})"
-        return UpsertTable(self.warehouse, "usage_features", newest_per_key("customer_id"), bucket, ["customer_id"])
+        return _usage_table(self.warehouse, self.buckets)
 
     @property
     def visits(self) -> UpsertTable:
@@ -135,3 +142,18 @@ def upsert_usage_features(
     tables.move_to_as_of()
     catch_up(raw, warehouse, "usage_features", tables.add)
     return tables.features.read().drop("last_at")
+
+
+def publish_streamed_features(warehouse: Warehouse) -> DataFrame:
+    """Publish the latest features with the streamed usage as a new version, which scoring and monitoring then read.
+
+    No event is read. The stream should have seen all activity, and must not describe an earlier time.
+    """
+    usage, store = _usage_table(warehouse), Dataset(warehouse, CUSTOMER_FEATURES)
+    if (notes := usage.notes()) is None:
+        raise NotPublishedError(f"No usage has been streamed into {warehouse.root} yet.")
+    latest, as_of = store.read(), datetime.fromisoformat(notes["as_of"])
+    if not latest.where(f"snapshot_date > {literal(as_of)}").isEmpty():
+        raise ValueError(f"The streamed usage describes {as_of}, which is earlier than the latest features.")
+    features = with_newer_usage(latest, usage.read().select("customer_id", *STREAMED_FEATURES), as_of)
+    return store.save(features, metadata={"as_of": as_of.isoformat(), "streamed": STREAMED_FEATURES})
