@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
-from holdfast.llm.arrays import CHUNK_BYTES, GOLDEN, mix, run_offsets, span_hashes, stretches, text_bytes
+from holdfast.llm.arrays import CHUNK_BYTES, GOLDEN, mix, ranges, run_offsets, span_hashes, stretches, text_bytes
 from holdfast.llm.components import connected_components
 from holdfast.llm.corpus import map_batches
 from holdfast.llm.parcels import Keyed, shared_keys
@@ -45,7 +45,7 @@ class Comparison(Protocol):
 
 def similar_groups(
     signed: DataFrame,
-    bands: int,
+    band_bytes: int,
     with_texts: Callable[[DataFrame], DataFrame],
     compare: Callable[[pa.Array], Comparison],
     stage: Materializer,
@@ -55,7 +55,7 @@ def similar_groups(
     """The components, as ``node`` and ``root``, of the links between similar texts that agree in a band.
 
     ``signed`` is a stored table of distinct ``node``, with the ``size`` of its text and a binary ``signature``
-    of ``bands`` equally long parts. ``with_texts`` adds the ``text`` to rows with a node.
+    of any number of bands, each ``band_bytes`` long. ``with_texts`` adds the ``text`` to rows with a node.
 
     Where bands are short enough to agree by chance, a ``sketch_radius`` spares fetching the texts of strangers.
     It promises that the ``sketch`` numbers of similar texts, of ``SKETCH_BYTES`` each, differ in no more bits.
@@ -65,7 +65,8 @@ def similar_groups(
         return np.bitwise_count((left ^ right).view(np.uint64) >> _SIZE_BITS) <= sketch_radius
 
     screen = None if sketch_radius is None else alike
-    shared = shared_keys(signed, lambda batch: [_band_keys(batch, bands)], bands * signed.count(), screen)
+    bands = signed.selectExpr("coalesce(sum(length(signature)), 0)").first()[0] // band_bytes
+    shared = shared_keys(signed, lambda batch: [_band_keys(batch, band_bytes)], bands, screen)
     size = f"greatest(1024 * pmod(note, {1 << _SIZE_BITS}), {_LEAST_BYTES}) AS size"
     members = stage(shared.selectExpr("key AS bucket", "node", size))
     sizes = members.groupBy("bucket").agg(*named(held="count(*)", blocks=f"ceil(sum(size) / {block_bytes})"))
@@ -86,15 +87,15 @@ def similar_groups(
     return connected_components(links(second_pass).union(classes), stage)
 
 
-def _band_keys(signed: pa.RecordBatch, bands: int) -> Keyed:
+def _band_keys(signed: pa.RecordBatch, width: int) -> Keyed:
     data, offsets = text_bytes(signed["signature"])
-    width = offsets[1] // bands
-    values = span_hashes(data, slice(0, len(data), width), slice(width, None, width)).reshape(-1, bands)
-    keys = mix(mix(values) + np.arange(bands, dtype=np.uint64) * GOLDEN)
+    bands = np.diff(offsets) // width
+    values = span_hashes(data, slice(0, len(data), width), slice(width, None, width))
+    keys = mix(mix(values) + ranges(0, bands).astype(np.uint64) * GOLDEN)
     notes = np.minimum(signed["size"].to_numpy().astype(np.int64) // 1024, (1 << _SIZE_BITS) - 1)
     if "sketch" in signed.column_names:
         notes |= signed["sketch"].to_numpy() << _SIZE_BITS
-    return keys.ravel(), np.repeat(signed["node"].to_numpy(), bands), np.repeat(notes, bands)
+    return keys, np.repeat(signed["node"].to_numpy(), bands), np.repeat(notes, bands)
 
 
 def _home_blocks(crowded: DataFrame) -> DataFrame:

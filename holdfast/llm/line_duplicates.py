@@ -33,6 +33,9 @@ class LineSettings:
     fingerprint ends in a sketch of 48 more bits, which must lie within ``sketch_radius`` before any text is
     fetched. A block has a whole number of bytes. Narrower blocks find more edits of short lines: 24 bits suit up
     to a billion distinct lines, and every further byte 256 times as many.
+
+    One word moves the fingerprint of a short line much further than that of a long one. So for each number in
+    ``recut_up_to``, the fingerprints of lines with no more distinct words are also cut into blocks in another way.
     """
 
     similarity: float = 0.8
@@ -41,6 +44,7 @@ class LineSettings:
     radius: int = 90
     sketch_radius: int = 11
     fold_digits: bool = True
+    recut_up_to: tuple[int, ...] = (24, 12)
     block_bytes: int = BLOCK_BYTES
 
     def words(self, lines: pa.Array) -> Spans:
@@ -53,6 +57,14 @@ class LineSettings:
     def fingerprint_bytes(self) -> int:
         return self.blocks * self.block_bits // 8 + SKETCH_BYTES
 
+    def signatures(self, fingerprints: np.ndarray, distinct_words: np.ndarray) -> pa.Array:
+        """The blocks of all cuts of each fingerprint. A block of cut n takes its bytes from first blocks n apart."""
+        width, most_words = self.block_bits // 8, [np.inf, *sorted(self.recut_up_to, reverse=True)]
+        cut, block, byte = np.ogrid[: len(most_words), : self.blocks, :width]
+        places = ((block + cut * byte) % self.blocks * width + byte).reshape(len(most_words), -1)
+        wanted = distinct_words[:, None] <= most_words
+        return as_binary(fingerprints[:, places][wanted], offsets_of(wanted.sum(axis=1)) * places.shape[1])
+
 
 class _LineComparison:
     def __init__(self, settings: LineSettings, lines: pa.Array):
@@ -81,16 +93,16 @@ def _occurrences(settings: LineSettings, batches: Iterator[pa.RecordBatch]) -> I
         first_lines, terms = lines.offsets.to_numpy(), settings.words(lines.flatten()).hashed()
         (worded,) = np.diff(terms.offsets).nonzero()
         offsets, document = np.append(terms.offsets[worded], len(terms.hashes)), owners(first_lines)[worded]
-        fingerprints = text_fingerprints(replace(terms, offsets=offsets).counted(), settings.fingerprint_bytes)
-        blocks, sketches = np.hsplit(fingerprints, [-SKETCH_BYTES])
+        features = replace(terms, offsets=offsets).counted()
+        fingerprints = text_fingerprints(features, settings.fingerprint_bytes)
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"].take(document),
                 "line": worded - first_lines[document],
                 "node": mix(span_hashes(terms.hashes, offsets[:-1], offsets[1:])).view(np.int64),
                 "size": pc.binary_length(lines.flatten()).take(worded).cast(pa.int64()),
-                "signature": as_binary(blocks, np.arange(len(offsets)) * blocks.shape[1]),
-                "sketch": sketches @ 256 ** np.arange(SKETCH_BYTES),
+                "signature": settings.signatures(fingerprints, np.diff(features.offsets)),
+                "sketch": fingerprints[:, -SKETCH_BYTES:] @ 256 ** np.arange(SKETCH_BYTES),
             }
         )
 
@@ -142,7 +154,7 @@ def _later_occurrences(texts: DataFrame, settings: LineSettings, stage: Material
 
     signed, compare = originals.drop("doc_id", "line"), partial(_LineComparison, settings)
     groups = similar_groups(
-        signed, settings.blocks, with_lines, compare, stage, settings.block_bytes, settings.sketch_radius
+        signed, settings.block_bits // 8, with_lines, compare, stage, settings.block_bytes, settings.sketch_radius
     )
     members = stage(groups.union(groups.select("root", "root").distinct()).join(homes, "node"))
     firsts = members.groupBy("root").agg(*named(first="min(struct(doc_id, line))"))

@@ -18,6 +18,7 @@ from holdfast.sources.scratch import materialize, staging
 
 # What rounding may cost a bound in single precision, and a similarity in double precision.
 _BOUND_SLACK, _SIMILARITY_SLACK = 1e-3, 1e-9
+_BAND_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class _ShingleComparison:
 
 
 def _band_hashes(settings: NearDuplicateSettings, texts: pa.Array) -> pa.Array:
-    """Eight bytes per band, or none at all for a text without words."""
+    """One 64-bit hash per band, or none at all for a text without words."""
     shingles = settings.shingles(texts)
     worded = np.diff(shingles.offsets) > 0
     registers = probminhash.signatures(shingles, settings.bands * settings.rows_per_band)[worded].ravel()
@@ -91,7 +92,7 @@ def _classes(documents: DataFrame, settings: NearDuplicateSettings) -> DataFrame
         originals = signed.where("length(signature) > 0").join(copies, "node", "anti").drop("digest")
         groups = similar_groups(
             originals,
-            settings.bands,
+            _BAND_BYTES,
             lambda tiles: texts.join(broadcast_if_small(tiles, "3"), "node"),
             partial(_ShingleComparison, settings),
             stage,

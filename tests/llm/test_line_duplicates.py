@@ -109,3 +109,23 @@ def test_groups_equal_those_of_all_pairs_also_in_crowded_buckets(spark):
     expected = expected_removals(texts, chosen)
     assert 80 < len(expected) < 190
     assert {(row.doc_id, line) for row in found for line in row.removed_lines} == expected
+
+
+def test_a_changed_word_is_mostly_found_in_short_lines_too(spark):
+    texts = {}
+    for length in (10, 20):
+        lines = [prose(1000 * length + seed, length) for seed in range(3000)]
+        texts |= {length: "\n".join(lines), 100 + length: "\n".join(line.replace(" ", "x ", 1) for line in lines)}
+    found = by_key(drop_duplicate_lines(documents(spark, texts)), "doc_id")
+    shares = {doc_id: len(row.removed_lines) / row.n_lines for doc_id, row in found.items()}
+    assert shares[10] == shares[20] == 0 and shares[110] > 0.7 and shares[120] > 0.9
+
+    chosen = LineSettings()
+    for length in (10, 20):
+        features = [words(pa.array(texts[doc_id].split("\n"))).hashed().counted() for doc_id in (length, 100 + length)]
+        differences = np.bitwise_xor(*(text_fingerprints(side, chosen.fingerprint_bytes) for side in features))
+        in_cuts = chosen.signatures(differences, np.diff(features[0].offsets)).to_pylist()
+        share_block = [not np.frombuffer(cuts, np.uint8).reshape(-1, 3).any(axis=1).all() for cuts in in_cuts]
+        bits = np.unpackbits(differences, axis=1)
+        near = (bits.sum(axis=1) <= chosen.radius) & (bits[:, -48:].sum(axis=1) <= chosen.sketch_radius)
+        assert found[100 + length].removed_lines == np.flatnonzero(near & share_block).tolist()
