@@ -67,8 +67,19 @@ def similar_groups(
     screen = None if sketch_radius is None else alike
     bands = signed.selectExpr("coalesce(sum(length(signature)), 0)").first()[0] // band_bytes
     shared = shared_keys(signed, lambda batch: [_band_keys(batch, band_bytes)], bands, screen)
-    size = f"greatest(1024 * pmod(note, {1 << _SIZE_BITS}), {_LEAST_BYTES}) AS size"
-    members = stage(shared.selectExpr("key AS bucket", "node", size))
+    members = shared.selectExpr("key AS bucket", "node", f"1024 * pmod(note, {1 << _SIZE_BITS}) AS size")
+    return groups_in_buckets(members, with_texts, compare, stage, block_bytes)
+
+
+def groups_in_buckets(
+    members: DataFrame,
+    with_texts: Callable[[DataFrame], DataFrame],
+    compare: Callable[[pa.Array], Comparison],
+    stage: Materializer,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Like ``similar_groups``, for given ``members``: each a ``node`` in a ``bucket``, with its text's ``size``."""
+    members = stage(members.selectExpr("bucket", "node", f"greatest(size, {_LEAST_BYTES}) AS size"))
     sizes = members.groupBy("bucket").agg(*named(held="count(*)", blocks=f"ceil(sum(size) / {block_bytes})"))
     crowds = stage(sizes.where("blocks > 1"))
 

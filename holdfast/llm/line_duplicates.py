@@ -12,39 +12,36 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import named
 from holdfast.llm.arrays import as_binary, chunks, mix, offsets_of, owners, ranges, span_hashes
-from holdfast.llm.buckets import BLOCK_BYTES, SKETCH_BYTES, similar_groups
+from holdfast.llm.buckets import BLOCK_BYTES, SKETCH_BYTES, groups_in_buckets
 from holdfast.llm.corpus import TEXT, broadcast_if_small, by_id, identified, map_batches
 from holdfast.llm.edit_distance import within_edit_distance
+from holdfast.llm.neighbourhoods import PART_ROWS, neighbourhoods
 from holdfast.llm.simhash import text_fingerprints
 from holdfast.llm.terms import SPACE, Spans, words
 from holdfast.operators.joins import salted_join
 from holdfast.sources.scratch import Materializer, staging
 
 _LINES = r"split(text, '\n')"
-_OCCURRENCES = "doc_id long, line long, node long, size long, signature binary, sketch long"
+_OCCURRENCES = "doc_id long, line long, node long, size long, tier long, fingerprint binary"
 
 
 @dataclass(frozen=True)
 class LineSettings:
-    """Lines are linked if their fingerprints share a block and lie within ``radius``, and they reach ``similarity``.
+    """Lines are linked if their fingerprints lie within ``radius`` and they reach ``similarity``.
 
-    By the pigeonhole principle, fingerprints that differ in fewer bits than there are ``blocks`` always share
-    one, and most do up to twice that distance. In a large corpus unrelated lines share blocks too. So a
-    fingerprint ends in a sketch of 48 more bits, which must lie within ``sketch_radius`` before any text is
-    fetched. A block has a whole number of bytes. Narrower blocks find more edits of short lines: 24 bits suit up
-    to a billion distinct lines, and every further byte 256 times as many.
+    The last 48 bits of a fingerprint are its sketch, which must also lie within ``sketch_radius``. The search finds
+    every such pair, whatever the length of the lines. Fingerprints are made of whole words, so lines with small
+    changes in many of their words can reach the similarity and still lie outside the radii.
 
-    One word moves the fingerprint of a short line much further than that of a long one. So for each number in
-    ``recut_up_to``, the fingerprints of lines with no more distinct words are also cut into blocks in another way.
+    ``part_rows`` and ``block_bytes`` bound what a task searches and verifies at once, and change no result.
     """
 
     similarity: float = 0.8
-    blocks: int = 16
-    block_bits: int = 24
+    fingerprint_bytes: int = 48 + SKETCH_BYTES
     radius: int = 90
     sketch_radius: int = 11
     fold_digits: bool = True
-    recut_up_to: tuple[int, ...] = (24, 12)
+    part_rows: int = PART_ROWS
     block_bytes: int = BLOCK_BYTES
 
     def words(self, lines: pa.Array) -> Spans:
@@ -53,17 +50,11 @@ class LineSettings:
             return found
         return replace(found, data=np.where(found.data - ord("0") < 10, np.uint8(ord("0")), found.data))
 
-    @property
-    def fingerprint_bytes(self) -> int:
-        return self.blocks * self.block_bits // 8 + SKETCH_BYTES
-
-    def signatures(self, fingerprints: np.ndarray, distinct_words: np.ndarray) -> pa.Array:
-        """The blocks of all cuts of each fingerprint. A block of cut n takes its bytes from first blocks n apart."""
-        width, most_words = self.block_bits // 8, [np.inf, *sorted(self.recut_up_to, reverse=True)]
-        cut, block, byte = np.ogrid[: len(most_words), : self.blocks, :width]
-        places = ((block + cut * byte) % self.blocks * width + byte).reshape(len(most_words), -1)
-        wanted = distinct_words[:, None] <= most_words
-        return as_binary(fingerprints[:, places][wanted], offsets_of(wanted.sum(axis=1)) * places.shape[1])
+    def tiers(self, lengths: np.ndarray) -> np.ndarray:
+        """Classes of length, so wide that lines more than one apart cannot reach the similarity."""
+        # The margin keeps rounding from parting a pair that is exactly at the limit.
+        width = 1e-3 - math.log(self.similarity) if self.similarity > 0 else math.inf
+        return (np.log(lengths) / width).astype(np.int64)
 
 
 class _LineComparison:
@@ -86,11 +77,20 @@ class _LineComparison:
         return within_edit_distance(one, other, longest - math.ceil(round(longest * self._settings.similarity, 6)))
 
 
+def _normal_lengths(found: Spans) -> np.ndarray:
+    """The characters in the normal form of each line that has a word."""
+    before = offsets_of(found.data & 0xC0 != 0x80)
+    characters = before[found.ends] - before[found.starts]
+    with_spaces = np.diff(offsets_of(characters + 1)[found.offsets])
+    return with_spaces[with_spaces > 0] - 1
+
+
 def _occurrences(settings: LineSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line that has a word, with the hash of its normal form as ``node`` and its fingerprint."""
     for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
         lines = pc.split_pattern(rows["text"], "\n")
-        first_lines, terms = lines.offsets.to_numpy(), settings.words(lines.flatten()).hashed()
+        found = settings.words(lines.flatten())
+        first_lines, terms = lines.offsets.to_numpy(), found.hashed()
         (worded,) = np.diff(terms.offsets).nonzero()
         offsets, document = np.append(terms.offsets[worded], len(terms.hashes)), owners(first_lines)[worded]
         features = replace(terms, offsets=offsets).counted()
@@ -101,8 +101,8 @@ def _occurrences(settings: LineSettings, batches: Iterator[pa.RecordBatch]) -> I
                 "line": worded - first_lines[document],
                 "node": mix(span_hashes(terms.hashes, offsets[:-1], offsets[1:])).view(np.int64),
                 "size": pc.binary_length(lines.flatten()).take(worded).cast(pa.int64()),
-                "signature": settings.signatures(fingerprints, np.diff(features.offsets)),
-                "sketch": fingerprints[:, -SKETCH_BYTES:] @ 256 ** np.arange(SKETCH_BYTES),
+                "tier": settings.tiers(_normal_lengths(found)),
+                "fingerprint": as_binary(fingerprints, np.arange(len(worded) + 1) * settings.fingerprint_bytes),
             }
         )
 
@@ -153,9 +153,8 @@ def _later_occurrences(texts: DataFrame, settings: LineSettings, stage: Material
         return tiles.join(lines, "node")
 
     signed, compare = originals.drop("doc_id", "line"), partial(_LineComparison, settings)
-    groups = similar_groups(
-        signed, settings.block_bits // 8, with_lines, compare, stage, settings.block_bytes, settings.sketch_radius
-    )
+    buckets = neighbourhoods(signed, settings.radius, settings.sketch_radius, stage, settings.part_rows)
+    groups = groups_in_buckets(buckets, with_lines, compare, stage, settings.block_bytes)
     members = stage(groups.union(groups.select("root", "root").distinct()).join(homes, "node"))
     firsts = members.groupBy("root").agg(*named(first="min(struct(doc_id, line))"))
     variants = salted_join(members, firsts, ["root"], "node", "inner").where("struct(doc_id, line) != first")

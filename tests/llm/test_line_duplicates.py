@@ -11,8 +11,11 @@ from hypothesis import strategies as st
 from holdfast.llm.arrays import mix
 from holdfast.llm.edit_distance import edit_distance, within_band, within_edit_distance
 from holdfast.llm.line_duplicates import LineSettings, drop_duplicate_lines
+from holdfast.llm.neighbourhoods import neighbourhoods
 from holdfast.llm.simhash import text_fingerprints
 from holdfast.llm.terms import words
+from holdfast.sources.scratch import materialize
+from holdfast.sources.tables import small_table
 from tests.llm.samples import components, documents, edited, prose, with_odd_rows, words_of
 from tests.support import by_key
 
@@ -68,9 +71,8 @@ def expected_removals(texts: dict, chosen: LineSettings) -> set[tuple[int, int]]
     bits = dict(zip(forms, np.unpackbits(fingerprints, axis=1), strict=True))
 
     def linked(left, right):
-        in_blocks, in_sketch = np.split(bits[left] != bits[right], [chosen.blocks * chosen.block_bits])
+        in_blocks, in_sketch = np.split(bits[left] != bits[right], [-48])
         near = in_sketch.sum() <= chosen.sketch_radius and in_blocks.sum() + in_sketch.sum() <= chosen.radius
-        near &= not in_blocks.reshape(chosen.blocks, -1).any(axis=1).all()
         return near and 5 * edit_distance(forms[left], forms[right]) <= max(len(forms[left]), len(forms[right]))
 
     roots = components(forms, (pair for pair in combinations(forms, 2) if linked(*pair)))
@@ -124,8 +126,38 @@ def test_a_changed_word_is_mostly_found_in_short_lines_too(spark):
     for length in (10, 20):
         features = [words(pa.array(texts[doc_id].split("\n"))).hashed().counted() for doc_id in (length, 100 + length)]
         differences = np.bitwise_xor(*(text_fingerprints(side, chosen.fingerprint_bytes) for side in features))
-        in_cuts = chosen.signatures(differences, np.diff(features[0].offsets)).to_pylist()
-        share_block = [not np.frombuffer(cuts, np.uint8).reshape(-1, 3).any(axis=1).all() for cuts in in_cuts]
         bits = np.unpackbits(differences, axis=1)
         near = (bits.sum(axis=1) <= chosen.radius) & (bits[:, -48:].sum(axis=1) <= chosen.sketch_radius)
-        assert found[100 + length].removed_lines == np.flatnonzero(near & share_block).tolist()
+        assert found[100 + length].removed_lines == np.flatnonzero(near).tolist()
+
+
+def test_recall_against_edit_similarity_alone(spark):
+    lines = [prose(seed, 30 + seed % 50) for seed in range(400)]
+    variants = [edited(line, seed, len(line.split()) // 10) for seed, line in enumerate(lines)]
+    pairs = list(zip(lines, variants, strict=True))
+    assert all(5 * edit_distance(*pair) <= max(map(len, pair)) for pair in pairs)
+    found = by_key(drop_duplicate_lines(documents(spark, {1: "\n".join(lines), 2: "\n".join(variants)})), "doc_id")
+    assert found[1].removed_lines == []
+    assert len(found[2].removed_lines) / len(pairs) > 0.95
+
+
+def test_lengths_that_can_be_similar_lie_at_most_one_tier_apart():
+    longer = np.arange(1, 100_000)
+    for percent in (0, 50, 80, 100):
+        chosen, shorter = LineSettings(similarity=percent / 100), np.maximum(-(-longer * percent // 100), 1)
+        assert set(chosen.tiers(longer) - chosen.tiers(shorter)) <= {0, 1}
+
+
+def test_every_pair_at_the_edge_of_both_radii_shares_a_bucket_and_none_beyond(spark):
+    chance, chosen, rows = np.random.default_rng(1), LineSettings(), []
+    for pair in range(600):
+        whole, sketch = chosen.radius + (pair % 3 == 1), chosen.sketch_radius + (pair % 3 == 2)
+        flips = [chance.permutation(384) < whole - sketch, chance.permutation(48) < sketch]
+        one = chance.integers(0, 256, chosen.fingerprint_bytes, np.uint8)
+        other = one ^ np.packbits(np.concatenate(flips))
+        rows += [(2 * pair, 1, pair % 5, one.tobytes()), (2 * pair + 1, 1, pair % 5 + pair % 2, other.tobytes())]
+    signed = small_table(spark, rows, "node long, size long, tier long, fingerprint binary")
+    buckets = {}
+    for row in neighbourhoods(signed, chosen.radius, chosen.sketch_radius, materialize, part_rows=100).collect():
+        buckets.setdefault(row.bucket, []).append(row.node)
+    assert sorted(map(sorted, buckets.values())) == [[2 * pair, 2 * pair + 1] for pair in range(0, 600, 3)]
