@@ -71,12 +71,11 @@ def _fingerprints(shingles: Terms, starts: np.ndarray, ends: np.ndarray) -> np.n
     return np.concatenate(found)
 
 
-class BenchmarkIndex:
-    """Items by their length in shingles, with their fingerprints and a filter of all their shingles."""
+class _ShingleIndex:
+    """Items with shingles of one width, by their length, with their fingerprints and a filter of all their shingles."""
 
-    def __init__(self, settings: ContaminationSettings, items: Sequence[Row]):
-        self._settings, self._item_ids = settings, [item.item_id for item in items]
-        self._shingles = settings.shingles(pa.array([item.text for item in items], pa.string()))
+    def __init__(self, settings: ContaminationSettings, item_ids: Sequence[int], shingles: Terms):
+        self._settings, self._item_ids, self._shingles = settings, item_ids, shingles
         self._filter = np.zeros(1 << (_FILTER_SLOTS_PER_SHINGLE * len(self._shingles.hashes)).bit_length(), bool)
         self._filter[self._slots(self._shingles)] = True
         lengths, self._by_length = np.diff(self._shingles.offsets), {}
@@ -85,9 +84,9 @@ class BenchmarkIndex:
             starts = self._shingles.offsets[numbers]
             self._by_length[length] = numbers, _fingerprints(self._shingles, starts, starts + length)
 
-    def matches(self, texts: pa.Array) -> pa.Array:
+    def matches(self, shingles: Terms) -> list[list[tuple]]:
         """Per text, each item that it holds with the first of its most similar windows."""
-        shingles, best = self._settings.shingles(texts), [{} for _ in range(len(texts))]
+        best = [{} for _ in shingles.offsets[1:]]
         for window, item, distance in self._candidates(shingles):
             text = np.searchsorted(shingles.offsets, window.start, side="right") - 1
             so_far = best[text][item][1] if item in best[text] else -1
@@ -96,15 +95,13 @@ class BenchmarkIndex:
             similarity = weighted_jaccard(shingles, window, self._shingles, self._shingles.of(item))
             if similarity >= self._settings.threshold and similarity > so_far:
                 best[text][item] = (self._item_ids[item], similarity, distance, window.start - shingles.offsets[text])
-        return pa.array([list(found.values()) for found in best], _MATCHES)
+        return [list(found.values()) for found in best]
 
     def _slots(self, shingles: Terms) -> np.ndarray:
         return shingles.hashes.view(np.int64) & len(self._filter) - 1
 
     def _candidates(self, shingles: Terms) -> Iterator[tuple[slice, int, int]]:
         """Each window that could be verified, with each of its items within the radius, and their distance."""
-        if not self._by_length:
-            return
         for length, starts, ends, fingerprints in self._windows(shingles):
             items, item_fingerprints = self._by_length[length]
             near = within_radius(fingerprints, item_fingerprints, self._settings.radius)
@@ -135,6 +132,24 @@ class BenchmarkIndex:
                     yield length, starts[shorter], ends[shorter], fingerprints[shorter]
 
 
+class BenchmarkIndex:
+    """Items by the width of their shingles. An item with fewer words than a shingle is one shingle of its own width."""
+
+    def __init__(self, settings: ContaminationSettings, items: Sequence[Row]):
+        texts, self._by_width = pa.array([item.text for item in items], pa.string()), {}
+        widths = np.minimum(np.diff(words(texts).offsets), settings.shingle_words)
+        for width in np.unique(widths[widths > 0]).tolist():
+            (numbers,) = (widths == width).nonzero()
+            shingles = settings.shingles(texts.take(numbers))
+            self._by_width[width] = _ShingleIndex(settings, [items[number].item_id for number in numbers], shingles)
+
+    def matches(self, texts: pa.Array) -> pa.Array:
+        """Per text, the matches of all widths."""
+        terms = words(texts).hashed()
+        found = [index.matches(terms.shingles(width)) for width, index in self._by_width.items()]
+        return pa.array([[match for some in found for match in some[text]] for text in range(len(texts))], _MATCHES)
+
+
 def with_benchmark_matches(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -148,9 +163,9 @@ def with_benchmark_matches(
     short function words count less. Case and punctuation do not count.
 
     A text or item that is null or has no words matches nothing. A text that is shorter than an item is compared
-    as a whole, and an item shorter than a shingle matches only texts of just its words. Texts are searched whole,
-    each row on its own and without a shuffle: null or repeated ids do not matter, and an empty table stays empty.
-    An item that is listed twice matches twice. A column that has the new name is replaced.
+    as a whole, and an item shorter than a shingle matches wherever its words stand in a row. Texts are searched
+    whole, each row on its own and without a shuffle: null or repeated ids do not matter, and an empty table stays
+    empty. An item that is listed twice matches twice. A column that has the new name is replaced.
     """
     matches_type = from_arrow_type(_MATCHES).simpleString()
 

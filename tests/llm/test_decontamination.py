@@ -76,6 +76,16 @@ def test_a_text_that_is_shorter_than_an_item_is_compared_as_a_whole():
     assert sum(map(bool, found)) > 5
 
 
+def test_an_item_shorter_than_a_shingle_is_found_inside_a_text():
+    items = {length: " ".join(f"w{length}x{place}" for place in range(length)) for length in range(1, 7)}
+    index = BenchmarkIndex(ContaminationSettings(), [Row(item_id=key, text=text) for key, text in items.items()])
+    quoting = [f"{prose(key, 7)} {item.upper()}! {prose(key, 9)} {item}" for key, item in items.items()]
+    found = index.matches(pa.array(quoting)).to_pylist()
+    assert [[tuple(match.values()) for match in matches] for matches in found] == [[(key, 1, 0, 7)] for key in items]
+    broken = [f"{prose(key, 7)} {item}z {prose(key, 9)}" for key, item in items.items()]
+    assert not any(index.matches(pa.array([*broken, "w2x0", "w2x1", "", None])).to_pylist())
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 600], ids=["one shard", "several shards"])
 def test_items_are_found_wherever_they_stand(spark, shard_bytes):
     rows = [
@@ -99,7 +109,8 @@ def test_items_are_found_wherever_they_stand(spark, shard_bytes):
         (None, (1, 5, True)): 1,
         (2, (2, 300_060, False), (3, 300_000, True)): 1,
         (4, (4, 0, True)): 1,
-        **{(doc_id,): 1 for doc_id in (3, 5, 6, 7)},
+        (5, (4, 2, True)): 1,
+        **{(doc_id,): 1 for doc_id in (3, 6, 7)},
     }
 
 
