@@ -7,6 +7,8 @@ verification, which changes no result: a window is at most as similar to any ite
 the benchmark has.
 """
 
+import math
+import pickle
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -14,17 +16,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from holdfast.functions.sql import named
 from holdfast.llm.arrays import offsets_of, ranges, stretches
-from holdfast.llm.corpus import TEXT, against_shards, of_text, unused_name
+from holdfast.llm.corpus import TEXT, map_batches, of_text, unused_name
+from holdfast.llm.shingle_join import possible_pairs
 from holdfast.llm.simhash import window_fingerprints, within_radius
 from holdfast.llm.terms import Terms, words
+from holdfast.sources.scratch import materialize, staging
 
 _SEARCHED_BYTES = 2 << 20
+# What an item is taken to cost besides its text.
+_ITEM_BYTES = 100
+_DIGEST = f"unhex(sha2({TEXT}, 256))"
 _SHINGLES_AT_ONCE = 1 << 16
 _FILTER_SLOTS_PER_SHINGLE = 16
 _MATCHES = pa.list_(
@@ -37,7 +44,7 @@ class ContaminationSettings:
     """A window at the default threshold lies within the default ``radius`` 999 times in 1,000, and a copy always.
 
     Shorter shingles and a lower threshold also catch reworded items. ``shard_bytes`` bounds the benchmark text
-    that is broadcast at once.
+    in one index: a larger benchmark is joined to the documents instead of being broadcast, with the same result.
     """
 
     shingle_words: int = 5
@@ -164,18 +171,49 @@ def with_benchmark_matches(
 
     A text or item that is null or has no words matches nothing. A text that is shorter than an item is compared
     as a whole, and an item shorter than a shingle matches wherever its words stand in a row. Texts are searched
-    whole, each row on its own and without a shuffle: null or repeated ids do not matter, and an empty table stays
-    empty. An item that is listed twice matches twice. A column that has the new name is replaced.
+    whole, each row on its own: null or repeated ids do not matter, and an empty table stays empty. They are shuffled
+    only if the benchmark is too large to be broadcast. An item that is listed twice matches twice. A column that has
+    the new name is replaced.
     """
-    matches_type = from_arrow_type(_MATCHES).simpleString()
-
-    def search(rows: DataFrame, index: Broadcast) -> DataFrame:
-        found = of_text(rows.sparkSession, lambda texts: index.value.matches(texts), matches_type, _SEARCHED_BYTES)
-        return rows.withColumn(column, F.sort_array(F.concat(column, found)))
+    spark, matches_type = documents.sparkSession, from_arrow_type(_MATCHES).simpleString()
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text")
+    size = items.selectExpr(f"coalesce(sum(length(text) + {_ITEM_BYTES}), 0)").first()[0]
+    if size <= settings.shard_bytes:
+        built = map_batches(items.repartition(1), partial(_pickled_index, settings), "pickled binary").collect()
+        index = spark.sparkContext.broadcast(pickle.loads(built[0].pickled) if built else BenchmarkIndex(settings, []))
+        found = of_text(spark, lambda texts: index.value.matches(texts), matches_type, _SEARCHED_BYTES)
+        return documents.withColumn(column, F.sort_array(found))
 
     unmatched = documents.withColumn(column, F.array().cast(matches_type))
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text")
-    return against_shards(unmatched, items, settings.shard_bytes, partial(BenchmarkIndex, settings), search)
+    digest, found = unused_name(unmatched, "digest"), unused_name(unmatched, "found")
+    texts = documents.selectExpr(f"{_DIGEST} AS digest", f"{TEXT} AS text")
+    by_digest = _joined_matches(texts, items, settings, math.ceil(size / settings.shard_bytes)).toDF(digest, found)
+    joined = unmatched.join(by_digest, F.expr(f"{_DIGEST} = {digest}"), "left")
+    return joined.withColumn(column, F.sort_array(F.coalesce(found, column))).drop(digest, found)
+
+
+def _pickled_index(settings: ContaminationSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    items = [Row(**item) for batch in batches for item in batch.to_pylist()]
+    yield pa.record_batch({"pickled": [pickle.dumps(BenchmarkIndex(settings, items))]})
+
+
+def _joined_matches(texts: DataFrame, items: DataFrame, settings: ContaminationSettings, shards: int) -> DataFrame:
+    """The matches per ``digest``. Each text meets just the items that it may hold, one shard of them at a time."""
+    schema = f"digest binary, found {from_arrow_type(_MATCHES).simpleString()}"
+    with staging(texts.sparkSession) as stage:
+        numbered = stage(items.withColumn("item", F.monotonically_increasing_id()))
+        pairs = possible_pairs(texts, numbered, settings.shingle_words, settings.threshold, stage)
+        wanted = pairs.join(numbered, "item").groupBy("digest", *named(shard=f"pmod(xxhash64(item), {shards})"))
+        wanted = wanted.agg(*named(items="collect_list(struct(item_id, text))"))
+        found = map_batches(texts.distinct().join(wanted, "digest"), partial(_verified, settings), schema)
+        return materialize(found.groupBy("digest").agg(*named(found="flatten(collect_list(found))")))
+
+
+def _verified(settings: ContaminationSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        indexes = (BenchmarkIndex(settings, [Row(**item) for item in items.as_py()]) for items in rows["items"])
+        found = [index.matches(rows["text"][at : at + 1]) for at, index in enumerate(indexes)]
+        yield pa.record_batch({"digest": rows["digest"], "found": pa.concat_arrays(found)})
 
 
 def drop_contaminated(

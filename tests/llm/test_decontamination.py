@@ -114,6 +114,22 @@ def test_items_are_found_wherever_they_stand(spark, shard_bytes):
     }
 
 
+def test_items_are_indexed_in_tasks_and_a_join_finds_the_same_as_a_broadcast(spark, monkeypatch):
+    items = [(item, prose(item, 2 + 3 * item)) for item in range(30)]
+    texts = [f"{prose(100 + n, n % 9)} {edited(items[n % 30][1], n, n % 4 // 2)} {prose(n, n % 5)}" for n in range(90)]
+    texts += [text.partition(" ")[2] for _, text in items]
+    table = small_table(spark, [*items, items[9], (None, items[20][1]), (99, None)], "item_id long, text string")
+    rows = documents(spark, enumerate([*texts, texts[0], None]))
+    # Tasks import the module anew, so only this process loses the function.
+    monkeypatch.delattr("holdfast.llm.decontamination._fingerprints")
+    broadcast, joined = (
+        with_benchmark_matches(rows, table, ContaminationSettings(shard_bytes=size)) for size in (1 << 20, 2000)
+    )
+    expected = broadcast.orderBy("doc_id").collect()
+    assert joined.columns == rows.columns and joined.orderBy("doc_id").collect() == expected
+    assert sum(match.similarity < 1 for row in expected for match in row.matches) > 20
+
+
 def test_dropping_keeps_the_columns_and_an_empty_benchmark_drops_nothing(spark):
     rows = documents(spark, {1: ITEMS[1], 2: prose(9, 30), 3: None})
     assert sorted(drop_contaminated(rows, benchmark(spark)).collect()) == sorted(rows.where("doc_id > 1").collect())
