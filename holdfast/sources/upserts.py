@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.operators.dedupe import last_per_key
 from holdfast.sources import files
-from holdfast.sources.warehouse import Release, Warehouse
+from holdfast.sources.warehouse import TABLE_FORMAT, Release, Warehouse
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -34,6 +34,7 @@ class UpsertTable:
     they are merged into one. So the number of layers, and of times that a row is rewritten, grows only with
     the logarithm of a partition's size. One manifest lists the live layers, so no reader looks at the others.
     With ``sort_by``, a layer's rows are gathered into few files and sorted, so that scans can skip most of them.
+    Changes that are ``dealt`` already come in tasks that suit their size, and are sorted where they lie.
     """
 
     warehouse: Warehouse
@@ -41,6 +42,7 @@ class UpsertTable:
     merge: Narrowing
     partition: str = "'all'"
     sort_by: Sequence[str] = ()
+    dealt: bool = False
 
     def notes(self) -> dict[str, Any] | None:
         """What the last change noted, or None if there has been none."""
@@ -69,7 +71,7 @@ class UpsertTable:
     def _publish(self, changes: DataFrame, layers: dict[str, list], notes: dict[str, Any]) -> Change:
         schema, outgrown = changes.schema.toNullable().toDDL(), {}
         with self.warehouse.publish("tables", self.name) as release:
-            added = self._write(release, "changes", changes)
+            added = self._write(release, "changes", changes, self.dealt)
             for partition, layer in added.items():
                 stack = [*layers.get(partition, ()), layer]
                 sizes = [size for _, size in stack]
@@ -82,13 +84,13 @@ class UpsertTable:
             release.write_json("manifest", {"schema": schema, "layers": layers, "notes": notes})
         return Change(self._scan(schema, [added.values()]).drop("_layer"), set(added))
 
-    def _write(self, release: Release, table: str, rows: DataFrame) -> dict[str, tuple[str, int]]:
+    def _write(self, release: Release, table: str, rows: DataFrame, dealt: bool = False) -> dict[str, tuple[str, int]]:
         """Write one layer per partition. Returns the folder and the size of each."""
         spark, path = rows.sparkSession, f"{release.path}/{table}"
         placed = rows.selectExpr("*", f"{release.sequence} AS _layer", f"string({self.partition}) AS part")
         if self.sort_by:
-            placed = placed.hint("rebalance", "part").sortWithinPartitions("part", *self.sort_by)
-        placed.write.partitionBy("part").parquet(path)
+            placed = (placed if dealt else placed.hint("rebalance", "part")).sortWithinPartitions("part", *self.sort_by)
+        placed.write.options(**TABLE_FORMAT).partitionBy("part").parquet(path)
         return {
             name.removeprefix("part="): (f"{release.name}/{table}/{name}", files.size(spark, f"{path}/{name}"))
             for name in files.names(spark, path)

@@ -29,6 +29,6 @@ def distinct_events(raw: DataFrame) -> DataFrame:
 
 
 def activity_table(warehouse: Warehouse) -> UpsertTable:
-    """The earliest delivery of each event, by month and sorted by day."""
+    """The earliest delivery of each event, by month and sorted by day and customer."""
     earliest = partial(first_per_key, key=_KEY, order="row_id")
-    return UpsertTable(warehouse, "activity_events", earliest, MONTH, sort_by=["event_date"])
+    return UpsertTable(warehouse, "activity_events", earliest, MONTH, sort_by=["event_date", "customer_id"], dealt=True)

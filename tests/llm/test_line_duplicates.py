@@ -161,3 +161,13 @@ def test_every_pair_at_the_edge_of_both_radii_shares_a_bucket_and_none_beyond(sp
     for row in neighbourhoods(signed, chosen.radius, chosen.sketch_radius, materialize, part_rows=100).collect():
         buckets.setdefault(row.bucket, []).append(row.node)
     assert sorted(map(sorted, buckets.values())) == [[2 * pair, 2 * pair + 1] for pair in range(0, 600, 3)]
+
+
+def test_parts_meet_without_being_shuffled_once_per_partner(spark):
+    chance, chosen = np.random.default_rng(2), LineSettings()
+    fingerprints = [chance.bytes(chosen.fingerprint_bytes) for _ in range(60)]
+    rows = [(node, 1, 0, fingerprints[node // 2]) for node in range(120)]
+    signed = small_table(spark, rows, "node long, size long, tier long, fingerprint binary")
+    found = neighbourhoods(signed, chosen.radius, chosen.sketch_radius, materialize, part_rows=30)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.node for row in found.collect()) == list(range(120))
