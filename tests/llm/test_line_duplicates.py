@@ -8,6 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from holdfast.llm import corpus, line_duplicates
 from holdfast.llm.arrays import mix
 from holdfast.llm.edit_distance import edit_distance, within_band, within_edit_distance
 from holdfast.llm.line_duplicates import LineSettings, drop_duplicate_lines
@@ -17,7 +18,7 @@ from holdfast.llm.terms import words
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import small_table
 from tests.llm.samples import components, documents, edited, prose, with_odd_rows, words_of
-from tests.support import by_key
+from tests.support import by_key, configured, shuffled_bytes
 
 STRINGS = st.lists(st.sampled_from(["a", "b", "é", "abcdefgh", "x" * 50]), max_size=8).map("".join)
 
@@ -171,3 +172,21 @@ def test_parts_meet_without_being_shuffled_once_per_partner(spark):
     found = neighbourhoods(signed, chosen.radius, chosen.sketch_radius, materialize, part_rows=30)
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(row.node for row in found.collect()) == list(range(120))
+
+
+def test_texts_are_shuffled_once_when_no_list_of_lines_fits_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "MOST_BROADCAST_NUMBERS", 0)
+    texts = {doc_id: f"{prose(doc_id, 3000 + doc_id)}\n{edited(prose(99, 60), doc_id, 1)}" for doc_id in range(40)}
+    rows, chosen = materialize(documents(spark, texts)), LineSettings()
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        once = shuffled_bytes(spark, lambda: materialize(rows.repartition("doc_id")))
+        assert once < shuffled_bytes(spark, lambda: materialize(drop_duplicate_lines(rows, chosen))) < 1.5 * once
+
+
+def test_a_full_bitmap_changes_no_removal(spark, monkeypatch):
+    monkeypatch.setattr(line_duplicates, "BITMAP_WORDS", 1)
+    lines = [edited(prose(seed % 60, 30), seed, seed % 7 // 3) for seed in range(150)]
+    texts = {doc_id: "\n".join([*lines[doc_id::30], prose(100 + doc_id, 30)]) for doc_id in range(30)}
+    found = drop_duplicate_lines(documents(spark, texts)).collect()
+    removed = {(row.doc_id, line) for row in found for line in row.removed_lines}
+    assert len(removed) > 64 and removed == expected_removals(texts, LineSettings())

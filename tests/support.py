@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 import duckdb
@@ -29,6 +29,19 @@ def configured(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
+def shuffled_bytes(spark: SparkSession, run: Callable[[], object]) -> int:
+    """How many bytes the jobs of ``run`` write into shuffles."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    run()
+    return so_far() - before
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping], **shared) -> DataFrame:
     """An input table from the values that matter. Its first column counts from 1, and the others are null."""
     columns = StructType.fromDDL(SCHEMAS[name]).names
