@@ -13,7 +13,7 @@ from holdfast.product.cleaning import ACTIVITY, ProductTables
 from holdfast.sources.exports import read_exports, write_csv
 from holdfast.sources.scratch import materialize
 from holdfast.streaming.events import activity_table, distinct_events
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, shuffled_bytes, table
 
 
 @pytest.fixture(autouse=True)
@@ -105,3 +105,18 @@ def test_the_quality_profile_holds_no_whole_split_of_rows(events):
     profile = quality.quality_profile(events.where("row_id < 16014"), "t")
     assert steps(profile)[0] == "Exchange"
     assert profile.first() == ("t", 16_014, 14 / (6 * 16_014), 7 / 16_014)
+
+
+def test_usage_features_shuffle_little_more_than_the_ids_of_the_sessions(spark):
+    sessions = spark.range(40_000, numPartitions=2).selectExpr(
+        "string(id DIV 200) AS customer_id",
+        "string(id) AS session_id",
+        "timestampadd(SECOND, pmod(hash(id), 500000), timestamp_ntz'2026-01-09') AS event_time",
+        "'billing' AS feature_name",
+        "pmod(hash(id, 1), 5000) / 100 AS duration_minutes",
+        "pmod(hash(id, 2), 50) AS events_in_session",
+    )
+    usage = activity.usage_with_volume(sessions, datetime(2026, 1, 15))
+    ids_alone = shuffled_bytes(spark, sessions.select("customer_id", "session_id").repartition(4, "session_id").toArrow)
+    assert 0 < shuffled_bytes(spark, usage.collect) < 1.6 * ids_alone
+    assert usage.groupBy("sessions_last_30d", "active_days_last_30d").count().collect() == [(200, 6, 200)]
