@@ -5,10 +5,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm import corpus, line_duplicates
+from holdfast.llm import corpus, line_duplicates, sketch_search
 from holdfast.llm.arrays import mix
 from holdfast.llm.edit_distance import edit_distance, within_band, within_edit_distance
 from holdfast.llm.line_duplicates import LineSettings, drop_duplicate_lines
@@ -190,3 +191,47 @@ def test_a_full_bitmap_changes_no_removal(spark, monkeypatch):
     found = drop_duplicate_lines(documents(spark, texts)).collect()
     removed = {(row.doc_id, line) for row in found for line in row.removed_lines}
     assert len(removed) > 64 and removed == expected_removals(texts, LineSettings())
+
+
+@pytest.mark.parametrize("radius", [0, 3, 4, 5, 10, 11, 12, 31, 32, 60])
+def test_the_sketch_search_misses_no_pair_whatever_its_radius_and_tiles(radius, monkeypatch):
+    monkeypatch.setattr(sketch_search, "PRODUCTS_AT_ONCE", 50)
+    chance = np.random.default_rng(radius)
+    changes = (chance.random((200, 48)) < chance.choice([0, 0.03, 0.15, 0.5, 1], (200, 1))) @ 2 ** np.arange(48)
+    opposite_outside_one_block = (1 << 48) - (1 << 12)
+    sketches = (changes ^ chance.choice([0, opposite_outside_one_block, 0x5A3C96E1B487], 200)).view(np.uint64)
+    close, places = np.bitwise_count(sketches[:, None] ^ sketches) <= radius, np.arange(200)
+    for left, right in ((places, places), (places[:90], places[90:])):
+        found = np.zeros_like(close)
+        for one, other in sketch_search.close_sketches(sketches, left, right, radius):
+            found[one, other] = found[other, one] = True
+        assert not (close & ~found)[np.ix_(left, right)].any()
+
+
+def test_the_sketch_search_counts_the_bits_of_few_strangers(monkeypatch):
+    sketches, places = np.random.default_rng(3).integers(0, 1 << 48, 40_000, np.uint64), np.arange(40_000)
+    counted, count = [], np.bitwise_count
+    monkeypatch.setattr(np, "bitwise_count", lambda values: counted.append(values.size) or count(values))
+    found = sum(len(one) for one, _ in sketch_search.close_sketches(sketches, *np.split(places, 2), 11))
+    assert 0 < found < sum(counted) < 20_000**2 / 500
+
+
+def test_narrower_tiers_keep_similar_lengths_within_reach_and_rule_out_more_others():
+    chosen, longer = LineSettings(), np.arange(20, 100_000)
+    assert set(chosen.tiers(longer, 2) - chosen.tiers(-(-longer * 4 // 5), 2)) == {1, 2}
+    assert (chosen.tiers(longer, 2) - chosen.tiers(longer * 7 // 10, 2)).min() > 2
+
+
+def test_lengths_count_the_characters_of_words_only():
+    lines = pa.array(["— größer … als —", "", "…", "漢字、かな", "a b"])
+    assert line_duplicates._normal_lengths(words(lines)).tolist() == [10, 5, 3]
+    assert line_duplicates._normal_lengths(words(pa.array(["…"]))).tolist() == []
+
+
+def test_fingerprints_count_all_votes_of_texts_of_any_length():
+    texts = [prose(length, length) for length in range(1, 300)] + ["same " * count for count in (16, 254, 255, 256)]
+    for some in (texts, texts[:254], texts[-4:-2], texts[-2:-1]):
+        features = words(pa.array(some)).hashed()
+        for text, fingerprint in enumerate(text_fingerprints(features, 8)):
+            votes = np.unpackbits(mix(features.hashes[features.of(text)]).view(np.uint8)).reshape(-1, 64) - 0.5
+            assert np.array_equal(np.unpackbits(fingerprint), votes.sum(axis=0) + votes[0] / 10 > 0)
