@@ -235,3 +235,23 @@ def test_fingerprints_count_all_votes_of_texts_of_any_length():
         for text, fingerprint in enumerate(text_fingerprints(features, 8)):
             votes = np.unpackbits(mix(features.hashes[features.of(text)]).view(np.uint8)).reshape(-1, 64) - 0.5
             assert np.array_equal(np.unpackbits(fingerprint), votes.sum(axis=0) + votes[0] / 10 > 0)
+
+
+@pytest.mark.parametrize("radius", [4, 11, 12])
+def test_the_sketch_search_reports_no_pair_beyond_its_radius(radius):
+    sparse = (np.random.default_rng(radius).random((300, 48)) < 0.15) @ 2 ** np.arange(48)
+    sketches, places = sparse.view(np.uint64), np.arange(300)
+    for left, right in ((places, places), (places[:100], places[100:])):
+        for one, other in sketch_search.close_sketches(sketches, left, right, radius):
+            assert (np.bitwise_count(sketches[one] ^ sketches[other]) <= radius).all()
+
+
+def test_a_part_meets_two_partners_in_one_search(spark):
+    chosen, same = LineSettings(), np.random.default_rng(4).integers(0, 256, 54, np.uint8)
+    opposite_at_first = np.concatenate([~same[:32], same[32:]])
+    rows = [(tier, 1, tier, same.tobytes()) for tier in range(3)] + [(3, 1, 1, opposite_at_first.tobytes())]
+    signed = small_table(spark, rows, "node long, size long, tier long, fingerprint binary")
+    buckets = {}
+    for row in neighbourhoods(signed, chosen.radius, chosen.sketch_radius, materialize, reach=2).collect():
+        buckets.setdefault(row.bucket, []).append(row.node)
+    assert sorted(map(sorted, buckets.values())) == [[0, 1, 2], [1, 2]]
